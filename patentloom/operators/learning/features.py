@@ -1,0 +1,27 @@
+"""Documents as MLlib vectors over a short, fixed vocabulary."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from patentloom.functions.arrays import bind
+from patentloom.runtime.parallelism import task_count
+
+
+def as_vector(entries: Column, terms: Sequence[str]) -> Column:
+    """A vector with one place per term, from an array of structs of a term and its value."""
+
+    def values(by_term: Column) -> Column:
+        return F.transform(F.lit(list(terms)), lambda term: F.coalesce(by_term[term], F.lit(0.0)))
+
+    return array_to_vector(bind(F.map_from_entries(entries), values))
+
+
+def in_fixed_order(documents: DataFrame) -> DataFrame:
+    """Lay documents out by id, because MLlib's seeded samples depend on the layout of their input."""
+    tasks = task_count(documents.sparkSession)
+    return documents.repartition(tasks, "patent_id").sortWithinPartitions("patent_id")
