@@ -18,7 +18,6 @@ from patentloom.runtime.scratch import materialize
 RELATED_LIFT = 2
 # Imaginary patents added to each subclass, so that a rare one does not yield strong relations.
 SHRINKAGE = 5
-POPULARITY_WEIGHT = 0.3
 
 # Affinities are summed as whole numbers of this many parts, so row order cannot change them.
 _PARTS = 10**12
@@ -27,8 +26,8 @@ _PARTS = 10**12
 def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFrame:
     """For each company, the ``k`` best subclasses that only others hold, learned up to a year.
 
-    A subclass's ``score`` is the chance that a patent like those of the company's portfolio also
-    has it, plus a little for the share of all holdings that it has.
+    A subclass's ``score`` is its share of all portfolios, plus how much likelier than by chance a
+    patent like those of the company's own portfolio is to have it.
     """
     past = tables.patents.where(F.col("year") <= last_year).select("patent_id")
     hot = HotKeys(tables.patent_cpc, "patent_id")
@@ -43,7 +42,7 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
 
     shares = lookup(holdings, portfolios, "company_id")
     related = lookup(shares, _relations(classes), "subclass", hot=HotKeys(holdings, "subclass"))
-    affinity = F.floor(F.col("count") / F.col("size") * F.col("chance") * _PARTS)
+    affinity = F.floor(F.col("count") / F.col("size") * F.col("excess") * _PARTS)
     # Unrelated subclasses score by popularity alone, so their best are among the first held + k.
     places = portfolios.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("held") + k)))
     candidates = union_all(
@@ -58,7 +57,7 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
         .agg(F.sum("affinity").alias("affinity"), F.count("is_held").alias("held"))
         .where(F.col("held") == 0)
     )
-    score = F.coalesce("affinity", F.lit(0)) / _PARTS + POPULARITY_WEIGHT * F.col("popularity")
+    score = F.coalesce("affinity", F.lit(0)) / _PARTS + F.col("popularity")
     scored = lookup(unheld, popularity, "subclass", hot=HotKeys(holdings, "subclass"))
     best = top_per_group(
         scored.withColumn("score", score), ["company_id"], [F.desc("score"), "subclass"], k
@@ -67,25 +66,28 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
 
 
 def _popularity(holdings: DataFrame) -> DataFrame:
-    """Each held subclass's share of all holdings, and its ``place`` by that share."""
-    all_holdings = holdings.agg(F.count("*")).scalar()
-    shares = holdings.groupBy("subclass").count()
-    shares = shares.select("subclass", (F.col("count") / all_holdings).alias("popularity"))
+    """Each held subclass's share of all portfolios taken together, and its ``place`` by that."""
+    total = holdings.agg(F.sum("count")).scalar()
+    sizes = holdings.groupBy("subclass").agg(F.sum("count").alias("size"))
+    shares = sizes.select("subclass", (F.col("size") / total).alias("popularity"))
     return number_rows(shares, [F.desc("popularity"), "subclass"], "place")
 
 
 def _relations(classes: DataFrame) -> DataFrame:
-    """For related subclasses, the ``chance`` that a patent with ``subclass`` also has ``other``."""
+    """For related subclasses, the ``excess`` chance that a patent with one has the ``other``."""
     patents = classes.agg(F.count_distinct("patent_id")).scalar()
-    by_chance = F.col("with_a") / patents * F.col("with_b")
-    pairs = cooccurrence(classes, "patent_id", "subclass")
+    related = (
+        cooccurrence(classes, "patent_id", "subclass")
+        .withColumn("by_chance", F.col("with_a") / patents * F.col("with_b"))
+        .where(F.col("joint") >= RELATED_LIFT * F.col("by_chance"))
+    )
+    surplus = F.col("joint") - F.col("by_chance")
     directions = [
         F.struct(
             F.col(one).alias("subclass"),
             F.col(other).alias("other"),
-            (F.col("joint") / (F.col(f"with_{one}") + SHRINKAGE)).alias("chance"),
+            (surplus / (F.col(f"with_{one}") + SHRINKAGE)).alias("excess"),
         )
         for one, other in ("ab", "ba")
     ]
-    related = pairs.where(F.col("joint") >= RELATED_LIFT * by_chance)
     return materialize(related.select(F.inline(F.array(*directions))))

@@ -16,8 +16,10 @@ from patentloom.operators.text.tfidf import TfidfOptions, tfidf_vocabulary
 from patentloom.runtime.scratch import materialize
 from patentloom.settings import DEFAULT_SEED
 
-# Boilerplate would lead every topic, and very rare terms belong to none.
-TOPIC_VOCABULARY = TfidfOptions(max_terms=2_000, min_df=3, max_df=0.04)
+VOCABULARY_SIZE = 2_000
+# A term in fewer documents belongs to no topic; one in a greater share would lead every topic.
+MIN_DOCUMENTS = 3
+BOILERPLATE_SHARE = 0.04
 
 _SCHEMA = "topic int, terms array<string>, year int, documents bigint, share double"
 
@@ -27,7 +29,6 @@ def patent_topics(
     topics: int = 12,
     terms_per_topic: int = 10,
     iterations: int = 20,
-    options: TfidfOptions = TOPIC_VOCABULARY,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One row per topic and year, from latent Dirichlet allocation.
@@ -35,17 +36,13 @@ def patent_topics(
     ``terms`` are the topic's most likely terms. ``share`` is its mean part of the year's
     ``documents`` that have a vocabulary term, so a year's shares sum to 1.
     """
-    if options.max_terms is None:
-        raise ValueError("topics need a capped vocabulary")
-    vocabulary = [row.term for row in tfidf_vocabulary(corpus, options).collect()]
+    vocabulary = _vocabulary(corpus, at_least=topics * terms_per_topic)
     if not vocabulary:
         return empty_frame(corpus.sparkSession, _SCHEMA)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     known = F.filter("terms", lambda term: term.isin(vocabulary))
-    tokenised = materialize(
-        with_terms(corpus, options.stop_words).select("patent_id", "year", known.alias("terms"))
-    )
+    tokenised = materialize(with_terms(corpus).select("patent_id", "year", known.alias("terms")))
     documents = counter.transform(in_fixed_order(tokenised.where(F.size("terms") > 0)))
     model = LDA(
         k=topics,
@@ -68,3 +65,12 @@ def patent_topics(
         .join(F.broadcast(descriptions), "topic")
         .select("topic", "terms", "year", "documents", "share")
     )
+
+
+def _vocabulary(corpus: DataFrame, at_least: int) -> list[str]:
+    """The most frequent terms, with boilerplate only if there would be too few without it."""
+    options = TfidfOptions(max_terms=None, min_df=MIN_DOCUMENTS)
+    is_boilerplate = F.col("df") > BOILERPLATE_SHARE * corpus.agg(F.count("*")).scalar()
+    terms = tfidf_vocabulary(corpus, options).withColumn("is_boilerplate", is_boilerplate)
+    ranked = terms.orderBy("is_boilerplate", F.desc("cf"), "term").take(VOCABULARY_SIZE)
+    return [row.term for at, row in enumerate(ranked) if at < at_least or not row.is_boilerplate]

@@ -2,13 +2,15 @@
 
 A *mention* is one inventor id on one patent. An id's mentions under one name are taken to be one
 person, unless they are scattered over too many countries for that; then each stands alone. Those
-of the same name are then joined, within an id or across ids, where they share a clue: a
-co-inventor, or both a place and an owner. A name alone never joins anything.
+of the same name are then joined, within an id or across ids, where they share a clue: an owner and
+either a place or a co-inventor. Without the owner, guests and large cities would chain namesakes
+from many firms together.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -175,9 +177,9 @@ def _clues(named: DataFrame, owner_records: DataFrame) -> DataFrame:
     in_context = lookup(
         doubtful, teams.join(owners, "patent_id", "full"), "patent_id", hot=HotKeys(named, "patent_id")
     )
-    co_inventors = F.array_remove(F.coalesce("ends", F.array()), F.col("part"))
-    workplace = F.concat("location_id", F.lit("\t"), "owner")
-    clues = F.array_compact(F.array_append(co_inventors, workplace))
+    co_inventors = (F.nullif(F.get("ends", end), F.col("part")) for end in (0, 1))
+    colleagues = (F.concat(null_as_empty("owner"), F.lit(" with "), one) for one in co_inventors)
+    clues = F.array_compact(F.array(F.concat("owner", F.lit(" at "), "location_id"), *colleagues))
     return (
         in_context.select("name", "part", F.explode(clues).alias("clue"))
         .select(F.concat_ws("\t", "name", "clue").alias("clue"), "part")

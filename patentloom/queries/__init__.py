@@ -4,3 +4,32 @@ Those that write take an optional ``output_dir``; without one they write to a ne
 cluster's shared space. A ``*_SQL`` constant beside a query states the same result in DuckDB's SQL,
 as an independent check of it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Query = Callable[..., DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and not name.endswith("_sql")
+    }
+
+
+def check_sql(query: Query) -> str | None:
+    """The DuckDB statement that gives the same rows as a query, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

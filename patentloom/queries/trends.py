@@ -61,7 +61,7 @@ SELECT year, country, section_code, count(DISTINCT patent_id) AS patent_count
 FROM patents LEFT JOIN ({PATENT_COUNTRIES_SQL}) USING (patent_id)
 LEFT JOIN ({PATENT_SECTIONS_SQL}) USING (patent_id)
 GROUP BY CUBE (year, country, section_code)
-HAVING grouping(year, country, section_code)
+HAVING patent_count > 0 AND grouping(year, country, section_code)
     = 4 * (year IS NULL)::INT + 2 * (country IS NULL)::INT + (section_code IS NULL)::INT"""
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# With a fixed line separator, a CRLF inside a quoted value is left alone.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Left at its default, the character that escapes an escape is NUL, which then goes missing.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # Files with multi-line records cannot be split, so they are kept small enough for one task each.
 RECORDS_PER_FILE = 500_000
@@ -15,6 +15,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder so that every text value reads back unchanged."""
     rows.write.options(
         **_DIALECT,
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import IO, Any
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,18 @@ FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^\t\n]*+'
 
 _BLANK_LINES = r"(?:\r?\n)*+"
 _HEADER = re.compile(rf"{_BLANK_LINES}({FIELD}(?:\t{FIELD})*+)\n")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+
+# All the ways in which the standard library reports a damaged, encrypted or undecodable member.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 # A row is one record or, with a status, the verdict that follows an archive's records.
 ROWS = pa.schema(
@@ -49,9 +61,14 @@ ROWS = pa.schema(
 )
 
 
+class StorageError(Exception):
+    """The file system failed. The task must be tried again, not the archive quarantined."""
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    uri = re.sub("^/", "file:/", re.sub("^s3[an]:", "s3:", path))
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
 def unpack(deliveries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +87,24 @@ def _open(delivery: dict[str, Any]) -> IO[bytes]:
     if "content" in delivery:
         return io.BytesIO(delivery["content"] or b"")
     system, path = locate(delivery["path"])
-    return system.open_input_file(path)
+    return _StoredFile(system.open_input_file(path))
+
+
+class _StoredFile(io.IOBase):
+    """A file whose read failures cannot be mistaken for damage to the archive."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+        self.seek, self.seekable, self.tell = file.seek, file.seekable, file.tell
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._file.read(None if size < 0 else size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
 
 
 def _unpack_archive(delivery: dict[str, Any], archive: zipfile.ZipFile) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from patentloom.model import TABLE_SPECS, Tables
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def data_dir(scale: str) -> str:
     """The folder of one of the given data sets."""
