@@ -46,8 +46,7 @@ def _land(arguments: Arguments) -> None:
     workspace = _workspace(arguments)
     if arguments.watch:
         arrivals = watch_deliveries(workspace.spark, arguments.inbox)
-        writer = ingest_archives(arrivals, workspace.landing)
-        writer.trigger(processingTime=arguments.watch).start().awaitTermination()
+        ingest_archives(arrivals, workspace.landing).start(arguments.watch).awaitTermination()
     else:
         workspace.landing.land(list_deliveries(workspace.spark, arguments.inbox))
         workspace.landing.feed_totals().orderBy("feed").show(truncate=False)

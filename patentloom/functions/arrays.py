@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array, built in one call to the JVM where ``lit`` makes several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once per row.
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patentloom.functions.arrays import bind, text_array
+
 _DOUBLE_BITS = 53
 
 # An attempt is rejected less than once in a hundred, so the unchecked last one is all but unused.
@@ -30,7 +32,7 @@ def below(bound: int, seed: int, purpose: str, *keys: Column | str) -> Column:
 
 def nth(pool: Sequence[str], index: Column) -> Column:
     """The entry of a short list at a zero-based index."""
-    return F.get(F.lit(list(pool)), index.cast("int"))
+    return F.get(text_array(pool), index.cast("int"))
 
 
 def zipf_rank(size: int, exponent: float, seed: int, purpose: str, *keys: Column | str) -> Column:
@@ -46,12 +48,18 @@ def zipf_rank(size: int, exponent: float, seed: int, purpose: str, *keys: Column
     lowest = 1.5**power / power - 1
     highest = (size + 0.5) ** power / power
 
+    def nearest_rank(area: Column) -> Column:
+        rank = F.floor(F.pow(area * power, 1 / power) + 0.5)
+        return F.greatest(F.least(rank, F.lit(size)), F.lit(1))
+
+    def is_accepted(area: Column) -> Column:
+        return bind(
+            nearest_rank(area),
+            lambda rank: area >= F.pow(rank + 0.5, power) / power - F.pow(rank, -exponent),
+        )
+
     def attempt(number: int) -> Column:
         area = lowest + uniform(seed, f"{purpose}/{number}", *keys) * (highest - lowest)
-        nearest = F.floor(F.pow(area * power, 1 / power) + 0.5)
-        rank = F.greatest(F.least(nearest, F.lit(size)), F.lit(1))
-        if number == _ZIPF_ATTEMPTS:
-            return rank
-        return F.when(area >= F.pow(rank + 0.5, power) / power - F.pow(rank, -exponent), rank)
+        return area if number == _ZIPF_ATTEMPTS else bind(area, lambda a: F.when(is_accepted(a), a))
 
-    return F.coalesce(*(attempt(number) for number in range(1, _ZIPF_ATTEMPTS + 1)))
+    return nearest_rank(F.coalesce(*map(attempt, range(1, _ZIPF_ATTEMPTS + 1))))

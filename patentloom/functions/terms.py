@@ -7,16 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words too common in patent prose to say anything about a patent.
+# What a term is, and the words too common in patent prose to say anything about a patent.
+TERM_PATTERN = r"\b[a-z][a-z0-9-]{2,}\b"
 STOP_WORDS = ("and", "are", "each", "for", "from", "into", "that", "the", "which", "with")
 
-# Word boundaries are spelled out because Java's differ between versions. The letter from beyond
-# the basic plane is redundant as a member, but makes Java look behind by whole code points.
-_WORD = "[\\p{L}\\p{N}_\U0001d400]"
-_START = f"(?<!{_WORD})"
-_END = f"(?:(?<!-)(?!{_WORD})|(?<=-)(?={_WORD}))"
-TERM_PATTERN = f"{_START}[a-z][a-z0-9-]{{2,}}{_END}"
-
 
 def terms_of(text: Column | str, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """The terms of a text, in order and with repeats.
@@ -24,7 +18,25 @@ def terms_of(text: Column | str, stop_words: Collection[str] = STOP_WORDS) -> Co
     A term is a whole lower-cased word of three or more ASCII letters, digits and hyphens that
     starts with a letter. There is no stemming or accent folding, so ``café`` gives no term.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+    lowered = F.lower(text)
+    plain = F.when(F.octet_length(text) == F.length(text), lowered).otherwise(_as_ascii(lowered))
+    words = F.regexp_extract_all(plain, F.lit(TERM_PATTERN), 0)
     if not stop_words:
         return words
     return F.filter(words, lambda word: ~word.isin(*stop_words))
+
+
+def only_terms(column: str, vocabulary: Collection[str]) -> Column:
+    """The occurrences in an array column that belong to a vocabulary of terms."""
+    # One parsed expression is far quicker to build than a literal per term. Terms need no escaping.
+    listed = "', '".join(vocabulary)
+    return F.expr(f"filter({column}, term -> term IN ('{listed}'))")
+
+
+def _as_ascii(text: Column) -> Column:
+    """Turn other letters and digits into underscores, and all else beyond ASCII into spaces.
+
+    Word boundaries stay where they are, and no longer depend on the version of Java.
+    """
+    masked = F.regexp_replace(text, r"[\P{ASCII}&&[\p{L}\p{N}]]", "_")
+    return F.regexp_replace(masked, r"\P{ASCII}", " ")

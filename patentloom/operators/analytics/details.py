@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from patentloom.functions.strings import empty_as_null
 from patentloom.model import Tables
 from patentloom.operators import facts
-from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.operators.cleaning import of_patents
+from patentloom.operators.relational.joins import HotKeys, join_many_to_many, lookup
 from patentloom.operators.relational.ordering import first_rows, with_previous
 from patentloom.operators.relational.sets import union_all
 
@@ -33,8 +34,8 @@ def patent_details(tables: Tables, n: int | None = None) -> DataFrame:
     if n is not None:
         # Each patent gives at least one row, so the first n rows come from the first n patents.
         patents = first_rows(patents, _newest_first(), n)
-        inventor_links = inventor_links.join(F.broadcast(patents), "patent_id", "left_semi")
-        company_links = company_links.join(F.broadcast(patents), "patent_id", "left_semi")
+        inventor_links = of_patents(inventor_links, patents)
+        company_links = of_patents(company_links, patents)
 
     def padded(side: DataFrame) -> DataFrame:
         # An outer join cannot be split on a heavily linked patent; an inner one with padding can.
@@ -43,13 +44,15 @@ def patent_details(tables: Tables, n: int | None = None) -> DataFrame:
 
     people = facts.known_links(inventor_links, tables.inventors, "inventor_id", "name", "country")
     firms = facts.known_links(company_links, tables.companies, "company_id", "name")
-    with_people = lookup(
+    many_people = HotKeys(tables.patent_inventor, "patent_id")
+    many_firms = HotKeys(tables.patent_company, "patent_id")
+    details = join_many_to_many(
         padded(people.withColumnRenamed("name", "inventor")),
-        patents,
+        lookup(padded(firms.withColumnRenamed("name", "company")), patents, "patent_id", hot=many_firms),
         "patent_id",
-        hot=HotKeys(tables.patent_inventor, "patent_id"),
+        many_people,
+        many_firms,
     )
-    details = with_people.join(padded(firms.withColumnRenamed("name", "company")), "patent_id")
     details = details.select(
         "patent_id", "title", "year", "inventor", "country", "company", "inventor_id", "company_id"
     )

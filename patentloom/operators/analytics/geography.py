@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patentloom.model import Tables
 from patentloom.operators import facts
 from patentloom.operators.analytics.leaderboards import country_counts
-from patentloom.operators.relational.pairs import cooccurrence
+from patentloom.operators.relational.pairs import cooccurrence, small_sets_as_tiles
 
 
 @cache
@@ -54,9 +54,9 @@ def country_specialisation(tables: Tables) -> DataFrame:
 
 def country_collaboration(tables: Tables) -> DataFrame:
     """Pairs of countries on one patent; ``overlap`` is their joint share of either's patents."""
-    countries = facts.located_links(tables).select("patent_id", "country").distinct()
+    countries = small_sets_as_tiles(facts.patent_countries(tables), "countries")
     with_either = F.col("with_a") + F.col("with_b") - F.col("joint")
-    return cooccurrence(countries, "patent_id", "country").select(
+    return cooccurrence(countries).select(
         F.col("a").alias("country_a"),
         F.col("b").alias("country_b"),
         F.col("joint").alias("joint_patents"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patentloom.model import SECTION_CODES, Tables
 from patentloom.operators import facts
 from patentloom.operators.relational.joins import HotKeys, lookup
-from patentloom.operators.relational.pairs import cooccurrence
+from patentloom.operators.relational.pairs import cooccurrence, tiles
 
 
 def cpc_section_counts(tables: Tables) -> DataFrame:
@@ -73,12 +73,7 @@ def company_technology_profile(tables: Tables) -> DataFrame:
 
 def subclass_concentration(tables: Tables) -> DataFrame:
     """Each subclass's leading owner, and the sum of its owners' squared shares (Herfindahl)."""
-    holdings = (
-        facts.owners(tables)
-        .join(facts.patent_subclasses(tables), "patent_id")
-        .groupBy("subclass", "company_id")
-        .agg(F.count("*").alias("holding"))
-    )
+    holdings = facts.holdings(tables, facts.patent_subclasses(tables))
     total = F.sum("holding")
     return holdings.groupBy("subclass").agg(
         F.count("*").alias("owners"),
@@ -94,7 +89,7 @@ def subclass_cooccurrence(tables: Tables) -> DataFrame:
     classes = facts.patent_subclasses(tables)
     classified_patents = classes.agg(F.count_distinct("patent_id")).scalar()
     by_chance = F.col("with_a").cast("double") * F.col("with_b")
-    return cooccurrence(classes, "patent_id", "subclass").select(
+    return cooccurrence(tiles(classes, "patent_id", "subclass")).select(
         F.col("a").alias("subclass_a"),
         F.col("b").alias("subclass_b"),
         F.col("joint").alias("joint_patents"),

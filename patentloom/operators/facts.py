@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.strings import is_filled
 from patentloom.model import SECTION_CODES, Tables
-from patentloom.operators.relational.joins import lookup
+from patentloom.operators.relational.joins import HotKeys, join_many_to_many, lookup
 
 
 def patent_counts(links: DataFrame, *keys: str) -> DataFrame:
@@ -26,14 +26,9 @@ def known_links(links: DataFrame, entities: DataFrame, key: str, *attributes: st
     return lookup(complete, entities.select(key, *attributes), key).distinct()
 
 
-def team_members(tables: Tables, *attributes: str) -> DataFrame:
+def team_members(tables: Tables) -> DataFrame:
     """``inventor_id, patent_id`` for each known inventor of each patent."""
-    return known_links(tables.patent_inventor, tables.inventors, "inventor_id", *attributes)
-
-
-def owners(tables: Tables, *attributes: str) -> DataFrame:
-    """``company_id, patent_id`` for each known owner of each patent."""
-    return known_links(tables.patent_company, tables.companies, "company_id", *attributes)
+    return known_links(tables.patent_inventor, tables.inventors, "inventor_id")
 
 
 def located_inventors(tables: Tables) -> DataFrame:
@@ -80,3 +75,15 @@ def patent_subclasses(tables: Tables) -> DataFrame:
     """The distinct pairs of ``patent_id`` and non-empty ``subclass``, whatever the section."""
     named = tables.patent_cpc.where(F.col("patent_id").isNotNull() & is_filled("subclass"))
     return named.select("patent_id", "subclass").distinct()
+
+
+def holdings(tables: Tables, subclasses: DataFrame) -> DataFrame:
+    """Each known company's number of patents, as ``holding``, in each of the given subclass pairs."""
+    owned = join_many_to_many(
+        known_links(tables.patent_company, tables.companies, "company_id"),
+        subclasses,
+        "patent_id",
+        HotKeys(tables.patent_company, "patent_id"),
+        HotKeys(tables.patent_cpc, "patent_id"),
+    )
+    return owned.groupBy("company_id", "subclass").agg(F.count("*").alias("holding"))

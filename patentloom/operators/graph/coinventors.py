@@ -8,6 +8,7 @@ are exact either way: the limit decides only how a team is represented.
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.relational.dedup import top_per_group
 from patentloom.operators.relational.joins import HotKeys, lookup
-from patentloom.operators.relational.pairs import cooccurrence
+from patentloom.operators.relational.pairs import blocks, cooccurrence, tiles
 from patentloom.runtime.scratch import materialize
 
 TEAM_LIMIT = 128
@@ -36,6 +37,22 @@ class Crowds(NamedTuple):
     overlaps: DataFrame
 
 
+class Adjacency:
+    """Edges ``inventor_id, partner_id``, packed into lists for sending values along them often.
+
+    A join then handles one row per inventor instead of one per edge. A hub has many short lists.
+    """
+
+    def __init__(self, edges: DataFrame) -> None:
+        self._lists = materialize(blocks(edges, "inventor_id", "partner_id"))
+        self.hubs = HotKeys(edges, "inventor_id")
+
+    def send(self, messages: DataFrame) -> DataFrame:
+        """Copy each inventor's row to every partner, who becomes its ``inventor_id``."""
+        addressed = lookup(self._lists, messages, "inventor_id", hot=self.hubs)
+        return addressed.withColumn("inventor_id", F.explode("items")).drop("items")
+
+
 class CoInventorGraph:
     """The graph of distinct ``inventor_id, patent_id`` links.
 
@@ -58,16 +75,17 @@ class CoInventorGraph:
             ordinary = _team_edges(lookup(members, large, "patent_id", "left_anti", hot))
             edges = _with_shared_crowds(materialize(ordinary), self.crowds)
         self.edges = materialize(edges)
-        self.hubs = HotKeys(self.edges, "inventor_id")
+
+    @cached_property
+    def outside_crowds(self) -> Adjacency:
+        """The neighbours who share no crowd."""
+        return Adjacency(self.edges.where(~F.col("in_crowd")))
 
     def neighbour_sums(self, values: DataFrame) -> DataFrame:
         """From ``inventor_id, value``, the summed ``value`` of each inventor's distinct neighbours."""
-        direct = self.edges.where(~F.col("in_crowd")).select("inventor_id", "partner_id")
-        received = lookup(direct, values, "inventor_id", hot=self.hubs).select(
-            F.col("partner_id").alias("inventor_id"), "value"
-        )
+        received = self.outside_crowds.send(values)
         if self.crowds:
-            received = received.union(self._crowd_sums(self.crowds.cohorts.join(values, "inventor_id")))
+            received = received.unionByName(self._crowd_sums(self.crowds.cohorts.join(values, "inventor_id")))
         return received.groupBy("inventor_id").agg(F.sum("value").alias("value"))
 
     def degrees(self) -> DataFrame:
@@ -141,7 +159,7 @@ def _describe_crowds(members: DataFrame) -> Crowds:
     cohorts = materialize(members.groupBy("inventor_id").agg(F.concat_ws("/", *halves).alias("cohort")))
     presence = lookup(members, cohorts, "inventor_id").select("patent_id", "cohort").distinct()
     presence = materialize(presence)
-    pairs = cooccurrence(presence, "patent_id", "cohort")
+    pairs = cooccurrence(tiles(presence, "patent_id", "cohort"))
     overlaps = (
         pairs.select("a", "b", "joint")
         .union(pairs.select("b", "a", "joint"))

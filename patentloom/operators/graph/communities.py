@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.draws import uniform
-from patentloom.operators.graph.coinventors import CoInventorGraph
+from patentloom.operators.graph.coinventors import Adjacency, CoInventorGraph
 from patentloom.operators.relational.components import star_edges
-from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.operators.relational.joins import lookup
 from patentloom.runtime.scratch import materialize
 from patentloom.settings import DEFAULT_SEED
 
@@ -26,13 +26,12 @@ def inventor_communities(
     Communities spread only along edges, so none spans two networks.
     """
     edges = _edges_with_crowds(graph)
-    hubs = HotKeys(edges, "inventor_id")
-    edge_ends = edges.count()
+    adjacency, edge_ends = Adjacency(edges), edges.count()
     degrees = edges.groupBy("inventor_id").agg(F.count("*").alias("degree"))
     labels = materialize(degrees.withColumn("label", F.col("inventor_id")))
     for sweep in range(sweeps):
         moves = uniform(seed, f"sweep {sweep}", "inventor_id") < MOVE_CHANCE
-        chosen = labels.join(_best_offers(edges, hubs, labels, edge_ends), "inventor_id")
+        chosen = labels.join(_best_offers(adjacency, labels, edge_ends), "inventor_id")
         label = F.when(moves, F.col("offer")).otherwise(F.col("label"))
         labels = materialize(chosen.select("inventor_id", "degree", label.alias("label")))
 
@@ -51,21 +50,17 @@ def _edges_with_crowds(graph: CoInventorGraph) -> DataFrame:
     return materialize(edges.union(spokes).union(spokes.select("b", "a")).distinct())
 
 
-def _best_offers(edges: DataFrame, hubs: HotKeys, labels: DataFrame, edge_ends: int) -> DataFrame:
+def _best_offers(adjacency: Adjacency, labels: DataFrame, edge_ends: int) -> DataFrame:
     """For each inventor, the neighbouring community with most edges beyond those due to chance."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
     offers = lookup(labels, volumes, "label").select(
         "inventor_id", F.col("label").alias("offer"), "volume"
     )
-    received = (
-        lookup(edges, offers, "inventor_id", hot=hubs)
-        .groupBy(F.col("partner_id").alias("inventor_id"), "offer", "volume")
-        .count()
-    )
+    received = adjacency.send(offers).groupBy("inventor_id", "offer", "volume").count()
     own_part = F.when(F.col("offer") == F.col("label"), F.col("degree")).otherwise(0)
     gain = F.col("count") - (F.col("volume") - own_part) / edge_ends * F.col("degree")
     return (
-        lookup(received, labels, "inventor_id", hot=hubs)
+        lookup(received, labels, "inventor_id", hot=adjacency.hubs)
         .groupBy("inventor_id")
         .agg(F.max_by("offer", F.struct(gain, F.xxhash64("offer"))).alias("offer"))
     )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.arrays import bind, text_array
 from patentloom.model import empty_frame
-from patentloom.operators.learning.features import as_vector, in_fixed_order
 from patentloom.operators.relational.components import with_group_size
 from patentloom.operators.text.tfidf import Tfidf
+from patentloom.runtime.parallelism import in_fixed_order
 from patentloom.runtime.scratch import materialize
 from patentloom.settings import DEFAULT_SEED
 
@@ -25,8 +27,21 @@ def cluster_patent_texts(
         schema = "patent_id string, cluster int, cluster_size bigint"
         return empty_frame(model.corpus.sparkSession, schema)
 
-    weighted = materialize(model.vectors()).where(F.size("weights") > 0)
-    documents = in_fixed_order(weighted).withColumn("features", as_vector(F.col("weights"), terms))
-    centres = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster").fit(documents)
-    assigned = materialize(centres.transform(documents).select("patent_id", "cluster"))
+    k_means = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster")
+    features = F.when(F.size("weights") > 0, _as_vector(F.col("weights"), terms))
+    documents = in_fixed_order(model.vectors(), "patent_id").select("patent_id", features.alias("features"))
+    weighted = documents.persist().where(F.col("features").isNotNull())
+    try:
+        assigned = materialize(k_means.fit(weighted).transform(weighted).drop("features"))
+    finally:
+        documents.unpersist()
     return with_group_size(assigned, "cluster", "cluster_size")
+
+
+def _as_vector(weights: Column, terms: list[str]) -> Column:
+    """An MLlib vector with one place for each term."""
+
+    def values(by_term: Column) -> Column:
+        return F.transform(text_array(terms), lambda term: F.coalesce(by_term[term], F.lit(0.0)))
+
+    return array_to_vector(bind(F.map_from_entries(weights), values))

@@ -10,7 +10,7 @@ from patentloom.operators import facts
 from patentloom.operators.relational.dedup import top_per_group
 from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.relational.ordering import number_rows
-from patentloom.operators.relational.pairs import cooccurrence
+from patentloom.operators.relational.pairs import cooccurrence, tiles
 from patentloom.operators.relational.sets import union_all
 from patentloom.runtime.scratch import materialize
 
@@ -32,17 +32,15 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
     past = tables.patents.where(F.col("year") <= last_year).select("patent_id")
     hot = HotKeys(tables.patent_cpc, "patent_id")
     classes = materialize(lookup(facts.patent_subclasses(tables), past, "patent_id", hot=hot))
-    holdings = materialize(
-        facts.owners(tables).join(classes, "patent_id").groupBy("company_id", "subclass").count()
-    )
+    holdings = materialize(facts.holdings(tables, classes))
     portfolios = holdings.groupBy("company_id").agg(
-        F.count("*").alias("held"), F.sum("count").alias("size")
+        F.count("*").alias("held"), F.sum("holding").alias("size")
     )
     popularity = _popularity(holdings)
 
     shares = lookup(holdings, portfolios, "company_id")
     related = lookup(shares, _relations(classes), "subclass", hot=HotKeys(holdings, "subclass"))
-    affinity = F.floor(F.col("count") / F.col("size") * F.col("excess") * _PARTS)
+    affinity = F.floor(F.col("holding") / F.col("size") * F.col("excess") * _PARTS)
     # Unrelated subclasses score by popularity alone, so their best are among the first held + k.
     places = portfolios.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("held") + k)))
     candidates = union_all(
@@ -67,8 +65,8 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
 
 def _popularity(holdings: DataFrame) -> DataFrame:
     """Each held subclass's share of all portfolios taken together, and its ``place`` by that."""
-    total = holdings.agg(F.sum("count")).scalar()
-    sizes = holdings.groupBy("subclass").agg(F.sum("count").alias("size"))
+    total = holdings.agg(F.sum("holding")).scalar()
+    sizes = holdings.groupBy("subclass").agg(F.sum("holding").alias("size"))
     shares = sizes.select("subclass", (F.col("size") / total).alias("popularity"))
     return number_rows(shares, [F.desc("popularity"), "subclass"], "place")
 
@@ -77,7 +75,7 @@ def _relations(classes: DataFrame) -> DataFrame:
     """For related subclasses, the ``excess`` chance that a patent with one has the ``other``."""
     patents = classes.agg(F.count_distinct("patent_id")).scalar()
     related = (
-        cooccurrence(classes, "patent_id", "subclass")
+        cooccurrence(tiles(classes, "patent_id", "subclass"))
         .withColumn("by_chance", F.col("with_a") / patents * F.col("with_b"))
         .where(F.col("joint") >= RELATED_LIFT * F.col("by_chance"))
     )

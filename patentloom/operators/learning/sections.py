@@ -37,7 +37,7 @@ class SectionClassifier:
 
     @classmethod
     def train(cls, documents: DataFrame) -> SectionClassifier:
-        """Learn from documents with ``text`` and ``sections``; each counts for all its sections."""
+        """Learn from corpus rows that have ``sections``; each counts for all of its sections."""
         in_section = (F.count_if(F.array_contains("sections", c)).alias(c) for c in SECTION_CODES)
         counts = materialize(
             _distinct_terms(documents, "sections")
@@ -70,7 +70,7 @@ class SectionClassifier:
 
         A model trained on nothing predicts nothing.
         """
-        common_terms = HotKeys.most_frequent(self.weights, "term", "documents")
+        common_terms = HotKeys(self.weights, "term", weight=F.col("documents"))
         evidence = lookup(_distinct_terms(documents, *keep), self.weights, "term", hot=common_terms)
         scores = evidence.groupBy("patent_id", *keep).agg(*(F.sum(c).alias(c) for c in SECTION_CODES))
         best = F.greatest(*SECTION_CODES)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.draws import nth
+from patentloom.functions.terms import only_terms
 from patentloom.model import empty_frame
-from patentloom.operators.learning.features import in_fixed_order
 from patentloom.operators.text.corpus import with_terms
 from patentloom.operators.text.tfidf import TfidfOptions, tfidf_vocabulary
+from patentloom.runtime.parallelism import in_fixed_order
 from patentloom.runtime.scratch import materialize
 from patentloom.settings import DEFAULT_SEED
 
@@ -41,9 +42,9 @@ def patent_topics(
         return empty_frame(corpus.sparkSession, _SCHEMA)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    known = F.filter("terms", lambda term: term.isin(vocabulary))
+    known = only_terms("terms", vocabulary)
     tokenised = materialize(with_terms(corpus).select("patent_id", "year", known.alias("terms")))
-    documents = counter.transform(in_fixed_order(tokenised.where(F.size("terms") > 0)))
+    documents = counter.transform(in_fixed_order(tokenised.where(F.size("terms") > 0), "patent_id"))
     model = LDA(
         k=topics,
         maxIter=iterations,

@@ -54,11 +54,11 @@ def resolve_people(
     """
     mentions = materialize(_mentions(inventor_records, location_records))
     named = materialize(_with_parts(_with_full_names(mentions), _suspect_ids(mentions, suspicion)))
-    edges = star_edges(materialize(_clues(named, owner_records)), "clue", "part")
-    parts = connected_components(named.select("part").distinct(), "part", edges)
-    return lookup(named, parts, "part").select(
-        "patent_id", "inventor_id", F.col("component").alias("person_id"), "name"
-    )
+    clues = materialize(_clues(named, owner_records))
+    edges = star_edges(clues, "clue", "part")
+    joined = materialize(connected_components(clues.select("part").distinct(), "part", edges))
+    person_id = F.coalesce("component", "part").alias("person_id")
+    return lookup(named, joined, "part", "left").select("patent_id", "inventor_id", person_id, "name")
 
 
 def identity_repairs(people: DataFrame) -> DataFrame:
@@ -182,6 +182,6 @@ def _clues(named: DataFrame, owner_records: DataFrame) -> DataFrame:
     clues = F.array_compact(F.array(F.concat("owner", F.lit(" at "), "location_id"), *colleagues))
     return (
         in_context.select("name", "part", F.explode(clues).alias("clue"))
-        .select(F.concat_ws("\t", "name", "clue").alias("clue"), "part")
+        .select(F.unhex(F.md5(F.concat_ws("\t", "name", "clue"))).alias("clue"), "part")
         .distinct()
     )

@@ -1,47 +1,60 @@
-"""Joins of a large, possibly skewed table to a table with few rows per key."""
+"""Joins that stay parallel when one key holds much of a table."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.runtime.parallelism import task_count
 
-# A key is hot if it holds this share of a table, so there are at most a hundred hot keys.
-HOT_SHARE = 0.01
-
-_SALT = "_salt"
+# Only the most frequent keys are split. Adaptive execution handles any milder skew.
+MOST_HOT_KEYS = 100
+# A hot key is cut into parts of which this many make up one task's fair share of rows.
+PARTS_PER_TASK = 4
 
 
 class HotKeys:
-    """The keys that hold a large share of ``rows``, found in one pass when first needed."""
+    """The keys that hold a large share of a table, found in one pass when first needed.
+
+    Args:
+        rows: The table, or any cheaper one whose keys are spread alike.
+        keys: The key columns.
+        weight: If ``rows`` has one row per key, how many rows of the table each stands for.
+    """
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, weight: Column | None = None) -> None:
         self._rows = rows
         self._keys = keys
-
-    @classmethod
-    def most_frequent(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
-        """The hot keys of a table whose rows per key have already been counted."""
-        return cls(counts.orderBy(F.desc(count)).limit(int(1 / HOT_SHARE)), key)
+        self._weight = weight
 
     @cached_property
-    def is_hot(self) -> Column:
-        """A test that passes every hot key, and harmlessly a few others."""
+    def parts(self) -> Column | None:
+        """Into how many parts a row's key is cut, 1 unless it is hot; ``None`` if no key is."""
         digest = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
-        (frequent,) = self._rows.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()
-        return digest.isin(frequent)
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is within the session's broadcast threshold."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
+        all_parts = PARTS_PER_TASK * task_count(self._rows.sparkSession)
+        entries = [
+            f"{key}L, {math.ceil(share * all_parts)}"
+            for key, share in self._largest_shares(digest).collect()
+            if share * all_parts > 1
+        ]
+        if not entries:
+            return None
+        return F.coalesce(F.expr(f"map({', '.join(entries)})")[digest], F.lit(1))
+
+    def _largest_shares(self, digest: Column) -> DataFrame:
+        if self._weight is not None:
+            share = self._weight / self._rows.agg(F.sum(self._weight)).scalar()
+            heaviest = self._rows.orderBy(self._weight.desc()).limit(MOST_HOT_KEYS)
+            return heaviest.select(digest, share)
+        summary = self._rows.select(digest.alias("key")).agg(
+            F.count("*").alias("total"), F.expr(f"approx_top_k(key, {MOST_HOT_KEYS})").alias("top")
+        )
+        return summary.select("total", F.inline("top")).selectExpr("item", "count / total")
 
 
 def lookup(
@@ -53,9 +66,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` without sending all rows of a hot key to one task.
 
-    With a small side this is a plain join, and Spark decides what to broadcast. Otherwise the
-    rows of hot keys are salted over all tasks, and only those keys' dimension rows are copied.
-    Adaptive execution splits any milder skew that remains.
+    If the facts are few, or Spark will broadcast the dimension anyway, this is a plain join.
+    Otherwise the rows of hot keys are salted, and only those keys' dimension rows are copied.
 
     Args:
         facts: The side in which a key may have any number of rows.
@@ -68,14 +80,46 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(dimension) or is_small(facts):
+    if is_small(facts) or _will_be_broadcast(dimension):
         return facts.join(dimension, keys, how)
+    facts, dimension, salt = _salted(facts, dimension, hot or HotKeys(facts, *keys), "_salt")
+    return facts.join(dimension, keys + salt, how).drop(*salt)
+
 
-    is_hot = (hot or HotKeys(facts, *keys)).is_hot
-    ways = task_count(facts.sparkSession)
-    # Row content and input partition both stay the same when a lost task is run again.
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(ways))
-    salted = facts.withColumn(_SALT, F.when(is_hot, scatter).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    copied = dimension.withColumn(_SALT, F.explode(salts))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: str, left_hot: HotKeys, right_hot: HotKeys
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if is_small(left) and is_small(right):
+        return left.join(right, on)
+    left, right, left_salt = _salted(left, right, left_hot, "_left_salt")
+    right, left, right_salt = _salted(right, left, right_hot, "_right_salt")
+    return left.join(right, [on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that ``frame`` reads is within the session's broadcast threshold."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return _within_threshold(frame, [inputs.apply(index) for index in range(inputs.size())])
+
+
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    return _within_threshold(frame, [frame._jdf.queryExecution().optimizedPlan()])
+
+
+def _within_threshold(frame: DataFrame, plans: list[JavaObject]) -> bool:
+    """Compare Spark's own size estimates, which PySpark does not expose, with its threshold."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
+
+
+def _salted(
+    split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Scatter one side's hot keys over their parts, and give each part the other side's rows."""
+    if hot.parts is None:
+        return split, copied, []
+    # The partition tells identical rows apart. Unlike rand(), it is the same when a task is rerun.
+    part = F.pmod(F.hash(F.spark_partition_id(), *split.columns), hot.parts)
+    every_part = F.explode(F.sequence(F.lit(0), hot.parts - 1))
+    return split.withColumn(salt, part), copied.withColumn(salt, every_part), [salt]

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.relational.joins import lookup
+from patentloom.operators.relational.joins import HotKeys, is_small, lookup
+from patentloom.runtime.scratch import materialize
 
 BLOCK_SIZE = 256
 
 
+def blocks(members: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Pack each group's distinct items into ``items`` arrays of at most about ``block_size``."""
+    dealt = _deal(members, group, item, block_size)
+    return dealt.groupBy(group, "_own").agg(F.collect_list(item).alias("items")).drop("_own")
+
+
 def tiles(members: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Pack the distinct items of each group so that any two of them meet in exactly one row.
 
@@ -17,51 +24,55 @@ def tiles(members: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZ
     group is hashed into blocks of about ``block_size`` items: each block is a diagonal row, and
     each two blocks are a row in which ``left`` meets ``right``. Rows are spread over all tasks.
     """
-    block_counts = (
-        members.groupBy(group)
-        .agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-        .where(F.col("_blocks") > 1)
-    )
-    blocks = F.coalesce("_blocks", F.lit(1))
-    dealt = lookup(members.select(group, item), block_counts, group, "left").select(
-        group,
-        item,
-        F.pmod(F.xxhash64(item), blocks).alias("_own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
-    )
+    dealt = _deal(members, group, item, block_size)
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     is_left = F.col("_own") <= F.col("_other")
     corner = [F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")]
     packed = dealt.groupBy(group, *corner).agg(
         F.collect_list(F.when(is_left, F.col(item))).alias("left"),
         F.collect_list(F.when(~is_left, F.col(item))).alias("right"),
     )
-    diagonal = F.col("_low") == F.col("_high")
-    has_pairs = F.when(diagonal, F.size("left") > 1).otherwise(F.size("left") * F.size("right") > 0)
-    return packed.where(has_pairs).select("left", "right", diagonal.alias("diagonal"))
+    return packed.select("left", "right", (F.col("_low") == F.col("_high")).alias("diagonal"))
+
 
+def small_sets_as_tiles(rows: DataFrame, items: str) -> DataFrame:
+    """Tiles from a column that already holds each group as a short array of distinct items."""
+    nothing = F.slice(items, 1, 0)
+    return rows.select(F.col(items).alias("left"), nothing.alias("right"), F.lit(True).alias("diagonal"))
 
-def cooccurrence(
-    members: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """How many groups hold each two items, from distinct ``group, item`` rows.
+
+def cooccurrence(tiled: DataFrame) -> DataFrame:
+    """How many of the tiled groups hold each two items.
 
     Returns ``a < b``, the number of groups with both (``joint``), and with each (``with_a``,
     ``with_b``). Groups with the same items are first merged into one weighted row, and pairs are
     summed in the task that forms them, so no row per pair and group is ever shuffled.
     """
-    combinations = (
-        tiles(members, group, item, block_size)
-        .groupBy(*(F.sort_array(side).alias(side) for side in ("left", "right")), "diagonal")
+    sides = (F.sort_array(side).alias(side) for side in ("left", "right"))
+    # On the diagonal an item also meets itself, which counts the groups that hold it.
+    from_itself_on = F.slice("left", F.col("index") + 1, F.size("left"))
+    partners = F.when(F.col("diagonal"), from_itself_on).otherwise(F.col("right"))
+    counts = materialize(
+        tiled.groupBy(*sides, "diagonal")
         .count()
-    )
-    later_in_left = F.slice("left", F.col("index") + 2, F.size("left"))
-    partners = F.when(F.col("diagonal"), later_in_left).otherwise(F.col("right"))
-    joint = (
-        combinations.select("*", F.posexplode("left").alias("index", "one"))
+        .select("*", F.posexplode("left").alias("index", "one"))
         .select("count", "one", F.explode(partners).alias("other"))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.sum("count").alias("joint"))
     )
-    totals = members.groupBy(item).count()
-    with_a = joint.join(totals.toDF("a", "with_a"), "a")
-    return with_a.join(totals.toDF("b", "with_b"), "b").select("a", "b", "joint", "with_a", "with_b")
+    pairs, totals = counts.where("a < b"), counts.where("a = b").drop("b")
+    for end in ("a", "b"):
+        pairs = lookup(pairs, totals.toDF(end, f"with_{end}"), end, hot=HotKeys(counts, end))
+    return pairs.select("a", "b", "joint", "with_a", "with_b")
+
+
+def _deal(members: DataFrame, group: str, item: str, block_size: int) -> DataFrame:
+    """Add how many ``_blocks`` each member's group needs, and which of them is its ``_own``."""
+    large = members.groupBy(group).count().where(F.col("count") > block_size)
+    if not is_small(members):
+        # Large groups are few as a rule. Once that is known, the members need no shuffle for them.
+        large = materialize(large)
+    needed = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    return lookup(members.select(group, item), large, group, "left").select(
+        group, item, needed.alias("_blocks"), F.pmod(F.xxhash64(item), needed).alias("_own")
+    )

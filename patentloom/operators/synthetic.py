@@ -5,12 +5,15 @@ All draws are hashes of the seed and the row, so the same input always gives the
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.arrays import text_array
 from patentloom.functions.draws import below, nth, uniform, zipf_rank
 from patentloom.operators import name_pools as pools
-from patentloom.operators.relational.joins import lookup
+from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.relational.ordering import number_rows
 from patentloom.settings import DEFAULT_SEED
 
@@ -77,7 +80,7 @@ def _possible_company_names(spark: SparkSession) -> DataFrame:
     """Every ``name`` that a draw can give, with its ``chance``."""
 
     def each(pool: tuple[str, ...]) -> Column:
-        return F.explode(F.lit(list(pool)))
+        return F.explode(text_array(pool))
 
     def with_chance(names: DataFrame, name: Column, chance: float) -> DataFrame:
         return names.select(name.alias("name"), F.lit(chance).alias("chance"))
@@ -127,16 +130,14 @@ def _draw_links(
     seed: int,
 ) -> DataFrame:
     """Draw ranks inside each patent's row, then look up who has each rank in id order."""
-    size = entities.count()
+    size = max(entities.count(), 1)
     luck = uniform(seed, f"{key} draws", "patent_id")
-    draws = [
-        F.when(
-            luck >= sum(draw_chances[:draw]),
-            zipf_rank(max(size, 1), exponent, seed, f"{key} {draw}", "patent_id"),
-        )
-        for draw in range(1, len(draw_chances))
-    ]
-    ranks = F.array_except(F.array(*draws), F.array(F.lit(None)))
-    drawn = patents.select("patent_id", F.explode(ranks).alias("rank"))
+    draw_count = sum((luck >= bound).cast("int") for bound in accumulate(draw_chances[:-1]))
+    ranks = F.transform(
+        F.array_repeat("patent_id", draw_count),
+        lambda patent_id, draw: zipf_rank(size, exponent, seed, key, patent_id, draw),
+    )
+    drawn = patents.select("patent_id", F.explode(F.array_distinct(ranks)).alias("rank"))
     ranked = number_rows(entities.select(key), [key], "rank")
-    return lookup(drawn, ranked, "rank").select("patent_id", key)
+    first_ranks = HotKeys(ranked, "rank", weight=F.pow("rank", -exponent))
+    return lookup(drawn, ranked, "rank", hot=first_ranks).select("patent_id", key)

@@ -26,14 +26,15 @@ def text_corpus(patents: DataFrame, n: int | None = None) -> DataFrame:
         null_as_empty("title").alias("title"),
         null_as_empty("abstract").alias("abstract"),
         "year",
-        strip(join_with_space(strip("title"), strip("abstract"))).alias("text"),
+        F.trim(join_with_space(strip("title"), strip("abstract"))).alias("text"),
     )
     return corpus if n is None else corpus.orderBy("patent_id").limit(n)
 
 
 def with_terms(corpus: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
-    """Add ``terms``, all occurrences in each whole ``text``."""
-    return spread(corpus, "patent_id").withColumn("terms", terms_of("text", stop_words))
+    """Add ``terms``, all occurrences in each whole ``title`` and ``abstract``."""
+    terms = terms_of(join_with_space("title", "abstract"), stop_words)
+    return spread(corpus, "patent_id").withColumn("terms", terms)
 
 
 def term_counts(corpus: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.arithmetic import comparable
-from patentloom.functions.arrays import elements, unnest
-from patentloom.functions.strings import shorten, strip
+from patentloom.functions.arrays import elements, text_array, unnest
+from patentloom.functions.strings import join_with_space, shorten, strip
 from patentloom.functions.terms import STOP_WORDS, terms_of
 from patentloom.operators.relational.dedup import top_per_group
 from patentloom.operators.relational.ordering import first_rows, with_position
@@ -82,7 +82,7 @@ def keyword_search(
     Titles are taken, as stored, from ``patents``.
     """
     spark = model.corpus.sparkSession
-    listed = F.lit(list(dict.fromkeys(searches))).cast("array<string>")
+    listed = F.array_distinct(text_array(searches))
     wanted = (
         spark.range(1, numPartitions=1)
         .select(F.explode(listed).alias("search"))
@@ -90,7 +90,7 @@ def keyword_search(
     )
     # Only documents that mention a wanted term at all need to be weighed.
     mention = "|".join(row.term for row in wanted.collect())
-    candidates = model.corpus.where(F.lower("text").rlike(mention))
+    candidates = model.corpus.where(F.lower(join_with_space("title", "abstract")).rlike(mention))
     scores = (
         model.weights(candidates)
         .join(F.broadcast(wanted), "term")

@@ -99,6 +99,7 @@ def _family_matches(families: DataFrame, threshold: float, k: int, block_size: i
         F.concat(F.sort_array("left"), F.sort_array("right")).alias("vectors"),
         F.size("left").alias("split"),
     )
+    work = work.where((F.col("split") > 0) & (F.size("vectors") > 1))
     score = partial(cosine_tiles.best_matches, threshold=threshold, k=k, decimals=SCORE_DECIMALS)
     found = work.mapInArrow(score, from_arrow_schema(cosine_tiles.MATCHES))
     distinct = found.groupBy("id", "other_id").agg(F.max("cosine").alias("cosine"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.arrays import bind, count_values, unnest
-from patentloom.functions.terms import STOP_WORDS
+from patentloom.functions.terms import STOP_WORDS, only_terms
 from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.text.corpus import term_counts, with_terms
 from patentloom.runtime.scratch import materialize
@@ -100,7 +100,7 @@ class Tfidf:
         counts = with_terms(documents, self.options.stop_words).select(
             "patent_id", *keep, F.inline(count_values(F.col("terms"), "term"))
         )
-        common_terms = HotKeys.most_frequent(self.vocabulary, "term", "df")
+        common_terms = HotKeys(self.vocabulary, "term", weight=F.col("df"))
         return lookup(counts, self.vocabulary, "term", hot=common_terms).select(
             "patent_id", *keep, "term", "df", _weight(F.col("n"), F.col("idf")).alias("weight")
         )
@@ -108,7 +108,7 @@ class Tfidf:
     def _weigh_inline(self, documents: DataFrame) -> DataFrame:
         idf_by_term = dict(self.vocabulary.select("term", "idf").collect())
         idf = F.from_json(F.lit(json.dumps(idf_by_term)), "map<string, double>")
-        counts = count_values(F.filter("terms", lambda term: term.isin(*idf_by_term)), "term")
+        counts = count_values(only_terms("terms", idf_by_term), "term")
         raw = F.transform(counts, lambda one: _entry(one.term, _weight(one.n, idf[one.term])))
         return with_terms(documents, self.options.stop_words).withColumn("raw", raw)
 

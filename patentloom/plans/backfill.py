@@ -14,7 +14,7 @@ from patentloom.operators import cleaning, entities
 from patentloom.operators.relational.joins import lookup
 from patentloom.operators.relational.sets import row_counts
 from patentloom.runtime.parallelism import for_each
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import materialize, scratch_scope
 from patentloom.settings import YearWindow
 from patentloom.sources import feeds
 from patentloom.sources.commits import CommitLog
@@ -35,7 +35,7 @@ _SCHEMAS = {
     "inventor_links": schema_of(patent_id=TEXT, inventor_id=TEXT, location_id=TEXT).add(_YEAR),
     "company_links": StructType([*TABLE_SPECS["patent_company"].schema, _YEAR]),
     "cpc_links": StructType([*TABLE_SPECS["patent_cpc"].schema, _YEAR]),
-    "completed": schema_of(run_no=IntegerType()).add(_YEAR),
+    "completed": schema_of(run_no=IntegerType(), window=TEXT).add(_YEAR),
 }
 
 
@@ -47,18 +47,22 @@ class Backfill:
         self.window = window
         self.log = CommitLog(spark, root)
 
+    @scratch_scope()
     def run(self, source: FeedSource, through_year: int | None = None) -> list[int]:
         """Complete the years that are still open, up to ``through_year``, and return them.
 
         Completed years are not touched. An unfinished year was never committed, so it is written
         afresh and what it left behind is never read.
+
+        Raises:
+            ValueError: If earlier runs had another window, which may date patents differently.
         """
+        run_no = self._next_run_no()
         last = self.window.last if through_year is None else through_year
         completed = self.log.folders()
         open_years = [year for year in self.window.years() if year <= last and year not in completed]
         if not open_years:
             return []
-        run_no = (self.read("completed").agg(F.max("run_no")).first()[0] or 0) + 1
         records = self._route_by_year(source, open_years)
         for year in open_years:
             self._complete(year, records, run_no)
@@ -72,7 +76,13 @@ class Backfill:
     def progress(self) -> DataFrame:
         """For each completed year, the run that completed it and the size of each table."""
         sizes = row_counts({name: self.read(name) for name in ("patents", *_LINK_TABLES)}, "year")
-        return self.read("completed").join(sizes, "year", "left").fillna(0)
+        return self.read("completed").drop("window").join(sizes, "year", "left").fillna(0)
+
+    def _next_run_no(self) -> int:
+        last_run, window = self.read("completed").agg(F.max("run_no"), F.max("window")).first()
+        if window not in (None, str(self.window)):
+            raise ValueError(f"{self.log.root} was begun for the years {window}, not {self.window}")
+        return (last_run or 0) + 1
 
     def _route_by_year(self, source: FeedSource, years: list[int]) -> dict[str, DataFrame]:
         """Read each feed once, into scratch tables from which a year reads only its own part."""
@@ -92,7 +102,9 @@ class Backfill:
         outputs = {
             "patents": of_year["patents"],
             **{table: clean(of_year[table]) for table, (_, clean) in _LINK_TABLES.items()},
-            "completed": self.spark.range(1, numPartitions=1).select(F.lit(run_no).alias("run_no")),
+            "completed": self.spark.range(1, numPartitions=1).withColumns(
+                {"run_no": F.lit(run_no), "window": F.lit(str(self.window))}
+            ),
         }
         with self.log.commit(year) as folder:
 

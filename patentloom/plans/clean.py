@@ -9,15 +9,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.functions.strings import is_filled
-from patentloom.model import TABLE_SPECS, empty_frame
 from patentloom.operators import cleaning, entities, synthetic
 from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.relational.sampling import stratified_sample
 from patentloom.runtime.parallelism import for_each
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import materialize, scratch_scope
 from patentloom.settings import DEFAULT_SETTINGS, Settings
 from patentloom.sources import feeds
-from patentloom.sources.feeds import FeedSource, require_feed
+from patentloom.sources.feeds import FeedSource, feed_or_empty, require_feed
 from patentloom.sources.staging import write_staged
 
 log = logging.getLogger(__name__)
@@ -52,14 +51,19 @@ def build_tables(
     return Cleaned(tables, {name: dropped_rows.get(name, 0) for name in tables})
 
 
+@scratch_scope()
 def clean_and_stage(
     spark: SparkSession, source: FeedSource, staging_dir: str, settings: Settings = DEFAULT_SETTINGS
-) -> Cleaned:
-    """Build the tables and replace the staging area with them."""
+) -> Mapping[str, int]:
+    """Replace the staging area with newly built tables, and return each one's dropped rows."""
     cleaned = build_tables(spark, source, settings)
     folder = write_staged(spark, cleaned.tables, staging_dir)
     log.info("staged in %s; rows dropped for consistency: %s", folder, cleaned.dropped_rows)
-    return cleaned
+    return cleaned.dropped_rows
+
+
+def _locations(spark: SparkSession, source: FeedSource) -> DataFrame:
+    return cleaning.clean_locations(feed_or_empty(spark, source, feeds.LOCATIONS))
 
 
 def _real_inventors(source: FeedSource, patents: DataFrame, _: Settings) -> Cleaned:
@@ -67,7 +71,7 @@ def _real_inventors(source: FeedSource, patents: DataFrame, _: Settings) -> Clea
         require_feed(source, feeds.INVENTOR_NAMES),
         require_feed(source, feeds.INVENTOR_LINKS),
         patents,
-        cleaning.clean_locations(require_feed(source, feeds.LOCATIONS)),
+        _locations(patents.sparkSession, source),
     )
     named = inventors.where(is_filled("name"))
     kept_links, orphans = _without_orphans(links, named, "inventor_id")
@@ -95,7 +99,7 @@ def _without_orphans(links: DataFrame, parents: DataFrame, key: str) -> tuple[Da
 
 
 def _synthetic_inventors(source: FeedSource, patents: DataFrame, settings: Settings) -> Cleaned:
-    locations = cleaning.clean_locations(require_feed(source, feeds.LOCATIONS))
+    locations = _locations(patents.sparkSession, source)
     inventors = synthetic.synth_inventors(locations, settings.synthetic_inventors, settings.seed)
     links = synthetic.synth_inventor_links(patents, inventors, seed=settings.seed)
     return Cleaned({"inventors": inventors, "patent_inventor": links})
@@ -109,9 +113,5 @@ def _synthetic_companies(_: FeedSource, patents: DataFrame, settings: Settings)
 
 
 def _classes(source: FeedSource, patents: DataFrame, _: Settings) -> Cleaned:
-    records = source(feeds.CLASSES)
-    if records is None:
-        log.info("%s has not been delivered, so no patent is classified", feeds.CLASSES.name)
-        schema = TABLE_SPECS["patent_cpc"].schema
-        return Cleaned({"patent_cpc": empty_frame(patents.sparkSession, schema)})
+    records = feed_or_empty(patents.sparkSession, source, feeds.CLASSES)
     return Cleaned({"patent_cpc": cleaning.clean_cpc(records, patents)})

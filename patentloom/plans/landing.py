@@ -14,12 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.operators.relational.joins import lookup
-from patentloom.runtime.parallelism import for_each
+from patentloom.runtime.scratch import scratch_scope
 from patentloom.sources import unzip
 from patentloom.sources.archives import ARCHIVE_KEY, Unpacked, unpack_archives
 from patentloom.sources.commits import CommitLog
-from patentloom.sources.feeds import Feed, MissingColumnError
+from patentloom.sources.feeds import Feed
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +43,7 @@ class LandingZone:
         self.spark = spark
         self.log = CommitLog(spark, root)
 
+    @scratch_scope()
     def land(self, deliveries: DataFrame) -> bool:
         """Land the deliveries that the manifest does not list yet; say whether there were any.
 
@@ -56,17 +56,12 @@ class LandingZone:
             return False
 
         unpacked = unpack_archives(deliveries)
-        headers = unpacked.archives.select(*ARCHIVE_KEY, "header")
-        rejected = unpacked.problems().drop("delivered_at")
+        records = unpacked.records
         with self.log.commit() as folder:
-            records = lookup(unpacked.records, headers, ARCHIVE_KEY)
             records.write.parquet(f"{folder}/records", partitionBy="feed")
             written = self.spark.read.schema(records.schema).parquet(f"{folder}/records")
-            outputs = {
-                "manifest": _manifest_of(unpacked.archives, written),
-                "quarantine": deliveries.join(rejected, ARCHIVE_KEY),
-            }
-            for_each(self.spark, outputs, lambda name: outputs[name].write.parquet(f"{folder}/{name}"))
+            _manifest_of(unpacked.archives, written).write.parquet(f"{folder}/manifest")
+            deliveries.join(unpacked.problems(), ARCHIVE_KEY).write.parquet(f"{folder}/quarantine")
         return True
 
     def manifest(self) -> DataFrame:
@@ -99,22 +94,14 @@ class LandingZone:
         )
 
     def feed(self, feed: Feed) -> DataFrame | None:
-        """The zone as a :data:`~patentloom.sources.feeds.FeedSource`.
-
-        Raises:
-            MissingColumnError: If every readable archive of the feed lacks a required column.
-        """
+        """The zone as a :data:`~patentloom.sources.feeds.FeedSource`; warns of skipped archives."""
         contents = self.contents(feed)
-        readable = contents.archives.where(F.col("status") == unzip.LANDED)
-        lacking = Unpacked(readable, contents.records).problems(feed)
-        readable_count = readable.count()
-        if not readable_count:
+        tally = contents.verdicts(feed).agg(F.count("*"), F.count("reason"), F.mode("reason"))
+        archives, skipped, commonest_reason = tally.first()
+        if skipped:
+            log.warning("%s: %d archives skipped, mostly for: %s", feed.name, skipped, commonest_reason)
+        if skipped == archives:
             return None
-        lacking_count, example = lacking.agg(F.count("*"), F.min("reason")).first()
-        if lacking_count == readable_count:
-            raise MissingColumnError(f"{feed.name} {example}")
-        if lacking_count:
-            log.warning("%s: %d archives are skipped; one %s", feed.name, lacking_count, example)
         row_no = F.struct("archive_id", "record_no").alias("row_no")
         return contents.conform(feed).select(row_no, *(column.name for column in feed.columns))
 

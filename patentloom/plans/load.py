@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from patentloom.model import REQUIRED_TABLES, STAGED_TABLES, TABLE_SPECS, Tables
 from patentloom.operators import quality
-from patentloom.operators.relational.sets import union_all
+from patentloom.operators.relational.sets import row_counts, union_all
 from patentloom.runtime.parallelism import for_each
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import materialize, scratch_scope
 from patentloom.sources.staging import note_missing
 from patentloom.sources.warehouse import Warehouse
 
@@ -60,17 +60,14 @@ class LoadRefusedError(ValueError):
         self.checks = checks
 
 
+@scratch_scope()
 def load_strictly(staged: Staged, warehouse: Warehouse) -> list[TableCheck]:
     """Replace the warehouse if no staged row breaks a constraint. Unstaged tables load empty.
 
     Raises:
         LoadRefusedError: If any row does.
     """
-    spark = warehouse.spark
-    note_missing(staged)
-    # Checks and load together read a table up to five times, so its CSV is parsed just once.
-    parsed = for_each(spark, staged, lambda name: materialize(staged[name]))
-    tables = quality.as_loaded(Tables.of(spark, parsed))
+    tables = _parse(warehouse.spark, staged)
     checks = [TableCheck(*row) for row in quality.count_violations(tables).collect()]
     if any(check.violations for check in checks):
         raise LoadRefusedError(checks)
@@ -79,11 +76,11 @@ def load_strictly(staged: Staged, warehouse: Warehouse) -> list[TableCheck]:
     return checks
 
 
+@scratch_scope()
 def load_with_quarantine(staged: Staged, warehouse: Warehouse) -> list[TableLoad]:
     """Replace the warehouse with the valid staged rows, and keep the others in its quarantine."""
     spark = warehouse.spark
-    note_missing(staged)
-    tables = quality.as_loaded(Tables.of(spark, staged))
+    tables = _parse(spark, staged)
     screened = for_each(spark, STAGED_TABLES, lambda name: quality.screen(tables, name))
     warehouse.replace(
         Tables.of(spark, {name: rows.accepted for name, rows in screened.items()}),
@@ -92,7 +89,7 @@ def load_with_quarantine(staged: Staged, warehouse: Warehouse) -> list[TableLoad
 
     by_reason = warehouse.quarantine().groupBy("table_name", "reason").count().collect()
     rejected = Counter({(name, reason): count for name, reason, count in by_reason})
-    staged_rows, loaded_rows = staged_sizes(spark, staged), warehouse.sizes()
+    staged_rows, loaded_rows = _sizes(tables), warehouse.sizes()
     loads = [
         TableLoad(
             name,
@@ -108,7 +105,7 @@ def load_with_quarantine(staged: Staged, warehouse: Warehouse) -> list[TableLoad
 
 def reconcile_tables(staged: Staged, warehouse: Warehouse) -> list[TableState]:
     """Compare sizes. A table is stale if missing, unreadable, or empty while rows are staged."""
-    staged_rows, loaded_rows = staged_sizes(warehouse.spark, staged), warehouse.sizes()
+    staged_rows, loaded_rows = _sizes(Tables.of(warehouse.spark, staged)), warehouse.sizes()
     return [
         TableState(
             name,
@@ -135,9 +132,15 @@ def self_heal(staged: Staged, warehouse: Warehouse) -> list[TableState]:
     return found
 
 
-def staged_sizes(spark: SparkSession, staged: Staged) -> dict[str, int]:
-    """The row count of each of the six tables; 0 if it is not staged."""
-    return for_each(spark, STAGED_TABLES, lambda name: staged[name].count() if name in staged else 0)
+def _parse(spark: SparkSession, staged: Staged) -> Tables:
+    """Checks and load together read a table several times, so its CSV is parsed once beforehand."""
+    note_missing(staged)
+    parsed = for_each(spark, staged, lambda name: materialize(staged[name]))
+    return quality.as_loaded(Tables.of(spark, parsed))
+
+
+def _sizes(tables: Tables) -> dict[str, int]:
+    return row_counts({name: tables[name] for name in STAGED_TABLES}).first().asDict()
 
 
 def _quarantined(name: str, rejected: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from patentloom.functions.strings import is_filled
 from patentloom.model import empty_frame
 from patentloom.operators import merging
 from patentloom.operators.relational.joins import HotKeys, lookup
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import materialize, scratch_scope
 from patentloom.sources.commits import StoredTable
 
 CHANGE_LOG = "changes"
@@ -65,6 +65,7 @@ class CompanyYearCounts:
         """The current ``company_id, year, patent_count``; later releases do not alter this frame."""
         return self._holdings.read_companion(self._COUNTS) if self.is_stored() else self._no_counts
 
+    @scratch_scope()
     def apply_release(self, patents: DataFrame, patent_company: DataFrame) -> None:
         """Give each of ``patents`` its year from there and exactly its owners in the links."""
         holdings, delivered = self._holdings.read(), materialize(patents.select("patent_id", "year"))

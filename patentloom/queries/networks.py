@@ -8,18 +8,15 @@ from patentloom.operators import facts
 from patentloom.operators.analytics.leaderboards import top_inventors
 from patentloom.operators.graph import communities, influence, networks
 from patentloom.operators.graph.coinventors import CoInventorGraph
+from patentloom.operators.graph.numbering import NumberedInventors
 from patentloom.operators.matching import company_names, identities
 from patentloom.sources import feeds
 from patentloom.sources.datasets import DataFolder, open_tables
 
 
-def _graph(spark: SparkSession, data_dir: str) -> CoInventorGraph:
-    return CoInventorGraph(facts.team_members(open_tables(spark, data_dir)))
-
-
 def top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor's three closest co-inventors."""
-    return _graph(spark, data_dir).top_collaborators()
+    return CoInventorGraph(facts.team_members(open_tables(spark, data_dir))).top_collaborators()
 
 
 TOP_COLLABORATORS_SQL = """
@@ -40,7 +37,8 @@ def inventor_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inventor's PageRank among co-inventors after twenty iterations."""
-    return influence.inventor_influence(_graph(spark, data_dir))
+    numbered = NumberedInventors(open_tables(spark, data_dir))
+    return numbered.with_ids(influence.inventor_influence(CoInventorGraph(numbered.team_members())))
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +49,9 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Research teams: inventors who work with each other far more than with outsiders."""
-    return communities.inventor_communities(_graph(spark, data_dir))
+    numbered = NumberedInventors(open_tables(spark, data_dir))
+    found = communities.inventor_communities(CoInventorGraph(numbered.team_members()))
+    return numbered.with_ids(found, "community_id")
 
 
 def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def clean_and_stage_feeds(
     """Stage six tables with real entities, and count each one's written and dropped rows."""
     staging_dir = output_dir or new_folder(spark, "staging")
     source = DataFolder(spark, data_dir).feed_if_landed
-    dropped_rows = clean_and_stage(spark, source, staging_dir, ALL_REAL).dropped_rows
+    dropped_rows = clean_and_stage(spark, source, staging_dir, ALL_REAL)
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),

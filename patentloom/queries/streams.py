@@ -17,7 +17,6 @@ from patentloom.streaming.companies import LiveCompanyCounts
 from patentloom.streaming.ingest import ingest_archives
 from patentloom.streaming.inventors import LiveInventorCountries
 from patentloom.streaming.patents import LivePatents, LiveWeeklyGrants
-from patentloom.streaming.runner import catch_up
 from patentloom.streaming.sections import LiveSectionTrend
 
 
@@ -26,7 +25,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Land each delivered archive exactly once, and return the running totals per feed."""
     zone = LandingZone(spark, output_dir or new_folder(spark, "landing"))
-    catch_up(ingest_archives(DataFolder(spark, data_dir).stream("raw_archive"), zone))
+    ingest_archives(DataFolder(spark, data_dir).stream("raw_archive"), zone).catch_up()
     return zone.feed_totals()
 
 
@@ -35,7 +34,7 @@ def stream_clean_patents(
 ) -> DataFrame:
     """Keep the clean patents table current from the stream of raw records."""
     patents = LivePatents(spark, output_dir or new_folder(spark, "live-patents"))
-    catch_up(patents.follow(DataFolder(spark, data_dir).stream("raw_patent")))
+    patents.follow(DataFolder(spark, data_dir).stream("raw_patent")).catch_up()
     return patents.read()
 
 
@@ -47,7 +46,7 @@ def stream_weekly_grants(
 ) -> DataFrame:
     """Keep the records and distinct patents of each grant week current."""
     weeks = LiveWeeklyGrants(spark, output_dir or new_folder(spark, "live-weeks"))
-    catch_up(weeks.follow(DataFolder(spark, data_dir).stream("raw_patent")))
+    weeks.follow(DataFolder(spark, data_dir).stream("raw_patent")).catch_up()
     return weeks.read()
 
 
@@ -63,7 +62,7 @@ def stream_cpc_section_trend(
     """Keep the section-by-year trend current from separate streams of patents and classes."""
     folder = DataFolder(spark, data_dir)
     trend = LiveSectionTrend(spark, output_dir or new_folder(spark, "live-sections"))
-    catch_up(trend.follow(folder.stream("patents"), folder.stream("patent_cpc")))
+    trend.follow(folder.stream("patents"), folder.stream("patent_cpc")).catch_up()
     return trend.read()
 
 
@@ -77,7 +76,7 @@ def stream_company_counts(
     """Keep the company leaderboard current from the stream of ownership links."""
     folder = DataFolder(spark, data_dir)
     counts = LiveCompanyCounts(spark, output_dir or new_folder(spark, "live-companies"))
-    catch_up(counts.follow(folder.stream("patent_company")))
+    counts.follow(folder.stream("patent_company")).catch_up()
     return counts.leaderboard(folder.read("companies"))
 
 
@@ -93,7 +92,7 @@ def stream_inventor_country(
     records = DataFolder(spark, data_dir).stream("raw_inventor")
     links = feeds.conform_columns(records, *feeds.INVENTOR_LINKS.columns)
     countries = LiveInventorCountries(spark, output_dir or new_folder(spark, "live-countries"))
-    catch_up(countries.follow(links, cleaning.clean_locations(spark, data_dir)))
+    countries.follow(links, cleaning.clean_locations(spark, data_dir)).catch_up()
     return countries.read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,9 +23,11 @@ def for_each(
 
     If an action fails, its error is raised once the others have ended.
     """
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, in_callers_job_group(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
 
@@ -44,3 +47,8 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     if 0 < len(frame.inputFiles()) < cores:
         return frame.repartition(cores, *keys)
     return frame
+
+
+def in_fixed_order(frame: DataFrame, key: str) -> DataFrame:
+    """Lay rows out by a unique key, because MLlib's seeded samples depend on their input's layout."""
+    return frame.repartition(task_count(frame.sparkSession), key).sortWithinPartitions(key)

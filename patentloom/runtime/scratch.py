@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from patentloom.runtime import files
 # Small row groups let many tasks share a file that a single task wrote.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -31,15 +35,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/patentloom-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside a block, or a decorated function, when it ends.
+
+    For steps that write their result and return no DataFrame that could still need them.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table.
 
     This cuts lineage in a way that survives lost executors. Later steps also get column pruning
-    and the table's true size. The table lasts as long as the application.
+    and the table's true size. It lasts as long as the enclosing :func:`scratch_scope`, or else
+    the application.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    files.create_temporary_folder(spark, folder)
+    remove = files.create_temporary_folder(spark, folder)
+    if removals := _scope.get():
+        removals.callback(remove)
     writer = frame.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
     writer.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

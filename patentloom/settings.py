@@ -16,7 +16,10 @@ class YearWindow:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"the year window {self.first}-{self.last} is empty")
+            raise ValueError(f"the year window {self} is empty")
+
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
 
     def years(self) -> range:
         """Every year of the window, in order."""

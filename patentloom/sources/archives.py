@@ -47,7 +47,7 @@ class Unpacked:
     Attributes:
         archives: One row per delivery, with its ``status``, the ``reason`` for a rejection, and
             the chosen ``member`` and its ``header`` as an array.
-        records: The records of the usable archives, with ``fields`` padded or cut to the header.
+        records: The records of the usable archives, ``fields`` padded or cut to the ``header``.
             ``line_no`` counts all records of an archive from 0. ``record_no`` counts only those
             that are not longer than the header, and is null for the others. ``padded`` marks
             those that were shorter.
@@ -63,8 +63,9 @@ class Unpacked:
         column. A column that belongs only to other feeds is null.
         """
         names = list(dict.fromkeys(column.name for feed in feeds for column in feed.columns))
-        layouts = self._of(feeds).where(F.col("status") == unzip.LANDED)
-        layouts = layouts.where(F.size(_missing_columns(feeds)) == 0).select(
+        usable = F.col("reason").isNull() & F.col("feed").isin([feed.name for feed in feeds])
+        layouts = self.verdicts(*feeds).where(usable)
+        layouts = layouts.select(
             *ARCHIVE_KEY, *(_position(name, feeds).alias(f"{name}_at") for name in names)
         )
         cut_feeds = [feed.name for feed in feeds if feed.keeps_long_records]
@@ -76,20 +77,15 @@ class Unpacked:
             "archive_id", "record_no", "feed", *(_value(name, feeds).alias(name) for name in names)
         )
 
-    def problems(self, *feeds: Feed) -> DataFrame:
-        """The archives that give no rows, with the ``reason``.
-
-        These are the rejected ones, and those of ``feeds`` that lack a required column.
-        """
+    def verdicts(self, *feeds: Feed) -> DataFrame:
+        """Every archive, with a ``reason`` if it is rejected or lacks a column of its feed."""
         missing = _missing_columns(feeds)
         lacking = F.when(F.size(missing) > 0, F.concat(F.lit("lacks "), F.concat_ws(", ", missing)))
-        explained = self.archives.withColumn("reason", F.coalesce("reason", lacking))
-        return explained.where(F.col("reason").isNotNull()).select(
-            *ARCHIVE_KEY, "delivered_at", "status", "reason"
-        )
+        return self.archives.withColumn("reason", F.coalesce("reason", lacking))
 
-    def _of(self, feeds: Sequence[Feed]) -> DataFrame:
-        return self.archives.where(F.col("feed").isin([feed.name for feed in feeds]))
+    def problems(self, *feeds: Feed) -> DataFrame:
+        """The archives that give no rows, with their ``status`` and ``reason``."""
+        return self.verdicts(*feeds).dropna(subset="reason").select(*ARCHIVE_KEY, "status", "reason")
 
 
 def unpack_archives(deliveries: DataFrame) -> Unpacked:
@@ -107,24 +103,21 @@ def unpack_archives(deliveries: DataFrame) -> Unpacked:
     rows = materialize(deliveries.mapInArrow(unzip.unpack, from_arrow_schema(unzip.ROWS)))
 
     header = F.coalesce(_split_fields(F.col("header")), F.array())
-    archives = rows.where(F.col("status").isNotNull()).select(
-        *ARCHIVE_KEY, "delivered_at", "status", "reason", "member", header.alias("header")
-    )
-    widths = archives.where(F.col("status") == unzip.LANDED).select(
-        *ARCHIVE_KEY, F.size("header").alias("width")
+    # On its own this table has a known, small size, so the lines need no shuffle to be joined to it.
+    archives = materialize(
+        rows.where(F.col("status").isNotNull()).select(
+            *ARCHIVE_KEY, "delivered_at", "status", "reason", "member", header.alias("header")
+        )
     )
+    headers = archives.where(F.col("status") == unzip.LANDED).select(*ARCHIVE_KEY, "header")
     lines = rows.where(F.col("status").isNull()).select(*ARCHIVE_KEY, "line_no", "record_no", "line")
-    padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("fields"))
+    shortfall = F.size("header") - F.size("fields")
+    padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), shortfall))
     records = (
-        lookup(lines, widths, ARCHIVE_KEY)
+        lookup(lines, headers, ARCHIVE_KEY)
         .withColumn("fields", _split_fields(F.col("line")))
-        .select(
-            *ARCHIVE_KEY,
-            "line_no",
-            "record_no",
-            F.slice(F.concat("fields", padding), 1, F.col("width")).alias("fields"),
-            (F.size("fields") < F.col("width")).alias("padded"),
-        )
+        .withColumns({"fields": F.slice(padded, 1, F.size("header")), "padded": shortfall > 0})
+        .drop("line")
     )
     return Unpacked(archives, records)
 
@@ -191,9 +184,7 @@ def _split_fields(line: Column) -> Column:
 def _missing_columns(feeds: Sequence[Feed]) -> Column:
     """The names of the required columns that an archive's header lacks."""
     absences = [
-        F.when(
-            (F.col("feed") == feed.name) & column.position_in(F.col("header")).isNull(), column.name
-        )
+        F.when((F.col("feed") == feed.name) & column.position_in("header").isNull(), column.name)
         for feed in feeds
         for column in feed.columns
         if column.required
@@ -204,7 +195,7 @@ def _missing_columns(feeds: Sequence[Feed]) -> Column:
 def _position(name: str, feeds: Sequence[Feed]) -> Column:
     """Where an archive's header has the column, by the rule of the archive's own feed."""
     positions = [
-        F.when(F.col("feed") == feed.name, column.position_in(F.col("header")))
+        F.when(F.col("feed") == feed.name, column.position_in("header"))
         for feed in feeds
         for column in feed.columns
         if column.name == name

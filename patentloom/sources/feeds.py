@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from patentloom.model import TEXT, empty_frame, schema_of
+
+log = logging.getLogger(__name__)
 
 
 class MissingFeedError(LookupError):
-    """A feed that a job needs was never delivered."""
+    """A feed that a job needs has no usable delivery."""
 
 
 class MissingColumnError(ValueError):
@@ -41,14 +47,11 @@ class FeedColumn:
         matches = (name for rule in self.patterns for name in header if re.fullmatch(rule, name))
         return next(matches, None)
 
-    def position_in(self, header: Column) -> Column:
+    def position_in(self, header: str) -> Column:
         """The matching position, from 1, in a header that is an array column; else null."""
-
-        def leftmost(pattern: str) -> Column:
-            matches = F.transform(header, lambda name: name.rlike(rf"\A(?:{pattern})\z"))
-            return F.nullif(F.array_position(matches, True), F.lit(0))
-
-        return F.coalesce(*map(leftmost, self.patterns)).cast("int")
+        matches = (rf"transform({header}, name -> name RLIKE r'\A(?:{p})\z')" for p in self.patterns)
+        leftmost = ", ".join(f"nullif(array_position({flags}, true), 0)" for flags in matches)
+        return F.expr(f"int(coalesce({leftmost}))")
 
     def stand_in(self, record_number: Column) -> Column:
         """The value to use when the header has no such column."""
@@ -72,7 +75,7 @@ class Feed:
 
 
 # Opens a feed: its fixed columns and ``row_no``, any sortable value that gives the source order.
-# Returns ``None`` for a feed that was never delivered.
+# Returns ``None`` for a feed without a usable delivery.
 FeedSource = Callable[[Feed], DataFrame | None]
 
 _PATENT_ID = FeedColumn("patent_id", ("patent_id",))
@@ -129,10 +132,20 @@ def require_feed(source: FeedSource, feed: Feed) -> DataFrame:
     """Open a feed that the job cannot do without."""
     records = source(feed)
     if records is None:
-        raise MissingFeedError(f"the feed {feed.name} has not been delivered")
+        raise MissingFeedError(f"the feed {feed.name} has no usable delivery")
     return records
 
 
+def feed_or_empty(spark: SparkSession, source: FeedSource, feed: Feed) -> DataFrame:
+    """Open a feed that the job can do without."""
+    records = source(feed)
+    if records is not None:
+        return records
+    log.warning("the feed %s has no usable delivery and counts as empty", feed.name)
+    columns = {column.name: TEXT for column in feed.columns}
+    return empty_frame(spark, schema_of(row_no=LongType(), **columns))
+
+
 def conform_columns(records: DataFrame, *columns: FeedColumn) -> DataFrame:
     """Project a table with a feed's own column names onto ``row_no`` and the fixed names."""
 

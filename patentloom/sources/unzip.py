@@ -7,21 +7,26 @@ records into fields, and all else, is left to Spark.
 from __future__ import annotations
 
 import io
+import itertools
 import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator, Sequence
 from typing import IO, Any
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
 LANDED, UNREADABLE, NO_TSV = "landed", "unreadable", "no_tsv"
 
+Delivery = dict[str, Any]
+Columns = dict[str, Sequence[Any]]
+
+# How much is read, and handed to Spark, at a time. Many small archives share one batch.
 READ_CHARACTERS = 1 << 22
+_ROW_OVERHEAD = 256
 # A quote that stays open for this long is taken to be unclosed, rather than exhausting memory.
 LONGEST_RECORD = 1 << 28
 
@@ -73,17 +78,30 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 
 def unpack(deliveries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn deliveries, each with a ``content`` or a ``path``, into rows of :data:`ROWS`."""
+    gathered, characters = [], 0
     for batch in deliveries:
-        for index in range(batch.num_rows):
-            (delivery,) = batch.slice(index, 1).to_pylist()
-            with _open(delivery) as file:
-                try:
-                    yield from _unpack_archive(delivery, zipfile.ZipFile(file))
-                except _DAMAGE as damage:
-                    yield _verdict(delivery, UNREADABLE, reason=str(damage) or "cut off")
+        for delivery in batch.to_pylist():
+            for columns in _unpack_delivery(delivery):
+                gathered.append((delivery, columns))
+                characters += _ROW_OVERHEAD + sum(map(len, columns.get("line", ())))
+                if characters >= READ_CHARACTERS:
+                    yield _as_batch(gathered)
+                    gathered, characters = [], 0
+    if gathered:
+        yield _as_batch(gathered)
+
+
+def _unpack_delivery(delivery: Delivery) -> Iterator[Columns]:
+    with _open(delivery) as file:
+        try:
+            verdict = yield from _unpack_archive(zipfile.ZipFile(file))
+        except _DAMAGE as damage:
+            verdict = {"status": UNREADABLE, "reason": str(damage) or "cut off"}
+    verdict["delivered_at"] = delivery["delivered_at"]
+    yield {name: [value] for name, value in verdict.items()}
 
 
-def _open(delivery: dict[str, Any]) -> IO[bytes]:
+def _open(delivery: Delivery) -> IO[bytes]:
     if "content" in delivery:
         return io.BytesIO(delivery["content"] or b"")
     system, path = locate(delivery["path"])
@@ -107,36 +125,34 @@ class _StoredFile(io.IOBase):
         self._file.close()
 
 
-def _unpack_archive(delivery: dict[str, Any], archive: zipfile.ZipFile) -> Iterator[pa.RecordBatch]:
+def _unpack_archive(archive: zipfile.ZipFile) -> Generator[Columns, None, dict[str, Any]]:
+    """Yield the numbered records of the first TSV member, and return the verdict."""
     members = (entry for entry in archive.infolist() if entry.filename.lower().endswith(".tsv"))
     member = next(members, None)
     if member is None:
-        yield _verdict(delivery, NO_TSV, reason="no member name ends in .tsv")
-        return
+        return {"status": NO_TSV, "reason": "no member name ends in .tsv"}
 
-    lines_seen = records_kept = 0
+    lines_seen, record_numbers = 0, itertools.count()
     with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
         cutter = _RecordCutter(text)
-        for lines, is_long in cutter:
-            kept_so_far = records_kept + np.cumsum(~is_long)
-            yield _rows(
-                delivery,
-                line=lines,
-                line_no=np.arange(lines_seen, lines_seen + len(lines)),
-                record_no=np.ma.masked_array(kept_so_far - 1, is_long),
-            )
-            lines_seen, records_kept = lines_seen + len(lines), kept_so_far[-1]
-    yield _verdict(delivery, LANDED, member=member.filename, header=cutter.header)
+        for lines, surpluses in cutter:
+            yield {
+                "line": lines,
+                "line_no": range(lines_seen, lines_seen + len(lines)),
+                "record_no": [None if surplus else next(record_numbers) for surplus in surpluses],
+            }
+            lines_seen += len(lines)
+    return {"status": LANDED, "member": member.filename, "header": cutter.header}
 
 
 class _RecordCutter:
-    """Yields runs of whole records, each flagged if it has more fields than the header."""
+    """Yields runs of whole records, and for each the fields that it has beyond the header's."""
 
     def __init__(self, text: IO[str]) -> None:
         self.header: str | None = None
         self._text = text
 
-    def __iter__(self) -> Iterator[tuple[tuple[str, ...], np.ndarray]]:
+    def __iter__(self) -> Iterator[tuple[Sequence[str], Sequence[str]]]:
         pending, record, at_end = "", None, False
         while not at_end and len(pending) <= LONGEST_RECORD:
             more = self._text.read(max(READ_CHARACTERS, len(pending)))
@@ -149,8 +165,8 @@ class _RecordCutter:
                 found = record.findall(pending)
                 pending = found.pop()[2] if found[-1][2] else ""
                 if found:
-                    lines, surplus, _ = zip(*found, strict=True)
-                    yield lines, np.fromiter(map(bool, surplus), bool, len(surplus))
+                    lines, surpluses, _ = zip(*found, strict=True)
+                    yield lines, surpluses
         if pending.strip("\r\n"):
             raise ValueError("unclosed quote")
 
@@ -161,19 +177,11 @@ def _record_pattern(width: int) -> re.Pattern[str]:
     return re.compile(rf"{_BLANK_LINES}({record})\n|(.+)", re.DOTALL)
 
 
-def _verdict(delivery: dict[str, Any], status: str, **details: str | None) -> pa.RecordBatch:
-    values = {"delivered_at": delivery["delivered_at"], "status": status, **details}
-    return _rows(delivery, **{name: [value] for name, value in values.items()})
-
-
-def _rows(delivery: dict[str, Any], **columns: Any) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-
-    def array(field: pa.Field) -> pa.Array:
-        if field.name in ("archive_id", "feed"):
-            return pa.repeat(pa.scalar(delivery[field.name], field.type), size)
-        if field.name in columns:
-            return pa.array(columns[field.name], field.type)
-        return pa.nulls(size, field.type)
-
-    return pa.record_batch([array(field) for field in ROWS], schema=ROWS)
+def _as_batch(gathered: list[tuple[Delivery, Columns]]) -> pa.RecordBatch:
+    merged = {name: [] for name in ROWS.names}
+    for delivery, columns in gathered:
+        size = len(next(iter(columns.values())))
+        key = {"archive_id": delivery["archive_id"], "feed": delivery["feed"]}
+        for name, values in merged.items():
+            values.extend(columns.get(name) or [key.get(name)] * size)
+    return pa.RecordBatch.from_pydict(merged, ROWS)

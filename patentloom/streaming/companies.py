@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from patentloom.operators.relational.joins import lookup
-from patentloom.streaming.runner import batch_writer
+from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
 
@@ -23,11 +22,11 @@ class LiveCompanyCounts:
         schema = "company_id string, patent_count bigint"
         self.table = UpsertTable(spark, f"{root}/counts", schema, ["company_id"])
 
-    def follow(self, patent_company: DataFrame) -> DataStreamWriter:
+    def follow(self, patent_company: DataFrame) -> Stream:
         """Upsert the count of each company that a batch gives a new patent."""
         links = patent_company.select("patent_id", "company_id").dropna().dropDuplicates()
         counts = links.groupBy("company_id").agg(F.count("*").alias("patent_count"))
-        return batch_writer(counts, "update", self._root, self.table.upsert)
+        return Stream(counts, "update", self._root, self.table.upsert)
 
     def leaderboard(self, companies: DataFrame) -> DataFrame:
         """The counts of the known companies, with names and a ``company_rank`` that ties share."""

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from patentloom.plans.landing import LandingZone
-from patentloom.runtime.scratch import materialize
-from patentloom.streaming.runner import batch_writer
+from patentloom.streaming.runner import Stream
 
 
-def ingest_archives(deliveries: DataFrame, zone: LandingZone) -> DataStreamWriter:
+def ingest_archives(deliveries: DataFrame, zone: LandingZone) -> Stream:
     """Land a stream of deliveries, each exactly once.
 
     The zone's manifest, not the batch number, decides what is new. A replayed batch therefore adds
     nothing, and a stream can take over a zone that batch runs have filled.
     """
-    return batch_writer(
-        deliveries, "append", zone.log.root, lambda batch, _: zone.land(materialize(batch))
-    )
+    return Stream(deliveries, "append", zone.log.root, lambda batch, _: zone.land(batch))

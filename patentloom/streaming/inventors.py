@@ -6,13 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from patentloom.operators.cleaning import location_countries
 from patentloom.operators.entities import first_inventor_links
 from patentloom.operators.relational.joins import lookup
 from patentloom.runtime.scratch import materialize
-from patentloom.streaming.runner import batch_writer
+from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
 _PAIR = ["patent_id", "inventor_id"]
@@ -38,10 +37,10 @@ class LiveInventorCountries:
         self.votes = UpsertTable(spark, f"{root}/votes", _VOTE_SCHEMA, _PAIR)
         self.table = UpsertTable(spark, f"{root}/countries", _TALLY_SCHEMA, ["inventor_id"])
 
-    def follow(self, records: DataFrame, locations: DataFrame) -> DataStreamWriter:
+    def follow(self, records: DataFrame, locations: DataFrame) -> Stream:
         """Apply a stream of the inventor link feed, given the static cleaned ``locations``."""
         apply = partial(self._apply, location_countries(locations))
-        return batch_writer(records, "append", self._root, apply)
+        return Stream(records, "append", self._root, apply)
 
     def read(self) -> DataFrame:
         """``inventor_id, country, country_links`` of the inventors who have a vote."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from patentloom.functions.dates import monday_of, parse_iso_date
 from patentloom.functions.strings import is_filled, strip
@@ -12,7 +11,7 @@ from patentloom.model import TABLE_SPECS
 from patentloom.operators.cleaning import valid_patent_records
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.settings import DEFAULT_WINDOW, YearWindow
-from patentloom.streaming.runner import batch_writer
+from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
 
@@ -24,10 +23,10 @@ class LivePatents:
         schema = TABLE_SPECS["patents"].schema.toDDL()
         self.table = UpsertTable(spark, f"{root}/patents", schema, ["patent_id"])
 
-    def follow(self, records: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> DataStreamWriter:
+    def follow(self, records: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> Stream:
         """Upsert the first valid record of each id from a stream of the patent feed."""
         firsts = keep_first(valid_patent_records(records, window), ["patent_id"], "row_no")
-        return batch_writer(firsts.drop("row_no"), "update", self._root, self.table.upsert)
+        return Stream(firsts.drop("row_no"), "update", self._root, self.table.upsert)
 
     def read(self) -> DataFrame:
         """The patents so far."""
@@ -42,7 +41,7 @@ class LiveWeeklyGrants:
         schema = "week_start date, records bigint, patent_count bigint"
         self.table = UpsertTable(spark, f"{root}/weeks", schema, ["week_start"])
 
-    def follow(self, records: DataFrame) -> DataStreamWriter:
+    def follow(self, records: DataFrame) -> Stream:
         """Count the records of a stream of the patent feed that have an id and a valid date."""
         grants = records.select(
             monday_of(parse_iso_date(F.col("patent_date"))).alias("week_start"),
@@ -56,7 +55,7 @@ class LiveWeeklyGrants:
             F.count_if(~F.col("is_first")).alias("records"),
             F.count_if("is_first").alias("patent_count"),
         )
-        return batch_writer(weeks, "update", self._root, self.table.upsert)
+        return Stream(weeks, "update", self._root, self.table.upsert)
 
     def read(self) -> DataFrame:
         """The counts so far."""

@@ -1,26 +1,66 @@
 """Starting streams.
 
-The jobs of this package return a configured writer. Give it a trigger and start it to run for
-good, or pass it to :func:`catch_up` from a scheduler. None uses a watermark, because a record may
-be late by years and must still count.
+The jobs of this package return a :class:`Stream`, to be kept running or caught up from a
+scheduler. None uses a watermark, because a record may be late by years and must still count. State
+therefore never expires, and is kept in RocksDB rather than on the executors' heaps.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from patentloom.runtime.scratch import scratch_scope
 
-def batch_writer(
-    rows: DataFrame, mode: str, root: str, handle: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``handle`` and keeps its progress under ``root``."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{root}/checkpoint")
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job that is ready to start.
+
+    Attributes:
+        rows: The streaming DataFrame.
+        mode: Its output mode.
+        root: The folder under which its progress and state are kept.
+        handle: Takes each micro-batch and its number. After a stop it may be given one again.
+    """
+
+    rows: DataFrame
+    mode: str
+    root: str
+    handle: Callable[[DataFrame, int], object]
+
+    def catch_up(self) -> None:
+        """Process all that has arrived since the last run, then stop."""
+        self._start(availableNow=True).awaitTermination()
+
+    def start(self, interval: str = "1 minute") -> StreamingQuery:
+        """Keep processing arrivals, at this interval, until the returned query is stopped."""
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger)
+        writer = writer.foreachBatch(scratch_scope()(self.handle))
+        conf = self.rows.sparkSession.conf
+        # A query copies the session's settings as it starts, so the session is left as it was.
+        with _starting:
+            unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+            for name in unset:
+                conf.set(name, _STATE_DEFAULTS[name])
+            try:
+                return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+            finally:
+                for name in unset:
+                    conf.unset(name)

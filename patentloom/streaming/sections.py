@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from patentloom.operators.facts import valid_sections
-from patentloom.streaming.runner import batch_writer
+from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
 _CELL = ["year", "section_code"]
@@ -21,11 +20,11 @@ class LiveSectionTrend:
         schema = "year int, section_code string, patent_count bigint"
         self.table = UpsertTable(spark, f"{root}/trend", schema, _CELL)
 
-    def follow(self, patents: DataFrame, patent_cpc: DataFrame) -> DataStreamWriter:
+    def follow(self, patents: DataFrame, patent_cpc: DataFrame) -> Stream:
         """Match the streams. Repeats go first, so the join holds at most ten rows per patent."""
         years = patents.select("patent_id", "year").dropna().dropDuplicates()
         matches = valid_sections(patent_cpc).dropDuplicates().join(years, "patent_id")
-        return batch_writer(matches, "append", self._root, self._add)
+        return Stream(matches, "append", self._root, self._add)
 
     def read(self) -> DataFrame:
         """The trend so far."""

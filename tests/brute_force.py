@@ -28,6 +28,11 @@ class Archive(NamedTuple):
         kept = (line for line in self.lines if cut_long or len(line) <= width)
         return [(line + [None] * width)[:width] for line in kept]
 
+    def counts(self) -> tuple[int, int, int]:
+        """The numbers of kept, of padded and of skipped records."""
+        extra = [len(line) - len(self.header) for line in self.lines]
+        return sum(n <= 0 for n in extra), sum(n < 0 for n in extra), sum(n > 0 for n in extra)
+
 
 def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

@@ -191,12 +191,8 @@ def test_manifest_and_quarantine(spark, folder, tmp_path):
     assert zone.land(DataFolder(spark, folder).read("raw_archive"))
     assert not zone.land(DataFolder(spark, folder).read("raw_archive"))
 
-    def counts(archive):
-        widths = [len(line) - len(archive.header) for line in archive.lines]
-        return sum(w <= 0 for w in widths), sum(w < 0 for w in widths), sum(w > 0 for w in widths)
-
     manifest = zone.manifest().drop("delivered_at", "reason", "header")
-    assert_same_rows(manifest.collect(), [(*archive[:4], *counts(archive)) for archive in expected])
+    assert_same_rows(manifest.collect(), [(*one[:4], *one.counts()) for one in expected])
     quarantined = zone.quarantine().where("reason != ''").select("archive_id")
     assert rows_of(quarantined) == sorted((a.archive_id,) for a in expected if a.status != "landed")
 
@@ -229,9 +225,10 @@ def test_landing_from_a_folder(spark, tmp_path):
     assert zone.quarantine().first().path.endswith("/12-g_patent.tsv.zip")
 
 
-def test_a_feed_without_a_usable_archive(spark, tmp_path):
+def test_a_feed_without_a_usable_archive(spark, tmp_path, caplog):
     zone = LandingZone(spark, tmp_path)
     zone.land(deliveries(spark, PATENT_FILE, feed="g_cpc_current"))
     assert zone.feed(feeds.PATENTS) is None
-    with pytest.raises(feeds.MissingColumnError, match="section_code, subclass"):
-        zone.feed(feeds.CLASSES)
+    with pytest.raises(feeds.MissingFeedError, match="g_cpc_current"):
+        feeds.require_feed(zone.feed, feeds.CLASSES)
+    assert "lacks section_code, subclass" in caplog.text

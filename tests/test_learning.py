@@ -46,10 +46,11 @@ def test_sections_of_held_out_patents(spark, folder):
 
 
 def test_a_saved_model_classifies_later_patents(spark, tmp_path):
+    schema = "patent_id string, title string, sections array<string>, abstract string"
     examples = [("1", "yarn loom", ["D"]), ("2", "diode relay", ["H"]), ("3", "diode", ["H", "Y"])]
-    training = frame(spark, "patent_id string, text string, sections array<string>", examples)
+    training = frame(spark, schema, examples)
     SectionClassifier.train(training).save(tmp_path)
-    later = frame(spark, "patent_id string, text string", [("4", "A loom for YARN"), ("5", "ミラト")])
+    later = frame(spark, schema, [("4", "A loom for YARN"), ("5", "ミラト")])
     predictions = SectionClassifier.load(spark, tmp_path).predict(later)
     assert rows_of(predictions.drop("confidence")) == [("4", "D"), ("5", "H")]
     assert SectionClassifier.train(training.limit(0)).predict(later).isEmpty()

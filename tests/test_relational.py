@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from patentloom.operators.relational import sampling
 from patentloom.operators.relational.components import connected_components
 from patentloom.operators.relational.dedup import keep_first
-from patentloom.operators.relational.joins import is_small, lookup
+from patentloom.operators.relational.joins import HotKeys, is_small, join_many_to_many, lookup
 from patentloom.operators.relational.ordering import number_rows, with_previous
 from patentloom.operators.relational.pairs import cooccurrence, tiles
 from patentloom.operators.relational.sampling import stratified_sample
@@ -43,6 +43,14 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, skewed):
     assert max(loads.values()) < 6_000 / 4
 
 
+def test_a_key_may_be_hot_on_both_sides(spark, as_if_large, skewed):
+    other = spark.range(60).selectExpr("if(id < 20, 0, id % 5) AS key", "id AS other")
+    joined = join_many_to_many(skewed, other, "key", HotKeys(skewed, "key"), HotKeys(other, "key"))
+    assert rows_of(joined) == rows_of(skewed.join(other, "key"))
+    loads = joined.groupBy(F.spark_partition_id()).count()
+    assert loads.agg(F.max("count") / F.sum("count")).first()[0] < 1 / 4
+
+
 def test_only_inputs_of_known_size_are_small(spark):
     assert is_small(spark.range(1_000))
     assert not is_small(spark.range(10**9).where("id < 5"))
@@ -75,7 +83,7 @@ def test_cooccurrence_counts_large_groups_in_full(spark):
     joint = Counter(pair for items in groups for pair in combinations(items, 2))
     single = Counter(item for items in groups for item in items)
     expected = sorted((a, b, count, single[a], single[b]) for (a, b), count in joint.items())
-    assert rows_of(cooccurrence(members, "g", "item", block_size=4)) == expected
+    assert rows_of(cooccurrence(tiles(members, "g", "item", block_size=4))) == expected
 
 
 def test_no_tile_holds_a_large_group(spark):

@@ -69,6 +69,8 @@ def test_a_backfill_resumes_after_an_unfinished_year(spark, awkward_dir, tmp_pat
         broken.run(source)
     assert broken.run(source) == [2022, 2023]
     assert broken.run(source) == []
+    with pytest.raises(ValueError, match="2021-2023"):
+        Backfill(spark, tmp_path / "broken", YearWindow(2019, 2023)).run(source)
 
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
     assert rows_of(broken.progress().select("year", "run_no")) == [(2021, 1), (2022, 2), (2023, 2)]

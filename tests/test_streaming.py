@@ -16,7 +16,6 @@ from patentloom.queries import check_sql, streams
 from patentloom.runtime import files
 from patentloom.sources.archives import watch_deliveries
 from patentloom.streaming.ingest import ingest_archives
-from patentloom.streaming.runner import catch_up
 from patentloom.streaming.upserts import UpsertTable
 from tests import brute_force, made_up_data
 from tests.support import assert_matches_sql, frame, rows_of, zipped
@@ -80,7 +79,7 @@ def test_zip_files_are_picked_up_as_they_appear(spark, tmp_path):
     inbox.mkdir()
     for number, content in enumerate([zipped({"a.tsv": "id\n1\n2\n"}), b"made-up damage"]):
         (inbox / f"{number}-g_patent.tsv.zip").write_bytes(content)
-        catch_up(ingest_archives(watch_deliveries(spark, inbox), zone))
+        ingest_archives(watch_deliveries(spark, inbox), zone).catch_up()
     assert rows_of(zone.feed_totals().drop("last_delivered_at")) == [("g_patent", 2, 1, 2)]
 
 
