@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from patentloom.functions.terms import STOP_WORDS, english_stop_words
 from patentloom.operators.analytics.dashboard import dashboard_snapshot
 from patentloom.operators.text import keywords
 from patentloom.operators.text.corpus import text_corpus
@@ -90,7 +91,8 @@ def _dashboard(arguments: Arguments) -> None:
 def _keywords(arguments: Arguments) -> None:
     """Show the strongest terms of the warehouse's patents, or of one of them."""
     corpus = text_corpus(_workspace(arguments).warehouse.tables().patents, arguments.documents)
-    model = Tfidf(corpus, TfidfOptions(max_terms=arguments.vocabulary))
+    stop_words = english_stop_words() if arguments.english_stop_words else STOP_WORDS
+    model = Tfidf(corpus, TfidfOptions(max_terms=arguments.vocabulary, stop_words=stop_words))
     if arguments.patent:
         terms = keywords.top_document_terms(model, arguments.top, arguments.patent)
     else:
@@ -192,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--documents", type=int, help="learn from only the first so many patents")
     sub.add_argument("--vocabulary", type=int, default=DEFAULT_OPTIONS.max_terms)
     sub.add_argument("--top", type=int, default=20)
+    sub.add_argument("--english-stop-words", action="store_true", help="use the long stop list")
 
     sub = command(_query)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +13,11 @@ TERM_PATTERN = r"\b[a-z][a-z0-9-]{2,}\b"
 STOP_WORDS = ("and", "are", "each", "for", "from", "into", "that", "the", "which", "with")
 
 
+def english_stop_words() -> tuple[str, ...]:
+    """Spark's list of English stop words, for general prose, in place of the short default."""
+    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def terms_of(text: Column | str, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """The terms of a text, in order and with repeats.
 

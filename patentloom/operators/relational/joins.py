@@ -119,7 +119,9 @@ def _salted(
     """Scatter one side's hot keys over their parts, and give each part the other side's rows."""
     if hot.parts is None:
         return split, copied, []
-    # The partition tells identical rows apart. Unlike rand(), it is the same when a task is rerun.
-    part = F.pmod(F.hash(F.spark_partition_id(), *split.columns), hot.parts)
+    # A rerun task must salt each row as before, so rand(), summed floats and collected arrays are
+    # of no use. The input partition tells identical rows apart.
+    exact = [name for name, kind in split.dtypes if kind in ("string", "int", "bigint")]
+    part = F.pmod(F.hash(F.spark_partition_id(), *exact), hot.parts)
     every_part = F.explode(F.sequence(F.lit(0), hot.parts - 1))
     return split.withColumn(salt, part), copied.withColumn(salt, every_part), [salt]

@@ -33,8 +33,8 @@ def text_corpus(patents: DataFrame, n: int | None = None) -> DataFrame:
 
 def with_terms(corpus: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Add ``terms``, all occurrences in each whole ``title`` and ``abstract``."""
-    terms = terms_of(join_with_space("title", "abstract"), stop_words)
-    return spread(corpus, "patent_id").withColumn("terms", terms)
+    joined = spread(corpus, "patent_id").withColumn("terms", join_with_space("title", "abstract"))
+    return joined.withColumn("terms", terms_of("terms", stop_words))
 
 
 def term_counts(corpus: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:

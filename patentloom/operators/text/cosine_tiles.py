@@ -14,9 +14,9 @@ MATCHES = pa.schema({"id": pa.string(), "other_id": pa.string(), "cosine": pa.fl
 
 
 def best_matches(
-    batches: Iterator[pa.RecordBatch], threshold: float, k: int, decimals: int
+    batches: Iterator[pa.RecordBatch], floor: float, k: int, decimals: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each vector of each tile, its ``k`` best matches there that reach ``threshold``.
+    """For each vector of each tile, its ``k`` best matches there that reach ``floor``.
 
     A tile's ``vectors`` are structs of ``id, terms, weights``. The first ``split`` of them are
     compared with the others, or all with each other if there are no others. Each part is sorted
@@ -39,7 +39,7 @@ def best_matches(
             else:
                 views = [(cosines, start, start + split), (cosines.T, start + split, start)]
             for view, first_row, first_column in views:
-                rows, columns = _best_cells(view, threshold, k, decimals)
+                rows, columns = _best_cells(view, floor, k, decimals)
                 found.append((rows + first_row, columns + first_column, view[rows, columns]))
             start = end
         if found:
@@ -67,9 +67,12 @@ def _cosines(lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray, split:
 
 
 def _best_cells(
-    cosines: np.ndarray, threshold: float, k: int, decimals: int
+    cosines: np.ndarray, floor: float, k: int, decimals: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    rows, columns = np.nonzero(cosines >= threshold - 0.5 / 10**decimals)
+    if cosines.shape[1] > k:
+        # Only a row's k highest cells, and those that may tie with them, are worth sorting.
+        floor = np.maximum(floor, np.partition(cosines, -k)[:, [-k]] - 10.0**-decimals)
+    rows, columns = np.nonzero(cosines >= floor)
     order = np.lexsort((columns, -cosines[rows, columns].round(decimals), rows))
     rows, columns = rows[order], columns[order]
     place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)

@@ -1,11 +1,14 @@
 """Each patent's most similar patents by cosine, exactly, without comparing all pairs.
 
 1. Documents with the same vector form one *family* and are compared once, however many there are.
-2. Take a vector's terms from rarest to commonest. Two vectors can reach the threshold only if, in
-   both, the part from their rarest shared term onwards is at least that long (Bayardo, Ma and
-   Srikant, 2007). So a vector is filed only under its few rarest terms.
-3. The vectors filed under one term are scored in tiles of bounded size, and only each vector's
-   best matches leave the task.
+2. Take a vector's terms from rarest to commonest, and call the length of the part from a term
+   onwards its *reach* at that term. A cosine is at most the product of the two reaches at the
+   rarest shared term (Bayardo, Ma and Srikant, 2007). So a vector is filed only under its few
+   rarest terms, and compared only with what is filed under the same term.
+3. Under a crowded term, everyone is first compared with the *head*, the block with the highest
+   reach. Only a vector whose matches the rest could still improve is compared with the rest.
+
+Blocks are scored as matrix products, and only each vector's best matches leave the task.
 """
 
 from __future__ import annotations
@@ -19,10 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from patentloom.functions.arithmetic import SCORE_DECIMALS, comparable
 from patentloom.operators.relational.dedup import keep_first, top_per_group
-from patentloom.operators.relational.joins import lookup
-from patentloom.operators.relational.pairs import tiles
+from patentloom.operators.relational.joins import HotKeys, join_many_to_many, lookup
+from patentloom.operators.relational.pairs import blocks
 from patentloom.operators.text import cosine_tiles
 from patentloom.operators.text.tfidf import Tfidf
+from patentloom.runtime.parallelism import task_count
 from patentloom.runtime.scratch import materialize
 
 # Executors then need no copy of this package.
@@ -30,41 +34,31 @@ cloudpickle.register_pickle_by_value(cosine_tiles)
 
 VECTORS_PER_BLOCK = 512
 
-_TOLERANCE = 0.5 / 10**SCORE_DECIMALS
-
 
 def similar_patents(
     model: Tfidf, threshold: float = 0.8, k: int = 5, block_size: int = VECTORS_PER_BLOCK
 ) -> DataFrame:
     """``patent_id, similar_id, cosine`` for each document's ``k`` best matches at ``threshold``.
 
-    Ties go to the lowest id.
+    Cosines compare at nine decimals, and ties go to the lowest id.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    documents = materialize(_comparable_vectors(model, threshold))
+    floor = threshold - 0.5 / 10**SCORE_DECIMALS
+    documents = materialize(_comparable_vectors(model, floor))
     families = materialize(keep_first(documents, ["family"], "id"))
-    members = documents.select("family", "id")
-
-    # No document needs more than the k + 1 best candidates of its family: one may be itself.
-    lowest_members = top_per_group(members, ["family"], ["id"], k + 1).select(
-        F.col("family").alias("other_family"), F.col("id").alias("similar_id")
-    )
-    matches = _family_matches(families, threshold, k, block_size)
-    candidates = _best(lookup(matches, lowest_members, "other_family"), "family", "similar_id", k + 1)
-    offered = lookup(members, candidates.drop("other_family"), "family")
-    best = _best(offered.where(F.col("id") != F.col("similar_id")), "id", "similar_id", k)
+    matches = _FamilySearch(floor, k, block_size).best_matches(families)
+    best = _share_among_members(matches, families, documents.select("family", "id"), floor, k)
     return best.select(F.col("id").alias("patent_id"), "similar_id", "cosine")
 
 
-def _comparable_vectors(model: Tfidf, threshold: float) -> DataFrame:
-    """The documents that could match at all, each with its ``family`` and its ``filed_under`` terms.
+def _comparable_vectors(model: Tfidf, floor: float) -> DataFrame:
+    """The documents that could match at all, with their ``family`` and their ``filings``.
 
     A term that only one document has adds to no cosine and is left out. Texts that differ only in
     such words thereby fall into one family, whose members have the cosine ``own_cosine``.
     """
-    document = Window.partitionBy("patent_id")
-    from_commonest = document.orderBy(F.desc("df"), F.desc("term"))
+    from_commonest = Window.partitionBy("patent_id").orderBy(F.desc("df"), F.desc("term"))
     whole = from_commonest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     squares = F.sum(F.col("weight") * F.col("weight"))
     entries = model.unscaled_weights().select(
@@ -72,46 +66,112 @@ def _comparable_vectors(model: Tfidf, threshold: float) -> DataFrame:
         "df",
         F.xxhash64("term").alias("term"),
         (F.col("weight") / F.sqrt(squares.over(whole))).alias("weight"),
-        (squares.over(from_commonest) / squares.over(whole)).alias("rest"),
+        F.sqrt(squares.over(from_commonest) / squares.over(whole)).alias("reach"),
     )
-    can_be_rarest_shared = F.sqrt("rest") >= threshold - _TOLERANCE
+    filing = F.when(F.col("reach") >= floor, F.struct("term", "reach"))
     vectors = (
         entries.where(F.col("df") > 1)
         .groupBy(F.col("patent_id").alias("id"))
         .agg(
             F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("vector"),
-            F.collect_list(F.when(can_be_rarest_shared, F.col("term"))).alias("filed_under"),
-            F.max("rest").alias("own_cosine"),
+            F.collect_list(filing).alias("filings"),
+            F.pow(F.max("reach"), 2).alias("own_cosine"),
         )
     )
-    return vectors.where(F.size("filed_under") > 0).withColumn("family", _digest(F.col("vector")))
+    digest = F.concat_ws("/", *(F.xxhash64(F.lit(half), "vector") for half in (0, 1)))
+    return vectors.where(F.size("filings") > 0).withColumn("family", digest)
 
 
-def _digest(vector: Column) -> Column:
-    return F.concat_ws("/", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
+class _FamilySearch:
+    """Finds each family's ``k`` best others; a family goes by the ``id`` of its lowest member."""
 
+    def __init__(self, floor: float, k: int, block_size: int) -> None:
+        self._floor = floor
+        self._k = k
+        self._block_size = block_size
 
-def _family_matches(families: DataFrame, threshold: float, k: int, block_size: int) -> DataFrame:
-    """``family, other_family, cosine`` for each family's ``k`` best others, and for itself."""
-    vector = F.struct("id", F.col("vector.term").alias("terms"), F.col("vector.weight").alias("weights"))
-    filed = families.select(F.explode("filed_under").alias("term"), vector.alias("vector"))
-    work = tiles(filed, "term", "vector", block_size).select(
-        F.concat(F.sort_array("left"), F.sort_array("right")).alias("vectors"),
-        F.size("left").alias("split"),
-    )
-    work = work.where((F.col("split") > 0) & (F.size("vectors") > 1))
-    score = partial(cosine_tiles.best_matches, threshold=threshold, k=k, decimals=SCORE_DECIMALS)
-    found = work.mapInArrow(score, from_arrow_schema(cosine_tiles.MATCHES))
-    distinct = found.groupBy("id", "other_id").agg(F.max("cosine").alias("cosine"))
-    best = materialize(_best(distinct, "id", "other_id", k))
+    def best_matches(self, families: DataFrame) -> DataFrame:
+        """``id, other_id, cosine, rank``."""
+        vector = F.struct("id", "vector.term", "vector.weight").alias("vector")
+        filed = families.select("id", F.inline("filings"), vector)
+        head_ends = self._head_ends(filed)
+        if head_ends.isEmpty():
+            return self._best_of(self._score(_by_term(filed), "head"))
 
+        filed = lookup(filed, head_ends, "term", "left")
+        in_tail = F.col("last_id").isNotNull() & (
+            _merit("reach", "id") > _merit("last_reach", "last_id")
+        )
+        heads, tail = filed.where(~in_tail), materialize(filed.where(in_tail))
+        tail_blocks = blocks(tail, "term", "vector", self._block_size)
+        crowded_terms = HotKeys(tail, "term")
+        crowded_heads = _by_term(heads.where(F.col("last_id").isNotNull()))
+        with_heads = lookup(tail_blocks, crowded_heads, "term", hot=crowded_terms)
+        so_far = self._best_of(
+            self._score(_by_term(heads), "head").union(self._score(with_heads, "head", "items"))
+        )
+
+        unsettled = materialize(self._unsettled(tail, so_far))
+        if unsettled.isEmpty():
+            return so_far
+        probes = blocks(unsettled, "term", "vector", self._block_size).toDF("term", "probes")
+        rest = join_many_to_many(probes, tail_blocks, "term", HotKeys(unsettled, "term"), crowded_terms)
+        rest = rest.repartition(task_count(rest.sparkSession))
+        return self._best_of(so_far.drop("rank").union(self._score(rest, "probes", "items")))
+
+    def _head_ends(self, filed: DataFrame) -> DataFrame:
+        """For each crowded term, the reach and the id of the last vector of its head."""
+        ranked = top_per_group(filed.drop("vector"), ["term"], [_merit("reach", "id")], self._block_size)
+        last = ranked.where(F.col("rank") == self._block_size).select("term", "reach", "id")
+        return materialize(last.toDF("term", "last_reach", "last_id"))
+
+    def _unsettled(self, tail: DataFrame, so_far: DataFrame) -> DataFrame:
+        """The vectors of tails for which another of the tail could beat their last match so far."""
+        last_matches = so_far.where(F.col("rank") == self._k)
+        at_best = F.col("reach") * F.col("last_reach")
+        could_improve = F.col("cosine").isNull() | (
+            _merit(at_best, "last_id") < _merit("cosine", "other_id")
+        )
+        hopeful = tail.where(at_best >= self._floor).join(last_matches, "id", "left")
+        return hopeful.where(could_improve).select("term", "vector")
+
+    def _score(self, rows: DataFrame, *sides: str) -> DataFrame:
+        """Compare the vectors of one array column with each other, or with those of a second."""
+        vectors = F.concat(*map(F.sort_array, sides)).alias("vectors")
+        work = rows.select(vectors, F.size(sides[0]).alias("split")).where(F.size("vectors") > 1)
+        # A vector that is on both sides meets itself, which takes up one place.
+        score = partial(
+            cosine_tiles.best_matches, floor=self._floor, k=self._k + 1, decimals=SCORE_DECIMALS
+        )
+        return work.mapInArrow(score, from_arrow_schema(cosine_tiles.MATCHES)).where("id != other_id")
+
+    def _best_of(self, found: DataFrame) -> DataFrame:
+        distinct = found.groupBy("id", "other_id").agg(F.max("cosine").alias("cosine"))
+        return materialize(top_per_group(distinct, ["id"], [_merit("cosine", "other_id")], self._k))
+
+
+def _share_among_members(
+    matches: DataFrame, families: DataFrame, members: DataFrame, floor: float, k: int
+) -> DataFrame:
+    """Turn matches between families into each document's ``k`` best documents."""
     names = families.select("id", "family")
-    others = lookup(best, names.toDF("other_id", "other_family"), "other_id").join(names, "id")
-    itself = families.where(F.col("own_cosine") >= threshold - _TOLERANCE)
-    return others.select("family", "other_family", "cosine").union(
-        itself.select("family", "family", "own_cosine")
-    )
+    with_others = lookup(matches, names.toDF("other_id", "other_family"), "other_id").join(names, "id")
+    with_itself = families.where(F.col("own_cosine") >= floor).select("family", "family", "own_cosine")
+    related = with_others.select("family", "other_family", "cosine").union(with_itself)
+
+    # No document needs more than the k + 1 best candidates of its family: one may be itself.
+    lowest = top_per_group(members, ["family"], ["id"], k + 1).drop("rank")
+    candidates = lookup(related, lowest.toDF("other_family", "similar_id"), "other_family")
+    best_first = [_merit("cosine", "similar_id")]
+    shortlists = top_per_group(candidates, ["family"], best_first, k + 1)
+    offered = lookup(members, shortlists.select("family", "similar_id", "cosine"), "family")
+    return top_per_group(offered.where("id != similar_id"), ["id"], best_first, k)
+
+
+def _by_term(filed: DataFrame) -> DataFrame:
+    return filed.groupBy("term").agg(F.collect_list("vector").alias("head"))
 
 
-def _best(scored: DataFrame, group: str, tie_break: str, k: int) -> DataFrame:
-    return top_per_group(scored, [group], [comparable("cosine").desc(), tie_break], k).drop("rank")
+def _merit(score: Column | str, tie_break: str) -> Column:
+    """A sort key that is lowest for the highest score, and then for the lowest id."""
+    return F.struct((-comparable(score)).alias("score"), F.col(tie_break).alias("id"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.arrays import bind, count_values, unnest
 from patentloom.functions.terms import STOP_WORDS, only_terms
 from patentloom.operators.relational.joins import HotKeys, lookup
-from patentloom.operators.text.corpus import term_counts, with_terms
+from patentloom.operators.text.corpus import with_terms
 from patentloom.runtime.scratch import materialize
 
 # A vocabulary capped at this size or less travels in the query plan, so weighing needs no shuffle.
@@ -54,9 +54,7 @@ def tfidf_vocabulary(corpus: DataFrame, options: TfidfOptions = DEFAULT_OPTIONS)
     documents = corpus.agg(F.count("*")).scalar()
     df = F.col("df")
     terms = (
-        term_counts(corpus, options.stop_words)
-        .groupBy("term")
-        .agg(F.count("*").alias("df"), F.sum("n").alias("cf"))
+        _term_frequencies(corpus, options.stop_words)
         .where(documents >= options.min_documents)
         .where(df.between(options.min_df, documents * Decimal(str(options.max_df))))
         .withColumn("idf", 1 + F.log((1 + documents) / (1 + df)))
@@ -118,6 +116,19 @@ class Tfidf:
         return by_document.agg(F.sort_array(raw).alias("raw"))
 
 
+def _term_frequencies(corpus: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Each document lists its distinct terms and then all of them, so one pass counts both."""
+    is_distinct = F.col("place") < F.col("distinct_terms")
+    return (
+        with_terms(corpus, stop_words)
+        .withColumn("once", F.array_distinct("terms"))
+        .select(F.size("once").alias("distinct_terms"), "once", "terms")
+        .select("distinct_terms", F.posexplode(F.concat("once", "terms")).alias("place", "term"))
+        .groupBy("term")
+        .agg(F.count_if(is_distinct).alias("df"), F.count_if(~is_distinct).alias("cf"))
+    )
+
+
 def _weight(occurrences: Column, idf: Column) -> Column:
     return (1 + F.log(occurrences)) * idf
 

@@ -8,10 +8,11 @@ therefore never expires, and is kept in RocksDB rather than on the executors' he
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.runtime.scratch import scratch_scope
@@ -53,14 +54,22 @@ class Stream:
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger)
         writer = writer.foreachBatch(scratch_scope()(self.handle))
-        conf = self.rows.sparkSession.conf
-        # A query copies the session's settings as it starts, so the session is left as it was.
-        with _starting:
-            unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+        spark = self.rows.sparkSession
+        # Stateful shuffles are never coalesced, so their default of 200 partitions rarely fits.
+        one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        with _where_unset(spark, _STATE_DEFAULTS | one_store_per_core):
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+
+
+@contextmanager
+def _where_unset(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in settings just while a query starts and takes its own copy of them."""
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
             for name in unset:
-                conf.set(name, _STATE_DEFAULTS[name])
-            try:
-                return writer.start(checkpointLocation=f"{self.root}/checkpoint")
-            finally:
-                for name in unset:
-                    conf.unset(name)
+                spark.conf.unset(name)

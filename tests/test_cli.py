@@ -48,7 +48,7 @@ def test_dashboard(workspace, capsys):
 def test_sql_and_keywords(workspace, tmp_path, capsys):
     (tmp_path / "owners.sql").write_text("SELECT upper(name) FROM companies")
     main(["sql", str(workspace), str(tmp_path / "owners.sql")])
-    main(["keywords", str(workspace), "--top", "1"])
+    main(["keywords", str(workspace), "--top", "1", "--english-stop-words"])
     printed = capsys.readouterr().out
     assert "ORVANE" in printed and "cell" in printed and "panel" not in printed
 

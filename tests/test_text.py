@@ -101,7 +101,7 @@ def test_searches_are_read_like_documents(spark):
     assert keywords.keyword_search(model, patents, []).isEmpty()
 
 
-@pytest.mark.parametrize(("threshold", "block_size"), [(0.8, 5), (0.55, 512)])
+@pytest.mark.parametrize(("threshold", "block_size"), [(0.8, 3), (0.8, 12), (0.55, 512)])
 def test_similar_patents_equal_a_comparison_of_all_pairs(spark, as_if_large, threshold, block_size):
     rng = random.Random(6)
     words = [f"word{number}" for number in range(40)]
