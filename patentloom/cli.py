@@ -74,7 +74,8 @@ def _report(arguments: Arguments) -> None:
 def _sql(arguments: Arguments) -> None:
     """Run SQL files, or the nine standard statements, against the warehouse."""
     statements = {file.stem: file.read_text("utf-8") for file in arguments.files} or None
-    for name, result in run_statements(_workspace(arguments).warehouse.tables(), statements).items():
+    tables = _workspace(arguments).warehouse.tables()
+    for name, result in run_statements(tables, statements).items():
         print(name)
         result.show(arguments.rows, truncate=False)
 
@@ -161,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Arguments], None], *paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        sub = commands.add_parser(
+            run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__
+        )
         sub.set_defaults(run=run)
         for path in paths:
             sub.add_argument(path)

@@ -23,7 +23,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def count_values(values: Column, name: str) -> Column:
-    """An array's distinct values in order, as structs of the value (``name``) and its count ``n``."""
+    """An array's distinct values in order, as structs of ``name`` and its count ``n``."""
 
     def runs(ordered: Column) -> Column:
         def end_of_run(value: Column, index: Column) -> Column:

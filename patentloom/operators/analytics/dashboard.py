@@ -61,20 +61,23 @@ def dashboard_snapshot(
         F.struct(*_entry(F.lit(position), F.lit(name), F.col(name)))
         for position, name in enumerate(kpis.columns, start=1)
     ]
+    country_leaders = rankings.country_leaderboard(tables, country)
     listings = {
         "trend": (trends.patents_per_year(tables, window), "year", "patent_count"),
         "inventors": (leaderboards.top_inventors(tables, top_n), "inventor_id", "patent_count"),
         "companies": (leaderboards.top_companies(tables, top_n), "company_id", "patent_count"),
         "countries": (leaderboards.top_countries(tables, top_n), "country", "patent_count"),
         "sections": (technology.cpc_section_counts(tables), "section_code", "patent_count"),
-        "country_leaders": (rankings.country_leaderboard(tables, country), "inventor", "global_row"),
+        "country_leaders": (country_leaders, "inventor", "global_row"),
         "recent": (details.recent_patents(tables), "patent_id", "year"),
     }
     panels = {"kpis": kpis.select(F.inline(F.array(*figures)))}
     for panel, (rows, item, value) in listings.items():
         entry = _entry(F.col("position"), F.col(item), F.col(value))
         panels[panel] = with_position(rows).select(*entry)
-    return union_all(rows.select(F.lit(panel).alias("panel"), "*") for panel, rows in panels.items())
+    return union_all(
+        rows.select(F.lit(panel).alias("panel"), "*") for panel, rows in panels.items()
+    )
 
 
 def _entry(position: Column, item: Column, value: Column) -> list[Column]:

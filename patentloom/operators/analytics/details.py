@@ -46,14 +46,10 @@ def patent_details(tables: Tables, n: int | None = None) -> DataFrame:
     firms = facts.known_links(company_links, tables.companies, "company_id", "name")
     many_people = HotKeys(tables.patent_inventor, "patent_id")
     many_firms = HotKeys(tables.patent_company, "patent_id")
-    details = join_many_to_many(
-        padded(people.withColumnRenamed("name", "inventor")),
-        lookup(padded(firms.withColumnRenamed("name", "company")), patents, "patent_id", hot=many_firms),
-        "patent_id",
-        many_people,
-        many_firms,
-    )
-    details = details.select(
+    people = padded(people.withColumnRenamed("name", "inventor"))
+    firms = padded(firms.withColumnRenamed("name", "company"))
+    owned = lookup(firms, patents, "patent_id", hot=many_firms)
+    details = join_many_to_many(people, owned, "patent_id", many_people, many_firms).select(
         "patent_id", "title", "year", "inventor", "country", "company", "inventor_id", "company_id"
     )
     if n is None:

@@ -23,8 +23,9 @@ def active_inventor_sketches(tables: Tables) -> DataFrame:
     """
     scopes = facts.patent_sections(tables).join(facts.patent_years(tables), "patent_id")
     links = tables.patent_inventor.where(F.col("inventor_id").isNotNull())
+    hashed = links.select("patent_id", F.xxhash64("inventor_id").alias("who"))
     return (
-        lookup(links.select("patent_id", F.xxhash64("inventor_id").alias("who")), scopes, "patent_id")
+        lookup(hashed, scopes, "patent_id")
         .withColumn("section_code", F.explode("sections"))
         .groupBy("year", "section_code")
         .agg(F.hll_sketch_agg("who", SKETCH_BITS).alias("sketch"))

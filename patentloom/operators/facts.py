@@ -63,7 +63,8 @@ def patent_sections(tables: Tables) -> DataFrame:
     """``patent_id`` and its distinct ``sections``, in order, for each classified patent."""
     # A bit set aggregates in a hash table, where ``collect_set`` would fall back to sorting.
     bit = F.expr(f"shiftleft(1, instr('{''.join(SECTION_CODES)}', section_code) - 1)")
-    bit_sets = valid_sections(tables.patent_cpc).groupBy("patent_id").agg(F.bit_or(bit).alias("bits"))
+    by_patent = valid_sections(tables.patent_cpc).groupBy("patent_id")
+    bit_sets = by_patent.agg(F.bit_or(bit).alias("bits"))
     codes = [
         F.when(F.col("bits").bitwiseAND(1 << index) != 0, code)
         for index, code in enumerate(SECTION_CODES)
@@ -78,7 +79,7 @@ def patent_subclasses(tables: Tables) -> DataFrame:
 
 
 def holdings(tables: Tables, subclasses: DataFrame) -> DataFrame:
-    """Each known company's number of patents, as ``holding``, in each of the given subclass pairs."""
+    """Each known company's ``holding`` of patents in each subclass of ``subclasses``."""
     owned = join_many_to_many(
         known_links(tables.patent_company, tables.companies, "company_id"),
         subclasses,

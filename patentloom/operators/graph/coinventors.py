@@ -82,10 +82,11 @@ class CoInventorGraph:
         return Adjacency(self.edges.where(~F.col("in_crowd")))
 
     def neighbour_sums(self, values: DataFrame) -> DataFrame:
-        """From ``inventor_id, value``, the summed ``value`` of each inventor's distinct neighbours."""
+        """From ``inventor_id, value``, the sum over each inventor's distinct neighbours."""
         received = self.outside_crowds.send(values)
         if self.crowds:
-            received = received.unionByName(self._crowd_sums(self.crowds.cohorts.join(values, "inventor_id")))
+            members = self.crowds.cohorts.join(values, "inventor_id")
+            received = received.unionByName(self._crowd_sums(members))
         return received.groupBy("inventor_id").agg(F.sum("value").alias("value"))
 
     def degrees(self) -> DataFrame:
@@ -97,7 +98,7 @@ class CoInventorGraph:
         return counts.groupBy("inventor_id").agg(F.sum("value").alias("neighbours"))
 
     def top_collaborators(self, k: int = 3) -> DataFrame:
-        """Each inventor's ``k`` partners with most joint patents, and their number of ``partners``."""
+        """Each inventor's ``k`` closest partners, and the number of all their ``partners``."""
         closest_first = [F.desc("joint_patents"), "partner_id"]
         candidates = self.edges.drop("in_crowd")
         if self.crowds:
@@ -107,13 +108,15 @@ class CoInventorGraph:
                 .agg(F.max("joint_patents").alias("joint_patents"))
             )
         closest = top_per_group(candidates, ["inventor_id"], closest_first, k)
-        return closest.join(self.degrees(), "inventor_id").select(
-            "inventor_id", "rank", "partner_id", "joint_patents", F.col("neighbours").alias("partners")
+        return closest.join(self.degrees().toDF("inventor_id", "partners"), "inventor_id").select(
+            "inventor_id", "rank", "partner_id", "joint_patents", "partners"
         )
 
     def _crowd_sums(self, members: DataFrame) -> DataFrame:
-        """For crowd members with a ``cohort`` and a ``value``, the sum over their fellow members."""
-        totals = members.groupBy(F.col("cohort").alias("other_cohort")).agg(F.sum("value").alias("of"))
+        """For crowd members with a ``cohort`` and a ``value``, the sum over their fellows."""
+        totals = members.groupBy(F.col("cohort").alias("other_cohort")).agg(
+            F.sum("value").alias("of")
+        )
         reached = lookup(self.crowds.overlaps, totals, "other_cohort").groupBy("cohort")
         return lookup(members, reached.agg(F.sum("of").alias("reach")), "cohort").select(
             "inventor_id", (F.col("reach") - F.col("value")).alias("value")
@@ -139,9 +142,10 @@ class CoInventorGraph:
 
 def _team_edges(members: DataFrame) -> DataFrame:
     """Edges of teams within the limit. A lasting team is expanded once, not once per patent."""
-    teams = members.groupBy("patent_id").agg(F.sort_array(F.collect_list("inventor_id")).alias("team"))
     return (
-        teams.where(F.size("team") > 1)
+        members.groupBy("patent_id")
+        .agg(F.sort_array(F.collect_list("inventor_id")).alias("team"))
+        .where(F.size("team") > 1)
         .groupBy("team")
         .count()
         .withColumn("inventor_id", F.explode("team"))
@@ -156,7 +160,9 @@ def _describe_crowds(members: DataFrame) -> Crowds:
     members = materialize(members)
     # A 128-bit digest of the set of crowds, built without gathering the set.
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "patent_id")) for half in (0, 1))
-    cohorts = materialize(members.groupBy("inventor_id").agg(F.concat_ws("/", *halves).alias("cohort")))
+    cohorts = materialize(
+        members.groupBy("inventor_id").agg(F.concat_ws("/", *halves).alias("cohort"))
+    )
     presence = lookup(members, cohorts, "inventor_id").select("patent_id", "cohort").distinct()
     presence = materialize(presence)
     pairs = cooccurrence(tiles(presence, "patent_id", "cohort"))

@@ -23,7 +23,9 @@ def inventor_influence(
 
     ranks = degrees.withColumn("influence", F.lit(even_share))
     for iteration in range(1, iterations + 1):
-        shares = ranks.select("inventor_id", (F.col("influence") / F.col("neighbours")).alias("value"))
+        shares = ranks.select(
+            "inventor_id", (F.col("influence") / F.col("neighbours")).alias("value")
+        )
         influence = (1 - damping) * even_share + damping * F.col("value")
         ranks = (
             graph.neighbour_sums(shares)

@@ -1,4 +1,4 @@
-"""Numbers in place of inventor ids, which makes each pass of an iterative job several times cheaper."""
+"""Numbers in place of inventor ids, which make each pass of an iterative job much cheaper."""
 
 from __future__ import annotations
 
@@ -16,7 +16,9 @@ class NumberedInventors:
 
     def __init__(self, tables: Tables) -> None:
         self._links = tables.patent_inventor.where(F.col("patent_id").isNotNull())
-        self._numbers = number_rows(tables.inventors.select("inventor_id"), ["inventor_id"], "number")
+        self._numbers = number_rows(
+            tables.inventors.select("inventor_id"), ["inventor_id"], "number"
+        )
 
     def team_members(self) -> DataFrame:
         """The distinct links of known inventors, with the number as ``inventor_id``."""

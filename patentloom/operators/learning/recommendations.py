@@ -45,7 +45,9 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
     places = portfolios.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("held") + k)))
     candidates = union_all(
         [
-            related.select("company_id", F.col("other").alias("subclass"), affinity.alias("affinity")),
+            related.select(
+                "company_id", F.col("other").alias("subclass"), affinity.alias("affinity")
+            ),
             lookup(places, popularity, "place").select("company_id", "subclass"),
             holdings.select("company_id", "subclass", F.lit(True).alias("is_held")),
         ]

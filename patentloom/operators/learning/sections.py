@@ -44,7 +44,9 @@ class SectionClassifier:
             .groupBy("term")
             .agg(F.count("*").alias("documents"), *in_section)
         )
-        totals = counts.agg(F.count("*").alias("terms"), *(F.sum(c).alias(c) for c in SECTION_CODES))
+        totals = counts.agg(
+            F.count("*").alias("terms"), *(F.sum(c).alias(c) for c in SECTION_CODES)
+        )
         totals = totals.first()
 
         def weight(code: str) -> Column:
@@ -72,7 +74,9 @@ class SectionClassifier:
         """
         common_terms = HotKeys(self.weights, "term", weight=F.col("documents"))
         evidence = lookup(_distinct_terms(documents, *keep), self.weights, "term", hot=common_terms)
-        scores = evidence.groupBy("patent_id", *keep).agg(*(F.sum(c).alias(c) for c in SECTION_CODES))
+        scores = evidence.groupBy("patent_id", *keep).agg(
+            *(F.sum(c).alias(c) for c in SECTION_CODES)
+        )
         best = F.greatest(*SECTION_CODES)
         section = F.coalesce(*(F.when(F.col(code) == best, code) for code in SECTION_CODES))
         confidence = 1 / sum(F.exp(F.col(code) - best) for code in SECTION_CODES)

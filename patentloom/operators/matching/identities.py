@@ -10,7 +10,6 @@ from many firms together.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +57,9 @@ def resolve_people(
     edges = star_edges(clues, "clue", "part")
     joined = materialize(connected_components(clues.select("part").distinct(), "part", edges))
     person_id = F.coalesce("component", "part").alias("person_id")
-    return lookup(named, joined, "part", "left").select("patent_id", "inventor_id", person_id, "name")
+    return lookup(named, joined, "part", "left").select(
+        "patent_id", "inventor_id", person_id, "name"
+    )
 
 
 def identity_repairs(people: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def _mentions(inventor_records: DataFrame, location_records: DataFrame) -> DataF
 
 
 def _with_full_names(mentions: DataFrame) -> DataFrame:
-    """Add ``name``. Initials and missing parts that fit the id's usual name are read as that name."""
+    """Add ``name``. Initials and missing parts that fit the id's usual name are read as it."""
     is_full = (F.length("first") > 1) & is_filled("last")
     preference = F.struct(is_full, "count", F.length(F.concat("first", "last")), "first", "last")
     usual = (
@@ -131,13 +132,12 @@ def _with_full_names(mentions: DataFrame) -> DataFrame:
     is_usual = fits("first") & fits("last")
     spelling = F.when(is_usual, F.col("usual")).otherwise(F.struct("first", "last"))
     name = F.trim(F.concat_ws(" ", spelling["first"], spelling["last"]))
-    return lookup(mentions, usual, "inventor_id").select(
-        "row_no", "patent_id", "inventor_id", "location_id", name.alias("name"), is_usual.alias("usual")
-    )
+    named = lookup(mentions, usual, "inventor_id").withColumns({"name": name, "usual": is_usual})
+    return named.drop("first", "last", "country")
 
 
 def _suspect_ids(mentions: DataFrame, suspicion: Suspicion) -> DataFrame:
-    places = mentions.where(F.col("country").isNotNull()).groupBy("inventor_id", "country", "location_id")
+    places = mentions.dropna(subset="country").groupBy("inventor_id", "country", "location_id")
     is_scattered = (F.count_distinct("country") >= suspicion.countries) & (
         F.max("count") < suspicion.home_share * F.sum("count")
     )
@@ -167,16 +167,16 @@ def _clues(named: DataFrame, owner_records: DataFrame) -> DataFrame:
         .where("shared")
     )
     ends_of_team = F.array(F.min_by("part", "row_no"), F.max_by("part", "row_no"))
-    teams = named.where(F.col("suspect").isNull()).groupBy("patent_id").agg(ends_of_team.alias("ends"))
+    trusted = named.where(F.col("suspect").isNull())
+    teams = trusted.groupBy("patent_id").agg(ends_of_team.alias("ends"))
     owners = (
         owner_records.where(F.col("company_id").isNotNull())
         .groupBy(strip("patent_id").alias("patent_id"))
         .agg(F.min_by("company_id", "row_no").alias("owner"))
     )
     doubtful = lookup(named, shared_names, "name", "left_semi")
-    in_context = lookup(
-        doubtful, teams.join(owners, "patent_id", "full"), "patent_id", hot=HotKeys(named, "patent_id")
-    )
+    patents = teams.join(owners, "patent_id", "full")
+    in_context = lookup(doubtful, patents, "patent_id", hot=HotKeys(named, "patent_id"))
     co_inventors = (F.nullif(F.get("ends", end), F.col("part")) for end in (0, 1))
     colleagues = (F.concat(null_as_empty("owner"), F.lit(" with "), one) for one in co_inventors)
     clues = F.array_compact(F.array(F.concat("owner", F.lit(" at "), "location_id"), *colleagues))

@@ -38,7 +38,9 @@ def tiles(members: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZ
 def small_sets_as_tiles(rows: DataFrame, items: str) -> DataFrame:
     """Tiles from a column that already holds each group as a short array of distinct items."""
     nothing = F.slice(items, 1, 0)
-    return rows.select(F.col(items).alias("left"), nothing.alias("right"), F.lit(True).alias("diagonal"))
+    return rows.select(
+        F.col(items).alias("left"), nothing.alias("right"), F.lit(True).alias("diagonal")
+    )
 
 
 def cooccurrence(tiled: DataFrame) -> DataFrame:

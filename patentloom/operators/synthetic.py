@@ -36,7 +36,7 @@ POSSIBLE_COMPANY_NAMES = _BASES + _SUFFIXED_NAMES + _PREFIXED_NAMES
 
 
 def synth_inventors(locations: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``count`` inventors, each in the country of a uniformly drawn row of the cleaned locations."""
+    """``count`` inventors, each in the country of a uniformly drawn row of ``locations``."""
 
     def drawn(pool: tuple[str, ...], purpose: str) -> Column:
         return nth(pool, below(len(pool), seed, purpose, "id"))

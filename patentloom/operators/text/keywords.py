@@ -83,10 +83,11 @@ def keyword_search(
     """
     spark = model.corpus.sparkSession
     listed = F.array_distinct(text_array(searches))
+    its_terms = F.array_distinct(terms_of("search", model.options.stop_words))
     wanted = (
         spark.range(1, numPartitions=1)
         .select(F.explode(listed).alias("search"))
-        .withColumn("term", F.explode(F.array_distinct(terms_of("search", model.options.stop_words))))
+        .withColumn("term", F.explode(its_terms))
     )
     # Only documents that mention a wanted term at all need to be weighed.
     mention = "|".join(row.term for row in wanted.collect())

@@ -115,13 +115,17 @@ class _FamilySearch:
         if unsettled.isEmpty():
             return so_far
         probes = blocks(unsettled, "term", "vector", self._block_size).toDF("term", "probes")
-        rest = join_many_to_many(probes, tail_blocks, "term", HotKeys(unsettled, "term"), crowded_terms)
+        rest = join_many_to_many(
+            probes, tail_blocks, "term", HotKeys(unsettled, "term"), crowded_terms
+        )
         rest = rest.repartition(task_count(rest.sparkSession))
         return self._best_of(so_far.drop("rank").union(self._score(rest, "probes", "items")))
 
     def _head_ends(self, filed: DataFrame) -> DataFrame:
         """For each crowded term, the reach and the id of the last vector of its head."""
-        ranked = top_per_group(filed.drop("vector"), ["term"], [_merit("reach", "id")], self._block_size)
+        ranked = top_per_group(
+            filed.drop("vector"), ["term"], [_merit("reach", "id")], self._block_size
+        )
         last = ranked.where(F.col("rank") == self._block_size).select("term", "reach", "id")
         return materialize(last.toDF("term", "last_reach", "last_id"))
 
@@ -143,7 +147,8 @@ class _FamilySearch:
         score = partial(
             cosine_tiles.best_matches, floor=self._floor, k=self._k + 1, decimals=SCORE_DECIMALS
         )
-        return work.mapInArrow(score, from_arrow_schema(cosine_tiles.MATCHES)).where("id != other_id")
+        found = work.mapInArrow(score, from_arrow_schema(cosine_tiles.MATCHES))
+        return found.where("id != other_id")
 
     def _best_of(self, found: DataFrame) -> DataFrame:
         distinct = found.groupBy("id", "other_id").agg(F.max("cosine").alias("cosine"))
@@ -155,9 +160,13 @@ def _share_among_members(
 ) -> DataFrame:
     """Turn matches between families into each document's ``k`` best documents."""
     names = families.select("id", "family")
-    with_others = lookup(matches, names.toDF("other_id", "other_family"), "other_id").join(names, "id")
-    with_itself = families.where(F.col("own_cosine") >= floor).select("family", "family", "own_cosine")
-    related = with_others.select("family", "other_family", "cosine").union(with_itself)
+    alike_within = families.where(F.col("own_cosine") >= floor)
+    related = (
+        lookup(matches, names.toDF("other_id", "other_family"), "other_id")
+        .join(names, "id")
+        .select("family", "other_family", "cosine")
+        .union(alike_within.select("family", "family", "own_cosine"))
+    )
 
     # No document needs more than the k + 1 best candidates of its family: one may be itself.
     lowest = top_per_group(members, ["family"], ["id"], k + 1).drop("rank")

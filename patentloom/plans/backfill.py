@@ -60,7 +60,9 @@ class Backfill:
         run_no = self._next_run_no()
         last = self.window.last if through_year is None else through_year
         completed = self.log.folders()
-        open_years = [year for year in self.window.years() if year <= last and year not in completed]
+        open_years = [
+            year for year in self.window.years() if year <= last and year not in completed
+        ]
         if not open_years:
             return []
         records = self._route_by_year(source, open_years)

@@ -34,10 +34,10 @@ def build_tables(
     spark: SparkSession, source: FeedSource, settings: Settings = DEFAULT_SETTINGS
 ) -> Cleaned:
     """Build tables that satisfy every constraint, opening only the feeds that ``settings`` need."""
-    all_patents = materialize(cleaning.clean_patents(require_feed(source, feeds.PATENTS), settings.window))
-    patents = stratified_sample(all_patents, "year", "patent_id", settings.max_patents, settings.seed)
-    if settings.max_patents is not None:
-        patents = materialize(patents)
+    records, cap = require_feed(source, feeds.PATENTS), settings.max_patents
+    patents = materialize(cleaning.clean_patents(records, settings.window))
+    if cap is not None and patents.count() > cap:
+        patents = materialize(stratified_sample(patents, "year", "patent_id", cap, settings.seed))
 
     sides = [
         _real_inventors if settings.real_inventors else _synthetic_inventors,

@@ -99,7 +99,9 @@ class LandingZone:
         tally = contents.verdicts(feed).agg(F.count("*"), F.count("reason"), F.mode("reason"))
         archives, skipped, commonest_reason = tally.first()
         if skipped:
-            log.warning("%s: %d archives skipped, mostly for: %s", feed.name, skipped, commonest_reason)
+            log.warning(
+                "%s: %d archives skipped, mostly for: %s", feed.name, skipped, commonest_reason
+            )
         if skipped == archives:
             return None
         row_no = F.struct("archive_id", "record_no").alias("row_no")

@@ -62,13 +62,14 @@ class CompanyYearCounts:
         return self._holdings.log.latest() is not None
 
     def read(self) -> DataFrame:
-        """The current ``company_id, year, patent_count``; later releases do not alter this frame."""
+        """The current ``company_id, year, patent_count``, unaffected by later releases."""
         return self._holdings.read_companion(self._COUNTS) if self.is_stored() else self._no_counts
 
     @scratch_scope()
     def apply_release(self, patents: DataFrame, patent_company: DataFrame) -> None:
         """Give each of ``patents`` its year from there and exactly its owners in the links."""
-        holdings, delivered = self._holdings.read(), materialize(patents.select("patent_id", "year"))
+        holdings = self._holdings.read()
+        delivered = materialize(patents.select("patent_id", "year"))
         hot = HotKeys(holdings, "patent_id")
         withdrawn = lookup(holdings, delivered.drop("year"), "patent_id", "left_semi", hot)
         untouched = lookup(holdings, delivered.drop("year"), "patent_id", "left_anti", hot)

@@ -121,7 +121,10 @@ def summary_document(
     tables: Tables, results: Results, generated_at: datetime | None = None
 ) -> DataFrame:
     """The summary as one nested row: the patent total, the leaders and the yearly trend."""
-    results = {**results, "top_countries": leaderboards.with_country_share(results["top_countries"])}
+    results = {
+        **results,
+        "top_countries": leaderboards.with_country_share(results["top_countries"]),
+    }
 
     def ordered_objects(name: str) -> Column:
         members = (F.col(column).alias(member) for member, column in SUMMARY_ARRAYS[name].items())

@@ -19,7 +19,9 @@ Query = Callable[..., DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package, by name."""
-    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    modules = (
+        importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)
+    )
     return {
         name: function
         for module in modules

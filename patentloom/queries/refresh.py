@@ -46,7 +46,9 @@ def full_refresh_default_mode(
         "company_links": lookup(tables.patent_company, years, "patent_id"),
         "cpc_links": lookup(tables.patent_cpc, years, "patent_id"),
     }
-    sizes = (tables[name].agg(F.count("*")).scalar().alias(name) for name in ("inventors", "companies"))
+    sizes = (
+        tables[name].agg(F.count("*")).scalar().alias(name) for name in ("inventors", "companies")
+    )
     return row_counts({"patents": years, **links}, "year").select("year", "patents", *sizes, *links)
 
 
@@ -83,7 +85,7 @@ FROM ({cleaning.COMPANY_LINKS_SQL}) LEFT JOIN firms USING (company_id)"""
 def clean_and_stage_mixed_modes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage once with only real inventors and once with only real companies, and count the files."""
+    """Stage with only the inventors real, then only the companies, and count the written rows."""
     root = output_dir or new_folder(spark, "staging")
     source = DataFolder(spark, data_dir).feed_if_landed
     unclassified = Settings(max_patents=None, classifications=False)

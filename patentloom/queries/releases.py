@@ -43,7 +43,9 @@ FROM (
 )"""
 
 
-def upsert_inventors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_inventors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the release's inventors into the stored ones, and return the merged table."""
     table = _stored(spark, data_dir, "inventors", output_dir)
     releases.upsert_inventors(table, cleaning.clean_inventors(spark, data_dir))

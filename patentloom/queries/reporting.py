@@ -35,6 +35,8 @@ def run_named_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 _AVERAGES_AS_TEXT = f"""
 SELECT * REPLACE (printf('%.2f', avg_patents_per_year) AS avg_patents_per_year)
 FROM ({leaders.COMPANY_YEARLY_AVERAGE_SQL})"""
+_FIRST_DETAILS = f"""
+SELECT * EXCLUDE (inventor_id, company_id) FROM ({details.PATENT_DETAILS_SQL}) LIMIT 50"""
 _FIRST_RANKED = f"{leaders.INVENTOR_RANK_BY_COUNTRY_SQL} LIMIT 50"
 
 RUN_NAMED_QUERIES_SQL = " UNION ALL ".join(
@@ -47,7 +49,7 @@ FROM (SELECT COLUMNS(*)::TEXT FROM ({statement}))"""
             leaders.TOP_COMPANIES_SQL,
             leaders.TOP_COUNTRIES_SQL,
             trends.PATENTS_PER_YEAR_SQL,
-            f"SELECT * EXCLUDE (inventor_id, company_id) FROM ({details.PATENT_DETAILS_SQL}) LIMIT 50",
+            _FIRST_DETAILS,
             _AVERAGES_AS_TEXT,
             _FIRST_RANKED,
             technology.CPC_SECTION_COUNTS_SQL,
@@ -168,7 +170,8 @@ def dashboard_snapshot(
 
 
 _KPI_ENTRIES = f"""
-SELECT unnest(list_value(UNPACK(alias(COLUMNS(*))))) AS name, unnest(list_value(*COLUMNS(*))) AS size
+SELECT unnest(list_value(UNPACK(alias(COLUMNS(*))))) AS name,
+    unnest(list_value(*COLUMNS(*))) AS size
 FROM ({WAREHOUSE_KPIS_SQL})"""
 _YEARS_SHOWN = f"FROM ({trends.PATENTS_PER_YEAR_SQL}) WHERE year BETWEEN 2021 AND 2023"
 _LEADERS_SHOWN = f"FROM ({leaders.COUNTRY_LEADERBOARD_SQL}) WHERE country = 'US'"

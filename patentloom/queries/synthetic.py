@@ -12,13 +12,15 @@ from patentloom.sources.datasets import open_tables
 
 def synth_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many inventors as are staged, at least 5,000, in countries like the location feed's."""
-    count = max(DEFAULT_SETTINGS.synthetic_inventors, open_tables(spark, data_dir).inventors.count())
+    staged = open_tables(spark, data_dir).inventors.count()
+    count = max(DEFAULT_SETTINGS.synthetic_inventors, staged)
     return synthetic.synth_inventors(clean_locations(spark, data_dir), count)
 
 
 def synth_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many uniquely named companies as are staged, at least 800."""
-    count = max(DEFAULT_SETTINGS.synthetic_companies, open_tables(spark, data_dir).companies.count())
+    staged = open_tables(spark, data_dir).companies.count()
+    count = max(DEFAULT_SETTINGS.synthetic_companies, staged)
     return synthetic.synth_companies(spark, count)
 
 

@@ -135,13 +135,15 @@ uses AS (
 ),
 rises AS (
     SELECT uses.*, coalesce(earlier.df, 0) AS previous_df,
-        ((uses.df + 1) / (previous_df + 1)) * ((last_year.size + 1) / (this_year.size + 1)) AS growth
+        ((uses.df + 1) / (previous_df + 1))
+            * ((last_year.size + 1) / (this_year.size + 1)) AS growth
     FROM uses JOIN years this_year ON this_year.year = uses.year
     JOIN years last_year ON last_year.year = uses.year - 1
     LEFT JOIN uses earlier ON earlier.term = uses.term AND earlier.year = uses.year - 1
     WHERE uses.df >= 5
 )
-SELECT year, (row_number() OVER (PARTITION BY year ORDER BY growth DESC, df DESC, term))::INT AS rank,
+SELECT year,
+    (row_number() OVER (PARTITION BY year ORDER BY growth DESC, df DESC, term))::INT AS rank,
     term, df, previous_df, growth
 FROM rises QUALIFY rank <= 20"""
 

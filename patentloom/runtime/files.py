@@ -40,7 +40,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a new folder that is removed by the returned function, or when the application ends."""
+    """Create a new folder, to be removed by the returned function or when Spark ends."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)

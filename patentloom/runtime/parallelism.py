@@ -50,5 +50,5 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def in_fixed_order(frame: DataFrame, key: str) -> DataFrame:
-    """Lay rows out by a unique key, because MLlib's seeded samples depend on their input's layout."""
+    """Lay rows out by a unique key, because MLlib's seeded samples depend on the layout."""
     return frame.repartition(task_count(frame.sparkSession), key).sortWithinPartitions(key)

@@ -85,7 +85,8 @@ class Unpacked:
 
     def problems(self, *feeds: Feed) -> DataFrame:
         """The archives that give no rows, with their ``status`` and ``reason``."""
-        return self.verdicts(*feeds).dropna(subset="reason").select(*ARCHIVE_KEY, "status", "reason")
+        unusable = self.verdicts(*feeds).where(F.col("reason").isNotNull())
+        return unusable.select(*ARCHIVE_KEY, "status", "reason")
 
 
 def unpack_archives(deliveries: DataFrame) -> Unpacked:
@@ -103,14 +104,16 @@ def unpack_archives(deliveries: DataFrame) -> Unpacked:
     rows = materialize(deliveries.mapInArrow(unzip.unpack, from_arrow_schema(unzip.ROWS)))
 
     header = F.coalesce(_split_fields(F.col("header")), F.array())
-    # On its own this table has a known, small size, so the lines need no shuffle to be joined to it.
+    # On its own this table has a known, small size, so joining the lines to it needs no shuffle.
     archives = materialize(
         rows.where(F.col("status").isNotNull()).select(
             *ARCHIVE_KEY, "delivered_at", "status", "reason", "member", header.alias("header")
         )
     )
     headers = archives.where(F.col("status") == unzip.LANDED).select(*ARCHIVE_KEY, "header")
-    lines = rows.where(F.col("status").isNull()).select(*ARCHIVE_KEY, "line_no", "record_no", "line")
+    lines = rows.where(F.col("status").isNull()).select(
+        *ARCHIVE_KEY, "line_no", "record_no", "line"
+    )
     shortfall = F.size("header") - F.size("fields")
     padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), shortfall))
     records = (
@@ -211,4 +214,5 @@ def _value(name: str, feeds: Sequence[Feed]) -> Column:
         if column.name == name
     ]
     position = F.col(f"{name}_at")
-    return F.when(position.isNull(), F.coalesce(*stand_ins)).otherwise(F.get("fields", position - 1))
+    delivered = F.get("fields", position - 1)
+    return F.when(position.isNull(), F.coalesce(*stand_ins)).otherwise(delivered)

@@ -49,7 +49,9 @@ class FeedColumn:
 
     def position_in(self, header: str) -> Column:
         """The matching position, from 1, in a header that is an array column; else null."""
-        matches = (rf"transform({header}, name -> name RLIKE r'\A(?:{p})\z')" for p in self.patterns)
+        matches = (
+            rf"transform({header}, name -> name RLIKE r'\A(?:{p})\z')" for p in self.patterns
+        )
         leftmost = ", ".join(f"nullif(array_position({flags}, true), 0)" for flags in matches)
         return F.expr(f"int(coalesce({leftmost}))")
 

@@ -52,7 +52,8 @@ class LiveInventorCountries:
 
     def _winning_votes(self, records: DataFrame, countries: DataFrame) -> DataFrame:
         """The batch's records that are the first of their pair so far."""
-        arrivals = materialize(first_inventor_links(lookup(records, countries, "location_id", "left")))
+        located = lookup(records, countries, "location_id", "left")
+        arrivals = materialize(first_inventor_links(located))
         held = self.votes.read(arrivals).select(
             *_PAIR, F.col("row_no").alias("held_row_no"), F.col("country").alias("replaced_country")
         )

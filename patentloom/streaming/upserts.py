@@ -22,7 +22,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, key: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        compact_every: int = 32,
     ) -> None:
         self.log = CommitLog(spark, root)
         self._schema = f"{schema}, {_BATCH} bigint"

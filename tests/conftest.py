@@ -24,14 +24,18 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Makes jobs take the routes that they take when no table is small."""
-    with session_conf(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_conf(
+        spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         yield
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A data folder of small tables that are full of nulls, repeats and odd text."""
-    return made_up_data.write_folder(tmp_path_factory.mktemp("awkward"), made_up_data.awkward_tables())
+    return made_up_data.write_folder(
+        tmp_path_factory.mktemp("awkward"), made_up_data.awkward_tables()
+    )
 
 
 @pytest.fixture(scope="session")

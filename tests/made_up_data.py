@@ -13,7 +13,9 @@ from patentloom.sources.datasets import SCHEMAS
 from tests.support import arrow_table, zipped
 
 PADDING = [" ", "\t", "\r\n", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85"]
-ODD_TEXT = [None, "", " ", "NA", "null", '"', '""', "a,b", 'say "hi"', "back\\", "\\N", "x\ry", "#1"]
+ODD_TEXT = [
+    None, "", " ", "NA", "null", '"', '""', "a,b", 'say "hi"', "back\\", "\\N", "x\ry", "#1"
+]
 WORDS = """
     optical sensor circuit sealed valve chamber wireless network terminal the with Hinge Hook x-ray
     dual-core- 3d-print mod_rate café abc-é 𝛽eta beta𝛽 x²y ÜBER GEAR gear a1b2 --rod-- ab
@@ -28,7 +30,9 @@ COUNTRIES = ["US", "US", "US", "DE", "JP", "NA", "XX", "us", "", " ", None]
 SECTIONS = [*"AABGGHHY", "Z", "g", " H", "", None]
 SUBCLASSES = ["A01B", "G06F", "G06F", "H04L", "H01L", "Y02E", "g06f", " G06F", "", None]
 NAMES = ["jean-luc", "o'NEIL", "ÉLAN", "иван", "ヴアト", "de la  cruz", "K.", "mc2go", "", " ", None]
-FIRMS = ["Orvane Works Inc.", "ORVANE WORKS, LLC", "Orvane Workz", "Orvane Wrkz", "Ab Co", "Ac", "Inc"]
+FIRMS = [
+    "Orvane Works Inc.", "ORVANE WORKS, LLC", "Orvane Workz", "Orvane Wrkz", "Ab Co", "Ac", "Inc"
+]
 
 
 def awkward_tables(seed: int = 5) -> dict[str, pa.Table]:
@@ -58,7 +62,9 @@ def _padded(rng: random.Random, text: str | None) -> str | None:
 
 
 def _day(rng: random.Random) -> date:
-    return date(rng.choice([2016, 2019, 2020, 2020, 2021, 2022, 2024, 2025]), 12, rng.randint(27, 31))
+    return date(
+        rng.choice([2016, 2019, 2020, 2020, 2021, 2022, 2024, 2025]), 12, rng.randint(27, 31)
+    )
 
 
 def _link(rng: random.Random, ids: list[str]) -> str | None:
@@ -75,12 +81,16 @@ def _staged(rng: random.Random) -> dict[str, pa.Table]:
 
     rows = {
         "patents": [patent(one) for one in PATENT_IDS],
-        "inventors": [(one, rng.choice(NAMES + ODD_TEXT), rng.choice(COUNTRIES)) for one in INVENTOR_IDS],
+        "inventors": [
+            (one, rng.choice(NAMES + ODD_TEXT), rng.choice(COUNTRIES)) for one in INVENTOR_IDS
+        ],
         "companies": [(one, rng.choice(FIRMS * 2 + ODD_TEXT)) for one in COMPANY_IDS],
         "patent_inventor": [(_link(rng, PATENT_IDS), _link(rng, INVENTOR_IDS)) for _ in range(220)],
         "patent_company": [(_link(rng, PATENT_IDS), _link(rng, COMPANY_IDS)) for _ in range(110)],
         "patent_cpc": [
-            (_link(rng, PATENT_IDS), rng.choice(SECTIONS), rng.choice(SUBCLASSES)) for _ in range(200)
+            (
+                _link(rng, PATENT_IDS), rng.choice(SECTIONS), rng.choice(SUBCLASSES)
+            ) for _ in range(200)
         ],
     }
     return {name: arrow_table(rows[name], SCHEMAS[name]) for name in rows}
@@ -89,7 +99,9 @@ def _staged(rng: random.Random) -> dict[str, pa.Table]:
 def _landed(rng: random.Random) -> dict[str, pa.Table]:
     def table(size: int, **columns) -> pa.Table:
         values = {
-            name: pa.array([draw() for _ in range(size)], pa.string()) for name, draw in columns.items()
+            name: pa.array(
+                [draw() for _ in range(size)], pa.string()
+            ) for name, draw in columns.items()
         }
         return pa.table({"row_no": rng.sample(range(2**40), size), **values})
 
@@ -110,7 +122,9 @@ def _landed(rng: random.Random) -> dict[str, pa.Table]:
             patent_title=lambda: _text(rng, 6),
             patent_abstract=lambda: _text(rng, 12),
         ),
-        "raw_location": table(40, location_id=link_to(LOCATION_IDS), disambig_country=one_of(COUNTRIES)),
+        "raw_location": table(
+            40, location_id=link_to(LOCATION_IDS), disambig_country=one_of(COUNTRIES)
+        ),
         "raw_inventor": table(
             400,
             patent_id=patent_id,
@@ -133,14 +147,20 @@ def _landed(rng: random.Random) -> dict[str, pa.Table]:
 
 def _archives(rng: random.Random) -> pa.Table:
     headers = {
-        "g_patent": ["patent_id\tpatent_date\tpatent_title", 'patent_title\t"patent_id"', "patent_id"],
+        "g_patent": [
+            "patent_id\tpatent_date\tpatent_title",
+            'patent_title\t"patent_id"',
+            "patent_id",
+        ],
         "g_location_disambiguated": ["COUNTRY\tDisambig_Country", "Location_ID\tcountry\tcountry"],
         "g_cpc_current": ["cpc_subsection\tsection\tSUBCLASS\tpatent_id", "Patent_ID\tsection"],
         "g_inventor_not_disambiguated": ["inventor_id\tpatent_id"],
         "g_assignee_disambiguated": ["assignee_id\tx\tOrganization_Name"],
         "g_other": ["one", '"a\tb"\t"c\nd"', ""],
     }
-    pieces = ["a", "NA", "é", " ", "\\", "\t", "\t", "\n", "\n", "\r\n", "\r", '"b\t\n""c"', '""', 'd"']
+    pieces = [
+        "a", "NA", "é", " ", "\\", "\t", "\t", "\n", "\n", "\r\n", "\r", '"b\t\n""c"', '""', 'd"'
+    ]
     rows = []
     for archive_id in range(120):
         feed = rng.choice(list(headers))

@@ -30,7 +30,14 @@ def tables(spark):
             ("I5", "Di Fox", "FR"),
         ],
         companies=[("C1", 'Orvane, "Ltd"'), ("C2", None), ("C3", "Velk")],
-        patent_inventor=[("10", "I1"), ("10", "I2"), ("10", "I3"), ("9", "I1"), ("D100", "I3"), ("11", "I4")],
+        patent_inventor=[
+            ("10", "I1"),
+            ("10", "I2"),
+            ("10", "I3"),
+            ("9", "I1"),
+            ("D100", "I3"),
+            ("11", "I4"),
+        ],
         patent_company=[("10", "C1"), ("10", "C2"), ("9", "C1"), ("RE5", "C1"), ("11", "C2")],
         patent_cpc=[("10", "H", "H01L"), ("10", "H", "H02S"), ("10", "Y"), ("9", "H"), ("11", "G")],
     )
@@ -65,7 +72,11 @@ def test_a_limit_on_details_counts_joined_rows(tables):
 
 
 def test_a_cut_ranking_keeps_worldwide_numbers(tables):
-    ranking = [("DE", "Bo Kim", 2, 1, 1, 1), ("US", "Ann Lee", 2, 1, 1, 2), ("US", "Ann Lee", 1, 2, 2, 3)]
+    ranking = [
+        ("DE", "Bo Kim", 2, 1, 1, 1),
+        ("US", "Ann Lee", 2, 1, 1, 2),
+        ("US", "Ann Lee", 1, 2, 2, 3),
+    ]
     assert in_order(rankings.inventor_rank_by_country(tables, n=2)) == ranking[:2]
     assert in_order(rankings.country_leaderboard(tables, "US")) == ranking[1:]
     assert in_order(rankings.country_leaderboard(tables, n=1)) == ranking[:2]
@@ -90,7 +101,10 @@ def test_the_map_has_every_country(spark):
 
 
 def test_any_named_statements_can_run(tables):
-    statements = {"late": "SELECT count(*) FROM patents WHERE year > :year", "all": "FROM cpc_sections"}
+    statements = {
+        "late": "SELECT count(*) FROM patents WHERE year > :year",
+        "all": "FROM cpc_sections",
+    }
     results = run_statements(tables, statements, {"year": 2020})
     assert (results["late"].first()[0], results["all"].count()) == (2, 9)
     with pytest.raises(ValueError, match="no statements"):

@@ -78,7 +78,9 @@ def test_a_failing_file_system_fails_the_task_and_quarantines_nothing():
             raise TimeoutError("the store is not answering")
 
     with patch.object(unzip, "locate") as locate, pytest.raises(unzip.StorageError):
-        locate.return_value = (type("Store", (), {"open_input_file": lambda _: Flaky(PATENT_FILE)}), "")
+        locate.return_value = (
+            type("Store", (), {"open_input_file": lambda _: Flaky(PATENT_FILE)}), ""
+        )
         unpack_locally(path="store://bucket/g_patent.tsv.zip")
 
 
@@ -99,7 +101,11 @@ def test_read_zipped_tsv(spark, folder, tmp_path):
     expected = brute_force.read_archives(folder)
     assert_same_rows(
         archives.read_zipped_tsv(spark, folder, str(tmp_path)).collect(),
-        [(a.archive_id, n, a.feed, fields) for a in expected for n, fields in enumerate(a.records())],
+        [
+            (a.archive_id, n, a.feed, fields)
+            for a in expected
+            for n, fields in enumerate(a.records())
+        ],
     )
     assert {row["archive_id"]: row["status"] for row in reported(tmp_path)} == {
         a.archive_id: a.status for a in expected if a.status != "landed"
@@ -116,7 +122,9 @@ def test_read_patent_archives(spark, folder, tmp_path):
             for number, fields in enumerate(archive.records(cut_long=True)):
                 values = dict(zip(archive.header[::-1], fields[::-1], strict=True))
                 expected.append((archive.archive_id, number, *map(values.get, wanted)))
-    assert_same_rows(archives.read_patent_archives(spark, folder, str(tmp_path)).collect(), expected)
+    assert_same_rows(
+        archives.read_patent_archives(spark, folder, str(tmp_path)).collect(), expected
+    )
     assert {row["archive_id"] for row in reported(tmp_path)} == unusable
 
 
@@ -151,7 +159,8 @@ def header_places(archive):
         "g_location_disambiguated": {
             "location_id": find(lambda name: name.lower() == "location_id"),
             "country": find(
-                lambda name: name.lower() == "disambig_country", lambda name: name.lower() == "country"
+                lambda name: name.lower() == "disambig_country",
+                lambda name: name.lower() == "country",
             ),
         },
         "g_inventor_not_disambiguated": exact(
@@ -206,7 +215,10 @@ def test_a_stopped_run_lands_nothing_and_the_next_one_all(spark, tmp_path):
     assert zone.feed(feeds.PATENTS).count() == zone.manifest().count() == 1
 
     zone.land(all_three)
-    assert rows_of(zone.feed(feeds.PATENTS).select("row_no.*", "patent_id")) == [(0, 0, "1"), (1, 0, "1")]
+    assert rows_of(zone.feed(feeds.PATENTS).select("row_no.*", "patent_id")) == [
+        (0, 0, "1"),
+        (1, 0, "1"),
+    ]
     assert rows_of(zone.feed_totals().drop("last_delivered_at")) == [("g_patent", 3, 1, 2)]
 
 

@@ -9,7 +9,7 @@ from patentloom.settings import YearWindow
 from tests.support import frame, rows_of
 
 PATENT_FEED = (
-    "row_no bigint, patent_id string, patent_date string, patent_title string, patent_abstract string"
+    "row_no int, patent_id string, patent_date string, patent_title string, patent_abstract string"
 )
 LINK_FEED = "row_no bigint, patent_id string, inventor_id string, location_id string"
 NAME_FEED = "row_no bigint, inventor_id string, first_name string, last_name string"
@@ -26,10 +26,16 @@ def test_an_outside_date_does_not_hide_a_later_record(spark):
     records = frame(
         spark,
         PATENT_FEED,
-        [(1, "7", "2019-12-31", "old"), (2, "\t7 ", "2020-01-01", " kept "), (3, "7", "2024-12-31", "new")],
+        [
+            (1, "7", "2019-12-31", "old"),
+            (2, "\t7 ", "2020-01-01", " kept "),
+            (3, "7", "2024-12-31", "new"),
+        ],
     )
     assert rows_of(cleaning.clean_patents(records).drop("filing_date")) == [("7", "kept", "", 2020)]
-    assert rows_of(cleaning.patent_rejects(records).select("patent_title", "reason", "kept_row_no")) == [
+    assert rows_of(
+        cleaning.patent_rejects(records).select("patent_title", "reason", "kept_row_no")
+    ) == [
         ("new", "duplicate", 2),
         ("old", "out_of_window", None),
     ]
@@ -56,7 +62,12 @@ def test_a_blank_company_name_hides_a_later_one_but_a_null_does_not(spark, paten
     records = frame(
         spark,
         OWNER_FEED,
-        [(1, "1", "C1", None), (2, "9", "C1", " Orvane "), (3, "1", "C2", " "), (4, "2", "C2", "Velk")],
+        [
+            (1, "1", "C1", None),
+            (2, "9", "C1", " Orvane "),
+            (3, "1", "C2", " "),
+            (4, "2", "C2", "Velk"),
+        ],
     )
     companies, links = entities.clean_companies(records, records, patents)
     assert rows_of(companies) == [("C1", "Orvane")]
@@ -65,9 +76,20 @@ def test_a_blank_company_name_hides_a_later_one_but_a_null_does_not(spark, paten
 
 def test_inventors_get_their_commonest_country(spark, patents):
     places = [(1, "us", "fr"), (2, "us", " us "), (3, "us", " "), (4, "de", "DE"), (5, None, "JP")]
-    links = [("1", "A", "us"), ("2", "A", "us"), ("3", "A", "de"), ("1", "B", "us"), ("2", "B", "de")]
+    links = [
+        ("1", "A", "us"),
+        ("2", "A", "us"),
+        ("3", "A", "de"),
+        ("1", "B", "us"),
+        ("2", "B", "de"),
+    ]
     links += [("1", "C", None), ("1", "C", "de")]
-    names = [(1, "A", "jean-luc", "o'NEIL"), (2, "B", None, "KIM"), (3, "C"), (4, "C", "Late", "Name")]
+    names = [
+        (1, "A", "jean-luc", "o'NEIL"),
+        (2, "B", None, "KIM"),
+        (3, "C"),
+        (4, "C", "Late", "Name"),
+    ]
     inventors, pairs = entities.clean_inventors(
         frame(spark, NAME_FEED, names),
         frame(spark, LINK_FEED, [(row_no, *link) for row_no, link in enumerate(links)]),
@@ -82,7 +104,9 @@ def test_feeds_of_another_release_are_an_error(spark, patents):
     owners = frame(spark, OWNER_FEED, [(1, "9", "C1", "Orvane")])
     with pytest.raises(entities.NoMatchError):
         entities.clean_companies(owners, owners, patents)
-    names, links = frame(spark, NAME_FEED, [(1, "A", "x", "y")]), frame(spark, LINK_FEED, [(1, "1", "B")])
+    names, links = frame(spark, NAME_FEED, [(1, "A", "x", "y")]), frame(
+        spark, LINK_FEED, [(1, "1", "B")]
+    )
     with pytest.raises(entities.NoMatchError):
         entities.clean_inventors(names, links, patents, frame(spark, LOCATION_FEED, []))
 

@@ -11,7 +11,9 @@ from tests.support import data_dir, zipped
 
 FEED_FILES = {
     "g_patent": "patent_id\tpatent_date\tpatent_title\n"
-    + "".join(f"{n}\t{2019 + n % 3}-03-04\tsolar {'cell' if n % 4 else 'panel'}\n" for n in range(30)),
+    + "".join(
+        f"{n}\t{2019 + n % 3}-03-04\tsolar {'cell' if n % 4 else 'panel'}\n" for n in range(30)
+    ),
     "g_location_disambiguated": "location_id\tdisambig_country\nL1\tna\n",
     "g_assignee_not_disambiguated": "patent_id\tassignee_id\n1\tC1\n2\tC1\n3\tC1\n",
     "g_assignee_disambiguated": "assignee_id\torganization\nC1\tOrvane\n",

@@ -38,12 +38,16 @@ def test_sketches_of_two_releases_combine(spark):
         )
         return estimates.active_inventor_sketches(tables)
 
-    combined = estimates.estimate_active_inventors(sketches("a", "").union(sketches("a", "b", None)))
+    combined = estimates.estimate_active_inventors(
+        sketches("a", "").union(sketches("a", "b", None))
+    )
     assert [row.active_inventors for row in combined.collect()] == [3] * 4
 
 
 def test_portfolio_quantiles(spark, folder):
-    sql = f"SELECT country, list(patent_count) FROM ({INVENTOR_COUNTS_SQL}) WHERE country <> '' GROUP BY 1"
+    sql = f"""
+        SELECT country, list(patent_count) FROM ({INVENTOR_COUNTS_SQL})
+        WHERE country <> '' GROUP BY country"""
     exact = dict(duck(folder).sql(sql).fetchall())
     found = approx_portfolio_quantiles(spark, folder).collect()
     assert {row.country for row in found} == set(exact)
@@ -57,7 +61,9 @@ def test_portfolio_quantiles(spark, folder):
 
 
 def test_frequent_terms(spark, folder):
-    exact = dict(duck(folder).sql(f"SELECT term, sum(n) FROM ({TERM_COUNTS_SQL}) GROUP BY 1").fetchall())
+    exact = dict(
+        duck(folder).sql(f"SELECT term, sum(n) FROM ({TERM_COUNTS_SQL}) GROUP BY 1").fetchall()
+    )
     total, found = sum(exact.values()), dict(approx_frequent_terms(spark, folder).collect())
     assert found.keys() >= {term for term, count in exact.items() if count >= 0.002 * total}
     for term, estimate in found.items():

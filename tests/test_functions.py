@@ -32,7 +32,9 @@ def test_strip_removes_outer_white_space_only(spark):
 
 
 def test_title_case_capitalises_each_run_of_letters(spark):
-    values = ["jean-luc o'NEIL", "ÉLAN  łuk", "иВАН ПЕТРОВ", "ヴアaB", "mc2go", "", "k.j.", "ΟΔΟΣ", "a\tb"]
+    values = [
+        "jean-luc o'NEIL", "ÉLAN  łuk", "иВАН ПЕТРОВ", "ヴアaB", "mc2go", "", "k.j.", "ΟΔΟΣ", "a\tb"
+    ]
     assert evaluate(spark, strings.title_case, values) == [value.title() for value in values]
 
 
@@ -42,7 +44,9 @@ def test_shorten_counts_code_points(spark):
 
 
 def test_only_exact_calendar_dates_parse(spark):
-    bad = [None, "", "2021", "2021-1-05", " 2021-01-05", "2021-01-05\n", "2021-01-05T00", "20210105"]
+    bad = [
+        None, "", "2021", "2021-1-05", " 2021-01-05", "2021-01-05\n", "2021-01-05T00", "20210105"
+    ]
     bad += ["2023-02-29", "2020-06-00", "0000-01-01", "２０２１-01-05", "+2021-01-05"]
     parsed = evaluate(spark, dates.parse_iso_date, ["2024-02-29", *bad])
     assert parsed == [date(2024, 2, 29)] + [None] * len(bad)
@@ -77,7 +81,9 @@ def test_terms_have_unicode_word_boundaries(spark):
 
 def test_count_values(spark):
     lists = [[], ["a"], ["b", "a", "b", "c", "b", "a"], ["z"] * 5]
-    counted = evaluate(spark, lambda values: arrays.count_values(values, "v"), lists, "array<string>")
+    counted = evaluate(
+        spark, lambda values: arrays.count_values(values, "v"), lists, "array<string>"
+    )
     assert counted == [sorted(Counter(values).items()) for values in lists]
 
 

@@ -51,7 +51,9 @@ def test_networks(spark, folder):
 
 def test_influence(spark, folder):
     _, joint = graph_of(folder)
-    expected = [(one, len(joint[one]), rank) for one, rank in brute_force.page_rank(joint, 20).items()]
+    expected = [
+        (one, len(joint[one]), rank) for one, rank in brute_force.page_rank(joint, 20).items()
+    ]
     assert_same_rows(queries.inventor_influence(spark, folder).collect(), expected)
 
 
@@ -105,7 +107,9 @@ class TestWithCrowds:
         expected = [
             (one, rank, *closest, len(partners))
             for one, partners in joint.items()
-            for rank, closest in enumerate(sorted(partners.items(), key=lambda p: (-p[1], p[0]))[:3], 1)
+            for rank, closest in enumerate(
+                sorted(partners.items(), key=lambda p: (-p[1], p[0]))[:3], 1
+            )
         ]
         assert_same_rows(graph.top_collaborators().collect(), expected)
         assert graph.edges.count() < sum(map(len, joint.values())) / 4
@@ -116,5 +120,7 @@ class TestWithCrowds:
         assert_same_rows(influence.inventor_influence(graph, iterations=3).collect(), expected)
 
     def test_communities_are_repeatable(self, graph, joint):
-        first, second = (communities.inventor_communities(graph, sweeps=2).collect() for _ in range(2))
+        first, second = (
+            communities.inventor_communities(graph, sweeps=2).collect() for _ in range(2)
+        )
         assert assert_is_a_split(first, joint) == assert_is_a_split(second, joint)

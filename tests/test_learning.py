@@ -31,7 +31,9 @@ def test_sections_of_held_out_patents(spark, folder):
         FROM ({TEXT_CORPUS_SQL}) LEFT JOIN ({PATENT_SECTIONS_SQL}) USING (patent_id)
         GROUP BY patent_id, year""")
     documents = documents.fetchall()
-    trained = Counter(code for _, labels, is_training in documents if is_training for code in labels)
+    trained = Counter(
+        code for _, labels, is_training in documents if is_training for code in labels
+    )
     held_out = {key: labels or [] for key, labels, is_training in documents if not is_training}
 
     predictions = learning.predict_cpc_section(spark, folder).collect()
@@ -151,7 +153,11 @@ def test_recommendations_beat_popularity_on_later_years(spark, folder):
 def test_later_years_never_inform_a_recommendation(spark):
     tables = tables_of(
         spark,
-        patents=[("1", None, None, None, 2022), ("2", None, None, None, 2022), ("3", None, None, None, 2023)],
+        patents=[
+            ("1", None, None, None, 2022),
+            ("2", None, None, None, 2022),
+            ("3", None, None, None, 2023),
+        ],
         companies=[("C1",), ("C2",)],
         patent_company=[("1", "C1"), ("2", "C2"), ("3", "C1")],
         patent_cpc=[("1", "A", "A1"), ("2", "B", "B1"), ("3", "B", "B1"), ("3", "G", "G1")],

@@ -37,7 +37,10 @@ def with_extra(spark, **extra):
 def test_a_sound_load_writes_seven_tables_and_a_refused_one_nothing(spark, warehouse):
     load.load_strictly(frames(spark, **SOUND), warehouse)
     loaded, version = warehouse.tables(), warehouse.log.current()
-    assert rows_of(loaded.patents) == [("007", None, "NA", None, 2020), ("8", "Hinge", None, None, None)]
+    assert rows_of(loaded.patents) == [
+        ("007", None, "NA", None, 2020),
+        ("8", "Hinge", None, None, None),
+    ]
     assert warehouse.sizes() == {name: len(rows) for name, rows in SOUND.items()}
     assert spark.read.parquet(f"{version}/cpc_sections").count() == 9
 

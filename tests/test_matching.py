@@ -33,7 +33,10 @@ def expected_groups(companies, links):
     sizes, patents = Counter(group.values()), defaultdict(set)
     for patent_id, company_id in links:
         patents[group.get(company_id)] |= {patent_id} - {None}
-    return [(one, names[one], lowest, sizes[lowest], len(patents[lowest])) for one, lowest in group.items()]
+    return [
+        (one, names[one], lowest, sizes[lowest], len(patents[lowest]))
+        for one, lowest in group.items()
+    ]
 
 
 def test_company_groups(spark, folder):
@@ -58,7 +61,10 @@ def test_ids_are_split_and_merged_on_evidence(spark):
     # Each patent is its owner and its team; a member is an id, a first and last name and a place.
     patents = [
         *[("C1", [("many", "Kel", "Dorn", f"L{n}"), ("a", "Ada", "Vey", "L0")]) for n in range(3)],
-        *[("C2", [("many", "K.", "DORN", f"L{n}"), ("b", "Bo", "Rusk", "L3")]) for n in range(3, 6)],
+        *[
+            ("C2", [("many", "K.", "DORN", f"L{n}"), ("b", "Bo", "Rusk", "L3")])
+            for n in range(3, 6)
+        ],
         ("C3", [("x1", "Ola", "Tren", "L1")]),
         ("C3", [("x2", " OLA", "tren ", "L1")]),
         ("C4", [("x3", "Ola", "Tren", "L2")]),

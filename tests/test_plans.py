@@ -47,7 +47,9 @@ def test_work_on_single_documents_needs_no_shuffle_and_tokenises_once(spark, nam
     assert plan.count("regexp_extract_all") == 1
 
 
-@pytest.mark.parametrize("name", ["inventor_links", "company_links", "clean_cpc", "cpc_section_trend"])
+@pytest.mark.parametrize(
+    "name", ["inventor_links", "company_links", "clean_cpc", "cpc_section_trend"]
+)
 def test_jobs_on_links_never_read_patent_text(spark, name):
     assert not re.search("ReadSchema: .*(title|abstract)", plan_of(spark, name))
 

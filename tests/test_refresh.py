@@ -85,11 +85,17 @@ def test_default_mode(spark, tmp_path):
 
 def test_mixed_modes_leave_the_real_side_alone(spark, tmp_path):
     folder = data_dir("sf0.01")
-    real = {row[0]: row[1] for row in duck(folder).sql(queries.CLEAN_AND_STAGE_FEEDS_SQL).fetchall()}
+    real = {
+        row[0]: row[1] for row in duck(folder).sql(queries.CLEAN_AND_STAGE_FEEDS_SQL).fetchall()
+    }
     firms, people = rows_of(queries.clean_and_stage_mixed_modes(spark, folder, str(tmp_path)))
     patents = real["patents"]
-    assert people[:5] == ("real_inventors", patents, real["inventors"], 800, real["patent_inventor"])
-    assert firms[:5] == ("real_companies", patents, 5_000, real["companies"], real["patent_company"])
+    assert people[:5] == (
+        "real_inventors", patents, real["inventors"], 800, real["patent_inventor"]
+    )
+    assert firms[:5] == (
+        "real_companies", patents, 5_000, real["companies"], real["patent_company"]
+    )
     assert_about(people[5], patents, 19 / 15)
     assert_about(firms[5], patents, 2)
     assert len(list(Path(tmp_path).glob("*/*/clean_*"))) == 10
@@ -112,7 +118,9 @@ def test_only_the_feeds_that_a_mode_needs_are_opened(spark, awkward_dir):
         opened.add(feed)
         return None if feed == feeds.CLASSES else DataFolder(spark, awkward_dir).feed(feed)
 
-    classes = build_tables(spark, without_classes, replace(SMALL, real_companies=True)).tables["patent_cpc"]
+    classes = build_tables(
+        spark, without_classes, replace(SMALL, real_companies=True)
+    ).tables["patent_cpc"]
     assert opened == set(feeds.FEEDS) - {feeds.INVENTOR_LINKS, feeds.INVENTOR_NAMES}
     assert classes.isEmpty() and classes.columns == ["patent_id", "section_code", "subclass"]
 

@@ -34,7 +34,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_join(spark, as_if_large, skewed, how):
     dimension = frame(spark, "key int, name string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
-    assert rows_of(lookup(skewed, dimension, "key", how)) == rows_of(skewed.join(dimension, "key", how))
+    assert rows_of(lookup(skewed, dimension, "key", how)) == rows_of(
+        skewed.join(dimension, "key", how)
+    )
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, skewed):
@@ -58,7 +60,9 @@ def test_only_inputs_of_known_size_are_small(spark):
 
 
 def test_keep_first_takes_one_whole_row(spark):
-    rows = frame(spark, "at int, key string, value string", [(2, None, "late"), (1, None), (3, "k", "x")])
+    rows = frame(
+        spark, "at int, key string, value string", [(2, None, "late"), (1, None), (3, "k", "x")]
+    )
     assert rows_of(keep_first(rows, ["key"], "at")) == [(1, None, None), (3, "k", "x")]
 
 
@@ -79,7 +83,9 @@ def test_with_previous_equals_lag_across_slices(spark, as_if_large):
 def test_cooccurrence_counts_large_groups_in_full(spark):
     rng = random.Random(2)
     groups = [sorted(rng.sample(range(60), size)) for size in [55, 40, 9, 1, *[2, 3] * 30]] * 2
-    members = frame(spark, "g int, item int", [(g, i) for g, items in enumerate(groups) for i in items])
+    members = frame(
+        spark, "g int, item int", [(g, i) for g, items in enumerate(groups) for i in items]
+    )
     joint = Counter(pair for items in groups for pair in combinations(items, 2))
     single = Counter(item for items in groups for item in items)
     expected = sorted((a, b, count, single[a], single[b]) for (a, b), count in joint.items())

@@ -42,7 +42,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster = Mock(
+        **{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None}
+    )
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert scratch.shared_root(cluster) == "hdfs:///shared"
     cluster.conf.get.return_value = None
@@ -55,7 +57,10 @@ def test_staged_text_reads_back_unchanged(spark, tmp_path):
     alphabet = 'a,"\\\r\n\t é𝛽#\0\N{BYTE ORDER MARK}'
     texts = [*ODD_TEXT, "x" * 2_000_000]
     texts += ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(5_000)]
-    rows = [(f"{n:05d}", text, rng.choice(texts[-99:]), date(1999, 2, 3), n) for n, text in enumerate(texts)]
+    rows = [
+        (f"{n:05d}", text, rng.choice(texts[-99:]), date(1999, 2, 3), n)
+        for n, text in enumerate(texts)
+    ]
     rows.append(("#7", None, None, None, None))
     write_staged(spark, frames(spark, patents=rows), tmp_path)
     expected = sorted((key, title or None, *rest) for key, title, *rest in rows)
@@ -63,7 +68,9 @@ def test_staged_text_reads_back_unchanged(spark, tmp_path):
 
 
 def test_a_link_of_two_nulls_is_still_a_row(spark, tmp_path):
-    write_staged(spark, frames(spark, patent_company=[(None, None), ("", ""), (" ", None)]), tmp_path)
+    write_staged(
+        spark, frames(spark, patent_company=[(None, None), ("", ""), (" ", None)]), tmp_path
+    )
     links = read_staged(spark, tmp_path)["patent_company"]
     assert rows_of(links) == [(None, None), (None, None), (" ", None)]
     assert links.count() == 3
@@ -72,7 +79,9 @@ def test_a_link_of_two_nulls_is_still_a_row(spark, tmp_path):
 def test_staging_replaces_all_earlier_tables(spark, tmp_path):
     write_staged(spark, frames(spark, patents=[("1",)], patent_cpc=[("1", "A", "A01B")]), tmp_path)
     write_staged(spark, frames(spark, patents=[]), tmp_path)
-    assert {name: rows.count() for name, rows in read_staged(spark, tmp_path).items()} == {"patents": 0}
+    assert {
+        name: rows.count() for name, rows in read_staged(spark, tmp_path).items()
+    } == {"patents": 0}
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -40,7 +40,9 @@ def run_in_instalments(spark, query, streamed, root):
     def deliver(part):
         for name, order in orders.items():
             (folder / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(tables[name].take(order[part::3]), folder / f"{name}.parquet/{part}.parquet")
+            pq.write_table(
+                tables[name].take(order[part::3]), folder / f"{name}.parquet/{part}.parquet"
+            )
 
     def commit_and_die(*arguments, commit=files.create_marker):
         commit(*arguments)
@@ -49,7 +51,9 @@ def run_in_instalments(spark, query, streamed, root):
     deliver(0)
     query(spark, str(folder), output)
     deliver(1)
-    with patch.object(files, "create_marker", commit_and_die), pytest.raises(StreamingQueryException):
+    with patch.object(files, "create_marker", commit_and_die), pytest.raises(
+        StreamingQueryException
+    ):
         query(spark, str(folder), output)
     deliver(2)
     return query(spark, str(folder), output)
@@ -66,7 +70,9 @@ def test_each_archive_is_ingested_once(spark, awkward_dir, tmp_path):
     by_feed = defaultdict(list)
     rows = brute_force.read_table(awkward_dir, "raw_archive")
     for archive, row in zip(brute_force.read_archives(awkward_dir), rows, strict=True):
-        by_feed[archive.feed].append((archive.status != "landed", len(archive.records()), row["delivered_at"]))
+        by_feed[archive.feed].append(
+            (archive.status != "landed", len(archive.records()), row["delivered_at"])
+        )
     expected = {}
     for feed, deliveries in by_feed.items():
         rejected, records, times = zip(*deliveries, strict=True)

@@ -20,7 +20,13 @@ def assert_near(found, expected):
 
 def test_pools_have_their_sizes_and_no_repeats():
     pools = [pool for name, pool in vars(name_pools).items() if name.isupper()]
-    assert [len(set(pool)) for pool in pools] == [len(pool) for pool in pools] == [44, 41, 37, 17, 8]
+    assert [len(set(pool)) for pool in pools] == [len(pool) for pool in pools] == [
+        44,
+        41,
+        37,
+        17,
+        8,
+    ]
 
 
 def test_inventors_follow_the_location_feed(spark):
@@ -30,7 +36,9 @@ def test_inventors_follow_the_location_feed(spark):
     assert [row[0] for row in inventors] == [f"INV{number:07d}" for number in range(size)]
 
     locations = clean_locations(spark, folder)
-    places, homes = Counter(row.country for row in locations.collect()), Counter(r[2] for r in inventors)
+    places, homes = Counter(row.country for row in locations.collect()), Counter(
+        r[2] for r in inventors
+    )
     for country in places | homes:
         assert_near(homes[country], size * places[country] / places.total())
     first_names = Counter(row[1].split(" ")[0] for row in inventors)
@@ -40,7 +48,9 @@ def test_inventors_follow_the_location_feed(spark):
 
 
 def test_without_locations_everyone_is_american(spark, empty_dir):
-    assert rows_of(queries.synth_inventors(spark, empty_dir).groupBy("country").count()) == [("US", 5_000)]
+    assert rows_of(
+        queries.synth_inventors(spark, empty_dir).groupBy("country").count()
+    ) == [("US", 5_000)]
 
 
 def test_likely_company_names_are_taken_first(spark, empty_dir):
@@ -62,8 +72,20 @@ def test_serial_numbers_start_when_all_names_are_taken(spark):
 @pytest.mark.parametrize(
     ("draw", "query", "entities", "exponent", "chances"),
     [
-        (synthetic.synth_inventor_links, queries.synth_inventor_links, "inventors", 0.8, (0, 5, 5, 5)),
-        (synthetic.synth_company_links, queries.synth_company_links, "companies", 0.7, (1, 9, 5, 0)),
+        (
+            synthetic.synth_inventor_links,
+            queries.synth_inventor_links,
+            "inventors",
+            0.8,
+            (0, 5, 5, 5),
+        ),
+        (
+            synthetic.synth_company_links,
+            queries.synth_company_links,
+            "companies",
+            0.7,
+            (1, 9, 5, 0),
+        ),
     ],
 )
 def test_links_are_heavy_tailed(spark, draw, query, entities, exponent, chances):

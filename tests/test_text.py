@@ -36,7 +36,10 @@ def corpus_of(spark, titles):
 
 def test_only_spaces_are_trimmed_for_the_length_test(spark):
     patents = patents_of(spark, ["Hook", "Hinge", " Hook  ", "Hook\t", None])
-    assert rows_of(text_corpus(patents).select("patent_id", "text")) == [("2", "Hinge"), ("4", "Hook")]
+    assert rows_of(text_corpus(patents).select("patent_id", "text")) == [
+        ("2", "Hinge"),
+        ("4", "Hook"),
+    ]
     assert rows_of(text_corpus(patents, n=1).select("patent_id")) == [("2",)]
 
 
@@ -63,7 +66,10 @@ def test_options_shape_the_vocabulary(spark):
 
 def test_a_term_at_exactly_the_highest_share_stays(spark):
     corpus = corpus_of(spark, ["hinge lever"] * 23 + ["lever"] + ["other"])
-    assert rows_of(tfidf.tfidf_vocabulary(corpus).select("term", "df")) == [("hinge", 23), ("other", 1)]
+    assert rows_of(tfidf.tfidf_vocabulary(corpus).select("term", "df")) == [
+        ("hinge", 23),
+        ("other", 1),
+    ]
 
 
 @pytest.mark.parametrize("inline_limit", [0, 500])
@@ -108,7 +114,9 @@ def test_similar_patents_equal_a_comparison_of_all_pairs(spark, as_if_large, thr
     template = " ".join(words[:25])
     titles = [" ".join(rng.choices(words, range(1, 41), k=rng.randint(1, 5))) for _ in range(250)]
     titles += ["sealed valve gear"] * 60 + [f"{template} only{number}" for number in range(30)]
-    titles += [f"{template} {rng.choice(words)} {rng.choice(words)}" for _ in range(40)] + ["café é"]
+    titles += [
+        f"{template} {rng.choice(words)} {rng.choice(words)}" for _ in range(40)
+    ] + ["café é"]
     model = Tfidf(corpus_of(spark, titles), ALL_TERMS)
 
     vectors = defaultdict(dict)
