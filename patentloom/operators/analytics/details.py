@@ -9,7 +9,7 @@ from patentloom.functions.strings import empty_as_null
 from patentloom.model import Tables
 from patentloom.operators import facts
 from patentloom.operators.cleaning import of_patents
-from patentloom.operators.relational.joins import HotKeys, join_many_to_many, lookup
+from patentloom.operators.relational.joins import HotKeys, left_join_many, lookup
 from patentloom.operators.relational.ordering import first_rows, with_previous
 from patentloom.operators.relational.sets import union_all
 
@@ -37,19 +37,12 @@ def patent_details(tables: Tables, n: int | None = None) -> DataFrame:
         inventor_links = of_patents(inventor_links, patents)
         company_links = of_patents(company_links, patents)
 
-    def padded(side: DataFrame) -> DataFrame:
-        # An outer join cannot be split on a heavily linked patent; an inner one with padding can.
-        linked = side.select("patent_id").distinct()
-        return union_all([side, patents.select("patent_id").join(linked, "patent_id", "left_anti")])
-
     people = facts.known_links(inventor_links, tables.inventors, "inventor_id", "name", "country")
     firms = facts.known_links(company_links, tables.companies, "company_id", "name")
-    many_people = HotKeys(tables.patent_inventor, "patent_id")
-    many_firms = HotKeys(tables.patent_company, "patent_id")
-    people = padded(people.withColumnRenamed("name", "inventor"))
-    firms = padded(firms.withColumnRenamed("name", "company"))
-    owned = lookup(firms, patents, "patent_id", hot=many_firms)
-    details = join_many_to_many(people, owned, "patent_id", many_people, many_firms).select(
+    owned = left_join_many(patents, firms.withColumnRenamed("name", "company"), "patent_id", None)
+    many_owners = HotKeys(tables.patent_company, "patent_id")
+    details = left_join_many(owned, people, "patent_id", many_owners)
+    details = details.withColumnRenamed("name", "inventor").select(
         "patent_id", "title", "year", "inventor", "country", "company", "inventor_id", "company_id"
     )
     if n is None:

@@ -15,6 +15,7 @@ from patentloom.operators import facts
 from patentloom.operators.relational.dedup import top_per_group
 from patentloom.operators.relational.joins import lookup
 from patentloom.operators.relational.ordering import first_rows, number_rows
+from patentloom.runtime.sizes import with_known_size
 
 _TIER = ["country", "patent_count"]
 _COLUMNS = ["country", "inventor", "patent_count", "country_rank", "country_dense_rank"]
@@ -40,7 +41,8 @@ def inventor_rank_by_country(tables: Tables, n: int | None = None) -> DataFrame:
         return first_rows(_place_leaders(leaders, inventors), ["country", "global_row"], n)
     worldwide = [F.desc("patent_count"), "country", "inventor_id"]
     numbered = number_rows(inventors, worldwide, "global_row")
-    return lookup(numbered, _tiers(numbered), _TIER).select(*_COLUMNS, "global_row")
+    tiers = with_known_size(_tiers(numbered))
+    return lookup(numbered, tiers, _TIER).select(*_COLUMNS, "global_row")
 
 
 def country_leaderboard(tables: Tables, country: str | None = None, n: int = 50) -> DataFrame:

@@ -14,6 +14,7 @@ from patentloom.functions.strings import is_filled, normal_code, null_as_empty,
 from patentloom.model import SECTION_CODES
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.operators.relational.joins import lookup
+from patentloom.runtime.sizes import with_known_size
 from patentloom.settings import DEFAULT_WINDOW, YearWindow
 
 
@@ -76,7 +77,7 @@ def patent_rejects(records: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> D
         .drop("copies")
     )
     duplicates = (
-        lookup(valid, winners_of_repeats, "_id")
+        lookup(valid, with_known_size(winners_of_repeats), "_id")
         .where(F.col("row_no") != F.col("kept_row_no"))
         .withColumn("reason", F.lit("duplicate"))
     )

@@ -19,6 +19,7 @@ from patentloom.operators.relational.components import connected_components, sta
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import with_known_size
 
 
 @dataclass(frozen=True)
@@ -148,7 +149,7 @@ def _with_parts(named: DataFrame, suspects: DataFrame) -> DataFrame:
     """Add ``part``, which is the same for the mentions that are surely one person."""
     qualifier = F.when(F.col("suspect"), F.col("patent_id")).when(~F.col("usual"), F.col("name"))
     return (
-        lookup(named, suspects, "inventor_id", "left")
+        lookup(named, with_known_size(suspects), "inventor_id", "left")
         .withColumn("part", F.concat_ws("#", "inventor_id", qualifier))
         .drop("usual")
     )

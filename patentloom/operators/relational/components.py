@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import with_known_size
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -49,9 +50,8 @@ def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFr
 
 def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group, without gathering a group as a window would."""
-    return lookup(rows, rows.groupBy(group).agg(F.count("*").alias(name)), group).select(
-        *rows.columns, name
-    )
+    sizes = with_known_size(rows.groupBy(group).agg(F.count("*").alias(name)))
+    return lookup(rows, sizes, group).select(*rows.columns, name)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.runtime.parallelism import task_count
+from patentloom.runtime.sizes import is_small, will_be_broadcast
 
 # Only the most frequent keys are split. Adaptive execution handles any milder skew.
 MOST_HOT_KEYS = 100
@@ -80,7 +80,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(facts) or _will_be_broadcast(dimension):
+    if is_small(facts) or will_be_broadcast(dimension):
         return facts.join(dimension, keys, how)
     facts, dimension, salt = _salted(facts, dimension, hot or HotKeys(facts, *keys), "_salt")
     return facts.join(dimension, keys + salt, how).drop(*salt)
@@ -92,32 +92,46 @@ def join_many_to_many(
     """An inner join in which a key may be hot on either side, or on both."""
     if is_small(left) and is_small(right):
         return left.join(right, on)
-    left, right, left_salt = _salted(left, right, left_hot, "_left_salt")
-    right, left, right_salt = _salted(right, left, right_hot, "_right_salt")
-    return left.join(right, [on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
-
+    return _join_on_grid(left, right, on, "inner", left_hot, right_hot)
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is within the session's broadcast threshold."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return _within_threshold(frame, [inputs.apply(index) for index in range(inputs.size())])
-
-
-def _will_be_broadcast(frame: DataFrame) -> bool:
-    return _within_threshold(frame, [frame._jdf.queryExecution().optimizedPlan()])
 
+def left_join_many(
+    left: DataFrame, right: DataFrame, on: str, left_hot: HotKeys | None
+) -> DataFrame:
+    """A left join in which a key may be hot on the right too, which Spark itself cannot split.
 
-def _within_threshold(frame: DataFrame, plans: list[JavaObject]) -> bool:
-    """Compare Spark's own size estimates, which PySpark does not expose, with its threshold."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
+    ``left_hot`` is ``None`` if the keys of ``left`` are unique.
+    """
+    if is_small(left) and is_small(right):
+        return left.join(right, on, "left")
+    right = right.where(F.col(on).isNotNull())
+    right_hot = HotKeys(right, on)
+    marked = right.withColumn("_matched", F.lit(True))
+    joined = _join_on_grid(left, marked, on, "left", left_hot, right_hot)
+    if right_hot.parts is not None:
+        # A hot key surely has a match, so a part of it that has none must not add a row of nulls.
+        joined = joined.where(F.col("_matched") | (right_hot.parts == 1))
+    return joined.drop("_matched")
+
+
+def _join_on_grid(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: str,
+    left_hot: HotKeys | None,
+    right_hot: HotKeys,
+) -> DataFrame:
+    left, right, left_salt = _salted(left, right, left_hot, "_left_salt")
+    right, left, right_salt = _salted(right, left, right_hot, "_right_salt")
+    return left.join(right, [on, *left_salt, *right_salt], how).drop(*left_salt, *right_salt)
 
 
 def _salted(
-    split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str
+    split: DataFrame, copied: DataFrame, hot: HotKeys | None, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Scatter one side's hot keys over their parts, and give each part the other side's rows."""
-    if hot.parts is None:
+    if hot is None or hot.parts is None:
         return split, copied, []
     # A rerun task must salt each row as before, so rand(), summed floats and collected arrays are
     # of no use. The input partition tells identical rows apart.

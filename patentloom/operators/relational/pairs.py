@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.relational.joins import HotKeys, is_small, lookup
+from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import with_known_size
 
 BLOCK_SIZE = 256
 
@@ -70,10 +71,7 @@ def cooccurrence(tiled: DataFrame) -> DataFrame:
 
 def _deal(members: DataFrame, group: str, item: str, block_size: int) -> DataFrame:
     """Add how many ``_blocks`` each member's group needs, and which of them is its ``_own``."""
-    large = members.groupBy(group).count().where(F.col("count") > block_size)
-    if not is_small(members):
-        # Large groups are few as a rule. Once that is known, the members need no shuffle for them.
-        large = materialize(large)
+    large = with_known_size(members.groupBy(group).count().where(F.col("count") > block_size))
     needed = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
     return lookup(members.select(group, item), large, group, "left").select(
         group, item, needed.alias("_blocks"), F.pmod(F.xxhash64(item), needed).alias("_own")

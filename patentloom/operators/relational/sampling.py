@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.draws import uniform
 from patentloom.operators.relational.joins import lookup
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import with_known_size
 from patentloom.settings import DEFAULT_SEED
 
 # The range of tickets is cut into bands so that about this many rows of a stratum share one.
@@ -43,7 +43,7 @@ def stratified_sample(
     )
     wins = F.col("_last").isNull() | (F.col("_ticket") <= F.col("_last"))
     return (
-        lookup(ticketed, materialize(last_winners), stratum, "left")
+        lookup(ticketed, with_known_size(last_winners), stratum, "left")
         .where(wins)
         .select(*rows.columns)
     )
@@ -61,7 +61,7 @@ def _ticket_at(tickets: DataFrame, stratum: str, place: int, bands: int) -> Data
     )
     place_in_band = F.row_number().over(Window.partitionBy(stratum, "_band").orderBy("_ticket"))
     return (
-        banded.join(deciding_bands, [stratum, "_band"])
+        banded.join(with_known_size(deciding_bands), [stratum, "_band"])
         .withColumn("_place", place_in_band)
         .where(F.col("_place") == F.col("_wanted"))
         .select(stratum, F.col("_ticket").alias("_last"))

@@ -61,13 +61,15 @@ def section_keywords(model: Tfidf, patent_sections: DataFrame, k: int = 20) -> D
         classified = documents.join(patent_sections, "patent_id")
         return classified.withColumn("section_code", F.explode("sections"))
 
-    sizes = by_section(model.corpus).groupBy("section_code").agg(F.count("*").alias("documents"))
+    per_section = by_section(model.corpus).groupBy("section_code").agg(
+        F.count("*").alias("documents")
+    )
     means = (
         by_section(model.vectors())
         .select("section_code", unnest("weights"))
         .groupBy("section_code", "term")
         .agg(F.sum("tfidf").alias("total"))
-        .join(F.broadcast(sizes), "section_code")
+        .join(F.broadcast(per_section), "section_code")
         .withColumn("mean_tfidf", F.col("total") / F.col("documents"))
     )
     leaders = top_per_group(means, ["section_code"], [comparable("mean_tfidf").desc(), "term"], k)
@@ -114,7 +116,7 @@ def emerging_terms(
 
     dated = corpus.where(F.col("year").isNotNull())
     shrinkage = (year_before("count") + 1) / (F.col("count") + 1)
-    years = dated.groupBy("year").count().select("year", shrinkage.alias("shrinkage")).dropna()
+    per_year = dated.groupBy("year").count().select("year", shrinkage.alias("shrinkage")).dropna()
     rising = (
         with_terms(dated, stop_words)
         .select("year", F.explode(F.array_distinct("terms")).alias("term"))
@@ -122,7 +124,7 @@ def emerging_terms(
         .agg(F.count("*").alias("df"))
         .withColumn("previous_df", F.coalesce(year_before("df", "term"), F.lit(0)))
         .where(F.col("df") >= min_df)
-        .join(F.broadcast(years), "year")
+        .join(F.broadcast(per_year), "year")
         .withColumn("growth", (F.col("df") + 1) / (F.col("previous_df") + 1) * F.col("shrinkage"))
     )
     leaders = top_per_group(rising, ["year"], [F.desc("growth"), F.desc("df"), "term"], k)

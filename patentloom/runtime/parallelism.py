@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from patentloom.runtime.sizes import fills_cluster
+
 MAX_CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item", bound=Hashable)
@@ -39,14 +41,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Before costly per-row work, deal out an input that lies in fewer files than there are cores.
+    """Before costly per-row work, deal out an input that would leave cores idle.
 
-    Large inputs have many files and are left alone, so they are never shuffled for this.
+    A large input fills the cluster as it is, so it is never shuffled for this.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(frame.inputFiles()) < cores:
-        return frame.repartition(cores, *keys)
-    return frame
+    if fills_cluster(frame):
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def in_fixed_order(frame: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.operators.relational.joins import lookup
+from patentloom.runtime.sizes import with_known_size
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
@@ -34,6 +35,6 @@ class LiveCompanyCounts:
         # Ranking the few distinct counts avoids sorting all companies in one task.
         ahead = F.sum("count").over(Window.orderBy(F.desc("patent_count"))) - F.col("count")
         ranks = known.groupBy("patent_count").count().withColumn("company_rank", ahead + 1)
-        return lookup(known, ranks, "patent_count").select(
+        return lookup(known, with_known_size(ranks), "patent_count").select(
             "company_id", F.col("name").alias("company"), "patent_count", "company_rank"
         )

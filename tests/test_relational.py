@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from patentloom.operators.relational import sampling
 from patentloom.operators.relational.components import connected_components
 from patentloom.operators.relational.dedup import keep_first
-from patentloom.operators.relational.joins import HotKeys, is_small, join_many_to_many, lookup
+from patentloom.operators.relational.joins import HotKeys, join_many_to_many, left_join_many, lookup
 from patentloom.operators.relational.ordering import number_rows, with_previous
 from patentloom.operators.relational.pairs import cooccurrence, tiles
 from patentloom.operators.relational.sampling import stratified_sample
+from patentloom.runtime.sizes import is_small
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -53,6 +54,12 @@ def test_a_key_may_be_hot_on_both_sides(spark, as_if_large, skewed):
     assert loads.agg(F.max("count") / F.sum("count")).first()[0] < 1 / 4
 
 
+def test_parts_of_a_hot_key_add_no_null_rows_to_a_left_join(spark, as_if_large, skewed):
+    right = frame(spark, "key bigint, other int", [(0, 1), (0, 1), (2, 2), (None, 3)])
+    joined = left_join_many(skewed, right, "key", HotKeys(skewed, "key"))
+    assert rows_of(joined) == rows_of(skewed.join(right, "key", "left"))
+
+
 def test_only_inputs_of_known_size_are_small(spark):
     assert is_small(spark.range(1_000))
     assert not is_small(spark.range(10**9).where("id < 5"))

@@ -9,7 +9,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from patentloom.runtime import scratch
+from patentloom.runtime import files, scratch
+from patentloom.runtime.parallelism import for_each
 from patentloom.sources.commits import CommitLog
 from patentloom.sources.feeds import MissingColumnError
 from patentloom.sources.staging import note_missing, read_staged, write_staged
@@ -41,6 +42,23 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_root(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def new_file(_=None):
+        return scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    outside = new_file()
+    with scratch.scratch_scope():
+        inside = [new_file(), *for_each(spark, [1, 2], new_file).values()]
+        assert all(files.exists(spark, file) for file in inside)
+    assert not any(files.exists(spark, file) for file in inside)
+    assert files.exists(spark, outside) and files.exists(spark, new_file())
+
+
+def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        files.create_temporary_folder(spark, str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(
         **{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None}
