@@ -15,6 +15,7 @@ from patentloom.operators.relational.components import (
 from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.relational.sets import union_all
 from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import with_known_size
 
 # Finished levels are stored together this many at a time, to keep the final plan short.
 _LEVELS_PER_TABLE = 32
@@ -46,7 +47,8 @@ def collaboration_distance(tables: Tables, leaders: DataFrame) -> DataFrame:
     levels, distance = [frontier], 0
     while not frontier.isEmpty():
         distance += 1
-        neighbours = hop(hop(frontier, "inventor_id", "patent_id"), "patent_id", "inventor_id")
+        patents = with_known_size(hop(frontier, "inventor_id", "patent_id"))
+        neighbours = hop(patents, "patent_id", "inventor_id")
         # A neighbour of the frontier that was seen before lies in one of the last two levels.
         new = neighbours.join(frontier.union(previous), "inventor_id", "left_anti")
         previous, frontier = frontier, materialize(new.withColumn("distance", F.lit(distance)))

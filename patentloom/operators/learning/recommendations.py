@@ -12,6 +12,7 @@ from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.relational.ordering import number_rows
 from patentloom.operators.relational.pairs import cooccurrence, tiles
 from patentloom.operators.relational.sets import union_all
+from patentloom.runtime.parallelism import spread
 from patentloom.runtime.scratch import materialize
 
 # Two subclasses are related if patents combine them this many times as often as by chance.
@@ -38,7 +39,7 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
     )
     popularity = _popularity(holdings)
 
-    shares = lookup(holdings, portfolios, "company_id")
+    shares = lookup(spread(holdings, "company_id"), portfolios, "company_id")
     related = lookup(shares, _relations(classes), "subclass", hot=HotKeys(holdings, "subclass"))
     affinity = F.floor(F.col("holding") / F.col("size") * F.col("excess") * _PARTS)
     # Unrelated subclasses score by popularity alone, so their best are among the first held + k.

@@ -22,6 +22,8 @@ VOCABULARY_SIZE = 2_000
 MIN_DOCUMENTS = 3
 BOILERPLATE_SHARE = 0.04
 
+DOCUMENTS_PER_ITERATION = 4_000
+
 _SCHEMA = "topic int, terms array<string>, year int, documents bigint, share double"
 
 
@@ -49,7 +51,7 @@ def patent_topics(
         k=topics,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=0.25,
+        subsamplingRate=_batch_share(tokenised.count(), iterations),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(documents)
@@ -68,6 +70,11 @@ def patent_topics(
     )
 
 
+def _batch_share(documents: int, iterations: int) -> float:
+    """One pass over a large corpus is enough to learn from; a small one is gone through often."""
+    return min(1.0, max(1 / iterations, DOCUMENTS_PER_ITERATION / documents))
+
+
 def _vocabulary(corpus: DataFrame, at_least: int) -> list[str]:
     """The most frequent terms, with boilerplate only if there would be too few without it."""
     options = TfidfOptions(max_terms=None, min_df=MIN_DOCUMENTS)

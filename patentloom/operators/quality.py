@@ -22,7 +22,10 @@ from patentloom.runtime.scratch import materialize
 
 
 class Screened(NamedTuple):
-    """The rows of a table that may be loaded, and the others with their ``reason``."""
+    """The rows of a table that may be loaded, and the others with their ``reason``.
+
+    Identical duplicates are listed once, with their number of ``copies``.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
@@ -142,10 +145,17 @@ def screen(tables: Tables, name: str) -> Screened:
     hot = HotKeys(sound, *spec.key)
     rivals = lookup(sound, repeated, spec.key, "left_semi", hot).select(*spec.schema.names)
     winners = keep_first(rivals, spec.key, F.struct(*spec.schema.names))
-    duplicates = rivals.exceptAll(winners).withColumn("reason", F.lit("duplicate"))
+    duplicates = (
+        rivals.withColumn("copies", F.lit(1))
+        .union(winners.withColumn("copies", F.lit(-1)))
+        .groupBy(*spec.schema.names)
+        .agg(F.lit("duplicate").alias("reason"), F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+    defective = judged.where(F.col("reason").isNotNull()).withColumn("copies", F.lit(1))
     return Screened(
         accepted=winners.unionByName(lookup(sound, repeated, spec.key, "left_anti", hot)),
-        rejected=duplicates.unionByName(judged.where(F.col("reason").isNotNull())),
+        rejected=duplicates.unionByName(defective),
     )
 
 

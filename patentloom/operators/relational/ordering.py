@@ -19,14 +19,19 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int | None) ->
     return ordered if n is None else ordered.limit(n)
 
 
+def in_one_partition(report: DataFrame) -> DataFrame:
+    """A short, already sorted report in a single partition, in the same order."""
+    placed = report.withColumn(_PLACE, F.monotonically_increasing_id())
+    return placed.coalesce(1).sortWithinPartitions(_PLACE).drop(_PLACE)
+
+
 def with_position(report: DataFrame) -> DataFrame:
     """Number the rows of a short, already sorted report from 1, in ``position``.
 
     One task does this; tables that grow with the data need :func:`number_rows`.
     """
-    placed = report.withColumn(_PLACE, F.monotonically_increasing_id())
-    position = F.row_number().over(Window.orderBy(_PLACE))
-    return placed.select(position.alias("position"), *report.columns)
+    position = (F.monotonically_increasing_id() + 1).cast("int")
+    return in_one_partition(report).select(position.alias("position"), "*")
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -87,7 +87,7 @@ def load_with_quarantine(staged: Staged, warehouse: Warehouse) -> list[TableLoad
         union_all(_quarantined(name, rows.rejected) for name, rows in screened.items()),
     )
 
-    by_reason = warehouse.quarantine().groupBy("table_name", "reason").count().collect()
+    by_reason = warehouse.quarantine().groupBy("table_name", "reason").sum("copies").collect()
     rejected = Counter({(name, reason): count for name, reason, count in by_reason})
     staged_rows, loaded_rows = _sizes(tables), warehouse.sizes()
     loads = [
@@ -145,4 +145,6 @@ def _sizes(tables: Tables) -> dict[str, int]:
 
 def _quarantined(name: str, rejected: DataFrame) -> DataFrame:
     record = F.to_json(F.struct(*TABLE_SPECS[name].schema.names), {"ignoreNullFields": "false"})
-    return rejected.select(F.lit(name).alias("table_name"), "reason", record.alias("record"))
+    return rejected.select(
+        F.lit(name).alias("table_name"), "reason", record.alias("record"), "copies"
+    )

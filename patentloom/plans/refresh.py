@@ -25,6 +25,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        root = str(root).rstrip("/")
         self.spark = spark
         self.landing = LandingZone(spark, f"{root}/landing")
         self.staging_dir = f"{root}/staging"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patentloom.model import Tables, empty_frame
 from patentloom.operators.analytics import leaderboards, rankings, technology, trends
-from patentloom.operators.relational.ordering import with_position
+from patentloom.operators.relational.ordering import in_one_partition, with_position
 from patentloom.operators.relational.sets import union_all
 from patentloom.runtime import files
 from patentloom.runtime.parallelism import for_each
@@ -94,8 +94,8 @@ def export_reports(spark: SparkSession, results: Results, reports_dir: str) -> d
 
         def write(report: str) -> str:
             path = f"{folder}/{report}.csv"
-            one_file = with_position(as_text(reports[report])).coalesce(1)
-            write_csv(one_file.sortWithinPartitions("position").drop("position"), path)
+            with files.single_file(spark, path) as parts:
+                write_csv(in_one_partition(as_text(reports[report])), parts)
             return path
 
         return for_each(spark, reports, write)
@@ -141,9 +141,12 @@ def summary_document(
 
 def write_summary(document: DataFrame, summary_dir: str) -> str:
     """Replace the JSON summary, keeping null members, and return its path."""
-    with CommitLog(document.sparkSession, summary_dir).commit() as folder:
-        document.coalesce(1).write.json(f"{folder}/report.json", ignoreNullFields=False)
-    return f"{folder}/report.json"
+    spark = document.sparkSession
+    with CommitLog(spark, summary_dir).commit() as folder:
+        path = f"{folder}/report.json"
+        with files.single_file(spark, path) as parts:
+            document.coalesce(1).write.json(parts, ignoreNullFields=False)
+    return path
 
 
 def read_summary(spark: SparkSession, summary_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -52,3 +53,16 @@ def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None
         system.cancelDeleteOnExit(location)
 
     return remove
+
+
+@contextmanager
+def single_file(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a folder for Spark to write one partition to, and make that the new file ``path``."""
+    remove_parts = create_temporary_folder(spark, f"{path}.parts")
+    folder = f"{path}.parts/written"
+    yield folder
+    (part,) = (name for name in list_names(spark, folder) if name.startswith("part-"))
+    system, source = _resolve(spark, f"{folder}/{part}")
+    if exists(spark, path) or not system.rename(source, _resolve(spark, path)[1]):
+        raise OSError(f"cannot create {path}")
+    remove_parts()

@@ -5,7 +5,7 @@ A job writes into a fresh numbered folder and then creates an empty marker of th
     root/0000000002-5f0c1d2e/...
     root/_commits/0000000002-5f0c1d2e
 
-Readers see only marked folders. Nothing is renamed, overwritten or deleted, so a job may stop at
+Readers see only marked folders. No commit is renamed, overwritten or deleted, so a job may stop at
 any point, on any file system, and readers of an earlier version are never disturbed. A root takes
 one writer at a time.
 """

@@ -113,7 +113,12 @@ class _StoredFile(io.IOBase):
 
     def __init__(self, file: pa.NativeFile) -> None:
         self._file = file
-        self.seek, self.seekable, self.tell = file.seek, file.seekable, file.tell
+        self.seekable, self.tell = file.seekable, file.tell
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        # Like ``BytesIO``, stop at the start when asked for more of the end than there is.
+        from_end = whence == io.SEEK_END
+        return self._file.seek(max(offset, -self._file.size()) if from_end else offset, whence)
 
     def read(self, size: int = -1) -> bytes:
         try:

@@ -15,7 +15,7 @@ from patentloom.sources.commits import CommitLog
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_SCHEMA = "table_name string, reason string, record string"
+QUARANTINE_SCHEMA = "table_name string, reason string, record string, copies bigint"
 
 _PARTITION_COLUMNS = {"patents": ["year"]}
 
@@ -50,7 +50,7 @@ class Warehouse:
         return Tables(self.spark, open_table)
 
     def quarantine(self) -> DataFrame:
-        """The rows that the current load set aside, each as JSON with its table and reason."""
+        """The rows that the current load set aside, as JSON with table, reason and copies."""
         reader = self.spark.read.schema(QUARANTINE_SCHEMA)
         return reader.parquet(f"{self.log.current()}/quarantine")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.relational.joins import lookup
 from patentloom.runtime.sizes import with_known_size
+from patentloom.streaming.repeats import first_sightings
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
@@ -25,7 +26,7 @@ class LiveCompanyCounts:
 
     def follow(self, patent_company: DataFrame) -> Stream:
         """Upsert the count of each company that a batch gives a new patent."""
-        links = patent_company.select("patent_id", "company_id").dropna().dropDuplicates()
+        links = first_sightings(patent_company.select("patent_id", "company_id").dropna())
         counts = links.groupBy("company_id").agg(F.count("*").alias("patent_count"))
         return Stream(counts, "update", self._root, self.table.upsert)
 

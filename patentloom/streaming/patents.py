@@ -11,6 +11,7 @@ from patentloom.model import TABLE_SPECS
 from patentloom.operators.cleaning import valid_patent_records
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.settings import DEFAULT_WINDOW, YearWindow
+from patentloom.streaming.repeats import first_sightings
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
@@ -49,7 +50,7 @@ class LiveWeeklyGrants:
         ).where(F.col("week_start").isNotNull() & is_filled("patent_id"))
         # Streams have no distinct count, so first sightings are counted beside all records.
         sightings = grants.withColumn("is_first", F.lit(False)).union(
-            grants.dropDuplicates().withColumn("is_first", F.lit(True))
+            first_sightings(grants).withColumn("is_first", F.lit(True))
         )
         weeks = sightings.groupBy("week_start").agg(
             F.count_if(~F.col("is_first")).alias("records"),

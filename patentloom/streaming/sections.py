@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators.facts import valid_sections
+from patentloom.streaming.repeats import first_sightings
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
@@ -23,7 +24,7 @@ class LiveSectionTrend:
     def follow(self, patents: DataFrame, patent_cpc: DataFrame) -> Stream:
         """Match the streams. Repeats go first, so the join holds at most ten rows per patent."""
         years = patents.select("patent_id", "year").dropna().dropDuplicates()
-        matches = valid_sections(patent_cpc).dropDuplicates().join(years, "patent_id")
+        matches = first_sightings(valid_sections(patent_cpc)).join(years, "patent_id")
         return Stream(matches, "append", self._root, self._add)
 
     def read(self) -> DataFrame:

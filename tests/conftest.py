@@ -6,7 +6,7 @@ import pytest
 
 from patentloom.session import build_session
 from tests import made_up_data
-from tests.support import NO_BROADCAST, session_conf
+from tests.support import NO_BROADCAST, data_dir, session_conf
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +43,15 @@ def empty_dir(tmp_path_factory):
     """A data folder whose tables have no rows."""
     tables = {name: table.slice(0, 0) for name, table in made_up_data.awkward_tables().items()}
     return made_up_data.write_folder(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="module")
+def folders(request, awkward_dir, empty_dir):
+    """The three kinds of data. A module may name the size of the given one in ``SCALE``."""
+    given = data_dir(getattr(request.module, "SCALE", "sf0.01"))
+    return {"given": given, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(params=["given", "awkward", "empty"])
+def folder(request, folders):
+    return folders[request.param]

@@ -6,12 +6,16 @@ import io
 import math
 import os
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from itertools import product
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,6 +86,27 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def side_by_side(
+    spark: SparkSession, tasks: Mapping[Hashable, Callable[[], object]]
+) -> dict[Hashable, Future]:
+    """Run tasks concurrently, as small Spark jobs mostly wait. Each error stays with its task."""
+    with ThreadPoolExecutor(8) as pool:
+        return {
+            key: pool.submit(inheritable_thread_target(spark)(task)) for key, task in tasks.items()
+        }
+
+
+def run_everywhere(spark: SparkSession, folders: Mapping[str, str], *queries: Callable) -> Callable:
+    """Run queries on several data folders; the returned function gives the rows of one such run."""
+
+    def run(query: Callable, folder: str) -> list:
+        return query(spark, folder).collect()
+
+    tasks = {run_of: partial(run, *run_of) for run_of in product(queries, folders.values())}
+    runs = side_by_side(spark, tasks)
+    return lambda query, folder: runs[query, folder].result()
+
+
 def zipped(members: Mapping[str, str | bytes]) -> bytes:
     """A zip file of these members."""
     buffer = io.BytesIO()

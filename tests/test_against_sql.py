@@ -2,62 +2,53 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from functools import partial
+
 import pytest
 
 from patentloom.operators.entities import NoMatchError
 from patentloom.queries import all_queries, check_sql
-from patentloom.runtime.parallelism import for_each
-from tests.support import NO_BROADCAST, assert_matches_sql, data_dir, session_conf
+from tests.support import NO_BROADCAST, assert_matches_sql, data_dir, session_conf, side_by_side
 
 QUERIES = {name: query for name, query in all_queries().items() if check_sql(query)}
 NEED_A_MATCH = {"clean_inventors", "clean_companies", "clean_and_stage_feeds", "upsert_inventors"}
 
 
-def _failures(spark, folder):
-    """Each query's error, or ``None``. Small queries mostly wait, so they run side by side."""
-
-    def attempt(name):
-        try:
-            assert_matches_sql(QUERIES[name](spark, folder), check_sql(QUERIES[name]), folder)
-        except Exception as error:
-            return error
-        return None
+def compare_all(spark, folder):
+    def compare(query):
+        assert_matches_sql(query(spark, folder), check_sql(query), folder)
 
-    return for_each(spark, QUERIES, attempt)
+    return side_by_side(spark, {name: partial(compare, query) for name, query in QUERIES.items()})
 
 
 @pytest.fixture(scope="module")
 def on_given_tables(spark):
-    return _failures(spark, data_dir("sf0.01"))
+    return compare_all(spark, data_dir("sf0.01"))
 
 
 @pytest.fixture(scope="module")
 def on_awkward_tables(spark, awkward_dir):
     with session_conf(spark, NO_BROADCAST):
-        return _failures(spark, awkward_dir)
+        return compare_all(spark, awkward_dir)
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, empty_dir):
-    return _failures(spark, empty_dir)
+    return compare_all(spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_given_tables(name, on_given_tables):
-    if error := on_given_tables[name]:
-        raise error
+    on_given_tables[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_awkward_tables_without_broadcasts(name, on_awkward_tables):
-    if error := on_awkward_tables[name]:
-        raise error
+    on_awkward_tables[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(name, on_empty_tables):
-    error = on_empty_tables[name]
-    if name in NEED_A_MATCH:
-        assert isinstance(error, NoMatchError)
-    elif error:
-        raise error
+    with pytest.raises(NoMatchError) if name in NEED_A_MATCH else nullcontext():
+        on_empty_tables[name].result()

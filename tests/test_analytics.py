@@ -117,8 +117,7 @@ def test_reports_replace_earlier_ones_and_skip_absent_results(spark, tables, tmp
     del results["top_countries"]
     paths = report.export_reports(spark, results, tmp_path)
 
-    (file,) = Path(paths["companies_avg_per_year"]).glob("*.csv")
-    assert file.read_text().splitlines() == [
+    assert Path(paths["companies_avg_per_year"]).read_text().splitlines() == [
         "company_id,company,years_active,total_patents,avg_patents_per_year",
         'C1,"Orvane, ""Ltd""",2,3,1.50',
         "C2,,1,1,1.00",
@@ -130,8 +129,7 @@ def test_the_summary_keeps_nulls_and_empty_arrays(spark, tmp_path):
     tables = tables_of(spark, patents=[("1",)], companies=[("C1",)], patent_company=[("1", "C1")])
     moment = datetime(2026, 5, 4, 16, 42, 6, 999, timezone(timedelta(hours=2)))
     document = report.summary_document(tables, report.compute_results(tables), moment)
-    (file,) = Path(report.write_summary(document, tmp_path)).glob("*.json")
-    assert json.loads(file.read_text()) == {
+    assert json.loads(Path(report.write_summary(document, tmp_path)).read_text()) == {
         "generated_at": "2026-05-04T14:42:06+00:00",
         "total_patents": 1,
         "top_inventors": [],

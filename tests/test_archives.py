@@ -7,7 +7,7 @@ import json
 import random
 from datetime import UTC, datetime
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pytest
@@ -21,15 +21,15 @@ from patentloom.sources import feeds, unzip
 from patentloom.sources.archives import list_deliveries, unpack_archives
 from patentloom.sources.datasets import SCHEMAS, DataFolder
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, frame, rows_of, zipped
+from tests.support import assert_same_rows, frame, rows_of, zipped
 
 NOON = datetime(2026, 1, 5, 12, tzinfo=UTC)
 PATENT_FILE = zipped({"p.tsv": "patent_id\tpatent_date\tpatent_title\n1\t2021-01-05\tHinge\n"})
 
 
 @pytest.fixture(params=["given", "awkward"])
-def folder(request, awkward_dir):
-    return awkward_dir if request.param == "awkward" else data_dir("sf0.01")
+def folder(request, folders):
+    return folders[request.param]
 
 
 def deliveries(spark, *contents, feed="g_patent", first_id=0):
@@ -72,15 +72,25 @@ def test_any_damage_gives_a_verdict_instead_of_an_error(tmp_path):
         assert from_file == unpack_locally(content=damaged)[1]["status"]
 
 
+@pytest.mark.parametrize(
+    ("content", "status"),
+    [(b"", "unreadable"), (zipped({}), "no_tsv"), (zipped({"a.tsv": ""}), "landed")],
+    ids=["no bytes", "no members", "no header"],
+)
+def test_kinds_of_emptiness(tmp_path, content, status):
+    (tmp_path / "feed.zip").write_bytes(content)
+    for source in ({"content": content}, {"path": str(tmp_path / "feed.zip")}):
+        records, verdict = unpack_locally(**source)
+        assert (records, verdict["status"]) == ([], status)
+
+
 def test_a_failing_file_system_fails_the_task_and_quarantines_nothing():
     class Flaky(io.BytesIO):
         def read(self, *_):
             raise TimeoutError("the store is not answering")
 
-    with patch.object(unzip, "locate") as locate, pytest.raises(unzip.StorageError):
-        locate.return_value = (
-            type("Store", (), {"open_input_file": lambda _: Flaky(PATENT_FILE)}), ""
-        )
+    store = Mock(**{"open_input_file.return_value": pa.PythonFile(Flaky(PATENT_FILE), "r")})
+    with patch.object(unzip, "locate", return_value=(store, "")), pytest.raises(unzip.StorageError):
         unpack_locally(path="store://bucket/g_patent.tsv.zip")
 
 

@@ -33,7 +33,7 @@ def workspace(spark, tmp_path_factory):
 
 
 def test_the_steps_lead_to_a_summary(workspace):
-    (file,) = workspace.glob("summary/*/report.json/*.json")
+    (file,) = workspace.glob("summary/*/report.json")
     summary = json.loads(file.read_text())
     assert summary["total_patents"] == 20
     assert summary["top_companies"] == [{"name": "Orvane", "patents": 2}]

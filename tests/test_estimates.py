@@ -9,12 +9,9 @@ from patentloom.queries.estimates import approx_active_inventors, approx_portfol
 from patentloom.queries.leaders import INVENTOR_COUNTS_SQL
 from patentloom.queries.technology import PATENT_SECTIONS_SQL
 from patentloom.queries.text import TERM_COUNTS_SQL, approx_frequent_terms
-from tests.support import data_dir, duck, tables_of
+from tests.support import duck, tables_of
 
-
-@pytest.fixture(params=["given", "awkward", "empty"])
-def folder(request, awkward_dir, empty_dir):
-    return {"given": data_dir("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+SCALE = "sf0.1"
 
 
 def test_active_inventors(spark, folder):

@@ -13,12 +13,19 @@ from patentloom.operators.graph.coinventors import CoInventorGraph
 from patentloom.queries import networks as queries
 from patentloom.queries.leaders import top_inventors
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, frame, rows_of, tables_of
+from tests.support import assert_same_rows, frame, rows_of, run_everywhere, tables_of
 
 
-@pytest.fixture(params=["given", "awkward", "empty"])
-def folder(request, awkward_dir, empty_dir):
-    return {"given": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+@pytest.fixture(scope="module")
+def result_of(spark, folders):
+    return run_everywhere(
+        spark,
+        folders,
+        queries.inventor_networks,
+        queries.inventor_influence,
+        queries.collaboration_distance,
+        queries.inventor_communities,
+    )
 
 
 def graph_of(folder):
@@ -42,27 +49,27 @@ def assert_is_a_split(rows, joint):
     return community
 
 
-def test_networks(spark, folder):
+def test_networks(result_of, folder):
     lowest = networks_of(*graph_of(folder))
     sizes = Counter(lowest.values())
     expected = [(inventor, network, sizes[network]) for inventor, network in lowest.items()]
-    assert_same_rows(queries.inventor_networks(spark, folder).collect(), expected)
+    assert_same_rows(result_of(queries.inventor_networks, folder), expected)
 
 
-def test_influence(spark, folder):
+def test_influence(result_of, folder):
     _, joint = graph_of(folder)
     expected = [
         (one, len(joint[one]), rank) for one, rank in brute_force.page_rank(joint, 20).items()
     ]
-    assert_same_rows(queries.inventor_influence(spark, folder).collect(), expected)
+    assert_same_rows(result_of(queries.inventor_influence, folder), expected)
 
 
-def test_distance(spark, folder):
+def test_distance(spark, result_of, folder):
     inventors, joint = graph_of(folder)
     leaders = [row.inventor_id for row in top_inventors(spark, folder).collect()]
     nearest = brute_force.nearest_leaders(joint, leaders)
     expected = [(one, *nearest.get(one, (None, None))) for one in inventors]
-    assert_same_rows(queries.collaboration_distance(spark, folder).collect(), expected)
+    assert_same_rows(result_of(queries.collaboration_distance, folder), expected)
 
 
 def test_distance_along_a_chain(spark, monkeypatch):
@@ -75,9 +82,9 @@ def test_distance_along_a_chain(spark, monkeypatch):
     assert rows_of(networks.collaboration_distance(tables, leaders)) == expected
 
 
-def test_communities(spark, folder):
+def test_communities(result_of, folder):
     _, joint = graph_of(folder)
-    community = assert_is_a_split(queries.inventor_communities(spark, folder).collect(), joint)
+    community = assert_is_a_split(result_of(queries.inventor_communities, folder), joint)
     if len(joint) >= 1_000:
         assert brute_force.modularity(joint, community) > 0.75
 

@@ -16,15 +16,24 @@ from patentloom.operators.text.tfidf import Tfidf
 from patentloom.queries import learning
 from patentloom.queries.technology import PATENT_SECTIONS_SQL
 from patentloom.queries.text import TEXT_CORPUS_SQL, TFIDF_WEIGHTS_SQL
-from tests.support import data_dir, duck, frame, rows_of, tables_of
+from tests.support import duck, frame, rows_of, run_everywhere, tables_of
 
+SCALE = "sf0.1"
 
-@pytest.fixture(params=["given", "awkward", "empty"])
-def folder(request, awkward_dir, empty_dir):
-    return {"given": data_dir("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+
+@pytest.fixture(scope="module")
+def result_of(spark, folders):
+    return run_everywhere(
+        spark,
+        folders,
+        learning.predict_cpc_section,
+        learning.cluster_patent_texts,
+        learning.patent_topics,
+        learning.recommend_company_subclasses,
+    )
 
 
-def test_sections_of_held_out_patents(spark, folder):
+def test_sections_of_held_out_patents(result_of, folder):
     documents = duck(folder).sql(f"""
         SELECT patent_id, list(section_code) FILTER (section_code IS NOT NULL) AS labels,
             coalesce(year <= 2022 AND labels IS NOT NULL, false)
@@ -36,7 +45,7 @@ def test_sections_of_held_out_patents(spark, folder):
     )
     held_out = {key: labels or [] for key, labels, is_training in documents if not is_training}
 
-    predictions = learning.predict_cpc_section(spark, folder).collect()
+    predictions = result_of(learning.predict_cpc_section, folder)
     assert sorted(row.patent_id for row in predictions) == sorted(held_out)
     for row in predictions:
         assert row.labelled == bool(held_out[row.patent_id])
@@ -58,8 +67,8 @@ def test_a_saved_model_classifies_later_patents(spark, tmp_path):
     assert SectionClassifier.train(training.limit(0)).predict(later).isEmpty()
 
 
-def test_clusters_are_tight(spark, folder):
-    rows = learning.cluster_patent_texts(spark, folder).collect()
+def test_clusters_are_tight(result_of, folder):
+    rows = result_of(learning.cluster_patent_texts, folder)
     weights = duck(folder).sql(TFIDF_WEIGHTS_SQL).fetchall()
     place = {row.patent_id: at for at, row in enumerate(rows)}
     assert len(place) == len(rows) and place.keys() == {patent_id for patent_id, _, _ in weights}
@@ -113,16 +122,16 @@ def test_topics_recover_planted_fields(two_fields):
     )
 
 
-def test_topic_shares_of_a_year_sum_to_one(spark, folder):
+def test_topic_shares_of_a_year_sum_to_one(result_of, folder):
     totals = Counter()
-    for row in learning.patent_topics(spark, folder).collect():
+    for row in result_of(learning.patent_topics, folder):
         totals[row.year] += row.share
         assert len(set(row.terms)) == len(row.terms) > 0
     years = duck(folder).sql(f"SELECT DISTINCT year FROM ({TEXT_CORPUS_SQL}) WHERE year > 0")
     assert totals == pytest.approx({year: 1.0 for (year,) in years.fetchall()})
 
 
-def test_recommendations_beat_popularity_on_later_years(spark, folder):
+def test_recommendations_beat_popularity_on_later_years(result_of, folder):
     held, entered = defaultdict(set), defaultdict(set)
     holdings = duck(folder).sql("""
         SELECT company_id, subclass, year FROM companies JOIN patent_company USING (company_id)
@@ -134,7 +143,9 @@ def test_recommendations_beat_popularity_on_later_years(spark, folder):
     popular = sorted(holders, key=lambda subclass: (-holders[subclass], subclass))
 
     advice = defaultdict(list)
-    for company, *recommendation in rows_of(learning.recommend_company_subclasses(spark, folder)):
+    for company, *recommendation in sorted(
+        result_of(learning.recommend_company_subclasses, folder)
+    ):
         advice[company].append(recommendation)
     assert advice.keys() <= held.keys()
     hits = popular_hits = 0

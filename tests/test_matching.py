@@ -11,12 +11,14 @@ import pytest
 from patentloom.operators.matching import company_names, identities
 from patentloom.queries import networks as queries
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, frame, rows_of, tables_of
+from tests.support import assert_same_rows, data_dir, frame, rows_of, run_everywhere, tables_of
 
 
-@pytest.fixture(params=["given", "awkward", "empty"])
-def folder(request, awkward_dir, empty_dir):
-    return {"given": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+@pytest.fixture(scope="module")
+def result_of(spark, folders):
+    return run_everywhere(
+        spark, folders, queries.company_name_groups, queries.repair_inventor_identities
+    )
 
 
 def expected_groups(companies, links):
@@ -39,12 +41,12 @@ def expected_groups(companies, links):
     ]
 
 
-def test_company_groups(spark, folder):
+def test_company_groups(result_of, folder):
     companies, links = (
         [tuple(row.values()) for row in brute_force.read_table(folder, name)]
         for name in ("companies", "patent_company")
     )
-    found = queries.company_name_groups(spark, folder).collect()
+    found = result_of(queries.company_name_groups, folder)
     assert_same_rows(found, expected_groups(companies, links))
 
 
@@ -107,14 +109,14 @@ def test_ids_are_split_and_merged_on_evidence(spark):
     ]
 
 
-def test_repair_accounts_for_every_mention(spark, folder):
+def test_repair_accounts_for_every_mention(result_of, folder):
     mentions = {
         (row["patent_id"].strip(), row["inventor_id"])
         for row in brute_force.read_table(folder, "raw_inventor")
         if row["inventor_id"] is not None and (row["patent_id"] or "").strip()
     }
     before = Counter(inventor_id for _, inventor_id in mentions)
-    repairs, after = queries.repair_inventor_identities(spark, folder).collect(), Counter()
+    repairs, after = result_of(queries.repair_inventor_identities, folder), Counter()
     for row in repairs:
         after[row.inventor_id] += row.patents
     assert after == before
