@@ -14,7 +14,6 @@ from patentloom.functions.strings import is_filled, normal_code, null_as_empty,
 from patentloom.model import SECTION_CODES
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.operators.relational.joins import lookup
-from patentloom.runtime.sizes import with_known_size
 from patentloom.settings import DEFAULT_WINDOW, YearWindow
 
 
@@ -55,36 +54,6 @@ def clean_patents(records: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> Da
     return keep_first(valid_patent_records(records, window), ["patent_id"], "row_no").drop("row_no")
 
 
-def patent_rejects(records: DataFrame, window: YearWindow = DEFAULT_WINDOW) -> DataFrame:
-    """The records that :func:`clean_patents` drops, whole, with the first ``reason`` that applies.
-
-    For a duplicate, ``kept_row_no`` names the record that won.
-    """
-    date = parse_iso_date(F.col("patent_date"))
-    defect = (
-        F.when(date.isNull(), "bad_date")
-        .when(~F.year(date).between(window.first, window.last), "out_of_window")
-        .when(F.col("_id") == "", "no_id")
-    )
-    judged = records.withColumn("_id", strip(null_as_empty("patent_id"))).withColumn(
-        "reason", defect
-    )
-    valid = judged.where(F.col("reason").isNull())
-    winners_of_repeats = (
-        valid.groupBy("_id")
-        .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-    duplicates = (
-        lookup(valid, with_known_size(winners_of_repeats), "_id")
-        .where(F.col("row_no") != F.col("kept_row_no"))
-        .withColumn("reason", F.lit("duplicate"))
-    )
-    invalid = judged.where(F.col("reason").isNotNull())
-    return invalid.unionByName(duplicates, allowMissingColumns=True).drop("_id")
-
-
 def of_patents(records: DataFrame, patents: DataFrame) -> DataFrame:
     """The records whose ``patent_id``, exactly as delivered, is one of ``patents``."""
     return lookup(records, patents.select("patent_id"), "patent_id", "left_semi")

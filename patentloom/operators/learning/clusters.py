@@ -29,9 +29,8 @@ def cluster_patent_texts(
 
     k_means = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster")
     features = F.when(F.size("weights") > 0, _as_vector(F.col("weights"), terms))
-    documents = in_fixed_order(model.vectors(), "patent_id").select(
-        "patent_id", features.alias("features")
-    )
+    laid_out = in_fixed_order(model.vectors(), "patent_id", model.corpus.count())
+    documents = laid_out.select("patent_id", features.alias("features"))
     weighted = documents.persist().where(F.col("features").isNotNull())
     try:
         assigned = materialize(k_means.fit(weighted).transform(weighted).drop("features"))

@@ -46,12 +46,14 @@ def patent_topics(
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     known = only_terms("terms", vocabulary)
     tokenised = materialize(with_terms(corpus).select("patent_id", "year", known.alias("terms")))
-    documents = counter.transform(in_fixed_order(tokenised.where(F.size("terms") > 0), "patent_id"))
+    usable = tokenised.where(F.size("terms") > 0)
+    size = usable.count()
+    documents = counter.transform(in_fixed_order(usable, "patent_id", size))
     model = LDA(
         k=topics,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=_batch_share(tokenised.count(), iterations),
+        subsamplingRate=_batch_share(size, iterations),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(documents)

@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFr
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
         # A hash is used twice: a hub takes on its neighbours' lowest, then absorbs them all.
-        merge = materialize(_merge_targets(edges, seed=len(merges) // 2))
+        merge = with_known_size(_merge_targets(edges, seed=len(merges) // 2))
         edges = materialize(_simple(_renamed(edges, merge)))
         merges.append(merge)
     if not merges:

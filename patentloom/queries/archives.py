@@ -36,6 +36,11 @@ def conform_feed_columns(
     return records.select("archive_id", "record_no", "feed", *ids, *values)
 
 
+def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that each feed has come with, when, and which required columns they lack."""
+    return unpack_archives(DataFolder(spark, data_dir).read("raw_archive")).header_drift(*FEEDS)
+
+
 def _unpack(spark: SparkSession, data_dir: str, output_dir: str | None, *feeds: Feed) -> Unpacked:
     deliveries = DataFolder(spark, data_dir).read("raw_archive")
     if feeds:

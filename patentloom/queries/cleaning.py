@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentloom.operators import cleaning, entities
+from patentloom.operators import cleaning, entities, rejects
 from patentloom.operators.relational import sampling
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.operators.relational.sets import union_all
 from patentloom.runtime.parallelism import for_each
-from patentloom.runtime.scratch import new_folder
+from patentloom.runtime.scratch import materialize, new_folder
 from patentloom.settings import DEFAULT_WINDOW, YearWindow
 from patentloom.sources import feeds
 from patentloom.sources.commits import CommitLog
@@ -92,10 +92,10 @@ def patent_feed_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the patent records that cleaning drops, and list them with their reasons."""
-    rejects = cleaning.patent_rejects(DataFolder(spark, data_dir).read_as_landed("raw_patent"))
+    dropped = rejects.patent_rejects(DataFolder(spark, data_dir).read_as_landed("raw_patent"))
     with CommitLog(spark, output_dir or new_folder(spark, "rejects")).commit() as folder:
-        rejects.write.parquet(folder, partitionBy="reason")
-    quarantined = spark.read.schema(rejects.schema).parquet(folder)
+        dropped.write.parquet(folder, partitionBy="reason")
+    quarantined = spark.read.schema(dropped.schema).parquet(folder)
     return quarantined.select("row_no", "patent_id", "reason", "kept_row_no")
 
 
@@ -248,3 +248,40 @@ QUALIFY row_no = min(row_no) OVER (PARTITION BY patent_id, cpc_subclass)
 
 
 CLEAN_CPC_SQL = clean_cpc_sql(CLEAN_PATENTS_SQL)
+
+
+def link_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventor, owner and classification records that cleaning drops, with their reasons."""
+    feed = DataFolder(spark, data_dir).feed
+    patents = materialize(clean_patents(spark, data_dir).select("patent_id"))
+    dropped = {
+        "raw_inventor": rejects.link_rejects(feed(feeds.INVENTOR_LINKS), patents, "inventor_id"),
+        "raw_assignee": rejects.link_rejects(feed(feeds.OWNER_LINKS), patents, "company_id"),
+        "raw_cpc": rejects.class_rejects(feed(feeds.CLASSES), patents),
+    }
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), "row_no", "patent_id", "reason", "kept_row_no")
+        for name, rows in dropped.items()
+    )
+
+
+_BAD_SECTION = f"NOT regexp_full_match(upper({stripped_sql('cpc_section')}), '[A-HY]')"
+
+LINK_FEED_REJECTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, row_no, patent_id,
+    CASE WHEN defect IS NOT NULL THEN defect WHEN row_no > first_row THEN 'duplicate'
+        WHEN {is_invalid} THEN 'bad_section' END AS reason,
+    CASE WHEN reason = 'duplicate' THEN first_row END AS kept_row_no
+FROM (
+    SELECT *, CASE WHEN year IS NULL THEN 'other_patent'
+            WHEN {required} IS NULL THEN 'incomplete' END AS defect,
+        min(row_no) OVER (PARTITION BY patent_id, {linked}, defect) AS first_row
+    FROM {table} LEFT JOIN ({CLEAN_PATENTS_SQL}) USING (patent_id)
+) WHERE reason IS NOT NULL"""
+    for table, linked, required, is_invalid in [
+        ("raw_inventor", "inventor_id", "inventor_id", "false"),
+        ("raw_assignee", "assignee_id", "assignee_id", "false"),
+        ("raw_cpc", "cpc_subclass", "cpc_section", _BAD_SECTION),
+    ]
+)

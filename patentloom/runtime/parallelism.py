@@ -14,6 +14,9 @@ from patentloom.runtime.sizes import fills_cluster
 
 MAX_CONCURRENT_ACTIONS = 8
 
+ROWS_PER_FIXED_PARTITION = 50_000
+FEWEST_FIXED_PARTITIONS = 8
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -50,6 +53,10 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def in_fixed_order(frame: DataFrame, key: str) -> DataFrame:
-    """Lay rows out by a unique key, because MLlib's seeded samples depend on the layout."""
-    return frame.repartition(task_count(frame.sparkSession), key).sortWithinPartitions(key)
+def in_fixed_order(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """Lay about ``rows`` rows out by a unique key, the same way on every cluster.
+
+    MLlib's seeded samples depend on the partitioning and the order of their input.
+    """
+    partitions = max(FEWEST_FIXED_PARTITIONS, rows // ROWS_PER_FIXED_PARTITION)
+    return frame.repartition(partitions, key).sortWithinPartitions(key)

@@ -88,6 +88,19 @@ class Unpacked:
         unusable = self.verdicts(*feeds).where(F.col("reason").isNotNull())
         return unusable.select(*ARCHIVE_KEY, "status", "reason")
 
+    def header_drift(self, *feeds: Feed) -> DataFrame:
+        """Each distinct header of each feed: how often and when it came, and what it is missing."""
+        return (
+            self.archives.where(F.col("status") == unzip.LANDED)
+            .groupBy("feed", "header")
+            .agg(
+                F.count("*").alias("archives"),
+                F.min("delivered_at").alias("first_delivered_at"),
+                F.max("delivered_at").alias("last_delivered_at"),
+            )
+            .withColumn("missing_columns", _missing_columns(feeds))
+        )
+
 
 def unpack_archives(deliveries: DataFrame) -> Unpacked:
     """Read the first ``.tsv`` member of each delivery. A bad archive never fails the job.
@@ -150,7 +163,10 @@ def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def watch_deliveries(spark: SparkSession, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The zip files that appear in a folder, as a stream of deliveries with a ``path``."""
+    """The zip files that appear in a folder, as a stream of deliveries with a ``path``.
+
+    Each must appear complete, as by a rename. Unlike a listing, the stream never sees empty files.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     arrivals = spark.readStream.load(
         str(inbox), "binaryFile", schema, maxFilesPerTrigger=files_per_batch

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import random
+from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -157,6 +158,27 @@ def test_conform_feed_columns(spark, folder, tmp_path):
     assert {row["archive_id"]: row["reason"] for row in readable} == lacking
 
 
+def test_feed_header_drift(spark, folder):
+    times = defaultdict(list)
+    rows = brute_force.read_table(folder, "raw_archive")
+    for archive, row in zip(brute_force.read_archives(folder), rows, strict=True):
+        missing = [
+            c for c, at in header_places(archive).items() if at is None and c != "location_id"
+        ]
+        if archive.feed == "g_patent":
+            missing = [
+                c for c in ("patent_id", "patent_date", "patent_title") if c not in archive.header
+            ]
+        if archive.status == "landed":
+            times[archive.feed, archive.header, *missing].append(row["delivered_at"].timestamp())
+    drift = archives.feed_header_drift(spark, folder).collect()
+    found = {
+        (feed, tuple(header), *missing): (count, first.timestamp(), last.timestamp())
+        for feed, header, count, first, last, missing in drift
+    }
+    assert found == {key: (len(seen), min(seen), max(seen)) for key, seen in times.items()}
+
+
 def header_places(archive):
     def find(*tests):
         hits = (at for test in tests for at, name in enumerate(archive.header) if test(name or ""))

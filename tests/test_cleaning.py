@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from patentloom.operators import cleaning, entities
+from patentloom.operators import cleaning, entities, rejects
 from patentloom.settings import YearWindow
 from tests.support import frame, rows_of
 
@@ -34,7 +34,7 @@ def test_an_outside_date_does_not_hide_a_later_record(spark):
     )
     assert rows_of(cleaning.clean_patents(records).drop("filing_date")) == [("7", "kept", "", 2020)]
     assert rows_of(
-        cleaning.patent_rejects(records).select("patent_title", "reason", "kept_row_no")
+        rejects.patent_rejects(records).select("patent_title", "reason", "kept_row_no")
     ) == [
         ("new", "duplicate", 2),
         ("old", "out_of_window", None),
