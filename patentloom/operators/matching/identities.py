@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.strings import is_filled, normal_code, null_as_empty, strip, title_case
+from patentloom.functions.strings import is_filled, null_as_empty, strip, title_case
+from patentloom.operators.cleaning import clean_locations, location_countries
 from patentloom.operators.relational.components import connected_components, star_edges
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.operators.relational.joins import HotKeys, lookup
@@ -106,11 +107,7 @@ def _mentions(inventor_records: DataFrame, location_records: DataFrame) -> DataF
         _plain("last_name").alias("last"),
         "location_id",
     ).where(is_filled("patent_id") & F.col("inventor_id").isNotNull())
-    countries = (
-        location_records.where(is_filled(normal_code("country")))
-        .groupBy("location_id")
-        .agg(F.max_by(normal_code("country"), "row_no").alias("country"))
-    )
+    countries = location_countries(clean_locations(location_records))
     located = lookup(records, countries, "location_id", "left")
     return keep_first(located, ["patent_id", "inventor_id"], "row_no")
 

@@ -24,15 +24,16 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
 def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` their ``component``, the lowest key that a chain of ``a, b`` edges reaches.
 
-    In each pass every node merges into whichever of its neighbours and itself has the lowest hash.
-    That removes a fixed share of the nodes, so chains of any length take logarithmically many
-    passes, over ever fewer edges.
+    In each pass every node points to whichever of its neighbours and itself has the lowest hash,
+    and merges into the node that this one points to. That removes a fixed share of the nodes, so
+    chains of any length take logarithmically many passes, over ever fewer edges.
     """
     merges = []
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
         # A hash is used twice: a hub takes on its neighbours' lowest, then absorbs them all.
-        merge = with_known_size(_merge_targets(edges, seed=len(merges) // 2))
+        targets = with_known_size(_merge_targets(edges, seed=len(merges) // 2))
+        merge = materialize(_followed(targets, targets))
         edges = materialize(_simple(_renamed(edges, merge)))
         merges.append(merge)
     if not merges:
@@ -40,8 +41,7 @@ def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFr
 
     roots = merges.pop()
     for merge in reversed(merges):
-        followed = lookup(merge, roots.toDF("target", "root"), "target", "left")
-        roots = followed.select("node", F.coalesce("root", "target").alias("target"))
+        roots = _followed(merge, roots)
     roots = materialize(roots)
     lowest = roots.groupBy("target").agg(F.min("node").alias("component"))
     labels = lookup(roots, lowest, "target").select(F.col("node").alias(key), "component")
@@ -70,6 +70,12 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("target"))
 
 
+def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Where each ``node`` ends up after two merges, one after the other."""
+    onward = lookup(first, second.toDF("target", "onward"), "target", "left")
+    return onward.select("node", F.coalesce("onward", "target").alias("target"))
+
+
 def _renamed(edges: DataFrame, merge: DataFrame) -> DataFrame:
     renamed = edges
     for end in ("a", "b"):
