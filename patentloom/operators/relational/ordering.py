@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.runtime.parallelism import task_count
 from patentloom.runtime.scratch import materialize
 
 _SLICE = "_slice"
@@ -55,6 +56,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
 
 
+def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str, name: str) -> DataFrame:
+    """Add the sum of ``size`` over all earlier rows in ``order``, computed in parallel.
+
+    Only one total per slice is broadcast. Rows that tie in ``order`` should be interchangeable.
+    """
+    slices = _sorted_slices(rows, order)
+    totals = slices.groupBy(_SLICE).agg(F.sum(size).alias("total"))
+    before_slice = F.sum("total").over(Window.orderBy(_SLICE)) - F.col("total")
+    shift_per_slice = totals.select(_SLICE, before_slice.alias("_shift"))
+    within_slice = F.sum(size).over(Window.partitionBy(_SLICE).orderBy(_PLACE)) - F.col(size)
+    dealt = slices.repartitionById(task_count(rows.sparkSession), _SLICE)
+    return dealt.join(F.broadcast(shift_per_slice), _SLICE).select(
+        *rows.columns, (within_slice + F.col("_shift")).alias(name)
+    )
+
+
 def with_previous(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of the preceding row of the same group, or null.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -53,10 +53,39 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     and the table's true size. It lasts as long as the enclosing :func:`scratch_scope`, or else
     the application.
     """
+    return _store(frame, _scope.get(), partition_by)
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """:func:`materialize` the result of a step, and remove the scratch tables that it needed."""
+    enclosing = _scope.get()
+    with scratch_scope():
+        return _store(step(*arguments), enclosing)
+
+
+class Iterate:
+    """The table that an iterative job rewrites in each pass. Only its latest version is kept."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._removal = ExitStack()
+        if removals := _scope.get():
+            removals.push(self._removal)
+        self.table = _store(first, self._removal)
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Replace the table by ``step(table, *arguments)``, and remove all that this needed."""
+        with self._removal.pop_all(), scratch_scope():
+            self.table = _store(step(self.table, *arguments), self._removal)
+        return self.table
+
+
+def _store(
+    frame: DataFrame, removals: ExitStack | None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     remove = files.create_temporary_folder(spark, folder)
-    if removals := _scope.get():
+    if removals:
         removals.callback(remove)
     writer = frame.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
     writer.partitionBy(*partition_by).parquet(folder)
