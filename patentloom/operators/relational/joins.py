@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import scatter, spare_name
 from patentloom.runtime.parallelism import task_count
 from patentloom.runtime.sizes import is_small, will_be_broadcast
 
@@ -82,7 +83,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(facts) or will_be_broadcast(dimension):
         return facts.join(dimension, keys, how)
-    facts, dimension, salt = _salted(facts, dimension, hot or HotKeys(facts, *keys), "_salt")
+    facts, dimension, salt = _salted(facts, dimension, hot or HotKeys(facts, *keys), "salt")
     return facts.join(dimension, keys + salt, how).drop(*salt)
 
 
@@ -122,8 +123,8 @@ def _join_on_grid(
     left_hot: HotKeys | None,
     right_hot: HotKeys,
 ) -> DataFrame:
-    left, right, left_salt = _salted(left, right, left_hot, "_left_salt")
-    right, left, right_salt = _salted(right, left, right_hot, "_right_salt")
+    left, right, left_salt = _salted(left, right, left_hot, "left_salt")
+    right, left, right_salt = _salted(right, left, right_hot, "right_salt")
     return left.join(right, [on, *left_salt, *right_salt], how).drop(*left_salt, *right_salt)
 
 
@@ -133,9 +134,7 @@ def _salted(
     """Scatter one side's hot keys over their parts, and give each part the other side's rows."""
     if hot is None or hot.parts is None:
         return split, copied, []
-    # A rerun task must salt each row as before, so rand(), summed floats and collected arrays are
-    # of no use. The input partition tells identical rows apart.
-    exact = [name for name, kind in split.dtypes if kind in ("string", "int", "bigint")]
-    part = F.pmod(F.hash(F.spark_partition_id(), *exact), hot.parts)
+    salt = spare_name(salt, split, copied)
+    part = F.pmod(scatter(split), hot.parts)
     every_part = F.explode(F.sequence(F.lit(0), hot.parts - 1))
     return split.withColumn(salt, part), copied.withColumn(salt, every_part), [salt]
