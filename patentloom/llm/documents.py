@@ -7,12 +7,12 @@ column is replaced by it.
 
 from __future__ import annotations
 
-import itertools
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import spare_name
 from patentloom.operators.relational.joins import HotKeys, lookup
 
 
@@ -41,16 +41,9 @@ def document_key() -> Column:
     )
 
 
-def spare_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the frame's columns has."""
-    taken = {name.lower() for name in frame.columns}
-    names = (f"_{stem}{number}" for number in itertools.count())
-    return next(name for name in names if name not in taken)
-
-
 def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    held = spare_name(frame, "fields")
+    held = spare_name("fields", frame)
     widened = frame.withColumn(held, fields)
     names = widened.schema[held].dataType.names
     return widened.withColumns({name: F.col(held)[name] for name in names}).drop(held)
@@ -61,7 +54,7 @@ def join_by_document(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
 
     Often repeated rows are salted. They are found from the ids alone, so no text is read twice.
     """
-    key, id_hash = spare_name(docs, "key"), spare_name(docs, "id")
+    key, id_hash = spare_name("key", docs), spare_name("id", docs)
     keyed = docs.withColumns({key: document_key(), id_hash: F.xxhash64("doc_id")})
     facts = facts.withColumn(id_hash, F.xxhash64("key.doc_id")).withColumnRenamed("key", key)
     return lookup(keyed, facts, [key, id_hash], how, HotKeys(keyed, id_hash)).drop(key, id_hash)

@@ -10,14 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import spare_name
 from patentloom.llm.batches import sliced_udf
-from patentloom.llm.documents import (
-    document_key,
-    join_by_document,
-    spare_name,
-    whole_text,
-    with_fields,
-)
+from patentloom.llm.documents import document_key, join_by_document, whole_text, with_fields
 from patentloom.llm.suffix_array import longest_earlier_repeats, suffix_array
 from patentloom.operators.relational.ordering import with_offsets
 from patentloom.runtime.parallelism import spread
@@ -93,7 +88,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 def _with_edit(docs: DataFrame, min_chars: int, min_lines: int) -> tuple[DataFrame, str]:
     """The documents with a struct of their new text and its counts, and that column's name."""
-    held = spare_name(docs, "edit")
+    held = spare_name("edit", docs)
     marked = join_by_document(docs, repeated_runs(docs).withColumnRenamed("runs", held), "left")
     delete = partial(_delete_runs, min_chars=min_chars, min_lines=min_lines)
     text = F.when(F.col("text").isNotNull(), whole_text())

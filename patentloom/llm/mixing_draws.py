@@ -19,9 +19,9 @@ def capped_targets(
 
     What a capped source cannot take is shared among the others, until none is above its cap.
     """
-    caps = [Fraction(max_epochs) * size for size in sizes]
-    shares = [Fraction(weight) for weight in weights]
-    budget, open_weight = Fraction(total_share) * sum(sizes), sum(shares)
+    caps = [Fraction(str(max_epochs)) * size for size in sizes]
+    shares = [Fraction(str(weight)) for weight in weights]
+    budget, open_weight = Fraction(str(total_share)) * sum(sizes), sum(shares)
     targets = [Fraction(0)] * len(sizes)
     wanted = (source for source, share in enumerate(shares) if share)
     for source in sorted(wanted, key=lambda source: caps[source] / shares[source]):

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import spare_name
 from patentloom.llm.batches import SLICE_BYTES, flat_values, sliced_udf, slices
-from patentloom.llm.documents import spare_name, whole_text, with_fields
+from patentloom.llm.documents import whole_text, with_fields
 from patentloom.llm.toxicity_grammar import (
     INSULT,
     WORD,
@@ -56,7 +57,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     A null or empty text matches nothing and gets the lowest score. Every row is scored on its own,
     so equal texts tie, other columns pass through, and an empty table gives an empty one.
     """
-    held = spare_name(docs, "matches")
+    held = spare_name("matches", docs)
     matched = spread(docs).withColumn(held, _matches(model.insults))
     score = _probability(F.col(held), model).alias("score")
     results = F.struct(score, F.col(held)["clauses"].alias("matched_clauses"))
@@ -65,7 +66,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose :func:`score_toxicity` is below the threshold."""
-    held = spare_name(docs, "matches")
+    held = spare_name("matches", docs)
     matched = spread(docs).withColumn(held, _matches(model.insults))
     return matched.where(_probability(F.col(held), model) < threshold).drop(held)
 
@@ -168,7 +169,7 @@ def _chosen_insults(examples: DataFrame, precisions: dict[str, float]) -> dict[s
 
 def _overlap(one: str, other: str) -> bool:
     """Whether some word has both terms."""
-    return one in terms_of(other.rstrip("*")) or other in terms_of(one.rstrip("*"))
+    return one in terms_of(other) or other in terms_of(one)
 
 
 def _calibrated(features: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:

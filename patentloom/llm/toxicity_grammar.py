@@ -65,8 +65,8 @@ _PLAIN, _CLAUSE_END = 0, 1
 
 
 def terms_of(word: str) -> list[str]:
-    """What a lexicon may list for a word: itself, or a stem with ``*``; the most specific first."""
-    return [word, *(f"{word[:size]}*" for size in reversed(STEM_LETTERS) if size <= len(word))]
+    """What a lexicon may list for a word: itself, then ever shorter stems ending in ``*``."""
+    return [word, *(f"{word[:size]}*" for size in reversed(STEM_LETTERS) if size < len(word))]
 
 
 def _countdown(reach: int, symbol: Symbol, cue: Symbol, full_reach: int) -> int:
