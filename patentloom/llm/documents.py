@@ -33,11 +33,12 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A document's identity. It is never null, and orders by id, with null ids last."""
-    doc_id = F.col("doc_id")
+    # Each field can be null, as it can once stored. Joining to a stored key would otherwise cast
+    # this one, and so shuffle the texts again.
     return F.struct(
-        doc_id.isNull().alias("unnamed"),
-        doc_id.alias("doc_id"),
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
+        F.when(F.col("doc_id").isNull(), True).alias("unnamed"),
+        F.col("doc_id").alias("doc_id"),
+        F.when(F.col("text") != "", F.xxhash64("text")).alias("text_hash"),
     )
 
 

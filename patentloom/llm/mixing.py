@@ -87,7 +87,7 @@ class Mixture:
 
     def __init__(self, docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> None:
         self._docs, self._recipe = docs, recipe
-        self._key = F.struct(document_key().alias("document"), F.col("source").alias("source"))
+        self._key = document_key().withField("source", F.col("source"))
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
         needed = spread(docs.select("doc_id", "text", "source"))
         sized = materialize(needed.select(self._key.alias("key"), size.alias("size")))
@@ -108,7 +108,7 @@ class Mixture:
         taken = self._spans().groupBy("start", "size").agg(F.sum(length).alias("taken"))
         used = self._layout.where("size > 0").join(taken, ["start", "size"], "left")
         return used.unionByName(self._layout.where("size = 0"), allowMissingColumns=True).select(
-            "key.document.doc_id",
+            "key.doc_id",
             "size",
             "source_size",
             "target",
@@ -121,7 +121,7 @@ class Mixture:
 
         A passage has the ``doc_id`` and the ``text`` of the part of one document in the block.
         """
-        passage = F.struct("start", "key.document.doc_id", F.col("texts").alias("text"))
+        passage = F.struct("start", "key.doc_id", F.col("texts").alias("text"))
         in_order = F.sort_array(F.collect_list(passage))
         return (
             self._cut(whole=False)
