@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from patentloom.model import Tables
 from patentloom.operators import facts
 from patentloom.operators.analytics import details, leaderboards, rankings, technology, trends
+from patentloom.operators.analytics.geography import with_iso3
 from patentloom.operators.relational.ordering import with_position
 from patentloom.operators.relational.sets import union_all
+from patentloom.runtime.sizes import with_known_size
 from patentloom.settings import YearWindow
 
 _SIZE_COLUMNS = {
@@ -48,7 +50,7 @@ def filter_domains(tables: Tables) -> DataFrame:
 def dashboard_snapshot(
     tables: Tables, window: YearWindow | None = None, top_n: int = 10, country: str | None = None
 ) -> DataFrame:
-    """All panels of one request as ``panel, position, item, value``.
+    """The main panels of one request as ``panel, position, item, value``.
 
     Args:
         tables: The tables to report on.
@@ -61,20 +63,53 @@ def dashboard_snapshot(
         F.struct(*_entry(F.lit(position), F.lit(name), F.col(name)))
         for position, name in enumerate(kpis.columns, start=1)
     ]
-    country_leaders = rankings.country_leaderboard(tables, country)
+    counted = with_known_size(leaderboards.inventor_counts(tables))
+    leaders = leaderboards.leading_inventors(counted, top_n)
     listings = {
         "trend": (trends.patents_per_year(tables, window), "year", "patent_count"),
-        "inventors": (leaderboards.top_inventors(tables, top_n), "inventor_id", "patent_count"),
+        "inventors": (leaders, "inventor_id", "patent_count"),
         "companies": (leaderboards.top_companies(tables, top_n), "company_id", "patent_count"),
         "countries": (leaderboards.top_countries(tables, top_n), "country", "patent_count"),
         "sections": (technology.cpc_section_counts(tables), "section_code", "patent_count"),
-        "country_leaders": (country_leaders, "inventor", "global_row"),
+        "country_leaders": (rankings.country_leaders(counted, country), "inventor", "global_row"),
         "recent": (details.recent_patents(tables), "patent_id", "year"),
     }
     panels = {"kpis": kpis.select(F.inline(F.array(*figures)))}
     for panel, (rows, item, value) in listings.items():
         entry = _entry(F.col("position"), F.col(item), F.col(value))
         panels[panel] = with_position(rows).select(*entry)
+    return _stacked(panels)
+
+
+def detail_panels(tables: Tables) -> DataFrame:
+    """The panels that no control affects: company averages, the world map and the section trend.
+
+    Each entry has a ``position``, an ``item`` and its ``label``. Columns that it lacks are null.
+    """
+    averages = with_position(leaderboards.company_yearly_average(tables))
+    countries = with_iso3(with_position(leaderboards.top_countries(tables)))
+    sections = with_position(technology.cpc_section_trend(tables))
+    panels = {
+        "company_averages": averages.withColumnsRenamed(
+            {"company_id": "item", "company": "label", "total_patents": "patent_count"}
+        ),
+        "map": countries.withColumnsRenamed({"country": "item", "iso3": "label"}),
+        "section_trend": sections.withColumnsRenamed(
+            {"section_code": "item", "description": "label"}
+        ),
+    }
+    figures = ["year", "patent_count", "years_active", "avg_patents_per_year"]
+    return _stacked(panels).select("panel", "position", "item", "label", *figures)
+
+
+def all_panels(
+    tables: Tables, window: YearWindow | None = None, top_n: int = 10, country: str | None = None
+) -> DataFrame:
+    """One request for both the :func:`dashboard_snapshot` and the :func:`detail_panels`."""
+    return union_all([dashboard_snapshot(tables, window, top_n, country), detail_panels(tables)])
+
+
+def _stacked(panels: dict[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.select(F.lit(panel).alias("panel"), "*") for panel, rows in panels.items()
     )

@@ -39,9 +39,11 @@ def patent_details(tables: Tables, n: int | None = None) -> DataFrame:
 
     people = facts.known_links(inventor_links, tables.inventors, "inventor_id", "name", "country")
     firms = facts.known_links(company_links, tables.companies, "company_id", "name")
-    owned = left_join_many(patents, firms.withColumnRenamed("name", "company"), "patent_id", None)
+    firms = firms.withColumnRenamed("name", "company")
     many_owners = HotKeys(tables.patent_company, "patent_id")
-    details = left_join_many(owned, people, "patent_id", many_owners)
+    large_teams = HotKeys(tables.patent_inventor, "patent_id")
+    owned = left_join_many(patents, firms, "patent_id", None, many_owners)
+    details = left_join_many(owned, people, "patent_id", many_owners, large_teams)
     details = details.withColumnRenamed("name", "inventor").select(
         "patent_id", "title", "year", "inventor", "country", "company", "inventor_id", "company_id"
     )

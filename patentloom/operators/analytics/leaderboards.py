@@ -16,13 +16,22 @@ from patentloom.operators.relational.joins import lookup
 from patentloom.operators.relational.ordering import first_rows
 
 
-def top_inventors(tables: Tables, n: int | None = 10) -> DataFrame:
-    """Inventors by number of patents. Those with equal names stay apart."""
+def inventor_counts(tables: Tables) -> DataFrame:
+    """Each inventor who has a patent, with their ``patent_count``, in no order."""
     counts = facts.patent_counts(tables.patent_inventor, "inventor_id")
-    named = counts.join(tables.inventors, "inventor_id").select(
+    return counts.join(tables.inventors, "inventor_id").select(
         "inventor_id", F.col("name").alias("inventor"), "country", "patent_count"
     )
-    return first_rows(named, [F.desc("patent_count"), "inventor", "inventor_id"], n)
+
+
+def top_inventors(tables: Tables, n: int | None = 10) -> DataFrame:
+    """Inventors by number of patents. Those with equal names stay apart."""
+    return leading_inventors(inventor_counts(tables), n)
+
+
+def leading_inventors(counted: DataFrame, n: int | None = 10) -> DataFrame:
+    """:func:`top_inventors` from :func:`inventor_counts` that are already at hand."""
+    return first_rows(counted, [F.desc("patent_count"), "inventor", "inventor_id"], n)
 
 
 def top_companies(tables: Tables, n: int | None = 10) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.strings import is_filled
 from patentloom.model import Tables
-from patentloom.operators import facts
+from patentloom.operators.analytics.leaderboards import inventor_counts
 from patentloom.operators.relational.dedup import top_per_group
-from patentloom.operators.relational.joins import lookup
+from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.relational.ordering import first_rows, number_rows
 from patentloom.runtime.sizes import with_known_size
 
@@ -23,14 +24,11 @@ _COLUMNS = ["country", "inventor", "patent_count", "country_rank", "country_dens
 
 def ranked_inventors(tables: Tables) -> DataFrame:
     """The inventors who have a country and a patent, with their ``patent_count``."""
-    counts = facts.patent_counts(tables.patent_inventor, "inventor_id")
-    return counts.join(facts.located_inventors(tables), "inventor_id").withColumnRenamed(
-        "name", "inventor"
-    )
+    return inventor_counts(tables).where(is_filled("country"))
 
 
 def inventor_rank_by_country(tables: Tables, n: int | None = None) -> DataFrame:
-    """Every ranked inventor, or the first ``n`` by country and ``global_row``.
+    """Every inventor with a country and a patent, or the first ``n`` by country and number.
 
     Ties share ``country_rank`` and ``country_dense_rank``. ``global_row`` numbers all ranked
     inventors by count descending, then country, then id.
@@ -42,12 +40,18 @@ def inventor_rank_by_country(tables: Tables, n: int | None = None) -> DataFrame:
     worldwide = [F.desc("patent_count"), "country", "inventor_id"]
     numbered = number_rows(inventors, worldwide, "global_row")
     tiers = with_known_size(_tiers(numbered))
-    return lookup(numbered, tiers, _TIER).select(*_COLUMNS, "global_row")
+    largest = HotKeys(tiers, *_TIER, weight=F.col("count"))
+    return lookup(numbered, tiers, _TIER, hot=largest).select(*_COLUMNS, "global_row")
 
 
 def country_leaderboard(tables: Tables, country: str | None = None, n: int = 50) -> DataFrame:
     """The first ``n`` inventors of one country or of each, with their uncut ranks and numbers."""
-    inventors = ranked_inventors(tables)
+    return country_leaders(inventor_counts(tables), country, n)
+
+
+def country_leaders(counted: DataFrame, country: str | None = None, n: int = 50) -> DataFrame:
+    """:func:`country_leaderboard` from inventors' counts that are already at hand."""
+    inventors = counted.where(is_filled("country"))
     chosen = inventors if country is None else inventors.where(F.col("country") == country)
     leaders = top_per_group(chosen, ["country"], [F.desc("patent_count"), "inventor_id"], n)
     return _place_leaders(leaders, inventors).orderBy("country", "global_row")
@@ -63,6 +67,7 @@ def _tiers(inventors: DataFrame) -> DataFrame:
         .count()
         .select(
             *_TIER,
+            size,
             (F.sum(size).over(in_country) - size + 1).alias("country_rank"),
             F.row_number().over(in_country).cast("bigint").alias("country_dense_rank"),
             (F.sum(size).over(worldwide) - size).alias("ahead"),

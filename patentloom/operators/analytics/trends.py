@@ -49,6 +49,8 @@ def patent_count_cube(tables: Tables) -> DataFrame:
     def or_all(values: Column) -> Column:
         return F.explode(F.array_union(F.coalesce(values, F.array()), F.array(F.lit(None))))
 
+    # The grand total has a row even if there is nothing to count.
+    no_patent = tables.spark.sql("SELECT string(NULL) AS patent_id")
     return (
         tables.patents.select("patent_id", "year")
         .join(facts.patent_countries(tables), "patent_id", "left")
@@ -56,6 +58,7 @@ def patent_count_cube(tables: Tables) -> DataFrame:
         .withColumn("year", or_all(F.array("year")))
         .withColumn("country", or_all(F.col("countries")))
         .withColumn("section_code", or_all(F.col("sections")))
+        .unionByName(no_patent, allowMissingColumns=True)
         .groupBy("year", "country", "section_code")
-        .agg(F.count("*").alias("patent_count"))
+        .agg(F.count("patent_id").alias("patent_count"))
     )

@@ -34,8 +34,10 @@ def recommend_subclasses(tables: Tables, last_year: int, k: int = 5) -> DataFram
     hot = HotKeys(tables.patent_cpc, "patent_id")
     classes = materialize(lookup(facts.patent_subclasses(tables), past, "patent_id", hot=hot))
     holdings = materialize(facts.holdings(tables, classes))
-    portfolios = holdings.groupBy("company_id").agg(
-        F.count("*").alias("held"), F.sum("holding").alias("size")
+    portfolios = materialize(
+        holdings.groupBy("company_id").agg(
+            F.count("*").alias("held"), F.sum("holding").alias("size")
+        )
     )
     popularity = _popularity(holdings)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.relational.joins import HotKeys, lookup
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import Iterate, materialize, materialize_step
 from patentloom.runtime.sizes import with_known_size
 
 
@@ -29,13 +29,11 @@ def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFr
     chains of any length take logarithmically many passes, over ever fewer edges.
     """
     merges = []
-    edges = materialize(_simple(edges))
-    while not edges.isEmpty():
+    remaining = Iterate(_simple(edges))
+    while not remaining.table.isEmpty():
         # A hash is used twice: a hub takes on its neighbours' lowest, then absorbs them all.
-        targets = with_known_size(_merge_targets(edges, seed=len(merges) // 2))
-        merge = materialize(_followed(targets, targets))
-        edges = materialize(_simple(_renamed(edges, merge)))
-        merges.append(merge)
+        merges.append(materialize_step(_merges, remaining.table, len(merges) // 2))
+        remaining.advance(_renamed, merges[-1])
     if not merges:
         return nodes.withColumn("component", F.col(key))
 
@@ -60,14 +58,15 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
     def hashed(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(hashed("a"), hashed("b")).alias("lower")
     )
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("target"))
+    targets = with_known_size(ends.groupBy("node").agg(F.min("lower")["node"].alias("target")))
+    return _followed(targets, targets)
 
 
 def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -81,4 +80,4 @@ def _renamed(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         joined = lookup(renamed, merge.toDF(end, "target"), end, hot=HotKeys(edges, end))
         renamed = joined.withColumn(end, F.col("target")).drop("target")
-    return renamed
+    return _simple(renamed)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.columns import scatter
+from patentloom.runtime.parallelism import task_count
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """For each key, the whole row with the lowest ``order``. Null keys equal each other.
@@ -26,8 +29,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark applies the limit in
-    each task before the shuffle, so a large group never meets in one place.
+    A large group never meets in one place. Up to a threshold of its own, Spark applies the limit in
+    each task before the shuffle; beyond it, the parts of each group are cut first.
     """
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_part = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order))
+        parted = rows.withColumn("_part", F.pmod(scatter(rows), F.lit(task_count(spark))))
+        rows = parted.withColumn("rank", in_part).where(F.col("rank") <= k).drop("_part")
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -17,6 +17,10 @@ from patentloom.runtime.sizes import is_small, will_be_broadcast
 MOST_HOT_KEYS = 100
 # A hot key is cut into parts of which this many make up one task's fair share of rows.
 PARTS_PER_TASK = 4
+# Up to this many keys are filtered by as literals, which needs no join.
+MOST_LISTED_KEYS = 1_000
+# The size, in longs, of the bit set that stands in for keys that are too many to broadcast.
+KEY_FILTER_WORDS = 1 << 20
 
 
 class HotKeys:
@@ -87,6 +91,37 @@ def lookup(
     return facts.join(dimension, keys + salt, how).drop(*salt)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values are among ``keys``, where those are few beside the rows.
+
+    Keys that are too many to broadcast are hashed into a bit set of bounded size, and only the rows
+    that pass it are stored and shuffled.
+    """
+    candidates = rows
+    if not is_small(rows) and not will_be_broadcast(keys):
+        word, bits = spare_name("word", rows), spare_name("bits", rows)
+        digest = F.xxhash64(*keys.columns)
+        place = F.pmod(F.shiftright(digest, 6), F.lit(KEY_FILTER_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+        bit_set = F.broadcast(keys.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits)))
+        tested = rows.withColumn(word, place).join(bit_set, word)
+        candidates = materialize(tested.where(F.col(bits).bitwiseAND(bit) != 0).drop(word, bits))
+    return lookup(candidates, keys, keys.columns, "left_semi").select(rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values are not among ``keys``, which are usually few or none."""
+    digest, as_text = F.xxhash64(*keys.columns), F.to_json(F.struct(*keys.columns))
+    listed = keys.dropna().select(digest, as_text).take(MOST_LISTED_KEYS + 1)
+    if len(listed) > MOST_LISTED_KEYS:
+        return lookup(rows, keys, keys.columns, "left_anti").select(rows.columns)
+    if not listed:
+        return rows
+    # Nearly all rows are settled by their hash, which is much cheaper than their text.
+    digests, texts = zip(*listed, strict=True)
+    return rows.where(~(digest.isin(*digests) & as_text.isin(*texts)))
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, on: str, left_hot: HotKeys, right_hot: HotKeys
 ) -> DataFrame:
@@ -97,7 +132,7 @@ def join_many_to_many(
 
 
 def left_join_many(
-    left: DataFrame, right: DataFrame, on: str, left_hot: HotKeys | None
+    left: DataFrame, right: DataFrame, on: str, left_hot: HotKeys | None, right_hot: HotKeys
 ) -> DataFrame:
     """A left join in which a key may be hot on the right too, which Spark itself cannot split.
 
@@ -106,13 +141,16 @@ def left_join_many(
     if is_small(left) and is_small(right):
         return left.join(right, on, "left")
     right = right.where(F.col(on).isNotNull())
-    right_hot = HotKeys(right, on)
+    if right_hot.parts is None:
+        return _join_on_grid(left, right, on, "left", left_hot, right_hot)
+    # A part of a hot key without a match must not add a row of nulls; a key without any match must.
+    is_hot = right_hot.parts > 1
     marked = right.withColumn("_matched", F.lit(True))
     joined = _join_on_grid(left, marked, on, "left", left_hot, right_hot)
-    if right_hot.parts is not None:
-        # A hot key surely has a match, so a part of it that has none must not add a row of nulls.
-        joined = joined.where(F.col("_matched") | (right_hot.parts == 1))
-    return joined.drop("_matched")
+    matched_keys = F.broadcast(right.where(is_hot).select(on).distinct())
+    unmatched = left.where(is_hot).join(matched_keys, on, "left_anti")
+    kept = joined.where(F.col("_matched") | ~is_hot).drop("_matched")
+    return kept.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _join_on_grid(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,23 @@ def blocks(members: DataFrame, group: str, item: str, block_size: int = BLOCK_SI
     return dealt.groupBy(group, "_own").agg(F.collect_list(item).alias("items")).drop("_own")
 
 
-def tiles(members: DataFrame, group: str, item: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def tiles(
+    members: DataFrame,
+    group: str,
+    item: str,
+    block_size: int = BLOCK_SIZE,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Pack the distinct items of each group so that any two of them meet in exactly one row.
 
     An ordinary group is one ``diagonal`` row, whose items in ``left`` meet each other. A large
     group is hashed into blocks of about ``block_size`` items: each block is a diagonal row, and
     each two blocks are a row in which ``left`` meets ``right``. Rows are spread over all tasks.
+    With columns to ``carry``, an item becomes a struct of itself and those.
     """
     dealt = _deal(members, group, item, block_size)
+    if carry:
+        dealt = dealt.withColumn(item, F.struct(item, *carry))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     is_left = F.col("_own") <= F.col("_other")
     corner = [F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")]
@@ -73,6 +84,7 @@ def _deal(members: DataFrame, group: str, item: str, block_size: int) -> DataFra
     """Add how many ``_blocks`` each member's group needs, and which of them is its ``_own``."""
     large = with_known_size(members.groupBy(group).count().where(F.col("count") > block_size))
     needed = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    return lookup(members.select(group, item), large, group, "left").select(
-        group, item, needed.alias("_blocks"), F.pmod(F.xxhash64(item), needed).alias("_own")
+    largest = HotKeys(large, group, weight=F.col("count"))
+    return lookup(members, large, group, "left", largest).withColumns(
+        {"_blocks": needed, "_own": F.pmod(F.xxhash64(item), needed)}
     )

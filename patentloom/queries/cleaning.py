@@ -11,6 +11,7 @@ from patentloom.operators.relational.dedup import keep_first
 from patentloom.operators.relational.sets import union_all
 from patentloom.runtime.parallelism import for_each
 from patentloom.runtime.scratch import materialize, new_folder
+from patentloom.runtime.sizes import with_known_size
 from patentloom.settings import DEFAULT_WINDOW, YearWindow
 from patentloom.sources import feeds
 from patentloom.sources.commits import CommitLog
@@ -162,7 +163,7 @@ FROM (
 def inventor_modal_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country seen most often on each inventor's retained patents."""
     return entities.inventor_modal_country(
-        inventor_links(spark, data_dir), clean_locations(spark, data_dir)
+        with_known_size(inventor_links(spark, data_dir)), clean_locations(spark, data_dir)
     )
 
 

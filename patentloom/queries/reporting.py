@@ -191,3 +191,8 @@ FROM ({entries})"""
         ("recent", "patent_id", "year", details.RECENT_PATENTS_SQL),
     ]
 )
+
+
+def dashboard_detail_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's company averages, world map and section trend."""
+    return dashboard.detail_panels(open_tables(spark, data_dir))

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patentloom.operators.relational import sampling
+from patentloom.operators.relational import joins, sampling
 from patentloom.operators.relational.components import connected_components
-from patentloom.operators.relational.dedup import keep_first
+from patentloom.operators.relational.dedup import keep_first, top_per_group
 from patentloom.operators.relational.joins import HotKeys, join_many_to_many, left_join_many, lookup
-from patentloom.operators.relational.ordering import number_rows, with_previous
+from patentloom.operators.relational.ordering import number_rows, with_offsets, with_previous
 from patentloom.operators.relational.pairs import cooccurrence, tiles
 from patentloom.operators.relational.sampling import stratified_sample
 from patentloom.runtime.sizes import is_small
@@ -56,7 +56,8 @@ def test_a_key_may_be_hot_on_both_sides(spark, as_if_large, skewed):
 
 def test_parts_of_a_hot_key_add_no_null_rows_to_a_left_join(spark, as_if_large, skewed):
     right = frame(spark, "key bigint, other int", [(0, 1), (0, 1), (2, 2), (None, 3)])
-    joined = left_join_many(skewed, right, "key", HotKeys(skewed, "key"))
+    upstream = right.union(frame(spark, "key bigint, other int", [(4, 0)]))
+    joined = left_join_many(skewed, right, "key", HotKeys(skewed, "key"), HotKeys(upstream, "key"))
     assert rows_of(joined) == rows_of(skewed.join(right, "key", "left"))
 
 
@@ -138,3 +139,24 @@ def test_sample_is_uniform_and_depends_only_on_the_seed(spark, monkeypatch):
     monkeypatch.setattr(sampling, "ROWS_PER_BAND", 7)
     assert rows_of(stratified_sample(rows.repartition(5), "year", "id", 3_000)) == sample
     assert rows_of(stratified_sample(rows, "year", "id", 3_000, seed=1)) != sample
+
+
+def test_offsets_sum_all_earlier_rows(spark, as_if_large):
+    rows = spark.range(2_000).select("id", (F.col("id") % 5).alias("size"))
+    found = with_offsets(rows, [F.desc("id")], "size", "start").drop("size")
+    assert rows_of(found) == [(n, sum(x % 5 for x in range(n + 1, 2_000))) for n in range(2_000)]
+
+
+def test_a_long_top_list_is_cut_in_parts_first(spark):
+    rows = spark.range(30_000).withColumn("group", F.col("id") % 2)
+    top = top_per_group(rows, ["group"], ["id"], 1_500)
+    assert rows_of(top) == [(n, n % 2, n // 2 + 1) for n in range(3_000)]
+
+
+@pytest.mark.parametrize("most_listed", [0, 10])
+def test_rows_with_and_without_some_keys(spark, as_if_large, skewed, monkeypatch, most_listed):
+    monkeypatch.setattr(joins, "MOST_LISTED_KEYS", most_listed)
+    monkeypatch.setattr(joins, "KEY_FILTER_WORDS", 1)
+    keys = frame(spark, "key bigint", [(0,), (2,), (2,), (None,), (-1,)])
+    for pick, how in ((joins.with_keys, "left_semi"), (joins.without_keys, "left_anti")):
+        assert rows_of(pick(skewed, keys)) == rows_of(skewed.join(keys, "key", how)[skewed.columns])

@@ -54,6 +54,19 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert files.exists(spark, outside) and files.exists(spark, new_file())
 
 
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    def doubled(rows):
+        working = scratch.materialize(rows)
+        used.extend([*rows.inputFiles(), *working.inputFiles()])
+        return working.selectExpr("2 * id AS id")
+
+    used, numbers = [], scratch.Iterate(spark.range(1, 2))
+    for _ in range(3):
+        numbers.advance(doubled)
+    assert rows_of(numbers.table) == [(8,)]
+    assert used and not any(files.exists(spark, file) for file in used)
+
+
 def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.create_temporary_folder(spark, str(tmp_path))
