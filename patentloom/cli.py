@@ -6,10 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from patentloom.functions.terms import STOP_WORDS, english_stop_words
-from patentloom.operators.analytics.dashboard import dashboard_snapshot
+from patentloom.operators.analytics.dashboard import all_panels
 from patentloom.operators.text import keywords
 from patentloom.operators.text.corpus import text_corpus
 from patentloom.operators.text.tfidf import DEFAULT_OPTIONS, Tfidf, TfidfOptions
@@ -19,10 +20,10 @@ from patentloom.plans.refresh import Workspace
 from patentloom.plans.statements import run_statements
 from patentloom.queries import all_queries
 from patentloom.session import build_session
-from patentloom.settings import DEFAULT_SETTINGS, DEFAULT_WINDOW, Settings, YearWindow
-from patentloom.sources.archives import list_deliveries, watch_deliveries
+from patentloom.settings import ALL_REAL, DEFAULT_SETTINGS, DEFAULT_WINDOW, Settings, YearWindow
+from patentloom.sources.inbox import list_deliveries
 from patentloom.sources.staging import read_staged
-from patentloom.streaming.ingest import ingest_archives
+from patentloom.streaming.ingest import watch_folder
 
 Arguments = argparse.Namespace
 
@@ -43,11 +44,10 @@ def _refresh(arguments: Arguments) -> None:
 
 
 def _land(arguments: Arguments) -> None:
-    """Land the zip files of a folder that have not been landed yet."""
+    """Land the files of a folder that are new or have been replaced."""
     workspace = _workspace(arguments)
     if arguments.watch:
-        arrivals = watch_deliveries(workspace.spark, arguments.inbox)
-        ingest_archives(arrivals, workspace.landing).start(arguments.watch).awaitTermination()
+        watch_folder(arguments.inbox, workspace.landing).start(arguments.watch).awaitTermination()
     else:
         workspace.landing.land(list_deliveries(workspace.spark, arguments.inbox))
         workspace.landing.feed_totals().orderBy("feed").show(truncate=False)
@@ -66,6 +66,14 @@ def _load(arguments: Arguments) -> None:
     _LOAD_MODES[arguments.mode](staged, workspace.warehouse)
 
 
+def _merge(arguments: Arguments) -> None:
+    """Merge the release that was landed in another workspace, and publish the reports."""
+    workspace = _workspace(arguments)
+    release = Workspace(workspace.spark, arguments.release).landing
+    settings = replace(ALL_REAL, window=YearWindow(*arguments.years))
+    refresh.merge_from_feeds(workspace, release.feed, settings)
+
+
 def _report(arguments: Arguments) -> None:
     """Write the CSV reports, the JSON summary and the chart series."""
     refresh.publish_reports(_workspace(arguments))
@@ -84,14 +92,14 @@ def _dashboard(arguments: Arguments) -> None:
     """Print the panels of one dashboard request as JSON lines."""
     tables = _workspace(arguments).warehouse.tables()
     window = YearWindow(*arguments.years) if arguments.years else None
-    panels = dashboard_snapshot(tables, window, arguments.top, arguments.country)
+    panels = all_panels(tables, window, arguments.top, arguments.country)
     for entry in panels.selectExpr("to_json(struct(*))").collect():
         print(entry[0])
 
 
 def _keywords(arguments: Arguments) -> None:
     """Show the strongest terms of the warehouse's patents, or of one of them."""
-    corpus = text_corpus(_workspace(arguments).warehouse.tables().patents, arguments.documents)
+    corpus = text_corpus(_workspace(arguments).warehouse.tables().patents)
     stop_words = english_stop_words() if arguments.english_stop_words else STOP_WORDS
     model = Tfidf(corpus, TfidfOptions(max_terms=arguments.vocabulary, stop_words=stop_words))
     if arguments.patent:
@@ -144,11 +152,15 @@ def _settings(arguments: Arguments) -> Settings:
     )
 
 
+def _add_years(parser: argparse.ArgumentParser) -> None:
+    years = (DEFAULT_WINDOW.first, DEFAULT_WINDOW.last)
+    parser.add_argument("--years", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
+
+
 def _add_settings(parser: argparse.ArgumentParser) -> None:
     add, defaults = parser.add_argument, DEFAULT_SETTINGS
-    years = (DEFAULT_WINDOW.first, DEFAULT_WINDOW.last)
-    add("--years", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
-    add("--max-patents", type=int, default=defaults.max_patents, help="0 keeps every patent")
+    _add_years(parser)
+    add("--max-patents", type=int, help="sample down to this many, with an equal quota per year")
     add("--real-inventors", action="store_true", help="read inventors from their feeds")
     add("--real-companies", action="store_true", help="read companies from their feeds")
     add("--no-classes", action="store_true", help="skip the technology classes")
@@ -181,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--mode", choices=_LOAD_MODES, default="strict")
     sub.add_argument("--staged", help="a folder of clean_<table>.csv files to load instead")
 
+    _add_years(command(_merge, "release", "workspace"))
+
     command(_report, "workspace")
 
     sub = command(_sql, "workspace")
@@ -194,7 +208,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_keywords, "workspace")
     sub.add_argument("--patent", help="the id of one patent")
-    sub.add_argument("--documents", type=int, help="learn from only the first so many patents")
     sub.add_argument("--vocabulary", type=int, default=DEFAULT_OPTIONS.max_terms)
     sub.add_argument("--top", type=int, default=20)
     sub.add_argument("--english-stop-words", action="store_true", help="use the long stop list")

@@ -1,6 +1,8 @@
-"""Merging a newly cleaned release into tables that already exist.
+"""What a newly cleaned release changes in tables that already exist.
 
-Each merge is idempotent: applying the same release to its own result changes no value.
+A merge gives a *patch*: for each key that changes, its rows with their ``action``. Stored rows that
+the release does not name are scanned, but neither shuffled nor returned. Each merge is idempotent:
+once its patch is applied, the same release gives an empty one.
 """
 
 from __future__ import annotations
@@ -12,16 +14,31 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.strings import empty_as_null
 from patentloom.model import TEXT
-from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.operators.relational.joins import HotKeys, lookup, with_keys
+from patentloom.operators.relational.sets import union_all
+from patentloom.runtime.sizes import with_known_size
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 KEPT, DELETED = "kept", "deleted"
 
 
+def patched(stored: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """A table after some patches, oldest first: each key has the rows of its last patch."""
+    if not patches:
+        return stored
+    changes = union_all(one.withColumn("_patch", F.lit(at)) for at, one in enumerate(patches))
+    untouched = lookup(stored, changes.select(*key), key, "left_anti")
+    if len(patches) > 1:
+        last = changes.groupBy(*key).agg(F.max("_patch").alias("_last"))
+        changes = lookup(changes, last, key).where(F.col("_patch") == F.col("_last"))
+    current = changes.where(F.col("action") != DELETED)
+    return untouched.select(stored.columns).union(current.select(stored.columns))
+
+
 def upsert(
     stored: DataFrame, release: DataFrame, key: str, remember: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge by a key that is unique on both sides, recording each row's ``action``.
+    """The rows that a merge by a key, which is unique on both sides, inserts or updates.
 
     Releases often leave fields out, so a null or empty incoming value never replaces a stored one.
     Nothing is deleted.
@@ -38,35 +55,38 @@ def upsert(
         empty_as_null(field.name).alias(field.name) if field.dataType == TEXT else field.name
         for field in fields
     ]
-    old = stored.select(key, F.struct(*names).alias("old"))
+    old = with_keys(stored, release.select(key)).select(key, F.struct(*names).alias("old"))
     new = release.select(key, F.struct(*delivered).alias("new"))
 
     merged = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in names]
-    action = (
-        F.when(F.col("old").isNull(), INSERTED)
-        .when(F.struct(*merged).eqNullSafe(F.col("old")), UNCHANGED)
-        .otherwise(UPDATED)
-    )
+    action = F.when(F.col("old").isNull(), INSERTED).otherwise(UPDATED).alias("action")
     previous = [F.col(f"old.{name}").alias(f"previous_{name}") for name in remember]
-    return old.join(new, key, "full").select(key, *merged, *previous, action.alias("action"))
+    changed = new.join(old, key, "left").where(~F.struct(*merged).eqNullSafe(F.col("old")))
+    return changed.select(key, *merged, *previous, action)
 
 
-def replace_groups(stored: DataFrame, release: DataFrame, key: str) -> DataFrame:
-    """Replace all rows of each key that the release delivers; other keys keep theirs.
+def replace_groups(stored: DataFrame, release: DataFrame, keys: DataFrame) -> DataFrame:
+    """The patch that gives each of ``keys`` exactly its rows in the release, possibly none.
 
-    Returns every distinct row of the old and the new table with its ``action``: kept, inserted or
-    deleted. Nulls equal each other, and stored rows without a key are left out.
+    Rows compare whole, nulls equal each other, and each repeat counts. They are kept, inserted or
+    deleted; a key whose rows are all kept is left out.
     """
-    stored = stored.select(*release.columns).where(F.col(key).isNotNull())
-    delivered = release.select(key).distinct().withColumn("delivered", F.lit(True))
+    held = with_keys(stored.select(release.columns), keys).withColumn("is_new", F.lit(False))
+    compared = with_known_size(
+        held.union(release.withColumn("is_new", F.lit(True)))
+        .groupBy(release.columns)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+    old, new = F.col("old"), F.col("new")
 
-    def marked(rows: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
-        return rows.select(*release.columns, in_old.alias("in_old"), in_new.alias("in_new"))
+    def times(action: str, copies: Column) -> Column:
+        return F.array_repeat(F.lit(action), copies.cast("int"))
 
-    old = marked(lookup(stored, delivered, key, "left"), F.lit(True), F.col("delivered").isNull())
-    new = marked(release, F.lit(False), F.lit(True))
-    action = F.when(~F.bool_or("in_old"), INSERTED).when(F.bool_or("in_new"), KEPT)
-    return old.union(new).groupBy(*release.columns).agg(action.otherwise(DELETED).alias("action"))
+    actions = times(KEPT, F.least(old, new)), times(INSERTED, new - old), times(DELETED, old - new)
+    changed_keys = compared.where(old != new).select(keys.columns).distinct()
+    return lookup(compared, changed_keys, keys.columns).select(
+        *release.columns, F.explode(F.concat(*actions)).alias("action")
+    )
 
 
 def dated_holdings(patents: DataFrame, patent_company: DataFrame) -> DataFrame:
@@ -77,19 +97,41 @@ def dated_holdings(patents: DataFrame, patent_company: DataFrame) -> DataFrame:
 
 
 def adjust_counts(counts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Bring ``patent_count`` per group up to date from the rows removed and added.
+    """The patch that brings ``patent_count`` per group up to date with the rows removed and added.
 
-    The other columns of ``counts`` are the group. A group that falls to zero is left out.
+    The other columns of ``counts`` are the group. A group that falls to zero is deleted.
     """
     group = [name for name in counts.columns if name != "patent_count"]
+    signed = [removed.withColumn("sign", F.lit(-1)), added.withColumn("sign", F.lit(1))]
+    moves = union_all(signed).groupBy(*group).agg(F.sum("sign").alias("move"))
+    moves = with_known_size(moves.where(F.col("move") != 0))
+    before = F.col("patent_count")
+    after = F.coalesce(before, F.lit(0)) + F.col("move")
+    action = F.when(before.isNull(), INSERTED).when(after == 0, DELETED).otherwise(UPDATED)
+    return moves.join(with_keys(counts, moves.select(group)), group, "left").select(
+        *group, after.alias("patent_count"), action.alias("action")
+    )
+
+
+def extend_ownership(
+    history: DataFrame, patents: DataFrame, owners: DataFrame, release: int
+) -> DataFrame:
+    """The patch by which each of ``patents`` takes exactly its ``owners`` in a numbered release.
+
+    The history has a row for each unbroken run of releases after which a company owns a patent. A
+    run that ends gets its ``to_release``. One that begins is ``transferred`` if another ends.
+    """
+    pair, delivered = ["patent_id", "company_id"], patents.select("patent_id")
+    running = with_keys(history.where(F.col("to_release").isNull()), delivered)
+    owning = with_keys(owners.select(pair).dropna(), delivered).distinct()
+    compared = with_known_size(running.join(owning.withColumn("owns", F.lit(True)), pair, "full"))
+
+    ended = compared.where(F.col("owns").isNull())
+    losers = ended.select("patent_id", F.lit(True).alias("lost_owner")).distinct()
+    begun = lookup(compared.where(F.col("from_release").isNull()), losers, "patent_id", "left")
+    beginning = {"from_release": F.lit(release), "transferred": F.col("lost_owner").isNotNull()}
     changes = [
-        rows.select(*group, F.lit(sign).alias("patent_count"))
-        for rows, sign in ((removed, -1), (added, 1))
+        ended.withColumns({"to_release": F.lit(release), "action": F.lit(UPDATED)}),
+        begun.withColumns({**beginning, "action": F.lit(INSERTED)}),
     ]
-    return (
-        counts.unionByName(changes[0])
-        .unionByName(changes[1])
-        .groupBy(*group)
-        .agg(F.sum("patent_count").alias("patent_count"))
-        .where(F.col("patent_count") > 0)
-    )
+    return union_all(changes).select(*history.columns, "action")

@@ -15,20 +15,16 @@ from patentloom.runtime.parallelism import spread
 SHORTEST_TEXT = 5
 
 
-def text_corpus(patents: DataFrame, n: int | None = None) -> DataFrame:
-    """The patents with enough text, title and abstract joined in ``text``.
-
-    All of them by default; ``n`` takes the first by id, for a quick look.
-    """
+def text_corpus(patents: DataFrame) -> DataFrame:
+    """The patents with enough text, title and abstract joined in ``text``."""
     has_text = F.length(F.trim(join_with_space("title", "abstract"))) >= SHORTEST_TEXT
-    corpus = patents.where(has_text).select(
+    return patents.where(has_text).select(
         "patent_id",
         null_as_empty("title").alias("title"),
         null_as_empty("abstract").alias("abstract"),
         "year",
         F.trim(join_with_space(strip("title"), strip("abstract"))).alias("text"),
     )
-    return corpus if n is None else corpus.orderBy("patent_id").limit(n)
 
 
 def with_terms(corpus: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:

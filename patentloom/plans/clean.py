@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Cleaned:
-    """Cleaned tables by name, and how many rows each lost so that all of them are consistent."""
+    """Cleaned tables by name, and how many rows each lost, to a cap or for consistency."""
 
     tables: Mapping[str, DataFrame]
     dropped_rows: Mapping[str, int] = field(default_factory=dict)
@@ -36,15 +36,18 @@ def build_tables(
     """Build tables that satisfy every constraint, opening only the feeds that ``settings`` need."""
     records, cap = require_feed(source, feeds.PATENTS), settings.max_patents
     patents = materialize(cleaning.clean_patents(records, settings.window))
-    if cap is not None and patents.count() > cap:
+    dropped_rows = {}
+    if cap is not None and (cleaned := patents.count()) > cap:
         patents = materialize(stratified_sample(patents, "year", "patent_id", cap, settings.seed))
+        dropped_rows["patents"] = cleaned - patents.count()
+        log.warning("the cap sampled away %d of %d patents", dropped_rows["patents"], cleaned)
 
     sides = [
         _real_inventors if settings.real_inventors else _synthetic_inventors,
         _real_companies if settings.real_companies else _synthetic_companies,
         *([_classes] if settings.classifications else []),
     ]
-    tables, dropped_rows = {"patents": patents}, {}
+    tables = {"patents": patents}
     for side in for_each(spark, sides, lambda build: build(source, patents, settings)).values():
         tables |= side.tables
         dropped_rows |= side.dropped_rows
@@ -58,7 +61,7 @@ def clean_and_stage(
     """Replace the staging area with newly built tables, and return each one's dropped rows."""
     cleaned = build_tables(spark, source, settings)
     folder = write_staged(spark, cleaned.tables, staging_dir)
-    log.info("staged in %s; rows dropped for consistency: %s", folder, cleaned.dropped_rows)
+    log.info("staged in %s; rows dropped: %s", folder, cleaned.dropped_rows)
     return cleaned.dropped_rows
 
 

@@ -5,6 +5,8 @@ Each run that finds new archives adds one commit to the landing folder::
     records/feed=<feed>/   the records, with their header and source position
     manifest/              one row per archive, with its status and counts
     quarantine/            the deliveries that could not be read, with the reason
+
+A file that is replaced under its old name lands again, which retires its earlier records.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.operators.relational.dedup import keep_first
+from patentloom.operators.relational.joins import without_keys
 from patentloom.runtime.scratch import scratch_scope
 from patentloom.sources import unzip
 from patentloom.sources.archives import ARCHIVE_KEY, Unpacked, unpack_archives
@@ -22,18 +26,20 @@ from patentloom.sources.feeds import Feed
 
 log = logging.getLogger(__name__)
 
+_KEY_SCHEMA = "archive_id bigint, feed string, file_name string"
 _RECORD_SCHEMA = """
-    archive_id bigint, line_no bigint, record_no bigint,
-    header array<string>, fields array<string>, padded boolean
+    archive_id bigint, file_name string, commit int, layout bigint, line_no bigint,
+    record_no bigint, header array<string>, fields array<string>, padded boolean
 """
-_MANIFEST_SCHEMA = """
-    archive_id bigint, feed string, delivered_at timestamp, status string, reason string,
-    member string, header array<string>, records bigint, short_records bigint, long_records bigint
+_MANIFEST_SCHEMA = f"""
+    {_KEY_SCHEMA}, version string, commit int, delivered_at timestamp, status string, reason string,
+    member string, header array<string>, layout bigint,
+    records bigint, short_records bigint, long_records bigint
 """
-_QUARANTINE_SCHEMA = """
-    archive_id bigint, feed string, delivered_at timestamp, status string, reason string,
-    path string, content binary
+_QUARANTINE_SCHEMA = f"""
+    {_KEY_SCHEMA}, delivered_at timestamp, status string, reason string, path string, content binary
 """
+_COUNTS = ["records", "short_records", "long_records"]
 
 
 class LandingZone:
@@ -50,24 +56,34 @@ class LandingZone:
         Records, manifest and quarantine appear together, so a stopped run leaves no trace that a
         reader could see, and the next run does its archives again.
         """
-        if self.log.latest():
-            deliveries = deliveries.join(self.manifest(), ARCHIVE_KEY, "left_anti")
+        if "version" not in deliveries.columns:
+            deliveries = deliveries.withColumn("version", F.lit(""))
+        deliveries, number = _keyed(deliveries), self.log.next_number()
+        if number > 1:
+            deliveries = deliveries.join(_keyed(self.manifest()), ["key", "version"], "left_anti")
         if deliveries.isEmpty():
             return False
 
         unpacked = unpack_archives(deliveries)
-        records = unpacked.records
-        with self.log.commit() as folder:
+        records = unpacked.named_records().withColumn("commit", F.lit(number))
+        archives = _keyed(unpacked.archives).withColumn("commit", F.lit(number))
+        problems = archives.where(F.col("reason").isNotNull()).select("key", "status", "reason")
+        with self.log.commit(number) as folder:
             records.write.parquet(f"{folder}/records", partitionBy="feed")
             written = self.spark.read.schema(records.schema).parquet(f"{folder}/records")
-            _manifest_of(unpacked.archives, written).write.parquet(f"{folder}/manifest")
-            deliveries.join(unpacked.problems(), ARCHIVE_KEY).write.parquet(f"{folder}/quarantine")
+            versioned = archives.join(deliveries.select("key", "version"), "key")
+            _manifest_of(versioned, written).write.parquet(f"{folder}/manifest")
+            deliveries.join(problems, "key").drop("key").write.parquet(f"{folder}/quarantine")
         return True
 
-    def manifest(self) -> DataFrame:
-        """One row for every archive seen so far."""
+    def history(self) -> DataFrame:
+        """One row for every delivery seen so far, with the ``commit`` that landed it."""
         return self.log.read_all("manifest", _MANIFEST_SCHEMA)
 
+    def manifest(self) -> DataFrame:
+        """The :meth:`history` without the deliveries that have since been replaced."""
+        return keep_first(self.history(), ARCHIVE_KEY, -F.col("commit"))
+
     def quarantine(self) -> DataFrame:
         """The rejected deliveries, each with its ``content`` or its ``path``."""
         return self.log.read_all("quarantine", _QUARANTINE_SCHEMA)
@@ -86,12 +102,16 @@ class LandingZone:
         )
 
     def contents(self, feed: Feed) -> Unpacked:
-        """The landed archives and records of one feed."""
-        records = self.log.read_all(f"records/feed={feed.name}", _RECORD_SCHEMA)
-        return Unpacked(
-            archives=self.manifest().where(F.col("feed") == feed.name),
-            records=records.withColumn("feed", F.lit(feed.name)),
-        )
+        """The current archives of one feed, and their records."""
+        of_feed, landing = F.col("feed") == feed.name, ["archive_id", "file_name", "commit"]
+        archives = self.manifest().where(of_feed)
+        with_records = archives.where(F.col("records") + F.col("long_records") > 0)
+        commits = [number for (number,) in with_records.select("commit").distinct().collect()]
+        records = self.log.read_all(f"records/feed={feed.name}", _RECORD_SCHEMA, commits)
+        if self.log.next_number() > 2:
+            in_those = self.history().where(of_feed & F.col("commit").isin(commits))
+            records = without_keys(records, in_those.select(landing).exceptAll(archives[landing]))
+        return Unpacked(archives, records.withColumn("feed", F.lit(feed.name)))
 
     def feed(self, feed: Feed) -> DataFrame | None:
         """The zone as a :data:`~patentloom.sources.feeds.FeedSource`; warns of skipped archives."""
@@ -104,14 +124,20 @@ class LandingZone:
             )
         if skipped == archives:
             return None
-        row_no = F.struct("archive_id", "record_no").alias("row_no")
+        # Two files that claim one number get a fixed order from their names.
+        row_no = F.struct("archive_id", F.xxhash64("file_name"), "record_no").alias("row_no")
         return contents.conform(feed).select(row_no, *(column.name for column in feed.columns))
 
 
+def _keyed(archives: DataFrame) -> DataFrame:
+    """Add the identity as one ``key``, which also matches where a file has no feed."""
+    return archives.withColumn("key", F.struct(*ARCHIVE_KEY))
+
+
 def _manifest_of(archives: DataFrame, records: DataFrame) -> DataFrame:
     counts = records.groupBy(*ARCHIVE_KEY).agg(
         F.count("record_no").alias("records"),
         F.count_if("padded").alias("short_records"),
         F.count_if(F.col("record_no").isNull()).alias("long_records"),
     )
-    return archives.join(counts, ARCHIVE_KEY, "left").fillna(0)
+    return archives.join(counts, ARCHIVE_KEY, "left").fillna(0, _COUNTS).drop("key")

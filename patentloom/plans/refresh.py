@@ -10,7 +10,9 @@ from patentloom.plans import report
 from patentloom.plans.clean import clean_and_stage
 from patentloom.plans.landing import LandingZone
 from patentloom.plans.load import load_strictly
-from patentloom.settings import DEFAULT_SETTINGS, Settings
+from patentloom.plans.releases import clean_release, merge_release
+from patentloom.runtime.scratch import scratch_scope
+from patentloom.settings import ALL_REAL, DEFAULT_SETTINGS, Settings
 from patentloom.sources.feeds import FeedSource
 from patentloom.sources.staging import read_staged
 from patentloom.sources.warehouse import Warehouse
@@ -53,6 +55,15 @@ def refresh_from_feeds(
     publish_reports(workspace)
 
 
+@scratch_scope()
+def merge_from_feeds(
+    workspace: Workspace, source: FeedSource, settings: Settings = ALL_REAL
+) -> None:
+    """Merge one further release into the warehouse, and bring the reports up to date."""
+    merge_release(workspace.warehouse, clean_release(workspace.spark, source, settings))
+    publish_reports(workspace)
+
+
 def publish_reports(workspace: Workspace) -> None:
     """Replace the CSV reports, the JSON summary and the chart series from the warehouse."""
     tables = workspace.warehouse.tables()

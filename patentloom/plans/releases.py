@@ -1,78 +1,211 @@
 """Jobs that apply a new release to stored tables instead of rebuilding them.
 
-Each job is one commit, so a stop leaves either the old state or the new one.
+Each job is one commit, of only the rows that changed, so a stop leaves either the old state or the
+new one. A release that is applied twice changes nothing the second time.
 """
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.strings import is_filled
-from patentloom.model import empty_frame
-from patentloom.operators import merging
-from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.model import STAGED_TABLES, Tables
+from patentloom.operators import merging, quality
+from patentloom.operators.relational.joins import with_keys
+from patentloom.operators.relational.sets import row_counts
+from patentloom.plans.clean import build_tables
+from patentloom.runtime.parallelism import for_each
 from patentloom.runtime.scratch import materialize, scratch_scope
-from patentloom.sources.commits import StoredTable
+from patentloom.settings import ALL_REAL, Settings
+from patentloom.sources.feeds import FeedSource
+from patentloom.sources.patches import PatchedTables, Stored, Version
+from patentloom.sources.warehouse import COMPANY_YEAR_COUNTS, STORED, Warehouse
+
+log = logging.getLogger(__name__)
+
+
+class TableChange(NamedTuple):
+    """What a merge did to one table."""
 
-CHANGE_LOG = "changes"
+    table_name: str
+    inserted: int
+    updated: int
+    deleted: int
+    rows_after: int
 
 
-def upsert_patents(table: StoredTable, release: DataFrame) -> None:
-    """Merge cleaned patents. Each row's ``action`` says what this merge did to it."""
-    table.replace(merging.upsert(table.read(), release, "patent_id"))
+@scratch_scope()
+def upsert_patents(store: PatchedTables, release: DataFrame) -> Version:
+    """Merge cleaned patents into the store's ``patents``."""
+    patch = merging.upsert(store.current().read("patents"), materialize(release), "patent_id")
+    return store.write_changes({"patents": patch})
 
 
-def upsert_inventors(table: StoredTable, release: DataFrame) -> None:
+@scratch_scope()
+def upsert_inventors(store: PatchedTables, release: DataFrame) -> Version:
     """Merge the named ones of a release's inventors, never losing a known country."""
-    named = release.where(is_filled("name"))
-    table.replace(merging.upsert(table.read(), named, "inventor_id", remember=["country"]))
+    stored, named = store.current().read("inventors"), materialize(release.where(is_filled("name")))
+    patch = merging.upsert(stored, named, "inventor_id", remember=["country"])
+    return store.write_changes({"inventors": patch})
+
+
+@scratch_scope()
+def replace_patent_classes(store: PatchedTables, release: DataFrame) -> Version:
+    """Give each patent that the release classifies exactly its delivered classes."""
+    stored, release = store.current().read("patent_cpc"), materialize(release)
+    patch = merging.replace_groups(stored, release, release.select("patent_id").distinct())
+    return store.write_changes({"patent_cpc": patch})
+
+
+def clean_release(spark: SparkSession, source: FeedSource, settings: Settings = ALL_REAL) -> Tables:
+    """A release cleaned on its own, less the rows that a load would set aside."""
+    cleaned = quality.as_loaded(Tables.of(spark, build_tables(spark, source, settings).tables))
 
+    def accepted(name: str) -> DataFrame:
+        return materialize(quality.screen(cleaned, name).accepted)
 
-def replace_patent_classes(table: StoredTable, release: DataFrame) -> DataFrame:
-    """Give each delivered patent exactly its delivered classes, and log what changed.
+    return Tables.of(spark, for_each(spark, STAGED_TABLES, accepted))
 
-    Returns every row of the old and the new table with its ``action``.
+
+@scratch_scope()
+def merge_release(warehouse: Warehouse, release: Tables) -> list[TableChange]:
+    """Merge a :func:`clean_release` into all tables of a warehouse and its company-year counts.
+
+    Patents, inventors and companies are inserted or updated, and never deleted. Each delivered
+    patent takes exactly its delivered links, and its delivered classes if it has any. As both sides
+    satisfy every constraint, so does the result.
     """
-    compared = materialize(merging.replace_groups(table.read(), release, "patent_id"))
-    table.replace(
-        compared.where(F.col("action") != merging.DELETED).drop("action"),
-        **{CHANGE_LOG: compared.where(F.col("action") != merging.KEPT)},
-    )
-    return compared
+    if COMPANY_YEAR_COUNTS not in warehouse.current():
+        _store_first_counts(warehouse)
+    stored, delivered = warehouse.tables(), release.patents.select("patent_id")
+    replaced = {
+        "patent_inventor": delivered,
+        "patent_company": delivered,
+        "patent_cpc": release.patent_cpc.select("patent_id").distinct(),
+    }
+
+    def patch_of(name: str) -> DataFrame:
+        if name in replaced:
+            return merging.replace_groups(stored[name], release[name], replaced[name])
+        if name != COMPANY_YEAR_COUNTS:
+            return merging.upsert(stored[name], release[name], *STORED[name].key)
+        years = with_keys(stored.patents.select("patent_id", "year"), delivered)
+        redated = merging.upsert(years, release.patents.select(years.columns), "patent_id")
+        return merging.adjust_counts(
+            warehouse.company_year_counts(),
+            removed=merging.dated_holdings(years, with_keys(stored.patent_company, delivered)),
+            added=merging.dated_holdings(
+                merging.patched(years, [redated], ["patent_id"]), release.patent_company
+            ),
+        )
+
+    names = [*STAGED_TABLES, COMPANY_YEAR_COUNTS]
+    merged = warehouse.write_changes(for_each(warehouse.spark, names, patch_of))
+    changes = _table_changes(merged, names)
+    log.info("merged %s", changes)
+    return changes
+
+
+def _store_first_counts(warehouse: Warehouse) -> None:
+    counts = warehouse.company_year_counts().withColumn("action", F.lit(merging.INSERTED))
+    warehouse.write_changes({COMPANY_YEAR_COUNTS: counts})
+
+
+def _table_changes(merged: Version, names: list[str]) -> list[TableChange]:
+    by_action = row_counts({name: merged.last_changes(name) for name in names}, "action").collect()
+    counts = {(name, row.action): row[name] for row in by_action for name in names}
+    sizes = row_counts({name: merged.read(name) for name in names}).first()
+    actions = merging.INSERTED, merging.UPDATED, merging.DELETED
+    return [
+        TableChange(name, *(counts.get((name, action), 0) for action in actions), sizes[name])
+        for name in names
+    ]
 
 
 class CompanyYearCounts:
-    """Stored numbers of patents per company and year, kept current release by release.
+    """Numbers of patents per company and year, kept current for tables outside a warehouse.
 
     The holdings behind the counts are stored with them. A release takes back what its patents
     contributed before and adds what they contribute now, so applying it twice counts it once.
     """
 
-    _COUNTS = "counts"
-
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._no_counts = empty_frame(spark, "company_id string, year int, patent_count bigint")
-        self._holdings = StoredTable(
-            root, empty_frame(spark, "patent_id string, company_id string, year int")
-        )
+        holdings = Stored("patent_id string, company_id string, year int", ["patent_id"])
+        tables = {"holdings": holdings, "counts": STORED[COMPANY_YEAR_COUNTS]}
+        self._store = PatchedTables(spark, root, tables)
 
     def is_stored(self) -> bool:
         """Whether any release has been applied yet."""
-        return self._holdings.log.latest() is not None
+        return self._store.log.latest() is not None
 
     def read(self) -> DataFrame:
         """The current ``company_id, year, patent_count``, unaffected by later releases."""
-        return self._holdings.read_companion(self._COUNTS) if self.is_stored() else self._no_counts
+        return self._store.current().read("counts")
 
     @scratch_scope()
     def apply_release(self, patents: DataFrame, patent_company: DataFrame) -> None:
         """Give each of ``patents`` its year from there and exactly its owners in the links."""
-        holdings = self._holdings.read()
         delivered = materialize(patents.select("patent_id", "year"))
-        hot = HotKeys(holdings, "patent_id")
-        withdrawn = lookup(holdings, delivered.drop("year"), "patent_id", "left_semi", hot)
-        untouched = lookup(holdings, delivered.drop("year"), "patent_id", "left_anti", hot)
-        added = materialize(merging.dated_holdings(delivered, patent_company))
-        counts = merging.adjust_counts(self.read(), withdrawn, added)
-        self._holdings.replace(untouched.unionByName(added), **{self._COUNTS: counts})
+        holdings = materialize(merging.dated_holdings(delivered, patent_company))
+        if not self.is_stored():
+            counts = holdings.groupBy("company_id", "year").agg(F.count("*").alias("patent_count"))
+            self._store.write_whole({"holdings": holdings, "counts": counts})
+            return
+        held = self._store.current().read("holdings")
+        moved = materialize(merging.replace_groups(held, holdings, delivered.select("patent_id")))
+        removed = moved.where(F.col("action") == merging.DELETED)
+        added = moved.where(F.col("action") == merging.INSERTED)
+        counts = merging.adjust_counts(self.read(), removed, added)
+        self._store.write_changes({"holdings": moved, "counts": counts})
+
+
+class OwnershipHistory:
+    """Who owned each patent from release to release.
+
+    A row is one unbroken run of a company's ownership: its ``from_release``, the ``to_release``
+    that ended it or null, and whether the patent was ``transferred`` from another owner.
+    """
+
+    _RUNS = Stored(
+        "patent_id string, company_id string, "
+        "from_release int, to_release int, transferred boolean",
+        ["patent_id", "company_id", "from_release"],
+    )
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._store = PatchedTables(spark, root, {"runs": self._RUNS})
+
+    def read(self) -> DataFrame:
+        """All runs so far."""
+        return self._store.current().read("runs")
+
+    def owners_after(self, release: int) -> DataFrame:
+        """``patent_id, company_id`` as they stood after a release."""
+        ended = F.coalesce(F.col("to_release") <= release, F.lit(False))
+        runs = self.read().where((F.col("from_release") <= release) & ~ended)
+        return runs.select("patent_id", "company_id")
+
+    def last_release(self) -> int | None:
+        """The latest release that changed anything."""
+        return self.read().agg(F.max(F.coalesce("to_release", "from_release"))).first()[0]
+
+    @scratch_scope()
+    def apply_release(self, release: int, patents: DataFrame, owners: DataFrame) -> None:
+        """Give each of ``patents`` exactly its ``owners``, possibly none.
+
+        Raises:
+            ValueError: If a later release has been applied already.
+        """
+        last = self.last_release()
+        if last is not None and release < last:
+            raise ValueError(f"release {release} cannot follow release {last}")
+        delivered = materialize(patents.select("patent_id").distinct())
+        patch = merging.extend_ownership(self.read(), delivered, owners, release)
+        if last is None:
+            self._store.write_whole({"runs": patch.drop("action")})
+        else:
+            self._store.write_changes({"runs": patch})

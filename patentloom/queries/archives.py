@@ -22,7 +22,7 @@ def read_patent_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The four wanted columns of the zipped patent feed. Archives that lack one are reported."""
-    return _unpack(spark, data_dir, output_dir, PATENTS).conform(PATENTS).drop("feed")
+    return _unpack(spark, data_dir, output_dir, PATENTS).conform(PATENTS).drop("feed", "file_name")
 
 
 def conform_feed_columns(

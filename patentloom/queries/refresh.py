@@ -15,7 +15,7 @@ from patentloom.plans.refresh import Workspace, refresh_from_archives, refresh_f
 from patentloom.queries import cleaning
 from patentloom.runtime.parallelism import for_each
 from patentloom.runtime.scratch import new_folder
-from patentloom.settings import ALL_REAL, DEFAULT_SETTINGS, Settings
+from patentloom.settings import ALL_REAL, QUICK_LOOK, Settings
 from patentloom.sources.datasets import DataFolder, open_tables
 from patentloom.sources.staging import read_staged, write_staged
 
@@ -33,9 +33,9 @@ def full_refresh_default_mode(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = DEFAULT_SETTINGS,
+    settings: Settings = QUICK_LOOK,
 ) -> DataFrame:
-    """Take the landed feeds to reports with stand-in entities, and count the warehouse by year."""
+    """Take a sample of patents to reports with stand-in entities; count the warehouse by year."""
     workspace = Workspace(spark, output_dir or new_folder(spark, "refresh"))
     refresh_from_feeds(workspace, DataFolder(spark, data_dir).feed_if_landed, settings)
 
@@ -88,7 +88,7 @@ def clean_and_stage_mixed_modes(
     """Stage with only the inventors real, then only the companies, and count the written rows."""
     root = output_dir or new_folder(spark, "staging")
     source = DataFolder(spark, data_dir).feed_if_landed
-    unclassified = Settings(max_patents=None, classifications=False)
+    unclassified = Settings(classifications=False)
     real_and_synthetic_links = {
         "real_inventors": ("patent_inventor", "patent_company"),
         "real_companies": ("patent_company", "patent_inventor"),

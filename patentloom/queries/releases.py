@@ -1,30 +1,54 @@
-"""Applying the landed release to the staged tables, which are themselves never changed."""
+"""Applying releases to a copy of the staged tables, which are themselves never changed.
+
+Called again with the same ``output_dir``, a query goes on from what it stored there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patentloom.model import STAGED_TABLES
+from patentloom.operators import merging
+from patentloom.operators.cleaning import clean_patents
+from patentloom.operators.relational.joins import lookup
 from patentloom.plans import releases
 from patentloom.plans.backfill import Backfill
+from patentloom.plans.load import load_with_quarantine
+from patentloom.plans.refresh import Workspace, publish_reports
 from patentloom.queries import cleaning
-from patentloom.runtime.scratch import new_folder
+from patentloom.runtime.parallelism import for_each
+from patentloom.runtime.scratch import new_folder, scratch_scope
 from patentloom.settings import YearWindow
 from patentloom.sources import feeds
-from patentloom.sources.commits import StoredTable
-from patentloom.sources.datasets import DataFolder, open_tables
+from patentloom.sources.datasets import LANDED_RELEASE, NEXT_RELEASE, DataFolder, open_tables
+from patentloom.sources.patches import PatchedTables, Version
+from patentloom.sources.warehouse import STORED
 
 BACKFILL_YEARS = YearWindow(2015, 2024)
+RELEASES = {1: LANDED_RELEASE, 2: NEXT_RELEASE}
+
+
+def _store_of(name: str, first_rows: DataFrame, output_dir: str | None) -> PatchedTables:
+    spark = first_rows.sparkSession
+    store = PatchedTables(spark, output_dir or new_folder(spark, name), STORED)
+    if name not in store.current():
+        store.write_whole({name: first_rows})
+    return store
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> StoredTable:
-    return StoredTable(output_dir or new_folder(spark, name), open_tables(spark, data_dir)[name])
+def _with_actions(merged: Version, name: str, otherwise: str) -> DataFrame:
+    """A table's last patch, and the rows that it left alone with the action ``otherwise``."""
+    changes, key = merged.last_changes(name), STORED[name].key
+    others = lookup(merged.before_last_changes(name), changes.select(*key), key, "left_anti")
+    return changes.unionByName(others.withColumn("action", F.lit(otherwise)), True)
 
 
 def upsert_patents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the release's patents into the stored ones, and return the merged table."""
-    table = _stored(spark, data_dir, "patents", output_dir)
-    releases.upsert_patents(table, cleaning.clean_patents(spark, data_dir))
-    return table.read()
+    store = _store_of("patents", open_tables(spark, data_dir).patents, output_dir)
+    merged = releases.upsert_patents(store, cleaning.clean_patents(spark, data_dir))
+    return _with_actions(merged, "patents", merging.UNCHANGED)
 
 
 UPSERT_PATENTS_SQL = f"""
@@ -47,9 +71,12 @@ def upsert_inventors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the release's inventors into the stored ones, and return the merged table."""
-    table = _stored(spark, data_dir, "inventors", output_dir)
-    releases.upsert_inventors(table, cleaning.clean_inventors(spark, data_dir))
-    return table.read()
+    store = _store_of("inventors", open_tables(spark, data_dir).inventors, output_dir)
+    merged = releases.upsert_inventors(store, cleaning.clean_inventors(spark, data_dir))
+    as_before = F.when(F.col("action") == merging.UNCHANGED, F.col("country"))
+    return _with_actions(merged, "inventors", merging.UNCHANGED).withColumn(
+        "previous_country", as_before.otherwise(F.col("previous_country"))
+    )
 
 
 UPSERT_INVENTORS_SQL = f"""
@@ -67,8 +94,10 @@ def replace_patent_classes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the classes of each reclassified patent, and say what became of every row."""
-    table = _stored(spark, data_dir, "patent_cpc", output_dir)
-    return releases.replace_patent_classes(table, cleaning.clean_cpc(spark, data_dir))
+    classes = open_tables(spark, data_dir).patent_cpc.dropna(subset="patent_id").distinct()
+    store = _store_of("patent_cpc", classes, output_dir)
+    merged = releases.replace_patent_classes(store, cleaning.clean_cpc(spark, data_dir))
+    return _with_actions(merged, "patent_cpc", merging.KEPT)
 
 
 REPLACE_PATENT_CLASSES_SQL = f"""
@@ -111,6 +140,65 @@ SELECT company_id, year,
 FROM (SELECT *, false AS is_later FROM earlier UNION ALL SELECT *, true FROM later) GROUP BY ALL"""
 
 
+@scratch_scope()
+def merge_releases_into_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a warehouse, merge both releases and the last one again, and publish the reports."""
+    workspace = Workspace(spark, output_dir or new_folder(spark, "merges"))
+    staged = open_tables(spark, data_dir)
+    load_with_quarantine({name: staged[name] for name in STAGED_TABLES}, workspace.warehouse)
+    sources = {n: DataFolder(spark, data_dir, RELEASES[n]).feed_if_landed for n in RELEASES}
+    cleaned = for_each(spark, RELEASES, lambda n: releases.clean_release(spark, sources[n]))
+    changes = [
+        (merge_no, *change)
+        for merge_no, release in enumerate([*RELEASES, max(RELEASES)], start=1)
+        for change in releases.merge_release(workspace.warehouse, cleaned[release])
+    ]
+    publish_reports(workspace)
+    counts = "inserted bigint, updated bigint, deleted bigint, rows_after bigint"
+    return spark.createDataFrame(changes, f"merge_no int, table_name string, {counts}")
+
+
+def patent_ownership_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each unbroken run of a company's ownership, from the staged links through both releases."""
+    history = releases.OwnershipHistory(spark, output_dir or new_folder(spark, "ownership"))
+    last = history.last_release()
+    if last is None:
+        links = open_tables(spark, data_dir).patent_company
+        history.apply_release(0, patents=links, owners=links)
+    for number, release in RELEASES.items():
+        if number >= (last or 0):
+            folder = DataFolder(spark, data_dir, release)
+            patents = clean_patents(folder.feed(feeds.PATENTS))
+            history.apply_release(number, patents, folder.feed(feeds.OWNER_LINKS))
+    return history.read()
+
+
+def _owners_after_sql(before: str, prefix: str) -> str:
+    """SQL for the owners once the release whose tables have this prefix is applied to others."""
+    patents, links = cleaning.CLEAN_PATENTS_SQL, cleaning.COMPANY_LINKS_SQL
+    after = f"FROM {before} ANTI JOIN ({patents}) USING (patent_id) UNION FROM ({links})"
+    return after.replace("raw_", prefix)
+
+
+PATENT_OWNERSHIP_HISTORY_SQL = f"""
+WITH r0 AS (SELECT DISTINCT * FROM patent_company WHERE COLUMNS(*) IS NOT NULL),
+r1 AS ({_owners_after_sql("r0", "raw_")}), r2 AS ({_owners_after_sql("r1", "next_")}),
+states AS (SELECT *, 0 AS n FROM r0 UNION ALL SELECT *, 1 FROM r1 UNION ALL SELECT *, 2 FROM r2),
+runs AS (
+    SELECT patent_id, company_id, min(n) AS from_release, nullif(max(n) + 1, 3) AS to_release
+    FROM (
+        SELECT *, n - rank() OVER (PARTITION BY patent_id, company_id ORDER BY n) AS run FROM states
+    ) GROUP BY patent_id, company_id, run
+)
+SELECT *, EXISTS (
+    FROM runs lost WHERE lost.patent_id = runs.patent_id AND lost.to_release = runs.from_release
+) AS transferred FROM runs"""
+
+
 def backfill_years_with_restart(
     spark: SparkSession,
     data_dir: str,

@@ -46,7 +46,7 @@ class Settings:
     """
 
     window: YearWindow = DEFAULT_WINDOW
-    max_patents: int | None = 100_000
+    max_patents: int | None = None
     real_inventors: bool = False
     real_companies: bool = False
     classifications: bool = True
@@ -56,4 +56,5 @@ class Settings:
 
 
 DEFAULT_SETTINGS = Settings()
-ALL_REAL = Settings(max_patents=None, real_inventors=True, real_companies=True)
+QUICK_LOOK = Settings(max_patents=100_000)
+ALL_REAL = Settings(real_inventors=True, real_companies=True)

@@ -1,27 +1,26 @@
 """Zipped tab-separated feeds as DataFrames.
 
-A *delivery* is a row with ``archive_id``, ``feed``, ``delivered_at`` and either the zip file's
-``content`` or its ``path``. Within a feed, ``archive_id`` is unique and gives the source order.
+A *delivery* is a row with ``archive_id``, ``feed``, ``file_name``, ``delivered_at`` and either the
+zip file's ``content`` or its ``path``. The first three identify it, and within a feed
+``archive_id`` gives the source order.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from patentloom.functions.strings import empty_as_null
-from patentloom.operators.relational.joins import lookup
+from patentloom.operators.relational.joins import lookup, without_keys
 from patentloom.runtime.parallelism import spread, task_count
 from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import with_known_size
 from patentloom.sources import unzip
 from patentloom.sources.commits import CommitLog
 from patentloom.sources.feeds import Feed
@@ -31,10 +30,8 @@ log = logging.getLogger(__name__)
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(unzip)
 
-ARCHIVE_KEY = ["archive_id", "feed"]
+ARCHIVE_KEY = list(unzip.KEY)
 
-# ``<archive_id>-<feed>.tsv.zip``; a file without a number is archive 0 of its feed.
-_FILE_NAME = r"/(?:([0-9]+)-)?([^/._][^/]*)\.tsv\.zip\z"
 _PLAIN_FIELD = r'(?:"[^"\t]*+"|[^"\t]*+)'
 _PLAIN_LINE = rf"\A{_PLAIN_FIELD}(?:\t{_PLAIN_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({unzip.QUOTED_TEXT})"(.*)'
@@ -46,8 +43,8 @@ class Unpacked:
 
     Attributes:
         archives: One row per delivery, with its ``status``, the ``reason`` for a rejection, and
-            the chosen ``member`` and its ``header`` as an array.
-        records: The records of the usable archives, ``fields`` padded or cut to the ``header``.
+            the chosen ``member``, its ``header`` as an array, and that header's digest, ``layout``.
+        records: The records of the usable archives, ``fields`` padded or cut to their ``layout``.
             ``line_no`` counts all records of an archive from 0. ``record_no`` counts only those
             that are not longer than the header, and is null for the others. ``padded`` marks
             those that were shorter.
@@ -59,24 +56,29 @@ class Unpacked:
     def conform(self, *feeds: Feed) -> DataFrame:
         """The records of these feeds under their fixed column names.
 
-        Each archive is matched once by its own header, and gives no rows if that lacks a required
+        Each distinct header is matched once, and its archives give no rows if it lacks a required
         column. A column that belongs only to other feeds is null.
         """
         names = list(dict.fromkeys(column.name for feed in feeds for column in feed.columns))
         usable = F.col("reason").isNull() & F.col("feed").isin([feed.name for feed in feeds])
         layouts = self.verdicts(*feeds).where(usable)
         layouts = layouts.select(
-            *ARCHIVE_KEY, *(_position(name, feeds).alias(f"{name}_at") for name in names)
+            "feed", "layout", *(_position(name, feeds).alias(f"{name}_at") for name in names)
         )
         cut_feeds = [feed.name for feed in feeds if feed.keeps_long_records]
         number = F.when(F.col("feed").isin(cut_feeds), F.col("line_no"))
         records = self.records.select(
-            *ARCHIVE_KEY, number.otherwise(F.col("record_no")).alias("record_no"), "fields"
+            *ARCHIVE_KEY, "layout", "fields", F.coalesce(number, "record_no").alias("record_no")
         ).where(F.col("record_no").isNotNull())
-        return lookup(records, layouts, ARCHIVE_KEY).select(
-            "archive_id", "record_no", "feed", *(_value(name, feeds).alias(name) for name in names)
+        return lookup(records, with_known_size(layouts.distinct()), ["feed", "layout"]).select(
+            *ARCHIVE_KEY, "record_no", *(_value(name, feeds).alias(name) for name in names)
         )
 
+    def named_records(self) -> DataFrame:
+        """The records with their archive's ``header``."""
+        headers = self.archives.select("layout", "header").distinct()
+        return lookup(self.records, with_known_size(headers), "layout")
+
     def verdicts(self, *feeds: Feed) -> DataFrame:
         """Every archive, with a ``reason`` if it is rejected or lacks a column of its feed."""
         missing = _missing_columns(feeds)
@@ -117,23 +119,20 @@ def unpack_archives(deliveries: DataFrame) -> Unpacked:
     rows = materialize(deliveries.mapInArrow(unzip.unpack, from_arrow_schema(unzip.ROWS)))
 
     header = F.coalesce(_split_fields(F.col("header")), F.array())
-    # On its own this table has a known, small size, so joining the lines to it needs no shuffle.
     archives = materialize(
-        rows.where(F.col("status").isNotNull()).select(
-            *ARCHIVE_KEY, "delivered_at", "status", "reason", "member", header.alias("header")
-        )
+        rows.where(F.col("status").isNotNull())
+        .withColumn("header", header)
+        .select(*ARCHIVE_KEY, "delivered_at", "status", "reason", "member", "header", "layout")
     )
-    headers = archives.where(F.col("status") == unzip.LANDED).select(*ARCHIVE_KEY, "header")
-    lines = rows.where(F.col("status").isNull()).select(
-        *ARCHIVE_KEY, "line_no", "record_no", "line"
-    )
-    shortfall = F.size("header") - F.size("fields")
+    # An archive may turn out to be damaged after some of its lines have been written.
+    damaged = archives.where(F.col("status") == unzip.UNREADABLE).select(*ARCHIVE_KEY)
+    shortfall = F.col("width") - F.size("fields")
     padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), shortfall))
     records = (
-        lookup(lines, headers, ARCHIVE_KEY)
+        without_keys(rows.where(F.col("status").isNull()), damaged)
         .withColumn("fields", _split_fields(F.col("line")))
-        .withColumns({"fields": F.slice(padded, 1, F.size("header")), "padded": shortfall > 0})
-        .drop("line")
+        .withColumns({"fields": F.slice(padded, 1, F.col("width")), "padded": shortfall > 0})
+        .select(*ARCHIVE_KEY, "layout", "line_no", "record_no", "fields", "padded")
     )
     return Unpacked(archives, records)
 
@@ -147,43 +146,6 @@ def report_problems(problems: DataFrame, report_dir: str) -> None:
         log.warning("%d archives give no records; they are listed in %s", count, folder)
 
 
-def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``<archive_id>-<feed>.tsv.zip`` files of a folder, as deliveries with a ``path``.
-
-    Spark's own file sources would leave out empty files, which must be reported as unreadable.
-    """
-    inbox = str(inbox).rstrip("/") if ":/" in str(inbox) else os.path.abspath(inbox)
-    system, folder = unzip.locate(inbox)
-    found = [entry for entry in system.get_file_info(fs.FileSelector(folder)) if entry.is_file]
-    listing = {
-        "path": pa.array([f"{inbox}/{entry.base_name}" for entry in found], pa.string()),
-        "delivered_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
-    }
-    return _named_deliveries(spark.createDataFrame(pa.table(listing)))
-
-
-def watch_deliveries(spark: SparkSession, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The zip files that appear in a folder, as a stream of deliveries with a ``path``.
-
-    Each must appear complete, as by a rename. Unlike a listing, the stream never sees empty files.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    arrivals = spark.readStream.load(
-        str(inbox), "binaryFile", schema, maxFilesPerTrigger=files_per_batch
-    )
-    return _named_deliveries(arrivals.withColumnRenamed("modificationTime", "delivered_at"))
-
-
-def _named_deliveries(listing: DataFrame) -> DataFrame:
-    number = F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint")
-    return listing.where(F.col("path").rlike(_FILE_NAME)).select(
-        F.coalesce(number, F.lit(0)).alias("archive_id"),
-        F.regexp_extract("path", _FILE_NAME, 2).alias("feed"),
-        "delivered_at",
-        "path",
-    )
-
-
 def _split_fields(line: Column) -> Column:
     """A line's fields, unquoted, with empty ones as null."""
     line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -13,7 +13,7 @@ one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,10 @@ class CommitLog:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         return folder
 
+    def next_number(self) -> int:
+        """The number after that of the latest commit."""
+        return max(self.folders(), default=0) + 1
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Give a fresh folder to write to, and commit it if the block ends without an error.
@@ -56,45 +60,19 @@ class CommitLog:
             number: The commit's number, such as a year or a batch; by default the next one.
         """
         if number is None:
-            number = max(self.folders(), default=0) + 1
+            number = self.next_number()
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
         if number in self.folders():
             raise FileExistsError(f"{self.root} already has a commit {number}")
         files.create_marker(self.spark, f"{self.root}/{_MARKERS}/{name}")
 
-    def read_all(self, dataset: str, schema: StructType | str) -> DataFrame:
-        """The rows of the Parquet sub-folder ``dataset`` in all commits that have one."""
-        paths = (f"{folder}/{dataset}" for folder in self.folders().values())
-        present = [path for path in paths if files.exists(self.spark, path)]
-        if not present:
+    def read_all(
+        self, dataset: str, schema: StructType | str, numbers: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows of the Parquet sub-folder ``dataset`` in all commits, or the numbered ones."""
+        folders = self.folders()
+        paths = [f"{folders[one]}/{dataset}" for one in (folders if numbers is None else numbers)]
+        if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*present, recursiveFileLookup=True)
-
-
-class StoredTable:
-    """A Parquet table that is replaced whole or not at all.
-
-    Args:
-        root: Where the versions are kept.
-        initial: What the table holds until it is first replaced.
-    """
-
-    def __init__(self, root: str, initial: DataFrame) -> None:
-        self.log = CommitLog(initial.sparkSession, root)
-        self._initial = initial
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folder = self.log.latest()
-        return self.log.spark.read.parquet(f"{folder}/rows") if folder else self._initial
-
-    def read_companion(self, name: str) -> DataFrame:
-        """A dataset that was written together with the current rows."""
-        return self.log.spark.read.parquet(f"{self.log.current()}/{name}")
-
-    def replace(self, rows: DataFrame, **companions: DataFrame) -> None:
-        """Make ``rows`` current, in one commit with any companions, such as a change log."""
-        with self.log.commit() as folder:
-            for name, dataset in {"rows": rows, **companions}.items():
-                dataset.write.parquet(f"{folder}/{name}")
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StructType, TimestampType
 
@@ -38,8 +40,9 @@ SCHEMAS = {
     **{name: TABLE_SPECS[name].schema for name in STAGED_TABLES},
 }
 
-# Once landed, one table serves as both the link feed and the name feed of an entity.
-_LANDED_TABLES = {
+# The table of each feed. Once landed, one serves as both the link and the name feed of an entity.
+Release = Mapping[Feed, str]
+LANDED_RELEASE = {
     feeds.PATENTS: "raw_patent",
     feeds.LOCATIONS: "raw_location",
     feeds.INVENTOR_LINKS: "raw_inventor",
@@ -48,14 +51,19 @@ _LANDED_TABLES = {
     feeds.OWNER_NAMES: "raw_assignee",
     feeds.CLASSES: "raw_cpc",
 }
+NEXT_RELEASE = {
+    feed: table if feed == feeds.LOCATIONS else table.replace("raw_", "next_")
+    for feed, table in LANDED_RELEASE.items()
+}
 
 
 class DataFolder:
-    """Reads the zipped, landed and staged tables of one folder."""
+    """Reads the zipped, landed and staged tables of one folder; its feeds are ``release``'s."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, release: Release = LANDED_RELEASE) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._release = release
         self._opened: dict[str, DataFrame] = {}
 
     def _path(self, name: str) -> str:
@@ -73,11 +81,11 @@ class DataFolder:
 
     def feed(self, feed: Feed) -> DataFrame:
         """A landed feed under its fixed column names."""
-        return feeds.conform_columns(self.read_as_landed(_LANDED_TABLES[feed]), *feed.columns)
+        return feeds.conform_columns(self.read_as_landed(self._release[feed]), *feed.columns)
 
     def feed_if_landed(self, feed: Feed) -> DataFrame | None:
         """This folder as a :data:`~patentloom.sources.feeds.FeedSource`."""
-        is_landed = files.exists(self.spark, self._path(_LANDED_TABLES[feed]))
+        is_landed = files.exists(self.spark, self._path(self._release[feed]))
         return self.feed(feed) if is_landed else None
 
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:

@@ -6,20 +6,21 @@ records into fields, and all else, is left to Spark.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import itertools
 import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from typing import IO, Any
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
-LANDED, UNREADABLE, NO_TSV = "landed", "unreadable", "no_tsv"
+LANDED, UNREADABLE, NO_TSV, UNRECOGNISED = "landed", "unreadable", "no_tsv", "unrecognised"
 
 Delivery = dict[str, Any]
 Columns = dict[str, Sequence[Any]]
@@ -27,8 +28,8 @@ Columns = dict[str, Sequence[Any]]
 # How much is read, and handed to Spark, at a time. Many small archives share one batch.
 READ_CHARACTERS = 1 << 22
 _ROW_OVERHEAD = 256
-# A quote that stays open for this long is taken to be unclosed, rather than exhausting memory.
-LONGEST_RECORD = 1 << 28
+# Before a record may grow beyond this, the member is read ahead to see that its quotes all close.
+LONG_RECORD = 1 << 24
 
 # One field, in the syntax that Python and Java share. Only a leading quote opens a quoted part.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -36,6 +37,8 @@ FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^\t\n]*+'
 
 _BLANK_LINES = r"(?:\r?\n)*+"
 _HEADER = re.compile(rf"{_BLANK_LINES}({FIELD}(?:\t{FIELD})*+)\n")
+_WHOLE_FIELDS = re.compile(rf"(?:{FIELD}[\t\n])*+")
+_OPEN_QUOTE = re.compile(rf'"{QUOTED_TEXT}("?)')
 
 # All the ways in which the standard library reports a damaged, encrypted or undecodable member.
 _DAMAGE = (
@@ -49,11 +52,18 @@ _DAMAGE = (
     ValueError,
 )
 
-# A row is one record or, with a status, the verdict that follows an archive's records.
+# What tells one delivery from another.
+KEY = ("archive_id", "feed", "file_name")
+
+# A row is one record or, with a status, the verdict that follows an archive's records. Both carry
+# the ``layout``, a digest of the header, so that records need no join to their archive.
 ROWS = pa.schema(
     {
         "archive_id": pa.int64(),
         "feed": pa.string(),
+        "file_name": pa.string(),
+        "layout": pa.int64(),
+        "width": pa.int32(),
         "line_no": pa.int64(),
         "record_no": pa.int64(),
         "line": pa.string(),
@@ -92,11 +102,14 @@ def unpack(deliveries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpack_delivery(delivery: Delivery) -> Iterator[Columns]:
-    with _open(delivery) as file:
-        try:
-            verdict = yield from _unpack_archive(zipfile.ZipFile(file))
-        except _DAMAGE as damage:
-            verdict = {"status": UNREADABLE, "reason": str(damage) or "cut off"}
+    if delivery["feed"] is None:
+        verdict = {"status": UNRECOGNISED, "reason": "the name is not [<number>-]<feed>.tsv.zip"}
+    else:
+        with _open(delivery) as file:
+            try:
+                verdict = yield from _unpack_archive(zipfile.ZipFile(file))
+            except _DAMAGE as damage:
+                verdict = {"status": UNREADABLE, "reason": str(damage) or "cut off"}
     verdict["delivered_at"] = delivery["delivered_at"]
     yield {name: [value] for name, value in verdict.items()}
 
@@ -137,44 +150,74 @@ def _unpack_archive(archive: zipfile.ZipFile) -> Generator[Columns, None, dict[s
     if member is None:
         return {"status": NO_TSV, "reason": "no member name ends in .tsv"}
 
+    def open_text() -> IO[str]:
+        return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="")
+
     lines_seen, record_numbers = 0, itertools.count()
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-        cutter = _RecordCutter(text)
-        for lines, surpluses in cutter:
-            yield {
-                "line": lines,
-                "line_no": range(lines_seen, lines_seen + len(lines)),
-                "record_no": [None if surplus else next(record_numbers) for surplus in surpluses],
-            }
-            lines_seen += len(lines)
-    return {"status": LANDED, "member": member.filename, "header": cutter.header}
+    cutter = _RecordCutter(open_text)
+    for lines, surpluses in cutter:
+        yield {
+            "layout": [cutter.layout] * len(lines),
+            "width": [cutter.width] * len(lines),
+            "line": lines,
+            "line_no": range(lines_seen, lines_seen + len(lines)),
+            "record_no": [None if surplus else next(record_numbers) for surplus in surpluses],
+        }
+        lines_seen += len(lines)
+    return {
+        "status": LANDED,
+        "member": member.filename,
+        "header": cutter.header,
+        "layout": cutter.layout,
+    }
 
 
 class _RecordCutter:
     """Yields runs of whole records, and for each the fields that it has beyond the header's."""
 
-    def __init__(self, text: IO[str]) -> None:
+    def __init__(self, open_text: Callable[[], IO[str]]) -> None:
         self.header: str | None = None
-        self._text = text
+        self.layout: int | None = None
+        self.width = 0
+        self._open_text = open_text
 
     def __iter__(self) -> Iterator[tuple[Sequence[str], Sequence[str]]]:
-        pending, record, at_end = "", None, False
-        while not at_end and len(pending) <= LONGEST_RECORD:
-            more = self._text.read(max(READ_CHARACTERS, len(pending)))
-            at_end = not more
-            pending += more or "\r\n"
-            if record is None and (first := _HEADER.match(pending)):
-                self.header, pending = first[1], pending[first.end() :]
-                record = _record_pattern(width=len(re.findall(rf"{FIELD}\t", f"{first[1]}\t")))
-            if record and pending:
-                found = record.findall(pending)
-                pending = found.pop()[2] if found[-1][2] else ""
-                if found:
-                    lines, surpluses, _ = zip(*found, strict=True)
-                    yield lines, surpluses
+        pending, record, at_end, quotes_close = "", None, False, False
+        with self._open_text() as text:
+            while not at_end:
+                more = text.read(max(READ_CHARACTERS, len(pending)))
+                at_end = not more
+                pending += more or "\r\n"
+                if record is None and (first := _HEADER.match(pending)):
+                    record, pending = self._take_header(first[1]), pending[first.end() :]
+                if record and pending:
+                    found = record.findall(pending)
+                    pending = found.pop()[2] if found[-1][2] else ""
+                    if found:
+                        lines, surpluses, _ = zip(*found, strict=True)
+                        yield lines, surpluses
+                if len(pending) > LONG_RECORD and not quotes_close:
+                    if not (quotes_close := self._all_quotes_close()):
+                        raise ValueError("unclosed quote")
         if pending.strip("\r\n"):
             raise ValueError("unclosed quote")
 
+    def _take_header(self, header: str) -> re.Pattern[str]:
+        self.header, self.width = header, len(re.findall(rf"{FIELD}\t", f"{header}\t"))
+        self.layout = int.from_bytes(hashlib.sha256(header.encode()).digest()[:8], signed=True)
+        return _record_pattern(self.width)
+
+    def _all_quotes_close(self) -> bool:
+        """Read the member to its end, keeping of an unfinished field only its state of quoting."""
+        state = ""
+        with self._open_text() as text:
+            while more := text.read(READ_CHARACTERS):
+                more = state + more
+                unfinished = more[_WHOLE_FIELDS.match(more).end() :]
+                quoted = _OPEN_QUOTE.fullmatch(unfinished)
+                state = f'"{quoted[1]}' if quoted else "x" * bool(unfinished)
+        return state != '"'
+
 
 def _record_pattern(width: int) -> re.Pattern[str]:
     """Captures a record and its fields beyond ``width``, or else the unfinished rest."""
@@ -186,7 +229,7 @@ def _as_batch(gathered: list[tuple[Delivery, Columns]]) -> pa.RecordBatch:
     merged = {name: [] for name in ROWS.names}
     for delivery, columns in gathered:
         size = len(next(iter(columns.values())))
-        key = {"archive_id": delivery["archive_id"], "feed": delivery["feed"]}
+        key = {name: delivery[name] for name in KEY}
         for name, values in merged.items():
             values.extend(columns.get(name) or [key.get(name)] * size)
     return pa.RecordBatch.from_pydict(merged, ROWS)

@@ -1,4 +1,4 @@
-"""The warehouse: seven Parquet tables that are replaced together."""
+"""The warehouse: seven Parquet tables that are replaced, or merged into, together."""
 
 from __future__ import annotations
 
@@ -8,51 +8,61 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.model import STAGED_TABLES, TABLE_SPECS, Tables
+from patentloom.operators.merging import dated_holdings
 from patentloom.runtime.parallelism import for_each
-from patentloom.sources.commits import CommitLog
+from patentloom.sources.patches import PatchedTables, Stored
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_SCHEMA = "table_name string, reason string, record string, copies bigint"
+COMPANY_YEAR_COUNTS = "company_year_counts"
 
-_PARTITION_COLUMNS = {"patents": ["year"]}
+# Merges replace the rows of a table's leading id: one entity, or all links of one patent.
+STORED = {
+    **{name: Stored(spec.schema, spec.key[:1]) for name, spec in TABLE_SPECS.items()},
+    COMPANY_YEAR_COUNTS: Stored(
+        "company_id string, year int, patent_count bigint", ["company_id", "year"]
+    ),
+    "quarantine": Stored("table_name string, reason string, record string, copies bigint", []),
+}
 
 
-class Warehouse:
+class Warehouse(PatchedTables):
     """The warehouse under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.log = CommitLog(spark, root)
+        by_year = STORED["patents"]._replace(partition_by=["year"])
+        super().__init__(spark, root, STORED | {"patents": by_year})
 
     def replace(self, tables: Tables, quarantine: DataFrame | None = None) -> None:
         """Write all seven tables, and switch readers over only when every one is complete."""
         datasets = {name: tables[name] for name in TABLE_SPECS}
-        if quarantine is not None:
-            datasets["quarantine"] = quarantine
-        with self.log.commit() as folder:
-
-            def write(name: str) -> None:
-                columns = _PARTITION_COLUMNS.get(name)
-                datasets[name].write.parquet(f"{folder}/{name}", partitionBy=columns)
-
-            for_each(self.spark, datasets, write)
+        self.write_whole(datasets if quarantine is None else datasets | {"quarantine": quarantine})
 
     def tables(self) -> Tables:
-        """The current tables. They stay readable, and consistent, during later loads."""
-        folder = self.log.current()
+        """The current tables. They stay readable, and consistent, during later loads and merges."""
+        version = self.current()
 
         def open_table(name: str) -> DataFrame:
-            return self.spark.read.schema(TABLE_SPECS[name].schema).parquet(f"{folder}/{name}")
+            if name not in version:
+                raise FileNotFoundError(f"{self.log.root} has no table {name}")
+            return version.read(name)
 
         return Tables(self.spark, open_table)
 
+    def company_year_counts(self) -> DataFrame:
+        """Patents per company and year. They are stored, and kept current, from the first merge."""
+        version, tables = self.current(), self.tables()
+        if COMPANY_YEAR_COUNTS in version:
+            return version.read(COMPANY_YEAR_COUNTS)
+        holdings = dated_holdings(tables.patents, tables.patent_company)
+        return holdings.groupBy("company_id", "year").agg(F.count("*").alias("patent_count"))
+
     def quarantine(self) -> DataFrame:
-        """The rows that the current load set aside, as JSON with table, reason and copies."""
-        reader = self.spark.read.schema(QUARANTINE_SCHEMA)
-        return reader.parquet(f"{self.log.current()}/quarantine")
+        """The rows that the last load set aside, as JSON with table, reason and copies."""
+        return self.current().read("quarantine")
 
     def sizes(self) -> Mapping[str, int | None]:
         """The row count of each loaded table; ``None`` if it is missing or cannot be read."""
@@ -63,7 +73,7 @@ class Warehouse:
         def size(name: str) -> int | None:
             try:
                 return tables[name].count()
-            except (PySparkException, Py4JJavaError):
+            except (FileNotFoundError, PySparkException, Py4JJavaError):
                 log.warning("the warehouse table %s cannot be read", name)
                 return None
 

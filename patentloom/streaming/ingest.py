@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from patentloom.plans.landing import LandingZone
+from patentloom.sources.inbox import list_deliveries
 from patentloom.streaming.runner import Stream
 
 
@@ -15,3 +16,14 @@ def ingest_archives(deliveries: DataFrame, zone: LandingZone) -> Stream:
     nothing, and a stream can take over a zone that batch runs have filled.
     """
     return Stream(deliveries, "append", zone.log.root, lambda batch, _: zone.land(batch))
+
+
+def watch_folder(inbox: str, zone: LandingZone) -> Stream:
+    """Land the files that appear in a folder or are replaced there. Each must appear complete.
+
+    Every trigger lists the folder, as a file stream would see neither empty nor replaced files.
+    """
+    ticks = zone.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return Stream(
+        ticks, "append", zone.log.root, lambda *_: zone.land(list_deliveries(zone.spark, inbox))
+    )

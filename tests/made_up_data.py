@@ -36,9 +36,12 @@ FIRMS = [
 
 
 def awkward_tables(seed: int = 5) -> dict[str, pa.Table]:
-    """All twelve tables. They keep the ids unique and promise nothing else."""
+    """All sixteen tables. They keep the ids unique and promise nothing else."""
     rng = random.Random(seed)
-    return {**_staged(rng), **_landed(rng), "raw_archive": _archives(rng)}
+    tables = {**_staged(rng), **_landed(rng), "raw_archive": _archives(rng)}
+    later = {name.replace("raw_", "next_"): table for name, table in _landed(rng).items()}
+    del later["next_location"]
+    return tables | later
 
 
 def write_folder(folder: Path, tables: dict[str, pa.Table]) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import random
+import tracemalloc
 from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
@@ -19,8 +20,9 @@ from patentloom.plans import landing
 from patentloom.plans.landing import LandingZone
 from patentloom.queries import archives
 from patentloom.sources import feeds, unzip
-from patentloom.sources.archives import list_deliveries, unpack_archives
+from patentloom.sources.archives import unpack_archives
 from patentloom.sources.datasets import SCHEMAS, DataFolder
+from patentloom.sources.inbox import list_deliveries
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, zipped
 
@@ -39,16 +41,16 @@ def deliveries(spark, *contents, feed="g_patent", first_id=0):
 
 
 def unpack_locally(**source):
-    delivery = {"archive_id": 1, "feed": "f", "delivered_at": NOON, **source}
+    delivery = {"archive_id": 1, "feed": "f", "file_name": "f", "delivered_at": NOON, **source}
     batches = unzip.unpack([pa.RecordBatch.from_pylist([delivery])])
     *records, verdict = (row for batch in batches for row in batch.to_pylist())
     return records, verdict
 
 
 @settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
-@given(st.text('a"\t\n\r', max_size=25), st.integers(1, 8))
-def test_records_are_cut_alike_wherever_a_read_ends(text, read_size):
-    with patch.object(unzip, "READ_CHARACTERS", read_size):
+@given(st.text('a"\t\n\r', max_size=25), st.integers(1, 8), st.sampled_from([0, 3, 99]))
+def test_records_are_cut_alike_wherever_a_read_ends(text, read_size, long_record):
+    with patch.multiple(unzip, READ_CHARACTERS=read_size, LONG_RECORD=long_record):
         records, verdict = unpack_locally(content=zipped({"f.tsv": text}))
     try:
         header, *lines = brute_force.parse_tsv(text) or [[]]
@@ -60,6 +62,19 @@ def test_records_are_cut_alike_wherever_a_read_ends(text, read_size):
     assert [row["record_no"] is None for row in records] == [len(x) > len(header) for x in lines]
 
 
+def test_a_long_record_lands_but_an_unclosed_quote_is_never_held_whole():
+    opened = 'id\n"' + "text\n" * 2_000_000
+    closed, unclosed = zipped({"f.tsv": f'{opened}"\nnext'}), zipped({"f.tsv": opened})
+    with patch.multiple(unzip, READ_CHARACTERS=10_000, LONG_RECORD=50_000):
+        records, verdict = unpack_locally(content=closed)
+        assert ([len(row["line"]) for row in records], verdict["reason"]) == ([10_000_002, 5], None)
+        tracemalloc.start()
+        assert unpack_locally(content=unclosed)[1]["reason"] == "unclosed quote"
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert peak < len(opened) / 10
+
+
 def test_any_damage_gives_a_verdict_instead_of_an_error(tmp_path):
     rng = random.Random(3)
     for attempt in range(1_500):
@@ -232,7 +247,8 @@ def test_manifest_and_quarantine(spark, folder, tmp_path):
     assert zone.land(DataFolder(spark, folder).read("raw_archive"))
     assert not zone.land(DataFolder(spark, folder).read("raw_archive"))
 
-    manifest = zone.manifest().drop("delivered_at", "reason", "header")
+    counts = ["records", "short_records", "long_records"]
+    manifest = zone.manifest().select("archive_id", "feed", "status", "member", *counts)
     assert_same_rows(manifest.collect(), [(*one[:4], *one.counts()) for one in expected])
     quarantined = zone.quarantine().where("reason != ''").select("archive_id")
     assert rows_of(quarantined) == sorted((a.archive_id,) for a in expected if a.status != "landed")
@@ -247,26 +263,70 @@ def test_a_stopped_run_lands_nothing_and_the_next_one_all(spark, tmp_path):
     assert zone.feed(feeds.PATENTS).count() == zone.manifest().count() == 1
 
     zone.land(all_three)
-    assert rows_of(zone.feed(feeds.PATENTS).select("row_no.*", "patent_id")) == [
+    records = zone.feed(feeds.PATENTS)
+    assert rows_of(records.select("row_no.archive_id", "row_no.record_no", "patent_id")) == [
         (0, 0, "1"),
         (1, 0, "1"),
     ]
     assert rows_of(zone.feed_totals().drop("last_delivered_at")) == [("g_patent", 3, 1, 2)]
 
 
-def test_landing_from_a_folder(spark, tmp_path):
-    inbox = tmp_path / "in box"
-    inbox.mkdir()
-    files = {"g_patent.tsv.zip": PATENT_FILE, "12-g_patent.tsv.zip": b"", "readme.txt": b"hello"}
-    for name, content in files.items():
-        (inbox / name).write_bytes(content)
-    zone = LandingZone(spark, tmp_path / "zone")
-    zone.land(list_deliveries(spark, inbox))
-    assert rows_of(zone.manifest().select("archive_id", "feed", "status")) == [
-        (0, "g_patent", "landed"),
-        (12, "g_patent", "unreadable"),
-    ]
-    assert zone.quarantine().first().path.endswith("/12-g_patent.tsv.zip")
+def patent_file(patent_id, columns=("patent_id", "patent_date", "patent_title")):
+    values = {"patent_id": patent_id, "patent_date": "2021-01-05", "patent_title": "Hinge"}
+    return zipped({"p.tsv": "\t".join(columns) + "\n" + "\t".join(map(values.get, columns))})
+
+
+class TestLandingFromAFolder:
+    @pytest.fixture
+    def zone(self, spark, tmp_path):
+        return LandingZone(spark, tmp_path / "zone")
+
+    @pytest.fixture
+    def deliver(self, spark, zone, tmp_path):
+        inbox = tmp_path / "in box"
+        inbox.mkdir()
+
+        def write_and_land(files):
+            for name, content in files.items():
+                (inbox / name).write_bytes(content)
+            return zone.land(list_deliveries(spark, inbox))
+
+        return write_and_land
+
+    @staticmethod
+    def patents(zone):
+        return rows_of(zone.feed(feeds.PATENTS).select("patent_id", "patent_title"))
+
+    def test_every_file_gets_a_manifest_row(self, zone, deliver):
+        expected = {
+            "g_patent.tsv.zip": (0, "g_patent", "landed"),
+            "-5-g_patent.tsv.zip": (-5, "g_patent", "landed"),
+            "2-G_Patent.TSV.zip": (2, "g_patent", "landed"),
+            "readme.txt": (None, None, "unrecognised"),
+            ".g_patent.tsv.zip": (None, None, "unrecognised"),
+            "12-g_patent.tsv.zip": (12, "g_patent", "unreadable"),
+        }
+        assert deliver(dict.fromkeys(expected, PATENT_FILE) | {"12-g_patent.tsv.zip": b""})
+        assert not deliver({})
+        manifest = zone.manifest().select("file_name", "archive_id", "feed", "status").collect()
+        assert {name: tuple(rest) for name, *rest in manifest} == expected
+        quarantined = {Path(row.path).name for row in zone.quarantine().collect()}
+        assert quarantined == {name for name, row in expected.items() if row[2] != "landed"}
+
+    def test_files_that_claim_one_number_keep_their_own_headers(self, zone, deliver):
+        swapped = patent_file("2", ("patent_title", "patent_date", "patent_id"))
+        deliver({"g_patent.tsv.zip": patent_file("1"), "00-g_patent.tsv.zip": swapped})
+        assert self.patents(zone) == [("1", "Hinge"), ("2", "Hinge")]
+        assert zone.feed(feeds.PATENTS).select("row_no").distinct().count() == 2
+
+    def test_a_replaced_file_retires_its_records(self, zone, deliver):
+        deliver({"1-g_patent.tsv.zip": patent_file("old"), "2-g_patent.tsv.zip": patent_file("2")})
+        assert deliver({"1-g_patent.tsv.zip": patent_file("new")})
+        assert not deliver({})
+        assert self.patents(zone) == [("2", "Hinge"), ("new", "Hinge")]
+        assert (zone.history().count(), zone.manifest().count()) == (3, 2)
+        deliver({"1-g_patent.tsv.zip": b""})
+        assert self.patents(zone) == [("2", "Hinge")]
 
 
 def test_a_feed_without_a_usable_archive(spark, tmp_path, caplog):

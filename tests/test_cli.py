@@ -45,6 +45,7 @@ def test_dashboard(workspace, capsys):
     entries = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert [(e["item"], e["value"]) for e in entries if e["panel"] == "trend"] == [("2021", 10)]
     assert sum(entry["panel"] == "inventors" for entry in entries) == 2
+    assert [(e["item"], e["label"]) for e in entries if e["panel"] == "map"] == [("NA", "NAM")]
 
 
 def test_sql_and_keywords(workspace, tmp_path, capsys):

@@ -8,16 +8,20 @@ import re
 
 import pytest
 
+from patentloom.operators.relational.joins import HotKeys
 from patentloom.queries import all_queries
 from tests.support import data_dir, session_conf
 
 
+def explained(result):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def plan_of(spark, name):
     with session_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        result = all_queries()[name](spark, data_dir("sf0.001"))
-        with contextlib.redirect_stdout(io.StringIO()) as text:
-            result.explain()
-    return text.getvalue()
+        return explained(all_queries()[name](spark, data_dir("sf0.001")))
 
 
 @pytest.mark.parametrize(
@@ -66,3 +70,24 @@ def test_leaderboards_do_not_sort_everything(spark, name):
 
 def test_country_leaders_are_cut_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit .*Partial", plan_of(spark, "country_leaderboard"))
+
+
+@pytest.mark.parametrize(("name", "joins"), [("read_zipped_tsv", 0), ("conform_feed_columns", 1)])
+def test_raw_lines_are_shuffled_once_at_most(spark, as_if_large, name, joins):
+    plan = plan_of(spark, name)
+    assert (plan.count("Join "), plan.count("Exchange ")) == (joins, 2 * joins)
+
+
+@pytest.mark.parametrize(
+    "name", ["patent_details", "inventor_modal_country", "conform_feed_columns", "top_countries"]
+)
+def test_looking_for_hot_keys_repeats_no_shuffle(spark, as_if_large, monkeypatch, name):
+    searched, search = [], HotKeys._largest_shares
+
+    def recording(keys, digest):
+        searched.append(explained(keys._rows))
+        return search(keys, digest)
+
+    monkeypatch.setattr(HotKeys, "_largest_shares", recording)
+    plan_of(spark, name)
+    assert searched and not any("Exchange" in plan for plan in searched)

@@ -128,3 +128,12 @@ def test_only_the_feeds_that_a_mode_needs_are_opened(spark, awkward_dir):
 def test_a_missing_patent_feed_is_an_error(spark, tmp_path):
     with pytest.raises(feeds.MissingFeedError, match="g_patent"):
         build_tables(spark, DataFolder(spark, tmp_path).feed_if_landed)
+
+
+def test_only_a_cap_that_is_asked_for_samples_and_its_loss_is_reported(spark, awkward_dir, caplog):
+    assert Settings().max_patents is None
+    cleaned = build_tables(spark, DataFolder(spark, awkward_dir).feed_if_landed, SMALL)
+    everything = cleaning.clean_patents(spark, awkward_dir).count()
+    lost = everything - cleaned.tables["patents"].count()
+    assert cleaned.dropped_rows["patents"] == lost > 0
+    assert f"sampled away {lost} of {everything} patents" in caplog.text

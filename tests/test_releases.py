@@ -5,16 +5,22 @@ from __future__ import annotations
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from patentloom.plans import releases
+from patentloom.operators import merging, quality
+from patentloom.operators.analytics.leaderboards import top_companies
+from patentloom.plans import releases, report
 from patentloom.plans.backfill import Backfill
+from patentloom.plans.refresh import Workspace
 from patentloom.queries import releases as queries
 from patentloom.runtime import files
 from patentloom.settings import YearWindow
-from patentloom.sources.commits import StoredTable
+from patentloom.sources import patches
 from patentloom.sources.datasets import DataFolder
-from tests.support import frames, rows_of
+from patentloom.sources.patches import PatchedTables
+from patentloom.sources.warehouse import STORED, Warehouse
+from tests.support import frames, rows_of, tables_of
 
 
 def stop_before_committing():
@@ -32,16 +38,112 @@ def test_merging_twice_changes_nothing(spark, awkward_dir, tmp_path, merge):
 
 def test_classes_are_replaced_whole_and_logged(spark, tmp_path):
     old = [("1", "A", "A01"), ("1", "B", None), ("2", "Z", "Z01")]
-    table = StoredTable(tmp_path, frames(spark, patent_cpc=old)["patent_cpc"])
+    store = PatchedTables(spark, tmp_path, STORED)
+    store.write_whole(frames(spark, patent_cpc=old))
     release = frames(spark, patent_cpc=[("1", "B", None), ("1", "G", "G06")])["patent_cpc"]
     with stop_before_committing(), pytest.raises(KeyboardInterrupt):
-        releases.replace_patent_classes(table, release)
-    assert rows_of(table.read()) == old
+        releases.replace_patent_classes(store, release)
+    assert rows_of(store.current().read("patent_cpc")) == old
 
     for log in ([("1", "A", "A01", "deleted"), ("1", "G", "G06", "inserted")], []):
-        releases.replace_patent_classes(table, release)
-        assert rows_of(table.read()) == [("1", "B", None), ("1", "G", "G06"), ("2", "Z", "Z01")]
-        assert rows_of(table.read_companion(releases.CHANGE_LOG)) == log
+        merged = releases.replace_patent_classes(store, release)
+        assert rows_of(merged.read("patent_cpc")) == [old[1], ("1", "G", "G06"), old[2]]
+        assert rows_of(merged.last_changes("patent_cpc").where("action != 'kept'")) == log
+
+
+def test_a_release_writes_only_its_changes_until_patches_pile_up(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    def written_by(patent_id, title):
+        before = set(tmp_path.rglob("*.parquet"))
+        releases.upsert_patents(store, frames(spark, patents=[(patent_id, title)])["patents"])
+        assert dict(store.current().read("patents")[["patent_id", "title"]].collect()) == titles
+        return sum(pq.read_metadata(f).num_rows for f in set(tmp_path.rglob("*.parquet")) - before)
+
+    monkeypatch.setattr(patches, "MOST_PATCHES", 2)
+    store, titles = PatchedTables(spark, tmp_path, STORED), {str(n): "Hinge" for n in range(500)}
+    store.write_whole(frames(spark, patents=titles.items()))
+    for patent_id, title, rows in [("7", "Hook", 1), ("7", "Lever", 1), ("new", "Gear", 501)]:
+        titles[patent_id] = title
+        assert written_by(patent_id, title) == rows
+
+
+def test_a_release_is_merged_into_every_table_or_none(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    stored = tables_of(
+        spark,
+        patents=[(key, "Hinge", "Text", None, 2020) for key in "123"],
+        inventors=[("I1", "Ada Vey", "DE")],
+        companies=[("C1", "Orvane"), ("C2", "Velk")],
+        patent_inventor=[("1", "I1"), ("2", "I1"), ("3", "I1")],
+        patent_company=[("1", "C1"), ("2", "C2"), ("3", "C1")],
+        patent_cpc=[("1", "A", None), ("1", "A", None), ("2", "B", "B01")],
+    )
+    release = tables_of(
+        spark,
+        patents=[("1", None, None, None, 2021), ("2", "Hinge"), ("4", "Hook", None, None, 2021)],
+        inventors=[("I1", "Ada Vey", None), ("I2", "Bo Rusk", None)],
+        companies=[("C1", "Orvane AG")],
+        patent_inventor=[("1", "I1"), ("1", "I2")],
+        patent_company=[("1", "C1"), ("4", "C1")],
+        patent_cpc=[("1", "A", None)],
+    )
+    warehouse.replace(stored)
+    before = warehouse.tables()
+    assert releases.merge_release(warehouse, release) == [
+        ("patents", 1, 1, 0, 4),
+        ("inventors", 1, 0, 0, 2),
+        ("companies", 0, 1, 0, 2),
+        ("patent_inventor", 1, 0, 1, 3),
+        ("patent_company", 1, 0, 1, 3),
+        ("patent_cpc", 0, 0, 1, 2),
+        ("company_year_counts", 1, 1, 1, 2),
+    ]
+    with stop_before_committing(), pytest.raises(KeyboardInterrupt):
+        releases.merge_release(warehouse, stored)
+    assert rows_of(warehouse.company_year_counts()) == [("C1", 2020, 1), ("C1", 2021, 2)]
+    assert rows_of(top_companies(warehouse.tables())) == [("C1", "Orvane AG", 3)]
+    assert rows_of(before.patent_company) == rows_of(stored.patent_company)
+
+
+def test_successive_releases_leave_a_sound_warehouse(spark, awkward_dir, tmp_path):
+    changes = queries.merge_releases_into_warehouse(spark, awkward_dir, str(tmp_path)).collect()
+    first, second, third = (changes[at : at + 7] for at in (0, 7, 14))
+    for earlier, later, again in zip(first, second, third, strict=True):
+        assert later.rows_after == earlier.rows_after + later.inserted - later.deleted
+        assert again[2:] == (0, 0, 0, later.rows_after) != later[2:]
+
+    workspace = Workspace(spark, tmp_path)
+    tables = workspace.warehouse.tables()
+    assert quality.count_violations(tables).where("violations > 0").isEmpty()
+    holdings = merging.dated_holdings(tables.patents, tables.patent_company)
+    recount = holdings.groupBy("company_id", "year").count()
+    assert rows_of(workspace.warehouse.company_year_counts()) == rows_of(recount)
+    summary = report.read_summary(spark, workspace.summary_dir)
+    assert summary.where("section = 'total_patents'").first().patents == third[0].rows_after
+
+
+def test_ownership_is_kept_run_by_run(spark, tmp_path):
+    def apply(release, patents, links):
+        delivered = frames(spark, patents=[(key,) for key in patents], patent_company=links)
+        history.apply_release(release, *delivered.values())
+
+    history = releases.OwnershipHistory(spark, tmp_path)
+    apply(0, "123", [("1", "A"), ("1", "A"), ("2", "A"), ("3", "A"), ("3", None)])
+    apply(1, "12", [("1", "B"), ("3", "B")])
+    for _ in range(2):
+        apply(2, "13", [("1", "A"), ("3", "A"), ("3", "C")])
+    assert rows_of(history.read()) == [
+        ("1", "A", 0, 1, False),
+        ("1", "A", 2, None, True),
+        ("1", "B", 1, 2, True),
+        ("2", "A", 0, 1, False),
+        ("3", "A", 0, None, False),
+        ("3", "C", 2, None, False),
+    ]
+    assert rows_of(history.owners_after(1)) == [("1", "B"), ("3", "A")]
+    with pytest.raises(ValueError, match="cannot follow"):
+        apply(1, "", [])
 
 
 def test_counts_follow_redated_reassigned_and_disowned_patents(spark, tmp_path):
