@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.relational.joins import lookup
 from patentloom.runtime.sizes import with_known_size
-from patentloom.streaming.repeats import first_sightings
+from patentloom.streaming.repeats import is_new, with_arrival
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
@@ -26,9 +26,13 @@ class LiveCompanyCounts:
 
     def follow(self, patent_company: DataFrame) -> Stream:
         """Upsert the count of each company that a batch gives a new patent."""
-        links = first_sightings(patent_company.select("patent_id", "company_id").dropna())
-        counts = links.groupBy("company_id").agg(F.count("*").alias("patent_count"))
-        return Stream(counts, "update", self._root, self.table.upsert)
+        links = with_arrival(patent_company.select("patent_id", "company_id").dropna())
+        seen = links.groupBy("patent_id", "company_id").agg(is_new().alias("is_new"))
+        return Stream(seen, "update", self._root, self._add)
+
+    def _add(self, seen: DataFrame, batch_id: int) -> None:
+        new_links = seen.where("is_new").select("company_id", F.lit(1).alias("patent_count"))
+        self.table.add(new_links, batch_id)
 
     def leaderboard(self, companies: DataFrame) -> DataFrame:
         """The counts of the known companies, with names and a ``company_rank`` that ties share."""

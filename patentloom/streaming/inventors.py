@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators.cleaning import location_countries
-from patentloom.operators.entities import first_inventor_links
-from patentloom.operators.relational.joins import lookup
 from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import will_be_broadcast
+from patentloom.streaming.repeats import ARRIVAL, is_new, with_arrival
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
+# A stream's hot locations are not known beforehand, so a large table of them is salted throughout.
+LOCATION_SALTS = 16
+
 _PAIR = ["patent_id", "inventor_id"]
-_VOTE_SCHEMA = (
-    "patent_id string, inventor_id string, row_no bigint, country string, replaced_country string"
-)
+_VOTE_SCHEMA = "patent_id string, inventor_id string, country string"
 _TALLY_SCHEMA = """
     inventor_id string, country string, country_links bigint,
     tallies array<struct<country: string, links: bigint>>
@@ -27,40 +26,57 @@ _TALLY_SCHEMA = """
 class LiveInventorCountries:
     """The commonest country over each inventor's patents; ties go to the lowest code.
 
-    The first record of a patent and inventor votes for a country. If an earlier one arrives late,
-    the vote must be taken back, which a streaming aggregate cannot do. So the votes are stored,
-    and each batch applies just its differences to the inventors' tallies.
+    The first record of a patent and inventor votes for a country, and the votes live in the
+    stream's keyed state. If an earlier record arrives late, the vote that was counted must be taken
+    back. That is the pair's opening vote, which the state also holds, unless it has been overturned
+    before. Only those rare pairs are stored in a table, so no batch reads all the votes.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self.votes = UpsertTable(spark, f"{root}/votes", _VOTE_SCHEMA, _PAIR)
+        self.overturned = UpsertTable(spark, f"{root}/overturned", _VOTE_SCHEMA, _PAIR)
         self.table = UpsertTable(spark, f"{root}/countries", _TALLY_SCHEMA, ["inventor_id"])
 
     def follow(self, records: DataFrame, locations: DataFrame) -> Stream:
         """Apply a stream of the inventor link feed, given the static cleaned ``locations``."""
-        apply = partial(self._apply, location_countries(locations))
-        return Stream(records, "append", self._root, apply)
+        countries = materialize(location_countries(locations))
+        salts = 1 if will_be_broadcast(countries) else LOCATION_SALTS
+        copies = countries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        votes = (
+            with_arrival(records.dropna(subset=_PAIR))
+            .withColumn("salt", F.pmod(F.hash("row_no"), F.lit(salts)))
+            .join(copies, ["location_id", "salt"], "left")
+            .groupBy(*_PAIR)
+            .agg(
+                F.min_by("country", "row_no").alias("country"),
+                F.min_by("country", F.struct(ARRIVAL, "row_no")).alias("opening_country"),
+                is_new().alias("is_new"),
+            )
+        )
+        return Stream(votes, "update", self._root, self._apply)
 
     def read(self) -> DataFrame:
         """``inventor_id, country, country_links`` of the inventors who have a vote."""
         return self.table.read().where(F.col("country").isNotNull()).drop("tallies")
 
-    def _apply(self, countries: DataFrame, records: DataFrame, batch_id: int) -> None:
-        self.votes.upsert(self._winning_votes(records, countries), batch_id)
-        self.table.upsert(self._new_tallies(self.votes.changed_in(batch_id)), batch_id)
+    def _apply(self, votes: DataFrame, batch_id: int) -> None:
+        # In this order, a batch that is replayed between the two commits finds the same changes.
+        changed = self._changed_votes(materialize(votes))
+        self.table.upsert(self._new_tallies(changed), batch_id)
+        self.overturned.upsert(changed.where(~F.col("is_new")).select(*_PAIR, "country"), batch_id)
 
-    def _winning_votes(self, records: DataFrame, countries: DataFrame) -> DataFrame:
-        """The batch's records that are the first of their pair so far."""
-        located = lookup(records, countries, "location_id", "left")
-        arrivals = materialize(first_inventor_links(located))
-        held = self.votes.read(arrivals).select(
-            *_PAIR, F.col("row_no").alias("held_row_no"), F.col("country").alias("replaced_country")
+    def _changed_votes(self, votes: DataFrame) -> DataFrame:
+        """The votes that differ from the ``replaced_country`` that was counted for their pair."""
+        earlier = self.overturned.read(votes.where(~F.col("is_new")))
+        counted = (
+            F.when(F.col("is_new"), None)
+            .when(F.col("earlier").isNull(), F.col("opening_country"))
+            .otherwise(F.col("earlier.country"))
         )
         return (
-            arrivals.join(held, _PAIR, "left")
-            .where(F.col("held_row_no").isNull() | (F.col("row_no") < F.col("held_row_no")))
-            .drop("location_id", "held_row_no")
+            votes.join(earlier.select(*_PAIR, F.struct("country").alias("earlier")), _PAIR, "left")
+            .withColumn("replaced_country", counted)
+            .where(~F.col("country").eqNullSafe(F.col("replaced_country")))
         )
 
     def _new_tallies(self, votes: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from patentloom.functions.strings import is_filled, strip
 from patentloom.model import TABLE_SPECS
 from patentloom.operators.cleaning import valid_patent_records
 from patentloom.operators.relational.dedup import keep_first
+from patentloom.runtime.scratch import materialize
 from patentloom.settings import DEFAULT_WINDOW, YearWindow
-from patentloom.streaming.repeats import first_sightings
+from patentloom.streaming.repeats import is_new, with_arrival
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
@@ -48,15 +49,20 @@ class LiveWeeklyGrants:
             monday_of(parse_iso_date(F.col("patent_date"))).alias("week_start"),
             strip("patent_id").alias("patent_id"),
         ).where(F.col("week_start").isNotNull() & is_filled("patent_id"))
-        # Streams have no distinct count, so first sightings are counted beside all records.
-        sightings = grants.withColumn("is_first", F.lit(False)).union(
-            first_sightings(grants).withColumn("is_first", F.lit(True))
-        )
-        weeks = sightings.groupBy("week_start").agg(
-            F.count_if(~F.col("is_first")).alias("records"),
-            F.count_if("is_first").alias("patent_count"),
-        )
-        return Stream(weeks, "update", self._root, self.table.upsert)
+        # Streams have no distinct count. So each record is kept twice: under its patent, to see
+        # whether that is new to the week, and under no patent, for the week's running total.
+        twice = grants.withColumn("patent_id", F.explode(F.array("patent_id", F.lit(None))))
+        seen = with_arrival(twice).groupBy("week_start", "patent_id")
+        seen = seen.agg(F.count("*").alias("records"), is_new().alias("is_new"))
+        return Stream(seen, "update", self._root, self._revise)
+
+    def _revise(self, seen: DataFrame, batch_id: int) -> None:
+        new_patents = F.count_if(F.col("is_new") & F.col("patent_id").isNotNull())
+        totals = F.max("records").alias("records"), new_patents.alias("new_patents")
+        weeks = materialize(seen.groupBy("week_start").agg(*totals))
+        revised = weeks.join(self.table.read(weeks).drop("records"), "week_start", "left")
+        patents = (F.zeroifnull("patent_count") + F.col("new_patents")).alias("patent_count")
+        self.table.upsert(revised.select("week_start", "records", patents), batch_id)
 
     def read(self) -> DataFrame:
         """The counts so far."""

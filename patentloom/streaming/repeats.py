@@ -1,23 +1,24 @@
-"""Deduplication of streams."""
+"""Telling what is new in a stream from what is repeated.
 
-from __future__ import annotations
+On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task. An aggregate in
+update mode first reduces the copies where they are read, and its state can say when each thing was
+first seen. A batch is known by its timestamp, which Spark fixes in the checkpoint.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+ARRIVAL = "arrival"
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch in which it first arrives.
 
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task. Thinning the
-    copies where they are read keeps one much-repeated row from holding up the whole batch.
-    """
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Add the timestamp of each row's batch."""
+    return rows.withColumn(ARRIVAL, F.current_timestamp())
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+def is_new(condition: Column | None = None) -> Column:
+    """An aggregate: whether this batch brought the group's first row, or first such row."""
+    arrival = F.col(ARRIVAL) if condition is None else F.when(condition, F.col(ARRIVAL))
+    return F.min(arrival) == F.max(ARRIVAL)

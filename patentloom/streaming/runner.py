@@ -10,13 +10,17 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.runtime.scratch import scratch_scope
 
+# For a session that sets no number of shuffle partitions of its own.
+STATE_PARTITIONS = 32
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
@@ -36,12 +40,19 @@ class Stream:
         mode: Its output mode.
         root: The folder under which its progress and state are kept.
         handle: Takes each micro-batch and its number. After a stop it may be given one again.
+        state_partitions: Into how many parts its state is divided. The first start fixes this for
+            good, so choose it for the state to come, at some tens of millions of keys per part.
     """
 
     rows: DataFrame
     mode: str
     root: str
     handle: Callable[[DataFrame, int], object]
+    state_partitions: int | None = None
+
+    def with_state_partitions(self, count: int) -> Stream:
+        """The same job with its state in ``count`` parts."""
+        return replace(self, state_partitions=count)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -55,21 +66,25 @@ class Stream:
         writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger)
         writer = writer.foreachBatch(scratch_scope()(self.handle))
         spark = self.rows.sparkSession
-        # Stateful shuffles are never coalesced, so their default of 200 partitions rarely fits.
-        one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        with _where_unset(spark, _STATE_DEFAULTS | one_store_per_core):
+        defaults = _STATE_DEFAULTS | {_PARTITIONS: STATE_PARTITIONS}
+        settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+        settings[_PARTITIONS] = self.state_partitions or settings[_PARTITIONS]
+        with _while_starting(spark, settings):
             return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
-    """Fill in settings just while a query starts and takes its own copy of them."""
+def _while_starting(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings just while a query starts and takes its own copy of them."""
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

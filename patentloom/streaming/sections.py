@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.model import SECTION_CODES
 from patentloom.operators.facts import valid_sections
-from patentloom.streaming.repeats import first_sightings
+from patentloom.operators.relational.sets import union_all
+from patentloom.streaming.repeats import is_new, with_arrival
 from patentloom.streaming.runner import Stream
 from patentloom.streaming.upserts import UpsertTable
 
@@ -22,16 +24,25 @@ class LiveSectionTrend:
         self.table = UpsertTable(spark, f"{root}/trend", schema, _CELL)
 
     def follow(self, patents: DataFrame, patent_cpc: DataFrame) -> Stream:
-        """Match the streams. Repeats go first, so the join holds at most ten rows per patent."""
-        years = patents.select("patent_id", "year").dropna().dropDuplicates()
-        matches = first_sightings(valid_sections(patent_cpc)).join(years, "patent_id")
-        return Stream(matches, "append", self._root, self._add)
+        """Match the streams in one row of state per patent: its year and its sections so far."""
+        years = patents.select("patent_id", "year").dropna()
+        arrivals = union_all([years, valid_sections(patent_cpc)])
+        new_year = is_new(F.col("year").isNotNull())
+
+        def if_newly_matched(code: str) -> Column:
+            new_section = is_new(F.col("section_code") == code)
+            both_known = new_section.isNotNull() & new_year.isNotNull()
+            return F.when(both_known & (new_section | new_year), code)
+
+        matched = F.array_compact(F.array(*map(if_newly_matched, SECTION_CODES)))
+        by_patent = with_arrival(arrivals).groupBy("patent_id")
+        seen = by_patent.agg(F.min("year").alias("year"), matched.alias("sections"))
+        return Stream(seen, "update", self._root, self._add)
 
     def read(self) -> DataFrame:
         """The trend so far."""
         return self.table.read()
 
-    def _add(self, matches: DataFrame, batch_id: int) -> None:
-        increments = matches.select(*_CELL, F.lit(1).alias("patent_count"))
-        totals = increments.union(self.table.read()).groupBy(*_CELL)
-        self.table.upsert(totals.agg(F.sum("patent_count").alias("patent_count")), batch_id)
+    def _add(self, seen: DataFrame, batch_id: int) -> None:
+        matches = seen.select("year", F.explode("sections").alias("section_code"))
+        self.table.add(matches.withColumn("patent_count", F.lit(1)), batch_id)

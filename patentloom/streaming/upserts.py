@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from patentloom.model import empty_frame
 from patentloom.operators.relational.dedup import keep_first
+from patentloom.operators.relational.joins import with_keys
+from patentloom.runtime.scratch import materialize
 from patentloom.sources.commits import CommitLog
 
 _BATCH = "_batch"
@@ -48,12 +50,19 @@ class UpsertTable:
                 rows = self._latest(rows.unionByName(self._scan(self._live_folders())))
             rows.write.parquet(folder)
 
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to the totals of their keys; all other columns are counts."""
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self._key]
+        increments = materialize(increments.groupBy(*self._key).agg(*sums))
+        both = increments.unionByName(self.read(increments.select(self._key)))
+        self.upsert(both.groupBy(*self._key).agg(*sums), batch_id)
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of ``keys``."""
         folders = self._live_folders()
         versions = self._scan(folders)
         if keys is not None:
-            versions = versions.join(keys, self._key, "left_semi")
+            versions = with_keys(versions, keys.select(self._key))
         return (self._latest(versions) if len(folders) > 1 else versions).drop(_BATCH)
 
     def changed_in(self, batch_id: int) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.errors import StreamingQueryException
 from patentloom.plans.landing import LandingZone
 from patentloom.queries import check_sql, streams
 from patentloom.runtime import files
-from patentloom.sources.archives import watch_deliveries
-from patentloom.streaming.ingest import ingest_archives
+from patentloom.streaming.ingest import watch_folder
+from patentloom.streaming.inventors import LiveInventorCountries
 from patentloom.streaming.upserts import UpsertTable
 from tests import brute_force, made_up_data
 from tests.support import assert_matches_sql, frame, rows_of, zipped
@@ -83,12 +83,29 @@ def test_each_archive_is_ingested_once(spark, awkward_dir, tmp_path):
 def test_zip_files_are_picked_up_as_they_appear(spark, tmp_path):
     inbox, zone = tmp_path / "in box", LandingZone(spark, tmp_path / "zone")
     inbox.mkdir()
-    for number, content in enumerate([zipped({"a.tsv": "id\n1\n2\n"}), b"made-up damage"]):
+    arrivals = [(1, b"made-up damage"), (2, b""), (1, zipped({"a.tsv": "id\n1\n2\n"}))]
+    for number, content in arrivals:
         (inbox / f"{number}-g_patent.tsv.zip").write_bytes(content)
-        ingest_archives(watch_deliveries(spark, inbox), zone).catch_up()
+        watch_folder(inbox, zone).catch_up()
     assert rows_of(zone.feed_totals().drop("last_delivered_at")) == [("g_patent", 2, 1, 2)]
 
 
+def test_a_vote_is_overturned_twice_and_no_other_vote_is_stored(spark, tmp_path):
+    schema = "row_no long, patent_id string, inventor_id string, location_id string"
+    places = [(1, code, code) for code in ("DE", "JP", "US")]
+    locations = frame(spark, "row_no long, location_id string, country string", places)
+    live, inbox = LiveInventorCountries(spark, tmp_path), str(tmp_path / "inbox")
+    settled = [(100 + n, f"P{n}", "other", "DE") for n in range(50)]
+    arrivals = [(9, "DE", "DE"), (5, "JP", "JP"), (7, "DE", "JP"), (1, "US", "US")]
+    for row_no, place, winner in arrivals:
+        frame(spark, schema, [(row_no, "P", "I", place), *settled]).write.parquet(inbox, "append")
+        stream = live.follow(spark.readStream.schema(schema).parquet(inbox), locations)
+        stream.with_state_partitions(3).catch_up()
+        assert rows_of(live.read()) == [("I", winner, 1), ("other", "DE", 50)]
+    assert rows_of(live.overturned.read()) == [("P", "I", "US")]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
 def test_upserts_are_compacted_and_replays_ignored(spark, tmp_path):
     schema = "key int, value int"
     table, expected = UpsertTable(spark, tmp_path, schema, ["key"], compact_every=3), {}
