@@ -1,42 +1,28 @@
 """The graph in which two inventors are neighbours if they share a patent.
 
 Listing every pair of a team takes the square of its size, so only teams up to a fixed size are
-turned into edges. A larger team is a *crowd*. Inventors who are in exactly the same crowds form a
-*cohort* and are interchangeable there, so crowds are described by which cohorts overlap. Results
-are exact either way: the limit decides only how a team is represented.
+turned into edges. A larger team is a *crowd*, and is handled without pairs. Results are exact
+either way: the limit decides only how a team is represented.
 """
 
 from __future__ import annotations
 
+from contextvars import copy_context
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.operators.graph.crowds import Crowds
 from patentloom.operators.relational.dedup import top_per_group
 from patentloom.operators.relational.joins import HotKeys, lookup
-from patentloom.operators.relational.pairs import blocks, cooccurrence, tiles
+from patentloom.operators.relational.ordering import number_rows
+from patentloom.operators.relational.pairs import blocks
 from patentloom.runtime.scratch import materialize
 
 TEAM_LIMIT = 128
 
 
-class Crowds(NamedTuple):
-    """The teams that are too large for edges.
-
-    Attributes:
-        members: Their ``inventor_id, patent_id`` links.
-        cohorts: Each member's ``cohort``.
-        overlaps: ``cohort, other_cohort, shared``: how many crowds hold both, in both directions
-            and for each cohort with itself.
-    """
-
-    members: DataFrame
-    cohorts: DataFrame
-    overlaps: DataFrame
-
-
 class Adjacency:
     """Edges ``inventor_id, partner_id``, packed into lists for sending values along them often.
 
@@ -71,22 +57,23 @@ class CoInventorGraph:
             edges = _team_edges(members).withColumn("in_crowd", F.lit(False))
         else:
             hot = HotKeys(members, "patent_id")
-            self.crowds = _describe_crowds(lookup(members, large, "patent_id", "left_semi", hot))
+            numbered = materialize(number_rows(large, ["patent_id"], "crowd"))
+            self.crowds = Crowds(lookup(members, numbered, "patent_id", hot=hot))
             ordinary = _team_edges(lookup(members, large, "patent_id", "left_anti", hot))
             edges = _with_shared_crowds(materialize(ordinary), self.crowds)
         self.edges = materialize(edges)
+        self._in_own_scope = copy_context().run
 
     @cached_property
     def outside_crowds(self) -> Adjacency:
-        """The neighbours who share no crowd."""
-        return Adjacency(self.edges.where(~F.col("in_crowd")))
+        """The neighbours who share no crowd. Their table lasts as long as the graph's others."""
+        return self._in_own_scope(Adjacency, self.edges.where(~F.col("in_crowd")))
 
     def neighbour_sums(self, values: DataFrame) -> DataFrame:
         """From ``inventor_id, value``, the sum over each inventor's distinct neighbours."""
         received = self.outside_crowds.send(values)
         if self.crowds:
-            members = self.crowds.cohorts.join(values, "inventor_id")
-            received = received.unionByName(self._crowd_sums(members))
+            received = received.unionByName(self._fellow_sums(values))
         return received.groupBy("inventor_id").agg(F.sum("value").alias("value"))
 
     def degrees(self) -> DataFrame:
@@ -94,8 +81,27 @@ class CoInventorGraph:
         one = F.lit(1).alias("value")
         counts = self.edges.where(~F.col("in_crowd")).select("inventor_id", one)
         if self.crowds:
-            counts = counts.union(self._crowd_sums(self.crowds.cohorts.select("*", one)))
-        return counts.groupBy("inventor_id").agg(F.sum("value").alias("neighbours"))
+            counts = counts.union(self._fellow_sums(self.crowds.cohorts.select("inventor_id", one)))
+        return counts.groupBy("inventor_id").agg(_whole(F.sum("value")).alias("neighbours"))
+
+    def label_counts(self, labels: DataFrame, preference: Column) -> DataFrame:
+        """From ``inventor_id, label``, each inventor's ``links`` to neighbours with some labels.
+
+        Those are the labels of their ordinary teams, and in crowds their own and each crowd's
+        commonest, with ties to the highest ``preference``. The counts are exact.
+        """
+        counts = self.outside_crowds.send(labels).withColumn("value", F.lit(1))
+        if self.crowds:
+            asked = counts.drop("value").unionByName(self.crowds.leading_labels(labels, preference))
+            held = materialize(
+                labels.withColumn("value", F.lit(1))
+                .unionByName(asked, allowMissingColumns=True)
+                .groupBy("inventor_id", F.col("label").alias("topic"))
+                .agg(F.count("value").alias("value"))
+            )
+            fellows = self.crowds.fellow_sums(held).withColumnRenamed("topic", "label")
+            counts = counts.unionByName(fellows)
+        return counts.groupBy("inventor_id", "label").agg(_whole(F.sum("value")).alias("links"))
 
     def top_collaborators(self, k: int = 3) -> DataFrame:
         """Each inventor's ``k`` closest partners, and the number of all their ``partners``."""
@@ -103,7 +109,7 @@ class CoInventorGraph:
         candidates = self.edges.drop("in_crowd")
         if self.crowds:
             candidates = (
-                candidates.unionByName(self._crowd_candidates(k))
+                candidates.unionByName(self.crowds.closest_fellows(k))
                 .groupBy("inventor_id", "partner_id")
                 .agg(F.max("joint_patents").alias("joint_patents"))
             )
@@ -112,32 +118,13 @@ class CoInventorGraph:
             "inventor_id", "rank", "partner_id", "joint_patents", "partners"
         )
 
-    def _crowd_sums(self, members: DataFrame) -> DataFrame:
-        """For crowd members with a ``cohort`` and a ``value``, the sum over their fellows."""
-        totals = members.groupBy(F.col("cohort").alias("other_cohort")).agg(
-            F.sum("value").alias("of")
-        )
-        reached = lookup(self.crowds.overlaps, totals, "other_cohort").groupBy("cohort")
-        return lookup(members, reached.agg(F.sum("of").alias("reach")), "cohort").select(
-            "inventor_id", (F.col("reach") - F.col("value")).alias("value")
-        )
+    def _fellow_sums(self, values: DataFrame) -> DataFrame:
+        return self.crowds.fellow_sums(values.withColumn("topic", F.lit(0))).drop("topic")
 
-    def _crowd_candidates(self, k: int) -> DataFrame:
-        """The fellow crowd members who can be among an inventor's closest without a direct edge.
 
-        They are the same for a whole cohort: its best ``k + 1``, one of whom may be the inventor.
-        """
-        _, cohorts, overlaps = self.crowds
-        lowest = top_per_group(cohorts, ["cohort"], ["inventor_id"], k + 1).select(
-            F.col("cohort").alias("other_cohort"), F.col("inventor_id").alias("partner_id")
-        )
-        offered = lookup(overlaps, lowest, "other_cohort")
-        best = top_per_group(offered, ["cohort"], [F.desc("shared"), "partner_id"], k + 1)
-        return (
-            lookup(cohorts, best, "cohort")
-            .where(F.col("inventor_id") != F.col("partner_id"))
-            .select("inventor_id", "partner_id", F.col("shared").alias("joint_patents"))
-        )
+def _whole(count: Column) -> Column:
+    """A count that was summed from fractions."""
+    return F.round(count).cast("bigint")
 
 
 def _team_edges(members: DataFrame) -> DataFrame:
@@ -156,32 +143,10 @@ def _team_edges(members: DataFrame) -> DataFrame:
     )
 
 
-def _describe_crowds(members: DataFrame) -> Crowds:
-    members = materialize(members)
-    # A 128-bit digest of the set of crowds, built without gathering the set.
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "patent_id")) for half in (0, 1))
-    cohorts = materialize(
-        members.groupBy("inventor_id").agg(F.concat_ws("/", *halves).alias("cohort"))
-    )
-    presence = lookup(members, cohorts, "inventor_id").select("patent_id", "cohort").distinct()
-    presence = materialize(presence)
-    pairs = cooccurrence(tiles(presence, "patent_id", "cohort"))
-    overlaps = (
-        pairs.select("a", "b", "joint")
-        .union(pairs.select("b", "a", "joint"))
-        .union(presence.groupBy("cohort").count().select("cohort", "cohort", "count"))
-    )
-    return Crowds(members, cohorts, materialize(overlaps.toDF("cohort", "other_cohort", "shared")))
-
-
 def _with_shared_crowds(edges: DataFrame, crowds: Crowds) -> DataFrame:
     """Add to each edge the crowds that both of its ends are in."""
-    placed = lookup(edges, crowds.cohorts, "inventor_id")
-    partners = crowds.cohorts.toDF("partner_id", "other_cohort")
-    placed = lookup(placed, partners, "partner_id", hot=HotKeys(edges, "partner_id"))
-    shared = lookup(placed, crowds.overlaps, ["cohort", "other_cohort"])
     pair = ["inventor_id", "partner_id"]
-    return edges.join(shared.select(*pair, "shared"), pair, "left").select(
+    return edges.join(crowds.shared_by(edges), pair, "left").select(
         *pair,
         (F.col("joint_patents") + F.coalesce("shared", F.lit(0))).alias("joint_patents"),
         F.col("shared").isNotNull().alias("in_crowd"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.draws import uniform
-from patentloom.operators.graph.coinventors import Adjacency, CoInventorGraph
-from patentloom.operators.relational.components import star_edges
-from patentloom.operators.relational.joins import lookup
-from patentloom.runtime.scratch import materialize
+from patentloom.operators.graph.coinventors import CoInventorGraph
+from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.runtime.scratch import Iterate, materialize
 from patentloom.settings import DEFAULT_SEED
 
 # If all moved at once, neighbours would swap communities forever.
@@ -17,50 +19,94 @@ MOVE_CHANCE = 0.75
 
 
 def inventor_communities(
-    graph: CoInventorGraph, sweeps: int = 7, seed: int = DEFAULT_SEED
+    graph: CoInventorGraph, tolerance: float = 0.005, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The community of every inventor with a neighbour: its lowest id and its size.
 
-    Everyone starts alone. In each sweep, most inventors move to the community of their neighbours
-    that raises modularity most, as in the first phase of the Louvain method (Blondel et al., 2008).
-    Communities spread only along edges, so none spans two networks.
+    Everyone starts alone. In each sweep, most inventors move to the neighbouring community that
+    raises modularity most, as in the Louvain method (Blondel et al., 2008). Then whole communities
+    merge with their best partner. Either phase ends when a sweep adds less than ``tolerance``.
+    Degrees and links count every neighbour, in teams of any size. Communities spread only between
+    neighbours, so none spans two networks.
     """
-    edges = _edges_with_crowds(graph)
-    adjacency, edge_ends = Adjacency(edges), edges.count()
-    degrees = edges.groupBy("inventor_id").agg(F.count("*").alias("degree"))
-    labels = materialize(degrees.withColumn("label", F.col("inventor_id")))
-    for sweep in range(sweeps):
-        moves = uniform(seed, f"sweep {sweep}", "inventor_id") < MOVE_CHANCE
-        chosen = labels.join(_best_offers(adjacency, labels, edge_ends), "inventor_id")
-        label = F.when(moves, F.col("offer")).otherwise(F.col("label"))
-        labels = materialize(chosen.select("inventor_id", "degree", label.alias("label")))
-
-    names = labels.groupBy("label").agg(
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be above 0")
+    labels = Iterate(graph.degrees().withColumn("label", F.col("inventor_id")))
+    edge_ends = max(_total(labels.table, "neighbours"), 1)
+
+    before = -math.inf
+    for sweep in itertools.count():
+        modularity = _total(labels.advance(_moved, graph, edge_ends, seed, sweep), "modularity")
+        if modularity - before < tolerance:
+            break
+        before = modularity
+    while _total(labels.advance(_merged, graph, edge_ends), "gain") >= tolerance:
+        pass
+
+    names = labels.table.groupBy("label").agg(
         F.min("inventor_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(labels, names, "label").select("inventor_id", "community_id", "community_size")
+    named = lookup(labels.table, names, "label")
+    return named.select("inventor_id", "community_id", "community_size")
+
+
+def _total(rows: DataFrame, column: str) -> float:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
 
-def _edges_with_crowds(graph: CoInventorGraph) -> DataFrame:
-    """The edges in both directions, each crowd being held together by its lowest member."""
-    edges = graph.edges.select("inventor_id", "partner_id")
-    if not graph.crowds:
-        return edges
-    spokes = star_edges(graph.crowds.members, "patent_id", "inventor_id").where("a != b")
-    return materialize(edges.union(spokes).union(spokes.select("b", "a")).distinct())
+def _with_communities(labels: DataFrame) -> DataFrame:
+    """Replace ``label`` by a ``community`` that also holds the sum of its members' degrees."""
+    volumes = labels.groupBy("label").agg(F.sum("neighbours").alias("volume"))
+    community = F.struct("label", "volume").alias("community")
+    return lookup(labels, volumes, "label").select("inventor_id", "neighbours", community)
+
+
+def _offers(labels: DataFrame, graph: CoInventorGraph) -> DataFrame:
+    """Each inventor's row with each ``offer`` of a community, and their ``links`` into that."""
+    placed = _with_communities(labels)
+    labelled = placed.select("inventor_id", F.col("community").alias("label"))
+    as_by_merit = F.struct(-F.col("label.volume"), F.xxhash64("label.label"))
+    links = graph.label_counts(labelled, as_by_merit).withColumnRenamed("label", "offer")
+    return lookup(links, placed, "inventor_id", hot=graph.outside_crowds.hubs)
+
+
+def _moved(
+    labels: DataFrame, graph: CoInventorGraph, edge_ends: int, seed: int, sweep: int
+) -> DataFrame:
+    """New labels, and each inventor's part of the ``modularity`` that the old ones had."""
+    is_own, degree_share = F.col("offer") == F.col("community"), F.col("neighbours") / edge_ends
+    others_volume = F.col("offer.volume") - F.when(is_own, F.col("neighbours")).otherwise(0)
+    merit = F.struct(F.col("links") - others_volume * degree_share, F.xxhash64("offer.label"))
+    moves = uniform(seed, f"sweep {sweep}", "inventor_id") < MOVE_CHANCE
+    label = F.when(moves, F.max_by("offer.label", merit)).otherwise(F.col("community.label"))
+    own_links = F.sum(F.when(is_own, F.col("links")).otherwise(0))
+    modularity = (own_links - F.col("community.volume") * degree_share) / edge_ends
+    by_inventor = _offers(labels, graph).groupBy("inventor_id", "neighbours", "community")
+    return by_inventor.agg(label.alias("label"), modularity.alias("modularity")).drop("community")
 
 
-def _best_offers(adjacency: Adjacency, labels: DataFrame, edge_ends: int) -> DataFrame:
-    """For each inventor, the neighbouring community with most edges beyond those due to chance."""
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    offers = lookup(labels, volumes, "label").select(
-        "inventor_id", F.col("label").alias("offer"), "volume"
+def _merged(labels: DataFrame, graph: CoInventorGraph, edge_ends: int) -> DataFrame:
+    """Join the communities that are each other's best partner; their members share the ``gain``."""
+    by_chance = F.col("community.volume") / edge_ends * F.col("offer.volume")
+    gain = 2 * (F.sum("links") - by_chance) / edge_ends
+    tie_break = F.xxhash64(F.least("community", "offer"), F.greatest("community", "offer"))
+    choices = materialize(
+        _offers(labels, graph)
+        .where(F.col("offer") != F.col("community"))
+        .groupBy("community", "offer")
+        .agg(gain.alias("gain"))
+        .where(F.col("gain") > 0)
+        .groupBy(F.col("community.label").alias("label"))
+        .agg(
+            F.max_by("offer.label", F.struct("gain", tie_break)).alias("partner"),
+            F.max(F.col("gain") / F.col("community.volume")).alias("gain_per_link"),
+        )
     )
-    received = adjacency.send(offers).groupBy("inventor_id", "offer", "volume").count()
-    own_part = F.when(F.col("offer") == F.col("label"), F.col("degree")).otherwise(0)
-    gain = F.col("count") - (F.col("volume") - own_part) / edge_ends * F.col("degree")
-    return (
-        lookup(received, labels, "inventor_id", hot=adjacency.hubs)
-        .groupBy("inventor_id")
-        .agg(F.max_by("offer", F.struct(gain, F.xxhash64("offer"))).alias("offer"))
+    returned = choices.select("partner", "label").toDF("label", "partner")
+    merges = choices.where("partner < label").join(returned, ["label", "partner"], "left_semi")
+    return lookup(labels, merges, "label", "left", HotKeys(labels, "label")).select(
+        "inventor_id",
+        "neighbours",
+        F.coalesce("partner", "label").alias("label"),
+        (F.col("gain_per_link") * F.col("neighbours")).alias("gain"),
     )

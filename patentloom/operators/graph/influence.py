@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.graph.coinventors import CoInventorGraph
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import Iterate, materialize
 
 # Iterations in one query share the shuffle of the edges.
 _ITERATIONS_PER_QUERY = 5
@@ -21,17 +21,18 @@ def inventor_influence(
     # With crowds an iteration reads its input several times, so that input is always stored.
     store_every = 1 if graph.crowds else _ITERATIONS_PER_QUERY
 
-    ranks = degrees.withColumn("influence", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        shares = ranks.select(
-            "inventor_id", (F.col("influence") / F.col("neighbours")).alias("value")
-        )
+    def iterated(ranks: DataFrame, times: int) -> DataFrame:
+        share = (F.col("influence") / F.col("neighbours")).alias("value")
         influence = (1 - damping) * even_share + damping * F.col("value")
-        ranks = (
-            graph.neighbour_sums(shares)
-            .join(degrees, "inventor_id")
-            .select("inventor_id", "neighbours", influence.alias("influence"))
-        )
-        if iteration % store_every == 0 and iteration < iterations:
-            ranks = materialize(ranks)
-    return ranks
+        for _ in range(times):
+            ranks = (
+                graph.neighbour_sums(ranks.select("inventor_id", share))
+                .join(degrees, "inventor_id")
+                .select("inventor_id", "neighbours", influence.alias("influence"))
+            )
+        return ranks
+
+    ranks = Iterate(degrees.withColumn("influence", F.lit(even_share)))
+    for done in range(0, iterations, store_every):
+        ranks.advance(iterated, min(store_every, iterations - done))
+    return ranks.table

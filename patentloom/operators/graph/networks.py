@@ -14,7 +14,7 @@ from patentloom.operators.relational.components import (
 )
 from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.operators.relational.sets import union_all
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import Iterate, materialize
 from patentloom.runtime.sizes import with_known_size
 
 # Finished levels are stored together this many at a time, to keep the final plan short.
@@ -33,28 +33,33 @@ def collaboration_distance(tables: Tables, leaders: DataFrame) -> DataFrame:
     """Each inventor's fewest steps to any of ``leaders``, and the nearest one; null if unreachable.
 
     A breadth-first search from all leaders at once, each step going from inventors to their
-    patents and on to those patents' inventors. Ties go to the lowest leader id.
+    patents and on to those patents' inventors. Ties go to the lowest leader id. The links of
+    settled inventors leave the table, so it shrinks as the search advances.
     """
-    members = materialize(facts.team_members(tables))
-    hot = {key: HotKeys(members, key) for key in ("inventor_id", "patent_id")}
-
-    def hop(reached: DataFrame, source: str, target: str) -> DataFrame:
-        linked = lookup(members, reached.select(source, "leader_id"), source, hot=hot[source])
-        return linked.groupBy(target).agg(F.min("leader_id").alias("leader_id"))
-
+    links = Iterate(facts.team_members(tables))
     start = leaders.select("inventor_id", F.col("inventor_id").alias("leader_id"))
-    frontier = previous = materialize(start.withColumn("distance", F.lit(0)))
+    frontier = materialize(start.withColumn("distance", F.lit(0)))
     levels, distance = [frontier], 0
     while not frontier.isEmpty():
         distance += 1
-        patents = with_known_size(hop(frontier, "inventor_id", "patent_id"))
-        neighbours = hop(patents, "patent_id", "inventor_id")
-        # A neighbour of the frontier that was seen before lies in one of the last two levels.
-        new = neighbours.join(frontier.union(previous), "inventor_id", "left_anti")
-        previous, frontier = frontier, materialize(new.withColumn("distance", F.lit(distance)))
+        frontier = materialize(_reached(links.advance(_settled, frontier), distance))
         levels.append(frontier)
         if len(levels) > _LEVELS_PER_TABLE:
             levels = [materialize(union_all(levels))]
     return tables.inventors.join(union_all(levels), "inventor_id", "left").select(
         "inventor_id", "distance", "leader_id"
     )
+
+
+def _settled(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links of others than the frontier, with the ``leader_id`` that reaches their patent."""
+    marked = lookup(links.drop("leader_id"), frontier.drop("distance"), "inventor_id", "left")
+    is_open = F.col("leader_id").isNull()
+    patents = marked.where(~is_open).groupBy("patent_id").agg(F.min("leader_id").alias("leader_id"))
+    others, large_teams = marked.where(is_open).drop("leader_id"), HotKeys(links, "patent_id")
+    return lookup(others, with_known_size(patents), "patent_id", "left", large_teams)
+
+
+def _reached(links: DataFrame, distance: int) -> DataFrame:
+    by_inventor = links.where(F.col("leader_id").isNotNull()).groupBy("inventor_id")
+    return by_inventor.agg(F.min("leader_id").alias("leader_id"), F.lit(distance).alias("distance"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow.dataset as ds
 import pytest
 
 from patentloom.operators import facts
@@ -12,6 +13,7 @@ from patentloom.operators.graph import communities, influence, networks
 from patentloom.operators.graph.coinventors import CoInventorGraph
 from patentloom.queries import networks as queries
 from patentloom.queries.leaders import top_inventors
+from patentloom.runtime import scratch
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, run_everywhere, tables_of
 
@@ -128,6 +130,43 @@ class TestWithCrowds:
 
     def test_communities_are_repeatable(self, graph, joint):
         first, second = (
-            communities.inventor_communities(graph, sweeps=2).collect() for _ in range(2)
+            communities.inventor_communities(graph, tolerance=0.3).collect() for _ in range(2)
         )
         assert assert_is_a_split(first, joint) == assert_is_a_split(second, joint)
+
+
+def graph_of_teams(spark, teams):
+    links = [(one, f"P{number}") for number, team in enumerate(teams) for one in team]
+    return CoInventorGraph(frame(spark, "inventor_id long, patent_id string", links))
+
+
+@pytest.mark.parametrize("size", [128, 129, 300])
+def test_large_teams_stay_communities_on_either_side_of_the_limit(spark, size):
+    large = [range(team * size, (team + 1) * size) for team in range(6)]
+    teams = [*large, *zip(*large, strict=True)]
+    links = [(number, one) for number, team in enumerate(teams) for one in team]
+    joint = brute_force.joint_patents(links, range(6 * size))
+    found = communities.inventor_communities(graph_of_teams(spark, teams)).collect()
+    community = assert_is_a_split(found, joint)
+    assert len(set(community.values())) == 6
+    assert brute_force.modularity(joint, community) > 0.75
+
+
+def test_overlapping_crowds_stay_exact_and_store_no_pairs(spark, monkeypatch):
+    everyone = range(1_024)
+    teams = [[one for one in everyone if one >> bit & 1] for bit in range(10)]
+    stored_rows, store = [], scratch._store
+
+    def counting(*arguments):
+        table = store(*arguments)
+        paths = [file.removeprefix("file://") for file in table.inputFiles()]
+        stored_rows.append(ds.dataset(paths).count_rows())
+        return table
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    expected = []
+    for one in everyone:
+        joint = sorted((-(one & x).bit_count(), x) for x in everyone if x != one and x & one)
+        expected += [(one, n, x, -shared, len(joint)) for n, (shared, x) in enumerate(joint[:3], 1)]
+    assert_same_rows(graph_of_teams(spark, teams).top_collaborators().collect(), expected)
+    assert max(stored_rows) <= sum(map(len, teams))
