@@ -2,9 +2,10 @@
 
 A *mention* is one inventor id on one patent. An id's mentions under one name are taken to be one
 person, unless they are scattered over too many countries for that; then each stands alone. Those
-of the same name are then joined, within an id or across ids, where they share a clue: an owner and
-either a place or a co-inventor. Without the owner, guests and large cities would chain namesakes
-from many firms together.
+of the same name are then joined, within an id or across ids, where they share a clue: any one owner
+and either a place or any one co-inventor. Without the owner, guests and large cities would chain
+namesakes from many firms together. An initial takes the first name of those it shares clues with,
+if they have just one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,14 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.strings import is_filled, null_as_empty, strip, title_case
 from patentloom.operators.cleaning import clean_locations, location_countries
-from patentloom.operators.relational.components import connected_components, star_edges
+from patentloom.operators.graph.coinventors import TEAM_LIMIT
+from patentloom.operators.relational.components import (
+    connected_components,
+    star_edges,
+    with_group_size,
+)
 from patentloom.operators.relational.dedup import keep_first
-from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.operators.relational.joins import HotKeys, join_many_to_many, left_join_many, lookup
 from patentloom.runtime.scratch import materialize
 from patentloom.runtime.sizes import with_known_size
 
@@ -44,6 +50,7 @@ def resolve_people(
     location_records: DataFrame,
     owner_records: DataFrame,
     suspicion: Suspicion = DEFAULT_SUSPICION,
+    team_limit: int = TEAM_LIMIT,
 ) -> DataFrame:
     """``patent_id, inventor_id, person_id, name`` for every mention.
 
@@ -52,10 +59,12 @@ def resolve_people(
         location_records: ``row_no, location_id, country``.
         owner_records: ``row_no, patent_id, company_id``.
         suspicion: When to take an id apart.
+        team_limit: The largest team whose members are listed for each other.
     """
     mentions = materialize(_mentions(inventor_records, location_records))
-    named = materialize(_with_parts(_with_full_names(mentions), _suspect_ids(mentions, suspicion)))
-    clues = materialize(_clues(named, owner_records))
+    busy, suspects = HotKeys(mentions, "inventor_id"), _suspect_ids(mentions, suspicion)
+    named = materialize(_with_parts(_with_full_names(mentions, busy), suspects, busy))
+    clues = materialize(_by_first_name(materialize(_clues(named, owner_records, team_limit))))
     edges = star_edges(clues, "clue", "part")
     joined = materialize(connected_components(clues.select("part").distinct(), "part", edges))
     person_id = F.coalesce("component", "part").alias("person_id")
@@ -112,7 +121,7 @@ def _mentions(inventor_records: DataFrame, location_records: DataFrame) -> DataF
     return keep_first(located, ["patent_id", "inventor_id"], "row_no")
 
 
-def _with_full_names(mentions: DataFrame) -> DataFrame:
+def _with_full_names(mentions: DataFrame, busy: HotKeys) -> DataFrame:
     """Add ``name``. Initials and missing parts that fit the id's usual name are read as it."""
     is_full = (F.length("first") > 1) & is_filled("last")
     preference = F.struct(is_full, "count", F.length(F.concat("first", "last")), "first", "last")
@@ -130,8 +139,8 @@ def _with_full_names(mentions: DataFrame) -> DataFrame:
     is_usual = fits("first") & fits("last")
     spelling = F.when(is_usual, F.col("usual")).otherwise(F.struct("first", "last"))
     name = F.trim(F.concat_ws(" ", spelling["first"], spelling["last"]))
-    named = lookup(mentions, usual, "inventor_id").withColumns({"name": name, "usual": is_usual})
-    return named.drop("first", "last", "country")
+    spelled = dict(name=name, usual=is_usual, first=spelling["first"], last=spelling["last"])
+    return lookup(mentions, usual, "inventor_id", hot=busy).withColumns(spelled).drop("country")
 
 
 def _suspect_ids(mentions: DataFrame, suspicion: Suspicion) -> DataFrame:
@@ -142,44 +151,82 @@ def _suspect_ids(mentions: DataFrame, suspicion: Suspicion) -> DataFrame:
     return places.count().groupBy("inventor_id").agg(is_scattered.alias("suspect")).where("suspect")
 
 
-def _with_parts(named: DataFrame, suspects: DataFrame) -> DataFrame:
+def _with_parts(named: DataFrame, suspects: DataFrame, busy: HotKeys) -> DataFrame:
     """Add ``part``, which is the same for the mentions that are surely one person."""
     qualifier = F.when(F.col("suspect"), F.col("patent_id")).when(~F.col("usual"), F.col("name"))
     return (
-        lookup(named, with_known_size(suspects), "inventor_id", "left")
+        lookup(named, with_known_size(suspects), "inventor_id", "left", busy)
         .withColumn("part", F.concat_ws("#", "inventor_id", qualifier))
         .drop("usual")
     )
 
 
-def _clues(named: DataFrame, owner_records: DataFrame) -> DataFrame:
-    """The distinct ``clue, part`` rows of the names that several parts bear.
-
-    A patent is known by its first owner and its first and last trusted inventor, so a mention has
-    at most three clues however large its team is.
-    """
-    shared_names = (
+def _clues(named: DataFrame, owner_records: DataFrame, team_limit: int) -> DataFrame:
+    """``clue, part, first, is_direct`` for the parts that share their surname and initial."""
+    named = named.withColumn("block", F.concat_ws(" ", F.left("first", F.lit(1)), "last"))
+    shared_blocks = (
         named.where(is_filled("name"))
-        .groupBy("name")
+        .groupBy("block")
         .agg((F.min("part") != F.max("part")).alias("shared"))
         .where("shared")
     )
-    ends_of_team = F.array(F.min_by("part", "row_no"), F.max_by("part", "row_no"))
-    trusted = named.where(F.col("suspect").isNull())
-    teams = trusted.groupBy("patent_id").agg(ends_of_team.alias("ends"))
-    owners = (
-        owner_records.where(F.col("company_id").isNotNull())
-        .groupBy(strip("patent_id").alias("patent_id"))
-        .agg(F.min_by("company_id", "row_no").alias("owner"))
+    doubtful = lookup(named, shared_blocks, "block", "left_semi")
+    owners = owner_records.select(strip("patent_id").alias("patent_id"), "company_id").dropna()
+    large_teams = HotKeys(named, "patent_id")
+    owned = materialize(
+        left_join_many(
+            doubtful, owners.distinct(), "patent_id", large_teams, HotKeys(owners, "patent_id")
+        )
     )
-    doubtful = lookup(named, shared_names, "name", "left_semi")
-    patents = teams.join(owners, "patent_id", "full")
-    in_context = lookup(doubtful, patents, "patent_id", hot=HotKeys(named, "patent_id"))
-    co_inventors = (F.nullif(F.get("ends", end), F.col("part")) for end in (0, 1))
-    colleagues = (F.concat(null_as_empty("owner"), F.lit(" with "), one) for one in co_inventors)
-    clues = F.array_compact(F.array(F.concat("owner", F.lit(" at "), "location_id"), *colleagues))
-    return (
-        in_context.select("name", "part", F.explode(clues).alias("clue"))
-        .select(F.unhex(F.md5(F.concat_ws("\t", "name", "clue"))).alias("clue"), "part")
-        .distinct()
+
+    places = owned.dropna(subset=["company_id", "location_id"]).withColumns(
+        {"sign": F.concat(F.lit("at "), "location_id"), "is_direct": F.lit(True)}
+    )
+    signs = materialize(_team_signs(named, team_limit))
+    colleagues = join_many_to_many(
+        owned, signs, "patent_id", HotKeys(owned, "patent_id"), HotKeys(signs, "patent_id")
+    ).where(~F.col("sole_witness").eqNullSafe(F.col("part")))
+    clue = F.unhex(F.md5(F.concat_ws("\t", "block", null_as_empty("company_id"), "sign")))
+    found = places.unionByName(colleagues.drop("sole_witness"))
+    return found.select(clue.alias("clue"), "part", "first", "is_direct").distinct()
+
+
+def _team_signs(named: DataFrame, team_limit: int) -> DataFrame:
+    """For each patent, the signs that it shares with the others of its trusted inventors.
+
+    An ordinary team shows each member. A large team shows only itself, so that its members are not
+    paired; every other team that has one of them shows it too, but not directly. A sign is nothing
+    to the person who is its ``sole_witness``.
+    """
+    trusted = named.where(F.col("suspect").isNull()).select("patent_id", "part")
+    sized = with_group_size(trusted, "patent_id", "size")
+    members = sized.where(F.col("size") <= team_limit).select(
+        "patent_id", F.concat(F.lit("with "), "part"), F.lit(True), "part"
+    )
+    in_large = sized.where(F.col("size") > team_limit).select("part", "patent_id")
+    busy = HotKeys(trusted, "part")
+    overlaps = (
+        join_many_to_many(trusted, in_large.toDF("part", "large"), "part", busy, busy)
+        .groupBy("patent_id", F.concat(F.lit("near "), "large"), F.expr("large = patent_id"))
+        .agg(F.when(F.min("part") == F.max("part"), F.min("part")))
+    )
+    return members.union(overlaps).toDF("patent_id", "sign", "is_direct", "sole_witness")
+
+
+def _by_first_name(clues: DataFrame) -> DataFrame:
+    """``clue, part`` for the clues that join parts, now told apart by first name."""
+    full_name = F.when(F.length("first") > 1, F.col("first"))
+    groups = (
+        clues.groupBy("clue")
+        .agg(
+            F.min(full_name).alias("lowest"),
+            F.max(full_name).alias("highest"),
+            (F.bool_or("is_direct") & (F.min("part") != F.max("part"))).alias("joins"),
+        )
+        .where("joins")
     )
+    shared = materialize(lookup(clues, groups, "clue"))
+    only_name = F.when(F.min("lowest") == F.max("highest"), F.min("lowest")).alias("only_name")
+    initials = shared.where(full_name.isNull()).groupBy("part").agg(only_name)
+    clue = F.struct("clue", F.coalesce("only_name", "first").alias("first")).alias("clue")
+    return lookup(shared, initials, "part", "left").select(clue, "part").distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -59,6 +60,24 @@ def test_every_kind_of_edit_at_every_end(spark, as_if_large):
     assert_same_rows(found.collect(), expected_groups(companies, []))
 
 
+def resolved(spark, patents, **options):
+    """Resolve patents that are each a list of owners and a team; every record comes twice."""
+    mentions = [(f"P{n}", *member) for n, (_, team) in enumerate(patents) for member in team]
+    owners = [(f"P{n}", owner) for n, (listed, _) in enumerate(patents) for owner in listed]
+    places = [(f"L{n}", code) for n, code in enumerate(["US", "DE", "JP", "NA", "KR", "FR"] * 20)]
+
+    def numbered(columns, rows):
+        schema = ", ".join(["row_no int", *(f"{name} string" for name in columns.split())])
+        return frame(spark, schema, [(row_no, *row) for row_no, row in enumerate(rows * 2)])
+
+    return identities.resolve_people(
+        numbered("patent_id inventor_id first_name last_name location_id", mentions),
+        numbered("location_id country", places),
+        numbered("patent_id company_id", owners),
+        **options,
+    )
+
+
 def test_ids_are_split_and_merged_on_evidence(spark):
     # Each patent is its owner and its team; a member is an id, a first and last name and a place.
     patents = [
@@ -75,25 +94,7 @@ def test_ids_are_split_and_merged_on_evidence(spark):
         ("C5", [("two", "Ina", "Solm", "L1")]),
         ("C6", [("two", "Per", "Ulk", "L2"), ("n1", None, None, "L2"), ("n2", "", " ", "L2")]),
     ]
-    mentions = [(f"P{n}", *member) for n, (_, team) in enumerate(patents) for member in team]
-    people = identities.resolve_people(
-        frame(
-            spark,
-            "row_no int, patent_id string, inventor_id string, first_name string, "
-            "last_name string, location_id string",
-            [(row_no, *mention) for row_no, mention in enumerate(mentions * 2)],
-        ),
-        frame(
-            spark,
-            "row_no int, location_id string, country string",
-            [(n, f"L{n}", code) for n, code in enumerate(["US", "DE", "JP", "NA", "KR", "FR"])],
-        ),
-        frame(
-            spark,
-            "row_no int, patent_id string, company_id string",
-            [(n, f"P{n}", owner) for n, (owner, _) in enumerate(patents)],
-        ),
-    )
+    people = resolved(spark, [([owner], team) for owner, team in patents])
     assert rows_of(identities.identity_repairs(people)) == [
         ("a", "a", "Ada Vey", "kept", 3, 3),
         ("b", "b", "Bo Rusk", "kept", 3, 3),
@@ -109,6 +110,49 @@ def test_ids_are_split_and_merged_on_evidence(spark):
     ]
 
 
+@pytest.mark.parametrize(("step", "team_limit"), [(1, 128), (-1, 2)])
+def test_every_owner_and_co_inventor_counts_in_any_order(spark, step, team_limit):
+    def others(*ids):
+        return [(one, "Only", f"Sur{one}", None) for one in ids]
+
+    patents = [
+        (["C1"], [*others("a", "shared", "b"), ("x1", "Ola", "Tren", "L1")]),
+        (["C1"], [*others("shared"), ("x2", "Ola", "Tren", "L2")]),
+        (["C1"], [*others("c", "d"), ("x3", "Ola", "Tren", "L3")]),
+        (["C2", "C3"], [("y1", "Per", "Ini", "L1")]),
+        (["C4", "C3"], [("y2", "P.", "Ini", "L1")]),
+        (["C5"], [("z1", "Jan", "Ulk", "L1")]),
+        (["C5"], [("z2", "Jo", "Ulk", "L1")]),
+        (["C5"], [("z3", "J.", "Ulk", "L1")]),
+    ]
+    patents = [(owners[::step], team[::step]) for owners, team in patents]
+    people = resolved(spark, patents, team_limit=team_limit).where("inventor_id != person_id")
+    assert rows_of(people.select("inventor_id", "person_id")) == [("x2", "x1"), ("y2", "y1")]
+
+
+def test_planted_persons_are_recovered(spark):
+    """Forty teams. One member of each shares a single id with namesakes; another has two ids."""
+    rng, patents, truth = random.Random(5), [], {}
+    for team in range(40):
+        names = [("Kel", "Dorn"), *((rng.choice(["Ada", "Bo"]), f"Vey{end}") for end in "abcd")]
+        ids = [["merged"], [f"{team}.1", f"{team}.1b"], *([f"{team}.{seat}"] for seat in (2, 3, 4))]
+        for _ in range(8):
+            members = []
+            for seat in rng.sample(range(5), 3):
+                first = names[seat][0][: rng.choice([1, 9, 9, 9])]
+                place = f"L{team if rng.random() < 0.7 else rng.randrange(120)}"
+                members.append((rng.choice(ids[seat]), first, names[seat][1], place))
+                truth[f"P{len(patents)}", members[-1][0]] = (team, seat)
+            patents.append(([f"C{team % 25}"], members))
+
+    found = {(row[0], row[1]): row.person_id for row in resolved(spark, patents).collect()}
+    pairs = combinations(truth, 2)
+    together = Counter((truth[a] == truth[b], found[a] == found[b]) for a, b in pairs)
+    right = together[True, True]
+    assert right / (right + together[False, True]) > 0.9
+    assert right / (right + together[True, False]) > 0.95
+
+
 def test_repair_accounts_for_every_mention(result_of, folder):
     mentions = {
         (row["patent_id"].strip(), row["inventor_id"])
@@ -122,5 +166,6 @@ def test_repair_accounts_for_every_mention(result_of, folder):
     assert after == before
 
     if folder == data_dir("sf0.01"):
-        assert max(row.person_patents for row in repairs) < max(before.values()) / 4
+        ((busiest, _),) = before.most_common(1)
+        assert all("split" in row.action for row in repairs if row.inventor_id == busiest)
         assert sum(row.action == "kept" for row in repairs) > 0.98 * len(before)
