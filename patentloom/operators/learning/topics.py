@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.draws import nth
-from patentloom.functions.terms import only_terms
+from patentloom.functions.arithmetic import comparable
 from patentloom.model import empty_frame
+from patentloom.operators.relational.dedup import top_per_group
 from patentloom.operators.text.corpus import with_terms
-from patentloom.operators.text.tfidf import TfidfOptions, tfidf_vocabulary
 from patentloom.runtime.parallelism import in_fixed_order
 from patentloom.runtime.scratch import materialize
 from patentloom.settings import DEFAULT_SEED
 
-VOCABULARY_SIZE = 2_000
-# A term in fewer documents belongs to no topic; one in a greater share would lead every topic.
-MIN_DOCUMENTS = 3
-BOILERPLATE_SHARE = 0.04
-
-DOCUMENTS_PER_ITERATION = 4_000
+# Every term is hashed to a feature, which bounds the model at any corpus size. Unused features
+# would weigh on small topics, so a small vocabulary gets fewer.
+MOST_FEATURES = 1 << 16
+FEATURES_PER_TERM = 8
+# With next to no decay, each pass replaces the model, as in batch variational Bayes.
+_DECAY = 1e-6
 
 _SCHEMA = "topic int, terms array<string>, year int, documents bigint, share double"
 
@@ -31,56 +30,61 @@ def patent_topics(
     corpus: DataFrame,
     topics: int = 12,
     terms_per_topic: int = 10,
-    iterations: int = 20,
+    passes: int = 15,
+    most_features: int = MOST_FEATURES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One row per topic and year, from latent Dirichlet allocation.
 
-    ``terms`` are the topic's most likely terms. ``share`` is its mean part of the year's
-    ``documents`` that have a vocabulary term, so a year's shares sum to 1.
+    Every pass learns from all terms of all documents. ``terms`` are those most typical of the
+    topic. ``share`` is its mean part of the year's ``documents`` that have any term, so a year's
+    shares sum to 1.
     """
-    vocabulary = _vocabulary(corpus, at_least=topics * terms_per_topic)
-    if not vocabulary:
+    tokenised = materialize(with_terms(corpus).select("patent_id", "year", "terms"))
+    usable = tokenised.where(F.size("terms") > 0)
+    if not (size := usable.count()):
         return empty_frame(corpus.sparkSession, _SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    known = only_terms("terms", vocabulary)
-    tokenised = materialize(with_terms(corpus).select("patent_id", "year", known.alias("terms")))
-    usable = tokenised.where(F.size("terms") > 0)
-    size = usable.count()
-    documents = counter.transform(in_fixed_order(usable, "patent_id", size))
+    vocabulary_size = usable.select(F.explode("terms")).distinct().count()
+    features = min(most_features, FEATURES_PER_TERM * vocabulary_size)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features)
+    documents = hashing.transform(in_fixed_order(usable, "patent_id", size))
     model = LDA(
         k=topics,
-        maxIter=iterations,
+        maxIter=passes,
         seed=seed,
-        subsamplingRate=_batch_share(size, iterations),
-        learningOffset=1.0,
+        subsamplingRate=1.0,
+        learningDecay=_DECAY,
         optimizeDocConcentration=False,
     ).fit(documents)
+    parts = vector_to_array(F.col("topicDistribution")).alias("parts")
+    mixtures = materialize(model.transform(documents).select("year", "terms", parts))
 
-    descriptions = model.describeTopics(terms_per_topic).select(
-        "topic", F.transform("termIndices", lambda index: nth(vocabulary, index)).alias("terms")
-    )
-    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "part")
     return (
-        model.transform(documents.where(F.col("year").isNotNull()))
-        .select("year", mixture)
+        mixtures.where(F.col("year").isNotNull())
+        .select("year", F.posexplode("parts").alias("topic", "part"))
         .groupBy("topic", "year")
         .agg(F.count("*").alias("documents"), F.avg("part").alias("share"))
-        .join(F.broadcast(descriptions), "topic")
+        .join(F.broadcast(_typical_terms(mixtures, topics, terms_per_topic)), "topic")
         .select("topic", "terms", "year", "documents", "share")
     )
 
 
-def _batch_share(documents: int, iterations: int) -> float:
-    """One pass over a large corpus is enough to learn from; a small one is gone through often."""
-    return min(1.0, max(1 / iterations, DOCUMENTS_PER_ITERATION / documents))
+def _typical_terms(mixtures: DataFrame, topics: int, k: int) -> DataFrame:
+    """For each topic, the terms that add most to its divergence from the corpus as a whole.
 
-
-def _vocabulary(corpus: DataFrame, at_least: int) -> list[str]:
-    """The most frequent terms, with boilerplate only if there would be too few without it."""
-    options = TfidfOptions(max_terms=None, min_df=MIN_DOCUMENTS)
-    is_boilerplate = F.col("df") > BOILERPLATE_SHARE * corpus.agg(F.count("*")).scalar()
-    terms = tfidf_vocabulary(corpus, options).withColumn("is_boilerplate", is_boilerplate)
-    ranked = terms.orderBy("is_boilerplate", F.desc("cf"), "term").take(VOCABULARY_SIZE)
-    return [row.term for at, row in enumerate(ranked) if at < at_least or not row.is_boilerplate]
+    A word that is common everywhere thus describes no topic, without being cut from the model.
+    """
+    in_topics = F.array(*(F.sum(F.col("parts")[topic]) for topic in range(topics)))
+    uses = (
+        mixtures.select(F.explode("terms").alias("term"), "parts")
+        .groupBy("term")
+        .agg(F.count("*").alias("everywhere"), in_topics.alias("in_topics"))
+        .select("term", "everywhere", F.posexplode("in_topics").alias("topic", "uses"))
+    )
+    topic_shares = uses.groupBy("topic").agg((F.sum("uses") / F.sum("everywhere")).alias("share"))
+    surprise = F.col("uses") * F.log(F.col("uses") / (F.col("everywhere") * F.col("share")))
+    scored = uses.join(F.broadcast(topic_shares), "topic")
+    leaders = top_per_group(scored, ["topic"], [comparable(surprise).desc(), "term"], k)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    return leaders.groupBy("topic").agg(in_order["term"].alias("terms"))

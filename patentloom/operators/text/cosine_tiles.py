@@ -1,4 +1,4 @@
-"""Scoring of one tile of sparse vectors as a matrix product, inside a task."""
+"""Work on sparse vectors inside a task: drawing their buckets, and scoring one tile of them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,29 @@ TERMS_PER_PRODUCT = 4096
 MATCHES = pa.schema({"id": pa.string(), "other_id": pa.string(), "cosine": pa.float64()})
 
 
+def min_hash_buckets(
+    batches: Iterator[pa.RecordBatch], count: int, sample_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``id, terms, weights, reach`` into ``count`` rows of ``id, bucket, reach``.
+
+    A bucket is a hash of ``sample_size`` draws. In each draw the terms race with the rate of their
+    squared weight, on clocks that are the same for all vectors.
+    """
+    odd_numbers = np.random.default_rng(0).integers(0, 2**64, (count, sample_size), np.uint64) | 1
+    for ids, terms, weights, reach in (batch.columns for batch in batches if len(batch)):
+        lengths = terms.value_lengths().to_numpy()
+        starts, rates = np.cumsum(lengths) - lengths, weights.flatten().to_numpy() ** 2
+        hashes = terms.flatten().to_numpy().view(np.uint64)
+        for multipliers in odd_numbers:
+            buckets = np.zeros(len(ids), np.uint64)
+            for multiplier in multipliers:
+                bits = hashes * multiplier
+                times = -np.log((bits + 1.0) / 2.0**64) / rates
+                is_first = times == np.repeat(np.minimum.reduceat(times, starts), lengths)
+                buckets += np.add.reduceat(bits * is_first, starts)
+            yield pa.record_batch({"id": ids, "term": buckets.view(np.int64), "reach": reach})
+
+
 def best_matches(
     batches: Iterator[pa.RecordBatch], floor: float, k: int, decimals: int
 ) -> Iterator[pa.RecordBatch]:

@@ -96,12 +96,12 @@ def keyword_search(
     candidates = model.corpus.where(F.lower(join_with_space("title", "abstract")).rlike(mention))
     scores = (
         model.weights(candidates)
-        .join(F.broadcast(wanted), "term")
+        .join(wanted, "term")
         .groupBy("patent_id", "search")
         .agg(F.count("*").cast("int").alias("matched_terms"), F.sum("tfidf").alias("score"))
     )
     hits = top_per_group(scores, ["search"], [comparable("score").desc(), "patent_id"], k)
-    return patents.join(F.broadcast(hits), "patent_id").select(
+    return patents.join(hits, "patent_id").select(
         "search", "rank", "patent_id", "title", "matched_terms", "score"
     )
 

@@ -1,18 +1,23 @@
-"""Each patent's most similar patents by cosine, exactly, without comparing all pairs.
+"""Each patent's most similar patents by cosine, without comparing all pairs.
 
 1. Documents with the same vector form one *family* and are compared once, however many there are.
 2. Take a vector's terms from rarest to commonest, and call the length of the part from a term
    onwards its *reach* at that term. A cosine is at most the product of the two reaches at the
    rarest shared term (Bayardo, Ma and Srikant, 2007). So a vector is filed only under its few
    rarest terms, and compared only with what is filed under the same term.
-3. Under a crowded term, everyone is first compared with the *head*, the block with the highest
-   reach. Only a vector whose matches the rest could still improve is compared with the rest.
-
-Blocks are scored as matrix products, and only each vector's best matches leave the task.
+3. Where even those terms are common, the vector is filed under min-hash buckets instead: small
+   weighted samples of its terms, which alike vectors probably share and others hardly ever do.
+   This is the only step that can miss a match.
+4. In a full bucket, everyone is first compared with the *head*, the block with the highest reach.
+   Only a vector whose matches the rest could still improve is compared with the rest.
+
+Vectors travel only to where they have company. Blocks are scored exactly, as matrix products, and
+only each vector's best matches leave the task.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark import cloudpickle
@@ -27,12 +32,16 @@ from patentloom.operators.relational.pairs import blocks
 from patentloom.operators.text import cosine_tiles
 from patentloom.operators.text.tfidf import Tfidf
 from patentloom.runtime.parallelism import task_count
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import materialize, materialize_step
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(cosine_tiles)
 
 VECTORS_PER_BLOCK = 512
+# A term under which more vectors would be filed is too common to search by.
+COMMON_TERM_FILINGS = 256
+# How often buckets may miss a typical pair that is just at the threshold. Closer ones are safer.
+BUCKET_MISS_RATE = 0.03
 
 
 def similar_patents(
@@ -47,7 +56,7 @@ def similar_patents(
     floor = threshold - 0.5 / 10**SCORE_DECIMALS
     documents = materialize(_comparable_vectors(model, floor))
     families = materialize(keep_first(documents, ["family"], "id"))
-    matches = _FamilySearch(floor, k, block_size).best_matches(families)
+    matches = materialize_step(_FamilySearch(floor, k, block_size).best_matches, families)
     best = _share_among_members(matches, families, documents.select("family", "id"), floor, k)
     return best.select(F.col("id").alias("patent_id"), "similar_id", "cosine")
 
@@ -82,6 +91,34 @@ def _comparable_vectors(model: Tfidf, floor: float) -> DataFrame:
     return vectors.where(F.size("filings") > 0).withColumn("family", digest)
 
 
+def _filings_with_company(families: DataFrame, floor: float) -> DataFrame:
+    """``id, term, reach`` for each rare term or bucket under which several families are filed."""
+    filings = families.select("id", F.inline("filings"))
+    common = materialize(filings.groupBy("term").count().where(f"count > {COMMON_TERM_FILINGS}"))
+    if not common.isEmpty():
+        hot = HotKeys(common, "term", weight=F.col("count"))
+        affected = lookup(filings, common, "term", "left_semi", hot).select("id").distinct()
+        (most_filings,) = common.agg(F.max("count")).first()
+        bucketed = _bucket_filings(families.join(affected, "id"), floor, most_filings)
+        under_rare_terms = lookup(filings, common, "term", "left_anti", hot)
+        filings = materialize(under_rare_terms.unionByName(bucketed))
+    shared = filings.groupBy("term").count().where("count > 1")
+    return materialize(lookup(filings, shared, "term", "left_semi"))
+
+
+def _bucket_filings(families: DataFrame, floor: float, crowd: int) -> DataFrame:
+    """Filings under buckets. A larger crowd gets longer samples, and so needs more of them."""
+    sample_size = max(4, math.ceil(math.log10(crowd)))
+    # Texts of equally heavy terms agree on a draw with the chance floor / (2 - floor); others less.
+    agreement = 0.9 * floor / (2 - floor)
+    count = math.ceil(math.log(BUCKET_MISS_RATE) / math.log1p(-(agreement**sample_size)))
+    vectors = families.select("id", "vector.term", "vector.weight", F.sqrt("own_cosine"))
+    return vectors.mapInArrow(
+        partial(cosine_tiles.min_hash_buckets, count=count, sample_size=sample_size),
+        "id string, term bigint, reach double",
+    )
+
+
 class _FamilySearch:
     """Finds each family's ``k`` best others; a family goes by the ``id`` of its lowest member."""
 
@@ -93,12 +130,13 @@ class _FamilySearch:
     def best_matches(self, families: DataFrame) -> DataFrame:
         """``id, other_id, cosine, rank``."""
         vector = F.struct("id", "vector.term", "vector.weight").alias("vector")
-        filed = families.select("id", F.inline("filings"), vector)
-        head_ends = self._head_ends(filed)
+        filings = _filings_with_company(families, self._floor)
+        filed = filings.join(families.select("id", vector), "id")
+        head_ends = self._head_ends(filings)
         if head_ends.isEmpty():
             return self._best_of(self._score(_by_term(filed), "head"))
 
-        filed = lookup(filed, head_ends, "term", "left")
+        filed = lookup(filed, head_ends, "term", "left", HotKeys(filings, "term"))
         in_tail = F.col("last_id").isNotNull() & (
             _merit("reach", "id") > _merit("last_reach", "last_id")
         )
@@ -121,11 +159,9 @@ class _FamilySearch:
         rest = rest.repartition(task_count(rest.sparkSession))
         return self._best_of(so_far.drop("rank").union(self._score(rest, "probes", "items")))
 
-    def _head_ends(self, filed: DataFrame) -> DataFrame:
+    def _head_ends(self, filings: DataFrame) -> DataFrame:
         """For each crowded term, the reach and the id of the last vector of its head."""
-        ranked = top_per_group(
-            filed.drop("vector"), ["term"], [_merit("reach", "id")], self._block_size
-        )
+        ranked = top_per_group(filings, ["term"], [_merit("reach", "id")], self._block_size)
         last = ranked.where(F.col("rank") == self._block_size).select("term", "reach", "id")
         return materialize(last.toDF("term", "last_reach", "last_id"))
 
@@ -161,7 +197,7 @@ def _share_among_members(
     """Turn matches between families into each document's ``k`` best documents."""
     names = families.select("id", "family")
     alike_within = families.where(F.col("own_cosine") >= floor)
-    related = (
+    related = materialize(
         lookup(matches, names.toDF("other_id", "other_family"), "other_id")
         .join(names, "id")
         .select("family", "other_family", "cosine")

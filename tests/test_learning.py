@@ -15,7 +15,7 @@ from patentloom.operators.text.corpus import text_corpus
 from patentloom.operators.text.tfidf import Tfidf
 from patentloom.queries import learning
 from patentloom.queries.technology import PATENT_SECTIONS_SQL
-from patentloom.queries.text import TEXT_CORPUS_SQL, TFIDF_WEIGHTS_SQL
+from patentloom.queries.text import TERM_COUNTS_SQL, TEXT_CORPUS_SQL, TFIDF_WEIGHTS_SQL
 from tests.support import duck, frame, rows_of, run_everywhere, tables_of
 
 SCALE = "sf0.1"
@@ -122,13 +122,29 @@ def test_topics_recover_planted_fields(two_fields):
     )
 
 
+def test_topics_of_rare_and_of_common_terms_are_both_recovered(spark):
+    rng = random.Random(9)
+    fields = {"common": 10, "rare": 3_000, "usual": 300}
+    titles = [
+        " ".join(f"{field}{rng.randrange(fields[field])}" for _ in range(40))
+        for field in ["common"] * 300 + ["rare"] * 500 + ["usual"] * 200
+    ]
+    patents = [(str(n), title, None, None, 2020) for n, title in enumerate([*titles, "unique"])]
+    rows = topics.patent_topics(text_corpus(tables_of(spark, patents=patents).patents), 3).collect()
+    shares = {" ".join({term.rstrip("0123456789") for term in r.terms}): r.share for r in rows}
+    assert shares == pytest.approx({"common": 0.3, "rare": 0.5, "usual": 0.2}, abs=0.05)
+    assert {row.documents for row in rows} == {len(patents)}
+
+
 def test_topic_shares_of_a_year_sum_to_one(result_of, folder):
     totals = Counter()
     for row in result_of(learning.patent_topics, folder):
-        totals[row.year] += row.share
+        totals[row.year, row.documents] += row.share
         assert len(set(row.terms)) == len(row.terms) > 0
-    years = duck(folder).sql(f"SELECT DISTINCT year FROM ({TEXT_CORPUS_SQL}) WHERE year > 0")
-    assert totals == pytest.approx({year: 1.0 for (year,) in years.fetchall()})
+    years = duck(folder).sql(f"""
+        SELECT year, count(*) FROM ({TEXT_CORPUS_SQL})
+        SEMI JOIN ({TERM_COUNTS_SQL}) USING (patent_id) WHERE year > 0 GROUP BY year""")
+    assert totals == pytest.approx(dict.fromkeys(years.fetchall(), 1.0))
 
 
 def test_recommendations_beat_popularity_on_later_years(result_of, folder):

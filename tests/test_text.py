@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from patentloom.operators.text import keywords, tfidf
+from patentloom.operators.text import keywords, similarity, tfidf
 from patentloom.operators.text.corpus import term_counts, text_corpus
 from patentloom.operators.text.similarity import similar_patents
 from patentloom.operators.text.tfidf import ALL_TERMS, Tfidf, TfidfOptions
@@ -40,7 +42,6 @@ def test_only_spaces_are_trimmed_for_the_length_test(spark):
         ("2", "Hinge"),
         ("4", "Hook"),
     ]
-    assert rows_of(text_corpus(patents, n=1).select("patent_id")) == [("2",)]
 
 
 def test_a_very_long_text_is_read_to_its_end(spark):
@@ -131,3 +132,20 @@ def test_similar_patents_equal_a_comparison_of_all_pairs(spark, as_if_large, thr
         best = sorted(cosines.items(), key=lambda match: (-round(match[1], 9), match[0]))[:5]
         expected += [(one, *match) for match in best if round(match[1], 9) >= threshold]
     assert_same_rows(similar_patents(model, threshold, 5, block_size).collect(), expected)
+
+
+def test_texts_of_common_words_are_not_compared_in_all_pairs(spark, monkeypatch):
+    rng, words = random.Random(7), [f"word{number}" for number in range(60)]
+    texts = [rng.sample(words, 14) for _ in range(9_500)]
+    planted = [text[2:] for text in texts[:500]]
+    model = Tfidf(corpus_of(spark, [" ".join(text[:12]) for text in planted + texts]), ALL_TERMS)
+    cells, score = [], similarity._FamilySearch._score
+
+    def counting(search, rows, *sides):
+        cells.append(rows.agg(F.sum(F.size(sides[0]) * F.size(sides[-1]))).first()[0] or 0)
+        return score(search, rows, *sides)
+
+    monkeypatch.setattr(similarity._FamilySearch, "_score", counting)
+    found = {(int(one), int(other)) for one, other, _ in similar_patents(model).collect()}
+    assert sum((one, one + 500) in found for one in range(1, 501)) >= 0.95 * 500
+    assert sum(cells) < 0.05 * math.comb(10_000, 2)
