@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
@@ -15,10 +15,26 @@ SLICE_ROWS = 2048
 WORD_SLICE_BYTES = 256 << 10
 WORD_CACHE_BYTES = 48 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[..., pa.Array]
 
 
-def sliced_udf(make_kernel: Callable[[], Kernel], returns: str, *inputs: Column | str) -> Column:
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one slice's worth at a time, unless the session sets its own limit.
+
+    Spark's default batch is sixteen times that, and several copies of it live outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SLICE_BYTES * 3 // 4)
+
+
+def sliced_udf(
+    make_kernel: Callable[[], Kernel],
+    returns: str,
+    *inputs: Column | str,
+    most_bytes: int = SLICE_BYTES,
+) -> Column:
     """Apply a kernel from Arrow arrays to an Arrow array, to slices of bounded size.
 
     ``make_kernel`` runs once per task, so the kernel may keep tables and caches. Slices are
@@ -30,9 +46,11 @@ def sliced_udf(make_kernel: Callable[[], Kernel], returns: str, *inputs: Column
         for batch in batches:
             kernel = kernel or make_kernel()
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(columns[0]):
+            for part in slices(columns[0], most_bytes):
                 yield kernel(*(column[part] for column in columns))
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     # The mark stops Spark from evaluating the kernel a second time for a later filter.
     return F.arrow_udf(run, returns).asNondeterministic()(*inputs)
 
@@ -74,14 +92,22 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed(lists: pa.ListArray) -> pa.Array:
+    """Each list of ids as bytes: little-endian unsigned 32-bit integers."""
+    ids, offsets = flat_values(lists)
+    parts = np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])
+    return pa.array([part.tobytes() for part in parts], pa.binary())
+
+
 class WordCache:
     """Turns lists of words into lists of ids, and translates each distinct word only once.
 
-    When the cache is full its later half is forgotten: the words seen first are the common ones.
+    ``translate`` is given at most ``most_bytes`` of new words at a time. When the cache is full its
+    later half is forgotten: the words seen first are the common ones.
     """
 
-    def __init__(self, translate: Callable[[pa.StringArray], pa.ListArray]) -> None:
-        self._translate = translate
+    def __init__(self, translate: Kernel, most_bytes: int = WORD_SLICE_BYTES) -> None:
+        self._translate, self._most_bytes = translate, most_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -94,7 +120,7 @@ class WordCache:
         # A dictionary lists values as it first meets them, so known words keep their numbers.
         coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
         self._words, new = coded.dictionary, coded.dictionary[known:]
-        parts = slices(new, WORD_SLICE_BYTES, most_rows=len(new))
+        parts = slices(new, self._most_bytes, most_rows=len(new))
         self._ids = pa.concat_arrays([self._ids, *(self._translate(new[part]) for part in parts)])
         ids, word_offsets = flat_values(self._ids.take(coded.indices[known:]))
         return as_lists(ids, word_offsets[text_offsets])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from patentloom.llm.batches import SLICE_BYTES, SLICE_ROWS
+from patentloom.llm.batches import SLICE_BYTES, SLICE_ROWS, limit_batches
 from patentloom.llm.documents import whole_text
 from patentloom.llm.template_compiler import ChatTemplate, Rendering
 
@@ -99,6 +99,7 @@ def format_conversations(
         ``conv_id``; ``first_turn``, how many turns come before the segment; its ``formatted`` text;
         and ``loss_spans``, the ranges of its code points that the template marks for generation.
     """
+    limit_batches(turns.sparkSession)
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
         F.coalesce(F.expr(f"turn div {turns_per_segment}"), F.lit(2**63 - 1)).alias("segment"),

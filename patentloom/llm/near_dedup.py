@@ -2,69 +2,33 @@
 
 Two texts are linked if they share a band of their sketches and their probability Jaccard reaches
 the threshold; a class is all that links connect. Equal texts are merged first. Buckets are never
-expanded into pairs. Instead they are searched with growing effort: at first each text proposes
-only a few partners, which already joins large groups of copies, and the last search has no limit
-but looks only across the classes that are still apart.
+expanded into pairs: their members meet in tiles of bounded size, and only links that join two
+classes leave a task. A first search, of linear cost, already joins large groups of near copies. The
+second misses no pair of any bucket, but looks only across the classes that are still apart.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import as_lists, flat_bytes, flat_values, offsets_of, sliced_udf
+from patentloom.llm.batches import sliced_udf
 from patentloom.llm.documents import document_key, join_by_document, one_row_each, whole_text
-from patentloom.llm.probminhash import probability_jaccard, sketches, weighted_shingles
+from patentloom.llm.near_tiles import Likeness, sketch_texts, suspects_of, verified_links
 from patentloom.llm.salting import join_back, salted, salts_used
 from patentloom.operators.relational.components import connected_components
-from patentloom.operators.relational.dedup import top_per_group
-from patentloom.operators.relational.joins import HotKeys, lookup
 from patentloom.runtime.parallelism import spread
-from patentloom.runtime.scratch import materialize
+from patentloom.runtime.scratch import materialize, materialize_step
 
-UNLIMITED = 1 << 28
-# At effort e a text looks in 4e buckets, meets e chunks in each, and proposes 2e partners.
-EFFORTS = (1, 16, UNLIMITED)
-# A pair is verified unless its sketches fall short of the threshold by this many standard errors.
-SCREEN_ERRORS = 4.5
-_ROUNDING = 1e-9
+QUICK_SEARCH_BUCKETS = 3
+# A longer text takes several places in a chunk, so that tiles are bounded in bytes too.
+SHINGLES_PER_PLACE = 2_048
 
-
-@dataclass(frozen=True)
-class Likeness:
-    """What makes two texts near duplicates, and how they are looked for.
-
-    With the defaults, banding misses 6 in 100,000 links at a similarity of exactly 0.8, and fewer
-    than one in a million from 0.85. Buckets are cut into chunks of about ``chunk_size`` texts.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_registers: int = 6
-    chunk_size: int = 128
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-
-    @property
-    def registers(self) -> int:
-        """The length of a sketch."""
-        return self.bands * self.band_registers
-
-    @property
-    def least_agreement(self) -> float:
-        """How many registers two sketches must share for their texts to be compared."""
-        error = math.sqrt(self.threshold * (1 - self.threshold) * self.registers)
-        return self.threshold * self.registers - SCREEN_ERRORS * error
+_SKETCH_SLICE_BYTES = 1 << 20
+_BAND_BITS = 16
+_TILE = ["bucket", "low", "high"]
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -96,8 +60,12 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document's ``key``, with the ``first`` key and the ``class_size`` of its class."""
     docs = docs.select("doc_id", "text")
-    sketch = partial(_sketch_texts, likeness=likeness)
-    summary = sliced_udf(lambda: sketch, "digest binary, sketch binary", whole_text())
+    summary = sliced_udf(
+        lambda: partial(sketch_texts, likeness=likeness),
+        "digest binary, sketch binary, shingles long",
+        whole_text(),
+        most_bytes=_SKETCH_SLICE_BYTES,
+    )
     sketched = materialize(
         spread(docs)
         .select(document_key().alias("key"), summary.alias("summary"))
@@ -106,7 +74,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     sketched = salted(sketched, "key")
     texts = materialize(
-        sketched.groupBy("digest", "sketch")
+        sketched.groupBy("digest", "sketch", "shingles")
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"), salts_used())
         .sortWithinPartitions("digest")
         .withColumn("id", F.monotonically_increasing_id())
@@ -130,20 +98,13 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _components(texts: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of every distinct text ``id`` that shares a bucket with another."""
-    nodes = materialize(
-        texts.select("id", "key", "sketch").join(_shared_buckets(texts, likeness), "id")
-    )
+    places = F.ceil(F.col("shingles") / SHINGLES_PER_PLACE).alias("places")
+    nodes = texts.select("id", "key", "sketch", places, F.col("id").alias("component"))
+    nodes = materialize(nodes.join(_shared_buckets(texts, likeness), "id"))
     bodies = join_by_document(docs, nodes.select("key", "id"), "inner")
     bodies = materialize(bodies.select("id", whole_text().alias("text")).dropDuplicates(["id"]))
-
-    nodes = nodes.drop("key").withColumn("component", F.col("id"))
-    tried = nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for effort in EFFORTS:
-        proposed = _proposals(nodes, effort, likeness)
-        pairs = materialize(proposed.join(tried, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            nodes = materialize(_merged(nodes, _verified(pairs, bodies, likeness)))
-            tried = tried.unionByName(pairs.select("a", "b"))
+    for exhaustive in (False, True):
+        nodes = materialize_step(_searched, nodes.drop("key"), bodies, likeness, exhaustive)
     return nodes.select("id", "component")
 
 
@@ -151,7 +112,7 @@ def _shared_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """For each text that is not alone in all of its bands, the sorted ``buckets`` that it shares."""
     width = likeness.band_registers
     buckets = [
-        F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
+        F.shiftleft(F.xxhash64(F.substring("sketch", band * width + 1, width)), _BAND_BITS) + band
         for band in range(likeness.bands)
     ]
     members = salted(texts.select("id", F.explode(F.array(*buckets)).alias("bucket")), "id")
@@ -160,134 +121,69 @@ def _shared_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return shared.groupBy("id").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
 
 
-def _tiles(nodes: DataFrame, effort: int, chunk_size: int) -> DataFrame:
-    """Rows of bounded size in which ``seekers`` meet ``offers`` from the same bucket.
+def _searched(
+    nodes: DataFrame, bodies: DataFrame, likeness: Likeness, exhaustive: bool
+) -> DataFrame:
+    """The nodes after one search. Texts are fetched only for those whose sketches are alike."""
+    # A pair that shares several bands is compared in the first, if that is sure to be searched.
+    band = F.when(F.lit(exhaustive), F.pmod("bucket", F.lit(1 << _BAND_BITS)))
+    tiles = _tiled(_seated(nodes, likeness.chunk_size, exhaustive), F.col("member"))
+    screen = partial(suspects_of, likeness=likeness)
+    suspects = sliced_udf(lambda: screen, dict(tiles.dtypes)["members"], "members", band)
+    suspects = tiles.withColumn("members", suspects).select(*_TILE, F.inline("members"))
 
-    Every member of a bucket is on offer, but those of its largest class seek nothing: any link
-    that they lack is found from its other end.
+    member = F.struct("component", "sketch", "own", "other", "text")
+    verify = partial(verified_links, likeness=likeness)
+    links = sliced_udf(lambda: verify, "array<struct<a long, b long>>", "members", band)
+    links = _tiled(suspects.join(bodies, "id"), member).select(links.alias("links"))
+
+    nodes = salted(nodes.withColumnRenamed("component", "former"), "id")
+    classes = nodes.groupBy("former").agg(salts_used())
+    merged = connected_components(classes, "former", links.select(F.inline("links")))
+    return join_back(nodes, merged, ["former"]).drop("former")
+
+
+def _seated(nodes: DataFrame, chunk_size: int, exhaustive: bool) -> DataFrame:
+    """A ``member`` for each tile in which a node's ``own`` chunk of a bucket meets an ``other``.
+
+    In the quick search a chunk meets only itself. In the exhaustive one a crowded bucket's largest
+    class gets chunks of its own, and all chunks meet but those.
     """
-    bucket = F.explode(F.slice("buckets", 1, 4 * effort)).alias("bucket")
-    members = salted(nodes.select("id", "component", "sketch", bucket), "id")
+    buckets = F.col("buckets") if exhaustive else F.slice("buckets", 1, QUICK_SEARCH_BUCKETS)
+    members = salted(nodes.withColumn("bucket", F.explode(buckets)).drop("buckets"), "id")
     mixed_buckets = (
         members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"), salts_used())
+        .agg(F.sum("places").alias("size"), salts_used())
         .groupBy("bucket")
         .agg(
             F.max(F.struct("size", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("size") - F.max("size")) / chunk_size).alias("rows"),
-            F.ceil(F.sum("size") / chunk_size).alias("columns"),
+            F.ceil(F.sum("size") / chunk_size).alias("chunks"),
+            F.ceil(F.max("size") / chunk_size).alias("inside"),
+            F.ceil((F.sum("size") - F.max("size")) / chunk_size).alias("outside"),
             F.bit_or("salts").alias("salts"),
         )
-        .where("rows > 0")
+        .where("outside > 0")
     )
 
-    rows, columns = F.col("rows"), F.col("columns")
-    own_row, own_column = (F.pmod(F.xxhash64("bucket", "id"), n) for n in (rows, columns))
-
-    def within_reach(own: Column, direction: int, chunks: Column) -> Column:
-        nearby = F.sequence(own, own + direction * (effort - 1))
-        nearby = F.filter(F.transform(nearby, lambda i: F.pmod(i, columns)), lambda i: i < chunks)
-        return F.when(columns <= effort, F.sequence(F.lit(0), chunks - 1)).otherwise(nearby)
-
-    def tile(row: Column, column: Column, seeks: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks"))
+    def dealt_to(chunks: str) -> Column:
+        return F.pmod(F.xxhash64("bucket", "id"), F.col(chunks))
 
-    offering = F.transform(within_reach(own_column, -1, rows), lambda i: tile(i, own_column, False))
-    seeking = F.transform(within_reach(own_row, 1, columns), lambda i: tile(own_row, i, True))
-    outside_largest = F.col("component") != F.col("largest")
-    places = F.when(outside_largest, F.concat(offering, seeking)).otherwise(offering)
-    member = F.struct("id", "component", "sketch")
+    alone = F.lit(not exhaustive) | (F.col("chunks") == 1)
+    in_largest, outside = F.col("component") == F.col("largest"), F.col("outside")
+    by_class = F.when(in_largest, outside + dealt_to("inside")).otherwise(dealt_to("outside"))
+    met = F.sequence(F.lit(0), outside + F.when(in_largest, 0).otherwise(F.col("inside")) - 1)
     return (
         join_back(members, mixed_buckets, ["bucket"])
-        .select("bucket", member.alias("member"), F.inline(places))
-        .groupBy("bucket", "row", "column")
-        .agg(
-            F.collect_list(F.when(F.col("seeks"), F.col("member"))).alias("seekers"),
-            F.collect_list(F.when(~F.col("seeks"), F.col("member"))).alias("offers"),
+        .withColumn("own", F.when(alone, dealt_to("chunks")).otherwise(by_class))
+        .withColumn("other", F.explode(F.when(alone, F.array("own")).otherwise(met)))
+        .select(
+            "bucket",
+            F.least("own", "other").alias("low"),
+            F.greatest("own", "other").alias("high"),
+            F.struct("id", "component", "sketch", "own", "other").alias("member"),
         )
     )
 
 
-def _proposals(nodes: DataFrame, effort: int, likeness: Likeness) -> DataFrame:
-    """Texts ``a < b`` of different ``classes`` whose sketches are alike, each pair once."""
-    screen = partial(_screen_tiles, least=likeness.least_agreement, partners=2 * effort)
-    kind = "array<struct<seeker long, offer long, own long, other long, agreement long>>"
-    passed = sliced_udf(lambda: screen, kind, "seekers", "offers")
-    tiles = _tiles(nodes, effort, likeness.chunk_size)
-    found = tiles.select(passed.alias("passed")).select(F.inline("passed"))
-    if effort < UNLIMITED:
-        best_first = [F.desc("agreement"), "offer"]
-        found = top_per_group(found.distinct(), ["seeker"], best_first, 2 * effort)
-    return found.select(
-        F.least("seeker", "offer").alias("a"),
-        F.greatest("seeker", "offer").alias("b"),
-        F.struct(F.least("own", "other"), F.greatest("own", "other")).alias("classes"),
-    ).distinct()
-
-
-def _verified(pairs: DataFrame, bodies: DataFrame, likeness: Likeness) -> DataFrame:
-    """The classes ``a, b`` of the pairs whose whole texts really reach the threshold."""
-    joined = spread(pairs)
-    for end in ("a", "b"):
-        joined = lookup(joined, bodies.toDF(end, f"text_{end}"), end, hot=HotKeys(pairs, end))
-    compare = partial(_compare_texts, shingle_words=likeness.shingle_words)
-    similarity = sliced_udf(lambda: compare, "double", "text_a", "text_b")
-    scored = joined.select("classes", similarity.alias("similarity"))
-    links = scored.where(F.col("similarity") >= likeness.threshold - _ROUNDING)
-    return links.select("classes.*").toDF("a", "b")
-
-
-def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    nodes = salted(nodes.withColumnRenamed("component", "former"), "id")
-    classes = nodes.groupBy("former").agg(salts_used())
-    merged = connected_components(classes, "former", links)
-    return join_back(nodes, merged, ["former"]).drop("former")
-
-
-def _sketch_texts(texts: pa.Array, likeness: Likeness) -> pa.Array:
-    shingles = weighted_shingles(texts, likeness.shingle_words)
-    digests = [xxhash.xxh3_128_digest(b"".join(shingles.of(text))) for text in range(len(texts))]
-    rows = [row.tobytes() for row in sketches(shingles, likeness.registers)]
-    return pa.StructArray.from_arrays([pa.array(digests), pa.array(rows)], ["digest", "sketch"])
-
-
-def _compare_texts(left: pa.Array, right: pa.Array, shingle_words: int) -> pa.Array:
-    one, other = (weighted_shingles(texts, shingle_words) for texts in (left, right))
-    return pa.array([probability_jaccard(one.of(row), other.of(row)) for row in range(len(left))])
-
-
-class _TileSide:
-    """The seekers, or the offers, of several tiles as flat arrays."""
-
-    def __init__(self, tiles: pa.ListArray) -> None:
-        members, self.offsets = flat_values(tiles)
-        self.ids = members.field("id").to_numpy()
-        self.classes = members.field("component").to_numpy()
-        self.sketches = flat_bytes(members.field("sketch"))[0].reshape(max(len(members), 1), -1)
-
-    def of(self, tile: int) -> np.ndarray:
-        """Where one tile's members are, in order of id."""
-        start, stop = self.offsets[tile : tile + 2]
-        return start + np.argsort(self.ids[start:stop])
-
-
-def _screen_tiles(seekers: pa.Array, offers: pa.Array, least: float, partners: int) -> pa.Array:
-    """For each seeker of each tile, the offers of other classes that agree with it the most."""
-    left, right, passed = _TileSide(seekers), _TileSide(offers), []
-    for tile in range(len(seekers)):
-        rows, columns = left.of(tile), right.of(tile)
-        if not len(rows) or not len(columns):
-            passed.append(np.empty((3, 0), np.int64))
-            continue
-        agreement = (left.sketches[rows, None] == right.sketches[None, columns]).sum(axis=2)
-        agreement[left.classes[rows, None] == right.classes[None, columns]] = -1
-        best = np.argsort(-agreement, axis=1, kind="stable")[:, :partners]
-        agreement = np.take_along_axis(agreement, best, axis=1)
-        row, place = np.nonzero(agreement >= max(least, 0))
-        passed.append(np.stack([rows[row], columns[best[row, place]], agreement[row, place]]))
-    rows, columns, agreement = np.concatenate(passed, axis=1)
-    found = pa.StructArray.from_arrays(
-        [left.ids[rows], right.ids[columns], left.classes[rows], right.classes[columns], agreement],
-        ["seeker", "offer", "own", "other", "agreement"],
-    )
-    return as_lists(found, offsets_of([tile.shape[1] for tile in passed]))
+def _tiled(seated: DataFrame, member: Column) -> DataFrame:
+    return seated.groupBy(_TILE).agg(F.collect_list(member).alias("members"))

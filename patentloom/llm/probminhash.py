@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -104,3 +105,22 @@ def probability_jaccard(
     x_above = one[1].sum() - np.cumsum(x)
     y_up_to = other[1].sum() - y.sum() + np.cumsum(y)
     return float(np.sum(1 / (x_above / x + y_up_to / y)))
+
+
+def highest_jaccard(shingles: Shingles, pairs: np.ndarray) -> np.ndarray:
+    """A bound on the :func:`probability_jaccard` of many pairs of texts, sorted by their first.
+
+    If the shared shingles carry the parts ``p`` and ``q`` of the two texts' weights, the similarity
+    is at most ``1 / (1 / p + 1 / q - 1)``, and just that if no shingle repeats.
+    """
+    distinct, codes = np.unique(shingles.hashes, return_inverse=True)
+    starts, shared = shingles.offsets[:-1], np.empty(len(pairs))
+    texts, firsts = np.unique(pairs[:, 0], return_index=True)
+    for text, (first, end) in zip(texts, pairwise([*firsts, len(pairs)]), strict=True):
+        has = np.zeros(len(distinct), np.int32)
+        has[codes[starts[text] : shingles.offsets[text + 1]]] = 1
+        shared[first:end] = np.add.reduceat(has[codes], starts)[pairs[first:end, 1]]
+    weights = np.add.reduceat(shingles.weights, starts)[pairs]
+    unshared = np.diff(shingles.offsets)[pairs] - shared[:, None]
+    with np.errstate(divide="ignore"):
+        return 1 / ((weights / (weights - unshared)).sum(axis=1) - 1)

@@ -8,20 +8,19 @@ from __future__ import annotations
 
 import itertools
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import flat_values, sliced_udf
+from patentloom.llm.batches import packed, sliced_udf
 from patentloom.llm.documents import read_table, tokenizer_file
 from patentloom.llm.line_dedup import remove_repeated_lines
 from patentloom.llm.mixing import Mixture, Recipe, Source
 from patentloom.llm.near_dedup import near_duplicate_classes
 from patentloom.llm.neighbours import nearest_by_inner_product
 from patentloom.llm.secret_scan import BASE_RULES, find_secrets
-from patentloom.llm.sentence_pieces import decode_pieces, encode_pieces, load_model
-from patentloom.llm.token_files import TextEncoder, TokenFiles
+from patentloom.llm.sentence_pieces import load_model, round_trip_pieces
+from patentloom.llm.text_encoder import TextEncoder
+from patentloom.llm.token_files import TokenFiles
 from patentloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from patentloom.runtime.scratch import new_folder
 
@@ -45,10 +44,10 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the number and digest of its pieces, and the digest of their text."""
     model = load_model(tokenizer_file(PIECE_MODEL))
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).select(
+    return round_trip_pieces(_texts(spark, data_dir), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_as_bytes("ids"), 256).alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -69,7 +68,7 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write every document's token ids, and read back where they lie and their checksum."""
     files = TokenFiles(spark, output_dir or new_folder(spark, "tokens"))
     files.write(_texts(spark, data_dir), TextEncoder(tokenizer_file(WORD_TOKENIZER), END_OF_TEXT))
-    checksum = F.crc32(_as_bytes("ids")).alias("ids_crc32")
+    checksum = F.crc32(sliced_udf(lambda: packed, "binary", "ids")).alias("ids_crc32")
     return files.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
@@ -124,14 +123,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
-
-
-def _as_bytes(ids: str) -> Column:
-    """Lists of ids as little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.ListArray) -> pa.Array:
-        values, offsets = flat_values(lists)
-        parts = np.split(values.to_numpy().astype("<u4"), offsets[1:-1])
-        return pa.array([part.tobytes() for part in parts], pa.binary())
-
-    return sliced_udf(lambda: pack, "binary", ids)

@@ -18,9 +18,10 @@ from patentloom.llm.batches import (
     flat_bytes,
     flat_values,
     offsets_of,
+    packed,
     sliced_udf,
 )
-from patentloom.llm.documents import whole_text
+from patentloom.llm.documents import whole_text, with_fields
 from patentloom.llm.piece_merges import ABSORBED, MergeTable
 from patentloom.runtime.parallelism import spread
 
@@ -152,6 +153,26 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", sliced_udf(lambda: model.decode, "string", "ids"))
 
 
+def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_pieces` and :func:`decode_pieces` in one pass, and so in one process per task.
+
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, and ``decoded``.
+    """
+
+    def make_kernel() -> Kernel:
+        encode = model.encoder()
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            results = {"packed_ids": packed(ids), "decoded": model.decode(ids)}
+            return pa.record_batch(results).to_struct_array()
+
+        return round_trip
+
+    both = sliced_udf(make_kernel, "packed_ids binary, decoded string", whole_text())
+    return with_fields(spread(docs), both)
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
     """Put a space before each text that is not empty, and cut it before every run of spaces."""
     data, offsets = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))

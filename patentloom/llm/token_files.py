@@ -12,29 +12,21 @@ one pass. The manifest is written last, and a dataset without one cannot be read
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from patentloom.llm.batches import Kernel, WordCache, as_lists, flat_values, slices
+from patentloom.llm.batches import flat_values, limit_batches, slices
 from patentloom.llm.documents import document_key, whole_text
+from patentloom.llm.text_encoder import TextEncoder
 
 _TOKENS = "doc_id long, offset long, n_tokens long, ids array<int>"
-# The library keeps some hundred bytes per token, so it is given little text at a time.
-_LIBRARY_BYTES = 128 << 10
-_WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
-_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_PROBE = " It 's  1 2 . ,\ta\r\nb\x0bc\x0cé \n"
 
 
 @dataclass(frozen=True)
@@ -71,46 +63,6 @@ class Layout:
         }
 
 
-class TextEncoder:
-    """A ``tokenizers`` definition, applied without its special tokens, and the id that ends a text.
-
-    Only this process needs to reach the file. If the tokenizer drops white space and treats each
-    word on its own, the library encodes each distinct word once, which gives the same ids.
-    """
-
-    def __init__(self, path: str, end_id: int) -> None:
-        self.end_id = end_id
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self.is_wordwise = self._treats_words_alone()
-
-    def kernel(self) -> Kernel:
-        """A function from non-null texts to lists of ids, with its own cache of words."""
-        encode = partial(_encode_by_library, self._tokenizer())
-        cache = WordCache(encode)
-
-        def encode_and_end(texts: pa.Array) -> pa.Array:
-            lists = cache(pc.ascii_split_whitespace(texts)) if self.is_wordwise else encode(texts)
-            ids, offsets = flat_values(lists)
-            ids = np.insert(ids.to_numpy(), offsets[1:], self.end_id)
-            return as_lists(ids, offsets + np.arange(len(offsets)))
-
-        return encode_and_end
-
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _treats_words_alone(self) -> bool:
-        normalizer = json.loads(self._definition)["normalizer"] or {"normalizers": []}
-        for step in normalizer.get("normalizers", [normalizer]):
-            if step["type"] not in _WORDWISE_NORMALIZERS and step != _SQUEEZE_SPACES:
-                return False
-        encoded = _encode_by_library(self._tokenizer(), pa.array([_PROBE, *_PROBE.split()]))
-        return encoded[0].values == encoded[1:].flatten()
-
-
 class TokenFiles:
     """The dataset in the folder ``root``, on any file system that Spark can reach."""
 
@@ -125,6 +77,7 @@ class TokenFiles:
         ids come last, and texts that share an id are ordered by their hash. Other columns are
         ignored, and an empty table gives an empty dataset.
         """
+        limit_batches(self._spark)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         in_order = texts.orderBy(F.asc_nulls_last("doc_id"), document_key()["text_hash"])
         encoded = in_order.mapInArrow(partial(_encode_shard, encoder=encoder), _TOKENS)
@@ -159,7 +112,8 @@ class TokenFiles:
         """
         shard_end = F.col("shard_start") + F.col("tokens")
         shards = self.manifest().where((F.col("shard_start") < stop) & (shard_end > start))
-        first, last = shards.agg(*(f(F.struct("shard", "shard_start")) for f in (F.min, F.max))).first()
+        located = F.struct("shard", "shard_start")
+        first, last = shards.agg(F.min(located), F.max(located)).first()
         if first is None or start >= stop:
             return self.documents().limit(0)
 
@@ -185,14 +139,6 @@ class TokenFiles:
         return stored.join(starts, "shard").select("doc_id", start, "n_tokens", "ids")
 
 
-def _encode_by_library(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    def encode(part: slice) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    return pa.concat_arrays([encode(part) for part in slices(texts, _LIBRARY_BYTES)])
-
-
 def _encode_shard(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder
 ) -> Iterator[pa.RecordBatch]:

@@ -7,12 +7,19 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from patentloom.llm import near_dedup, queries
-from patentloom.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
-from patentloom.llm.probminhash import probability_jaccard, sketches, weighted_shingles
+from patentloom.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from patentloom.llm.near_tiles import Likeness
+from patentloom.llm.probminhash import (
+    highest_jaccard,
+    probability_jaccard,
+    sketches,
+    weighted_shingles,
+)
 from tests import brute_force
 from tests.llm.corpus import (
     assert_passed_through,
@@ -74,6 +81,7 @@ def test_registers_agree_as_often_as_the_texts_are_alike(texts):
     shingles = weighted_shingles(pa.array(texts), size=1)
     exact = by_definition(*(weights_of(text, size=1) for text in texts))
     assert probability_jaccard(shingles.of(0), shingles.of(1)) == pytest.approx(exact)
+    assert highest_jaccard(shingles, np.array([[0, 1]]))[0] >= exact - 1e-12
     one, other = sketches(shingles, registers=4_096)
     assert (one == other).mean() == pytest.approx(exact, abs=0.03)
 
@@ -95,20 +103,20 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     original, passage, chain = prose(rng, 150), prose(rng, 100), [prose(rng, 150)]
     for _ in range(12):
         chain.append(edited(rng, chain[-1], 2))
-    texts = [edited(rng, original, 1) for _ in range(200)] + [original] * 50 + chain
+    texts = [edited(rng, original, 1 + n % 5) for n in range(200)] + [original] * 50 + chain
     texts += [f"{passage} {prose(rng, rng.randint(5, 40))}" for _ in range(60)]
     texts = dict(enumerate(rng.sample(texts, len(texts))))
 
-    compared, verify = [], near_dedup._verified
+    emitted, connect = [], near_dedup.connected_components
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(nodes, key, links):
+        emitted.append(links.count())
+        return connect(nodes, key, links)
 
-    monkeypatch.setattr(near_dedup, "_verified", counting)
+    monkeypatch.setattr(near_dedup, "connected_components", counting)
     found = near_duplicate_classes(documents(spark, texts.items()), Likeness(chunk_size=6))
     assert_same_rows(found.collect(), expected_classes(texts))
-    assert sum(compared) < 5 * len(texts)
+    assert sum(emitted) < 5 * len(texts)
 
 
 def test_odd_rows(spark):

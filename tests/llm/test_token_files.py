@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 
 from patentloom.llm import queries
 from patentloom.llm.documents import tokenizer_file
-from patentloom.llm.token_files import Layout, TextEncoder, TokenFiles
+from patentloom.llm.text_encoder import TextEncoder
+from patentloom.llm.token_files import Layout, TokenFiles
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, prose, with_clashing_columns
 from tests.support import data_dir, in_order, rows_of
 
@@ -37,6 +38,11 @@ def test_encoding_by_words_equals_encoding_whole_texts(texts):
     assert ENCODE(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_latin_character_inside_a_word():
+    texts = [f"{chr(code)}a{chr(code)}?!" for code in range(0x250)]
+    assert ENCODE(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_tokenizer_that_keeps_spaces_is_given_whole_texts():
     path = tokenizer_file("byte_bpe_50k.json")
     encoder, library = TextEncoder(path, end_id=1), Tokenizer.from_file(path)
