@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructField, StructType
 
 TEXT = StringType()
