@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,11 @@ from patentloom.runtime.scratch import materialize, scratch_scope
 # A term is considered if it is in enough toxic examples, and few enough clean ones.
 LEAST_EXAMPLES = 3
 LEAST_PRECISION = 0.7
-# A toxic example is explained once it holds this many known insults.
+# A long text holds nearly any term by chance, so a clean one counts as one passage of this length.
+PASSAGE_WORDS = 100
+# A toxic example is explained once its known insults are this many, and this close together.
 INSULTS_TO_EXPLAIN = 3
+WORDS_PER_INSULT = 50
 
 # Bias, and weights of the logarithms of the evidence and of the evidence per hundred words.
 DEFAULT_COEFFICIENTS = (-5.0, 3.0, 0.7)
@@ -52,7 +56,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add a ``score`` from 0 to 1, and the number of ``matched_clauses``, from the whole text alone.
+    """Add a ``score`` from 0 to 1, and the number of ``matched_clauses``, from the whole text.
 
     A null or empty text matches nothing and gets the lowest score. Every row is scored on its own,
     so equal texts tie, other columns pass through, and an empty table gives an empty one.
@@ -123,11 +127,11 @@ def _probability(matches: Column, model: ToxicityModel) -> Column:
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The terms that occur mostly in toxic examples, each with the share of those."""
-    counts = examples.mapInArrow(_count_terms, "term string, toxic long, total long")
+    counts = examples.mapInArrow(_count_terms, "term string, texts long, toxic long, total double")
     precision = (F.sum("toxic") / (F.sum("total") + 1)).alias("precision")
     telling = (
         counts.groupBy("term")
-        .agg(F.sum("toxic").alias("support"), precision)
+        .agg(F.sum("texts").alias("support"), precision)
         .where((F.col("support") >= LEAST_EXAMPLES) & (F.col("precision") >= LEAST_PRECISION))
         .orderBy(F.desc(F.col("support") * F.col("precision")), "term")
     )
@@ -142,14 +146,14 @@ def _chosen_insults(examples: DataFrame, precisions: dict[str, float]) -> dict[s
     """
     terms, precision = list(precisions), np.array(list(precisions.values()))
     find = partial(_find_terms, numbers={term: number for number, term in enumerate(terms)})
-    kind = "known long, found array<struct<term long, occurrences long>>"
+    kind = "unexplained long, found array<struct<term long, occurrences long>>"
     toxic = examples.where("toxic").select(sliced_udf(lambda: find, kind, "text").alias("terms"))
-    table = toxic.select("terms.*").where(F.col("known") < INSULTS_TO_EXPLAIN).toArrow()
+    table = toxic.select("terms.*").where(F.col("unexplained") > 0).toArrow()
     found, offsets = flat_values(table["found"].combine_chunks())
     example = np.repeat(np.arange(len(table)), np.diff(offsets))
     term, occurrences = (found.field(name).to_numpy() for name in ("term", "occurrences"))
 
-    unexplained = INSULTS_TO_EXPLAIN - table["known"].to_numpy()
+    unexplained = table["unexplained"].to_numpy().copy()
     # Of terms that explain the same, the most specific is the safest.
     specificity = np.array([len(text) - 1.5 * text.endswith("*") for text in terms])
     chosen = {}
@@ -190,30 +194,38 @@ def _words_of(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples each term occurs, summed over a slice before the shuffle."""
+    """Each term's toxic ``texts``, and its ``toxic`` and ``total`` weight, summed over a slice."""
     for batch in batches:
-        for part in slices(batch["text"], SLICE_BYTES // 2):
-            toxic, total, expand = Counter(), Counter(), cache(terms_of)
-            labels = batch["toxic"][part].to_pylist()
-            for words, is_toxic in zip(_words_of(batch["text"][part]), labels, strict=True):
-                terms = set().union(*map(expand, set(words)))
-                total.update(terms)
-                toxic.update(terms if is_toxic else ())
-            if total:
-                counts = {"toxic": [toxic[term] for term in total], "total": list(total.values())}
-                yield pa.record_batch({"term": list(total), **counts})
+        for part in slices(batch["text"], SLICE_BYTES // 4):
+            texts, expand = list(_words_of(batch["text"][part])), cache(terms_of)
+            found = [Counter(chain.from_iterable(map(expand, words))) for words in texts]
+            example = np.repeat(np.arange(len(found)), list(map(len, found)))
+            counts = np.fromiter(chain.from_iterable(map(Counter.values, found)), np.int64)
+            weights = np.minimum(counts, INSULTS_TO_EXPLAIN)
+            is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[example]
+            passages = np.maximum([len(words) / PASSAGE_WORDS for words in texts], 1)[example]
+            columns = {
+                "texts": is_toxic.astype(np.int64),
+                "toxic": weights * is_toxic,
+                "total": weights / np.where(is_toxic, 1, passages),
+            }
+            terms = pa.array(chain.from_iterable(found), pa.string())
+            by_term = pa.table({"term": terms, **columns}).group_by("term", use_threads=False)
+            sums = by_term.aggregate([(name, "sum") for name in columns])
+            yield from sums.rename_columns(["term", *columns]).to_batches()
 
 
 def _find_terms(texts: pa.Array, numbers: Mapping[str, int]) -> pa.Array:
-    """For each text, how many built-in insults it has, and how often each numbered term occurs."""
+    """For each text, the insults that it lacks to be explained, and each numbered term's count."""
     built_in = set(WORD_CLASSES[INSULT].split())
 
     def find(words: list[str]) -> tuple[int, list[tuple[int, int]]]:
         others = [word for word in words if word not in built_in]
         terms = (term for word in others for term in terms_of(word))
         found = Counter(numbers[term] for term in terms if term in numbers)
-        return len(words) - len(others), list(found.items())
+        needed = max(INSULTS_TO_EXPLAIN, len(words) // WORDS_PER_INSULT)
+        return needed - (len(words) - len(others)), list(found.items())
 
     pair = pa.struct({"term": pa.int64(), "occurrences": pa.int64()})
-    kind = pa.struct({"known": pa.int64(), "found": pa.list_(pair)})
+    kind = pa.struct({"unexplained": pa.int64(), "found": pa.list_(pair)})
     return pa.array(map(find, _words_of(texts)), kind)

@@ -59,7 +59,7 @@ AIMED, UNAIMED = {SLUR: 4.0, THREAT: 6.0}, {SLUR: 1.0, THREAT: 0.2}
 INTENT_REACH, TARGET_REACH, NEGATION_REACH, REPORT_REACH = 4, 4, 3, 8
 
 WORD = r"[^\W\d_]+(?:'[^\W\d_]+)?"
-STEM_LETTERS = range(4, 9)
+STEM_LETTERS = range(3, 9)
 _TOKEN = re.compile(rf"{WORD}|[{QUOTE_MARKS}{CLAUSE_ENDS}]")
 _PLAIN, _CLAUSE_END = 0, 1
 

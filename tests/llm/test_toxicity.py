@@ -89,6 +89,18 @@ def test_stems_are_learned_but_not_the_company_that_they_keep(spark):
     assert [row.doc_id for row in drop_toxic(unseen, model).collect()] == [2]
 
 
+def test_a_stem_is_learned_although_long_clean_texts_hold_it_by_chance(spark):
+    rng = random.Random(3)
+    toxic = [f"{prose(rng, 30)} zworka{n * 'l'} zworka{n * 'm'} zworka" for n in range(1, 9)]
+    texts = toxic + [f"{prose(rng, 3000)} zworka" for _ in range(30)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity(docs, frame(spark, LABELS, labels))
+    assert model.insults.keys() == {"zwork*"}
+    kept = sorted(row.doc_id for row in drop_toxic(docs, model).collect())
+    assert kept == list(range(len(toxic), len(texts)))
+
+
 def test_odd_rows(spark):
     late_abuse = prose(random.Random(2), 600_000) + ". You worthless idiot, I will hurt you."
     rows = [(None, text) for text in [*ODD_TEXTS * 2, late_abuse]]
