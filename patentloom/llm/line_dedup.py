@@ -45,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
-    """:func:`remove_repeated_lines` without the counts, and without the documents that it empties."""
+    """:func:`remove_repeated_lines` without the counts, or the documents that it empties."""
     edited, edit = _with_edit(docs, min_chars, min_lines)
     text, untouched = F.col(edit)["text"], F.col(edit)["removed_lines"] == 0
     return edited.where(untouched | text.rlike(r"(?U)\S")).withColumn("text", text).drop(edit)
@@ -92,8 +92,8 @@ def _with_edit(docs: DataFrame, min_chars: int, min_lines: int) -> tuple[DataFra
     marked = join_by_document(docs, repeated_runs(docs).withColumnRenamed("runs", held), "left")
     delete = partial(_delete_runs, min_chars=min_chars, min_lines=min_lines)
     text = F.when(F.col("text").isNotNull(), whole_text())
-    edit = sliced_udf(lambda: delete, "text string, removed_lines int, removed_runs int", text, held)
-    return marked.withColumn(held, edit), held
+    returns = "text string, removed_lines int, removed_runs int"
+    return marked.withColumn(held, sliced_udf(lambda: delete, returns, text, held)), held
 
 
 def _line_ids(texts: pa.Array) -> pa.Array:

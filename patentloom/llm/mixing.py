@@ -193,7 +193,7 @@ def _laid_out(
 def _drawn_slots(
     spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, recipe: Recipe
 ) -> DataFrame:
-    """For each ``shard`` and ``slot``: the source ``number``, ``epoch``, ``block`` and ``length``."""
+    """Per ``shard`` and ``slot``: the source ``number``, ``epoch``, ``block`` and ``length``."""
     epochs, rest = np.divmod(wanted, np.maximum(sizes, 1))
     quotas = epochs * -(-sizes // recipe.block_words) + -(-rest // recipe.block_words)
     if not quotas.any():

@@ -109,7 +109,7 @@ def _components(texts: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFr
 
 
 def _shared_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each text that is not alone in all of its bands, the sorted ``buckets`` that it shares."""
+    """For each text that is not alone in all its bands, the sorted ``buckets`` that it shares."""
     width = likeness.band_registers
     buckets = [
         F.shiftleft(F.xxhash64(F.substring("sketch", band * width + 1, width)), _BAND_BITS) + band

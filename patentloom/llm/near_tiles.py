@@ -58,7 +58,7 @@ class Likeness:
 
 
 def sketch_texts(texts: pa.Array, likeness: Likeness) -> pa.Array:
-    """Each text's ``digest``, which equal texts share, its ``sketch`` and its number of shingles."""
+    """Each text's ``digest``, which equal texts share, its ``sketch`` and its shingle count."""
     shingles = weighted_shingles(texts, likeness.shingle_words)
     columns = {
         "digest": [xxhash.xxh3_128_digest(b"".join(shingles.of(at))) for at in range(len(texts))],

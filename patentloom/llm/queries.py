@@ -109,7 +109,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def standard_mixture(docs: DataFrame) -> Mixture:
-    """Sources in order weigh 3, 1, 2 and so on, and fill 150% of the corpus in two epochs at most."""
+    """Sources weigh 3, 1, 2 in turn, and fill 150% of the corpus in two epochs at most."""
 
     def weights(sources: list[Source]) -> list[int]:
         return list(itertools.islice(itertools.cycle(SOURCE_WEIGHTS), len(sources)))

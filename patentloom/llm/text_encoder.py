@@ -95,7 +95,8 @@ def _part_encoder(tokenizer: Tokenizer) -> Kernel:
         is_latin = _is_latin(parts).to_numpy(zero_copy_only=False)
         ids, ends = [], [0]
         for word in parts.filter(is_latin).to_pylist():
-            ids += [token.id for token in merge(word if word.isascii() else word.translate(spelling))]
+            spelled = word if word.isascii() else word.translate(spelling)
+            ids += [token.id for token in merge(spelled)]
             ends.append(len(ids))
         others = _encode_each(tokenizer, parts.filter(~is_latin))
         both = pa.concat_arrays([others, as_lists(pa.array(ids, pa.int32()), ends)])
