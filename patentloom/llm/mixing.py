@@ -144,8 +144,9 @@ class Mixture:
         blocks = F.expr(f"sequence(offset div {width}, (offset + size - 1) div {width})")
         packed = self._layout.where("size > 0").withColumn("block", F.explode(blocks))
         block_start = F.col("block") * width - offset
+        # The slots grow out of one row, so Spark would take them to be small and broadcast them.
         return (
-            packed.join(self._slots, ["number", "block"])
+            packed.join(self._slots.hint("merge"), ["number", "block"])
             .withColumn("first_word", F.greatest(block_start, F.lit(0)))
             .withColumn("end_word", F.least(block_start + F.col("length"), "size"))
             .where("first_word < end_word")

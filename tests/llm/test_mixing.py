@@ -114,6 +114,12 @@ def test_odd_rows(spark, as_if_large):
     assert [row.text for row in mixed if row.doc_id == 4] == [ODD_TEXTS[4]] * 2
 
 
+def test_the_slots_are_never_broadcast(spark):
+    usage = Mixture(documents(spark, [(1, "x y", "a")]), {"a": 1}).usage()
+    plan = usage._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Join) \[number#\w+, block#", plan) == ["SortMergeJoin"]
+
+
 def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MOST_SOURCES", 1)
     with pytest.raises(ValueError, match="at most 1 sources"):
