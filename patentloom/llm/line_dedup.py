@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -20,12 +21,15 @@ from patentloom.runtime.parallelism import spread
 _EDIT = pa.struct({"text": pa.string(), "removed_lines": pa.int32(), "removed_runs": pa.int32()})
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
-    """Delete every long enough run of lines that has occurred before, in any document or the same.
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_copies: int = 5
+) -> DataFrame:
+    """Delete every long or frequent run of lines that has occurred before, in any document.
 
     Documents are read in order of ``doc_id``, null ids last. Lines are compared without the white
     space around them. Blank lines are skipped, and deleted only inside a deleted run. The first
-    occurrence of a line always stays, and a short line goes only as part of a long enough run.
+    occurrence of a line always stays. A frequent line is boilerplate, and its later copies go
+    however short it is. A short and rare one may repeat by chance, so it goes only in a long run.
 
     A null text stays null and an empty one empty. Rows with the same id and text are one document
     and all get its result; texts that share an id are ordered by their hash. Texts of any length
@@ -33,29 +37,35 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
 
     Args:
         docs: Documents with ``doc_id`` and ``text``.
-        min_chars: The fewest characters that a run's lines must have together.
-        min_lines: The fewest lines that a run must have.
+        min_chars: The fewest characters that a run's lines must have together, unless they are all
+            frequent.
+        min_lines: The fewest lines that a run must have, frequent or not.
+        min_copies: A line is frequent if it occurs this often in the corpus, the first time
+            included. With 2, every repeated line is.
 
     Returns:
         Every row, with the ``text`` that is left, and the numbers of ``removed_lines`` and of the
         maximal ``removed_runs`` that they lay in.
     """
-    edited, edit = _with_edit(docs, min_chars, min_lines)
+    edited, edit = _with_edit(docs, min_chars, min_lines, min_copies)
     return with_fields(edited, F.col(edit)).drop(edit)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_copies: int = 5
+) -> DataFrame:
     """:func:`remove_repeated_lines` without the counts, or the documents that it empties."""
-    edited, edit = _with_edit(docs, min_chars, min_lines)
+    edited, edit = _with_edit(docs, min_chars, min_lines, min_copies)
     text, untouched = F.col(edit)["text"], F.col(edit)["removed_lines"] == 0
     return edited.where(untouched | text.rlike(r"(?U)\S")).withColumn("text", text).drop(edit)
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_copies: int = 5) -> DataFrame:
     """The maximal runs of lines that have occurred before, however short.
 
     Returns the ``key`` of each document that has any, and its ``runs``: structs of the ``first``
-    line and the ``length``, both counted in lines that are not blank.
+    line and the ``length``, both counted in lines that are not blank. ``frequent`` lists those of
+    its lines that occur at least ``min_copies`` times in the corpus, and is null if none does.
     """
     line_ids = sliced_udf(lambda: _line_ids, "array<binary>", whole_text())
     sequences = (
@@ -74,22 +84,32 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     run = F.struct(
         (F.col("position") - F.col("sequence")).alias("first"), F.col("repeat").alias("length")
     )
+    suffixes = suffix_array(symbols)
+    frequent = (
+        suffixes.where(F.col("occurrences") >= min_copies)
+        .groupBy("sequence")
+        .agg(F.collect_list(F.col("position") - F.col("sequence")).alias("frequent"))
+    )
     return (
-        longest_earlier_repeats(suffix_array(symbols))
+        longest_earlier_repeats(suffixes.drop("occurrences"))
         .where("repeat > 0")
         .withColumn("maximal", end > previous_end)
         .where("maximal")
         .groupBy("sequence")
         .agg(F.sort_array(F.collect_list(run)).alias("runs"))
+        .join(frequent, "sequence", "left")
         .join(sequences.select("sequence", "key"), "sequence")
-        .select("key", "runs")
+        .select("key", "runs", "frequent")
     )
 
 
-def _with_edit(docs: DataFrame, min_chars: int, min_lines: int) -> tuple[DataFrame, str]:
+def _with_edit(
+    docs: DataFrame, min_chars: int, min_lines: int, min_copies: int
+) -> tuple[DataFrame, str]:
     """The documents with a struct of their new text and its counts, and that column's name."""
     held = spare_name("edit", docs)
-    marked = join_by_document(docs, repeated_runs(docs).withColumnRenamed("runs", held), "left")
+    found = repeated_runs(docs, min_copies).select("key", F.struct("runs", "frequent").alias(held))
+    marked = join_by_document(docs, found, "left")
     delete = partial(_delete_runs, min_chars=min_chars, min_lines=min_lines)
     text = F.when(F.col("text").isNotNull(), whole_text())
     returns = "text string, removed_lines int, removed_runs int"
@@ -103,25 +123,41 @@ def _line_ids(texts: pa.Array) -> pa.Array:
     return pa.array(ids, pa.list_(pa.binary()))
 
 
-def _delete_runs(texts: pa.Array, runs: pa.Array, min_chars: int, min_lines: int) -> pa.Array:
+def _delete_runs(texts: pa.Array, repeats: pa.Array, min_chars: int, min_lines: int) -> pa.Array:
     edits = [
         _without_runs(text, found, min_chars, min_lines) if found else (text, 0, 0)
-        for text, found in zip(texts.to_pylist(), runs.to_pylist(), strict=True)
+        for text, found in zip(texts.to_pylist(), repeats.to_pylist(), strict=True)
     ]
     return pa.array(edits, _EDIT)
 
 
 def _without_runs(
-    text: str, runs: list[dict[str, int]], min_chars: int, min_lines: int
+    text: str, found: dict[str, list], min_chars: int, min_lines: int
 ) -> tuple[str, int, int]:
     lines = text.split("\n")
     places = [place for place, line in enumerate(lines) if line.strip()]
     chars_before = [0, *itertools.accumulate(len(lines[place].strip()) for place in places)]
     kept, resume_at, removed_runs = [], 0, 0
-    for run in runs:
-        first, end = run["first"], run["first"] + run["length"]
-        if end - first >= min_lines and chars_before[end] - chars_before[first] >= min_chars:
+    spans = _long_or_frequent(found["runs"], set(found["frequent"] or ()), chars_before, min_chars)
+    for first, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        # Runs overlap, so a frequent part of one may have gone with another.
+        if end - first >= min_lines and places[end - 1] >= resume_at:
             kept += lines[resume_at : places[first]]
             resume_at, removed_runs = places[end - 1] + 1, removed_runs + 1
     kept += lines[resume_at:]
     return "\n".join(kept), len(lines) - len(kept), removed_runs
+
+
+def _long_or_frequent(
+    runs: list[dict[str, int]], frequent: set[int], chars_before: list[int], min_chars: int
+) -> Iterator[tuple[int, int]]:
+    """Start and end of each long run, and of each stretch of frequent lines in a short one."""
+    for run in runs:
+        first, end = run["first"], run["first"] + run["length"]
+        if chars_before[end] - chars_before[first] >= min_chars:
+            yield first, end
+            continue
+        for is_frequent, group in itertools.groupby(range(first, end), frequent.__contains__):
+            if is_frequent:
+                stretch = list(group)
+                yield stretch[0], stretch[-1] + 1

@@ -39,12 +39,17 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
             can be in no repeat, so its position is treated as unused.
 
     Returns:
-        ``sequence``, ``position``, ``names`` and ``rank``, from 1. Equal suffixes rank by position.
+        ``sequence``, ``position``, ``names``, the ``occurrences`` of the first symbol in all
+        sequences, and ``rank``, from 1. Equal suffixes rank by position.
     """
     first = _named(symbols, ["symbol"], least_copies=2)
     level = materialize(
         first.select(
-            "sequence", "position", F.array("name").alias("names"), F.lit(True).alias("tied")
+            "sequence",
+            "position",
+            F.array("name").alias("names"),
+            F.col("copies").alias("occurrences"),
+            F.lit(True).alias("tied"),
         )
     )
     settled, span = [level.limit(0)], 1

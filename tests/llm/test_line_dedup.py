@@ -9,7 +9,7 @@ from itertools import count, takewhile
 import pytest
 
 from patentloom.llm import queries, suffix_array
-from patentloom.llm.line_dedup import remove_repeated_lines
+from patentloom.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import (
     assert_passed_through,
     documents,
@@ -26,7 +26,7 @@ def common_length(symbols, one, other):
     return sum(1 for _ in takewhile(same, count()))
 
 
-def without_repeats(texts, min_chars=50):
+def without_repeats(texts, min_chars=50, min_copies=5):
     """Compare every line with all equal ones before it."""
     symbols, places, positions = {}, {}, count()
     for doc_id in sorted(texts):
@@ -35,11 +35,14 @@ def without_repeats(texts, min_chars=50):
                 position = next(positions)
                 symbols[position], places[position] = line.strip(), (doc_id, place)
         next(positions)
-    seen, deleted = defaultdict(list), set()
+    seen, deleted, copies = defaultdict(list), set(), Counter(symbols.values())
     for position, line in symbols.items():
         length = max((common_length(symbols, position, other) for other in seen[line]), default=0)
         seen[line].append(position)
-        if sum(len(symbols[position + step]) for step in range(length)) >= min_chars:
+        run = [symbols[position + step] for step in range(length)]
+        if sum(map(len, run)) < min_chars:
+            length = len(list(takewhile(lambda one: copies[one] >= min_copies, run)))
+        if length:
             (doc_id, first), (_, last) = places[position], places[position + length - 1]
             deleted |= {(doc_id, place) for place in range(first, last + 1)}
     return {
@@ -96,6 +99,30 @@ def test_the_given_documents(spark):
     assert dict(found.select("doc_id", "text").collect()) == without_repeats(texts) != texts
 
 
+def test_short_lines_go_if_they_are_frequent(spark):
+    notice = "All rights reserved."
+    cases = [
+        (1, f"one\n{notice}\nYes.", f"one\n{notice}\nYes.", 0, 0),
+        (2, f"two\n{notice}\nthree", "two\nthree", 1, 1),
+        (3, f"four\n{notice}\nYes.", "four\nYes.", 1, 1),
+        (4, f" {notice}\r\n\nfive", "\nfive", 1, 1),
+        (5, notice, "", 1, 1),
+        (6, "Yes.\nsix\nYes.", "Yes.\nsix\nYes.", 0, 0),
+    ]
+    docs = documents(spark, [case[:2] for case in cases]).drop("source")
+    expected = [(doc_id, *result) for doc_id, _, *result in cases]
+    assert_same_rows(remove_repeated_lines(docs).collect(), expected)
+    assert_same_rows(drop_repeated_lines(docs).collect(), [row[:2] for row in expected if row[1]])
+
+
+def test_long_and_frequent_runs_that_overlap(spark):
+    rng, lines = random.Random(2), ["", *map(str, range(60))]
+    weights = [1 / rank for rank in range(1, len(lines) + 1)]
+    texts = {n: "\n".join(rng.choices(lines, weights, k=rng.randint(1, 12))) for n in range(200)}
+    found = remove_repeated_lines(documents(spark, texts.items()), min_chars=3, min_copies=40)
+    assert dict(found.select("doc_id", "text").collect()) == without_repeats(texts, 3, 40)
+
+
 def test_odd_rows(spark, as_if_large):
     long_line, many_lines = "x" * 2_000_000, "\n".join(map(str, range(30_000)))
     cases = [
