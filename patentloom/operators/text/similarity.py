@@ -40,7 +40,8 @@ cloudpickle.register_pickle_by_value(cosine_tiles)
 VECTORS_PER_BLOCK = 512
 # A term under which more vectors would be filed is too common to search by.
 COMMON_TERM_FILINGS = 256
-# How often buckets may miss a typical pair that is just at the threshold. Closer ones are safer.
+# How often buckets may miss a pair of evenly weighted texts that is just at the threshold. Pairs
+# that weigh their shared terms differently are missed more often, even above the threshold.
 BUCKET_MISS_RATE = 0.03
 
 
