@@ -1,8 +1,8 @@
 """The graph in which two inventors are neighbours if they share a patent.
 
 Listing every pair of a team takes the square of its size, so only teams up to a fixed size are
-turned into edges. A larger team is a *crowd*, and is handled without pairs. Results are exact
-either way: the limit decides only how a team is represented.
+turned into edges. A larger team is a *crowd*, and is handled without pairs. Counts and sums are
+exact either way. Only ``label_counts`` depends on the limit, in which labels it lists.
 """
 
 from __future__ import annotations
@@ -103,6 +103,17 @@ class CoInventorGraph:
             counts = counts.unionByName(fellows)
         return counts.groupBy("inventor_id", "label").agg(_whole(F.sum("value")).alias("links"))
 
+    def label_links(self, labels: DataFrame) -> DataFrame:
+        """From ``inventor_id, label``, the ``links`` from each ``label`` to every ``other``."""
+        received = self.outside_crowds.send(labels.withColumnRenamed("label", "other"))
+        received = received.groupBy("inventor_id", "other").agg(F.count("*").alias("value"))
+        parts = lookup(received, labels, "inventor_id", hot=self.outside_crowds.hubs)
+        parts = parts.drop("inventor_id")
+        if self.crowds:
+            parts = parts.unionByName(self.crowds.label_links(labels))
+        between = parts.where(F.col("label") != F.col("other")).groupBy("label", "other")
+        return between.agg(_whole(F.sum("value")).alias("links"))
+
     def top_collaborators(self, k: int = 3) -> DataFrame:
         """Each inventor's ``k`` closest partners, and the number of all their ``partners``."""
         closest_first = [F.desc("joint_patents"), "partner_id"]

@@ -28,6 +28,9 @@ def inventor_communities(
     merge with their best partner. Either phase ends when a sweep adds less than ``tolerance``.
     Degrees and links count every neighbour, in teams of any size. Communities spread only between
     neighbours, so none spans two networks.
+
+    In a sweep, a crowd offers its members only their own community and its commonest one, so the
+    split can depend on the graph's team limit. Merges weigh every two communities that are linked.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be above 0")
@@ -70,6 +73,16 @@ def _offers(labels: DataFrame, graph: CoInventorGraph) -> DataFrame:
     return lookup(links, placed, "inventor_id", hot=graph.outside_crowds.hubs)
 
 
+def _community_links(labels: DataFrame, graph: CoInventorGraph) -> DataFrame:
+    """All the ``links`` from each ``community`` to each other one, its ``offer``."""
+    counted = materialize(graph.label_links(labels.select("inventor_id", "label")))
+    sized = labels.groupBy("label").agg(F.struct("label", F.sum("neighbours").alias("volume")))
+    links = counted
+    for end, name in (("other", "offer"), ("label", "community")):
+        links = lookup(links, sized.toDF(end, name), end, hot=HotKeys(counted, end))
+    return links.select("community", "offer", "links")
+
+
 def _moved(
     labels: DataFrame, graph: CoInventorGraph, edge_ends: int, seed: int, sweep: int
 ) -> DataFrame:
@@ -88,13 +101,11 @@ def _moved(
 def _merged(labels: DataFrame, graph: CoInventorGraph, edge_ends: int) -> DataFrame:
     """Join the communities that are each other's best partner; their members share the ``gain``."""
     by_chance = F.col("community.volume") / edge_ends * F.col("offer.volume")
-    gain = 2 * (F.sum("links") - by_chance) / edge_ends
+    gain = 2 * (F.col("links") - by_chance) / edge_ends
     tie_break = F.xxhash64(F.least("community", "offer"), F.greatest("community", "offer"))
     choices = materialize(
-        _offers(labels, graph)
-        .where(F.col("offer") != F.col("community"))
-        .groupBy("community", "offer")
-        .agg(gain.alias("gain"))
+        _community_links(labels, graph)
+        .withColumn("gain", gain)
         .where(F.col("gain") > 0)
         .groupBy(F.col("community.label").alias("label"))
         .agg(

@@ -23,6 +23,27 @@ def reach_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({**keys, "reach": reach})
 
 
+def label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each two labels, a part of the number of pairs of their holders who share a crowd.
+
+    An entry stands for ``holders`` inventors, and each meeting again counts for its fraction.
+    """
+
+    def by_label(entries: pa.StructArray) -> tuple[pa.Array, np.ndarray]:
+        coded = entries.field("label").dictionary_encode()
+        holders = np.zeros((len(coded.dictionary), len(entries)))
+        holders[coded.indices.to_numpy(), np.arange(len(entries))] = entries.field("holders")
+        return coded.dictionary, holders
+
+    for batch in batches:
+        for entries, others, shared in _meetings(batch):
+            (labels, holders), (other_labels, other_holders) = by_label(entries), by_label(others)
+            links = holders @ (1 / shared) @ other_holders.T
+            one, other = np.indices(links.shape).reshape(2, -1)
+            keys = {"label": labels.take(one), "other": other_labels.take(other)}
+            yield pa.record_batch({**keys, "value": links.ravel()})
+
+
 def closest_partners(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """For each cohort, the ``k`` ``lowest`` members in the tile who share most crowds with it."""
     for batch in batches:

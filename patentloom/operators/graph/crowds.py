@@ -87,6 +87,19 @@ class Crowds:
         offers = lookup(presence, leading, "crowd").select("cohort", "label").distinct()
         return lookup(self.cohorts, offers, "cohort", hot=self._large_cohorts).drop("cohort")
 
+    def label_links(self, labels: DataFrame) -> DataFrame:
+        """From ``inventor_id, label``, rows of ``label, other, value`` for all labels that meet.
+
+        The values of two different labels add up to the distinct pairs of fellows who hold them.
+        """
+        held = labels.join(self.cohorts, "inventor_id").groupBy("cohort", "label")
+        # A cohort may hold any number of labels, so its entries are dealt to tiles one by one.
+        held = held.agg(F.count("*").alias("holders"), F.xxhash64("cohort", "label").alias("entry"))
+        label_type = labels.schema["label"].dataType.simpleString()
+        return self._tiles(held.withColumn("topic", F.lit(0)), "entry").mapInArrow(
+            crowd_tiles.label_links, f"label {label_type}, other {label_type}, value double"
+        )
+
     def shared_by(self, edges: DataFrame) -> DataFrame:
         """Those ``inventor_id, partner_id`` edges whose ends share crowds, with how many."""
         placed = edges.select("inventor_id", "partner_id")
@@ -100,9 +113,9 @@ class Crowds:
         met = met.select("cohort", "other", shared).where(F.col("shared") > 0)
         return lookup(placed, met, ["cohort", "other"]).drop("cohort", "other")
 
-    def _tiles(self, entries: DataFrame) -> DataFrame:
+    def _tiles(self, entries: DataFrame, dealt_by: str = "cohort") -> DataFrame:
         """Tiles in which the entries of one ``topic`` meet, in each crowd of their ``cohort``."""
         listed = materialize(lookup(entries, self._crowds_of, "cohort", hot=self._large_cohorts))
         present = listed.withColumn("crowd", F.explode("crowds"))
         present = present.withColumn("meeting", F.struct("crowd", "topic"))
-        return tiles(present, "meeting", "cohort", carry=listed.drop("cohort").columns)
+        return tiles(present, "meeting", dealt_by, carry=listed.drop(dealt_by).columns)

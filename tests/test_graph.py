@@ -128,6 +128,12 @@ class TestWithCrowds:
         expected = [(one, len(joint[one]), rank) for one, rank in ranks.items()]
         assert_same_rows(influence.inventor_influence(graph, iterations=3).collect(), expected)
 
+    def test_links_between_all_labels(self, spark, graph, joint):
+        label = {one: f"L{int(one[1:]) % 6}" for one in joint}
+        links = Counter((label[one], label[other]) for one in joint for other in joint[one])
+        found = graph.label_links(frame(spark, "inventor_id string, label string", label.items()))
+        assert_same_rows(found.collect(), [(a, b, n) for (a, b), n in links.items() if a != b])
+
     def test_communities_are_repeatable(self, graph, joint):
         first, second = (
             communities.inventor_communities(graph, tolerance=0.3).collect() for _ in range(2)
@@ -152,6 +158,18 @@ def test_large_teams_stay_communities_on_either_side_of_the_limit(spark, size):
     assert brute_force.modularity(joint, community) > 0.75
 
 
+@pytest.mark.parametrize("size", [128, 129])
+def test_communities_merge_in_a_team_that_neither_leads(spark, size):
+    graph = graph_of_teams(spark, [range(size), range(80, 200)])
+    degrees = dict(graph.degrees().collect())
+    rows = [(one, degree, min(one // 40, 2)) for one, degree in degrees.items()]
+    labels = frame(spark, "inventor_id long, neighbours long, label long", rows)
+    merged = communities._merged(labels, graph, sum(degrees.values()))
+    assert dict(merged.select("inventor_id", "label").collect()) == {
+        one: 0 if one < 80 else 2 for one in range(200)
+    }
+
+
 def test_overlapping_crowds_stay_exact_and_store_no_pairs(spark, monkeypatch):
     everyone = range(1_024)
     teams = [[one for one in everyone if one >> bit & 1] for bit in range(10)]
