@@ -1,7 +1,7 @@
 """What a newly cleaned release changes in tables that already exist.
 
 A merge gives a *patch*: for each key that changes, its rows with their ``action``. Stored rows that
-the release does not name are scanned, but neither shuffled nor returned. Each merge is idempotent:
+the release does not name are scanned, seldom shuffled and never returned. Each merge is idempotent:
 once its patch is applied, the same release gives an empty one.
 """
 
@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.strings import empty_as_null
 from patentloom.model import TEXT
-from patentloom.operators.relational.joins import HotKeys, lookup, with_keys
+from patentloom.operators.relational.joins import HotKeys, lookup, near_keys, with_keys
 from patentloom.operators.relational.sets import union_all
-from patentloom.runtime.sizes import with_known_size
+from patentloom.runtime.sizes import is_small, with_known_size
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 KEPT, DELETED = "kept", "deleted"
@@ -55,7 +55,7 @@ def upsert(
         empty_as_null(field.name).alias(field.name) if field.dataType == TEXT else field.name
         for field in fields
     ]
-    old = with_keys(stored, release.select(key)).select(key, F.struct(*names).alias("old"))
+    old = near_keys(stored, release.select(key)).select(key, F.struct(*names).alias("old"))
     new = release.select(key, F.struct(*delivered).alias("new"))
 
     merged = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in names]
@@ -71,22 +71,35 @@ def replace_groups(stored: DataFrame, release: DataFrame, keys: DataFrame) -> Da
     Rows compare whole, nulls equal each other, and each repeat counts. They are kept, inserted or
     deleted; a key whose rows are all kept is left out.
     """
-    held = with_keys(stored.select(release.columns), keys).withColumn("is_new", F.lit(False))
-    compared = with_known_size(
-        held.union(release.withColumn("is_new", F.lit(True)))
-        .groupBy(release.columns)
-        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
-    )
+    key, columns = keys.columns, release.columns
+    held = near_keys(stored.select(columns), keys).withColumn("is_new", F.lit(False))
+    rows = held.union(release.withColumn("is_new", F.lit(True)))
+    named = keys.distinct().withColumn("is_named", F.lit(True))
     old, new = F.col("old"), F.col("new")
 
+    def compare(rows: DataFrame, named: DataFrame) -> DataFrame:
+        return (
+            rows.join(named, key, "left")
+            .where(F.col("is_new") | F.col("is_named"))
+            .groupBy(columns)
+            .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        )
+
     def times(action: str, copies: Column) -> Column:
         return F.array_repeat(F.lit(action), copies.cast("int"))
 
+    # One shuffle by key serves the whole comparison. Only hot keys are compared across tasks.
+    parts = None if is_small(rows) else HotKeys(rows, *key).parts
+    is_hot = F.lit(False) if parts is None else parts > 1
+    differs = F.bool_or(old != new).over(Window.partitionBy(key))
+    compared = compare(rows.where(~is_hot).repartition(*key), named).dropna(subset=key)
+    changed = compared.withColumn("differs", differs).where("differs").drop("differs")
+    if parts is not None:
+        compared = with_known_size(compare(rows.where(is_hot), F.broadcast(named.where(is_hot))))
+        changed_keys = F.broadcast(compared.where(old != new).select(key).distinct())
+        changed = changed.unionByName(compared.join(changed_keys, key))
     actions = times(KEPT, F.least(old, new)), times(INSERTED, new - old), times(DELETED, old - new)
-    changed_keys = compared.where(old != new).select(keys.columns).distinct()
-    return lookup(compared, changed_keys, keys.columns).select(
-        *release.columns, F.explode(F.concat(*actions)).alias("action")
-    )
+    return changed.select(*columns, F.explode(F.concat(*actions)).alias("action"))
 
 
 def dated_holdings(patents: DataFrame, patent_company: DataFrame) -> DataFrame:
@@ -108,7 +121,7 @@ def adjust_counts(counts: DataFrame, removed: DataFrame, added: DataFrame) -> Da
     before = F.col("patent_count")
     after = F.coalesce(before, F.lit(0)) + F.col("move")
     action = F.when(before.isNull(), INSERTED).when(after == 0, DELETED).otherwise(UPDATED)
-    return moves.join(with_keys(counts, moves.select(group)), group, "left").select(
+    return moves.join(near_keys(counts, moves.select(group)), group, "left").select(
         *group, after.alias("patent_count"), action.alias("action")
     )
 

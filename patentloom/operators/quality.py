@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from patentloom.functions.strings import empty_as_null
 from patentloom.model import STAGED_TABLES, TABLE_SPECS, TEXT, Tables, TableSpec
 from patentloom.operators.relational.dedup import keep_first
-from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.operators.relational.joins import lookup_few
 from patentloom.operators.relational.sets import union_all
 from patentloom.runtime.scratch import materialize
+from patentloom.runtime.sizes import with_known_size
 
 
 class Screened(NamedTuple):
@@ -142,8 +143,7 @@ def screen(tables: Tables, name: str) -> Screened:
 
     # Only the rows of repeated keys are compared in full; the others pass without being grouped.
     repeated = materialize(check_primary_key(sound, spec.key).drop("n"))
-    hot = HotKeys(sound, *spec.key)
-    rivals = lookup(sound, repeated, spec.key, "left_semi", hot).select(*spec.schema.names)
+    rivals = lookup_few(sound, repeated, spec.key, "left_semi").select(*spec.schema.names)
     winners = keep_first(rivals, spec.key, F.struct(*spec.schema.names))
     duplicates = (
         rivals.withColumn("copies", F.lit(1))
@@ -154,7 +154,7 @@ def screen(tables: Tables, name: str) -> Screened:
     )
     defective = judged.where(F.col("reason").isNotNull()).withColumn("copies", F.lit(1))
     return Screened(
-        accepted=winners.unionByName(lookup(sound, repeated, spec.key, "left_anti", hot)),
+        accepted=winners.unionByName(lookup_few(sound, repeated, spec.key, "left_anti")),
         rejected=duplicates.unionByName(defective),
     )
 
@@ -168,11 +168,11 @@ def _with_defect(
     rows: DataFrame, required: Sequence[str], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Add a ``reason`` to rows that lack a required value (``null``) or a parent (``orphan``)."""
-    marked = rows
+    marked, is_orphan = rows, _any_null(parents)
     for column, parent in parents.items():
-        known = parent.select(column).distinct().withColumn(f"has_{column}", F.lit(True))
-        marked = lookup(marked, known, column, "left", HotKeys(rows, column))
-    is_orphan = _any_null(f"has_{column}" for column in parents)
+        missing = check_foreign_key(rows, parent, column).toDF(column, f"orphans_of_{column}")
+        marked = lookup_few(marked, with_known_size(missing), column, "left")
+        is_orphan |= F.col(f"orphans_of_{column}").isNotNull()
     reason = F.when(_any_null(required), "null").when(is_orphan, "orphan")
     return marked.select(*rows.columns, reason.alias("reason"))
 

@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.functions.strings import is_filled
-from patentloom.operators import cleaning, entities, synthetic
-from patentloom.operators.relational.joins import HotKeys, lookup
+from patentloom.operators import cleaning, entities, quality, synthetic
+from patentloom.operators.relational.joins import lookup_few
 from patentloom.operators.relational.sampling import stratified_sample
 from patentloom.runtime.parallelism import for_each
-from patentloom.runtime.scratch import materialize, scratch_scope
+from patentloom.runtime.scratch import dense_scratch, materialize, scratch_scope
+from patentloom.runtime.sizes import with_known_size
 from patentloom.settings import DEFAULT_SETTINGS, Settings
 from patentloom.sources import feeds
 from patentloom.sources.feeds import FeedSource, feed_or_empty, require_feed
@@ -30,6 +32,7 @@ class Cleaned:
     dropped_rows: Mapping[str, int] = field(default_factory=dict)
 
 
+@dense_scratch()
 def build_tables(
     spark: SparkSession, source: FeedSource, settings: Settings = DEFAULT_SETTINGS
 ) -> Cleaned:
@@ -95,10 +98,10 @@ def _real_companies(source: FeedSource, patents: DataFrame, _: Settings) -> Clea
 
 
 def _without_orphans(links: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """The links that have a parent, and the number of the others."""
-    ids, hot = parents.select(key), HotKeys(links, key)
-    kept = lookup(links, ids, key, "left_semi", hot).select(*links.columns)
-    return kept, lookup(links, ids, key, "left_anti", hot).count()
+    """Of links with complete ids, those that have a parent, and the number of the others."""
+    missing = with_known_size(quality.check_foreign_key(links, parents, key).toDF(key, "n"))
+    kept = lookup_few(links, missing.select(key), key, "left_anti").select(*links.columns)
+    return kept, missing.agg(F.sum("n")).first()[0] or 0
 
 
 def _synthetic_inventors(source: FeedSource, patents: DataFrame, settings: Settings) -> Cleaned:

@@ -14,7 +14,8 @@ from patentloom.model import REQUIRED_TABLES, STAGED_TABLES, TABLE_SPECS, Tables
 from patentloom.operators import quality
 from patentloom.operators.relational.sets import row_counts, union_all
 from patentloom.runtime.parallelism import for_each
-from patentloom.runtime.scratch import materialize, scratch_scope
+from patentloom.runtime.scratch import dense_scratch, materialize, scratch_scope
+from patentloom.runtime.sizes import is_parquet_table
 from patentloom.sources.staging import note_missing
 from patentloom.sources.warehouse import Warehouse
 
@@ -61,6 +62,7 @@ class LoadRefusedError(ValueError):
 
 
 @scratch_scope()
+@dense_scratch()
 def load_strictly(staged: Staged, warehouse: Warehouse) -> list[TableCheck]:
     """Replace the warehouse if no staged row breaks a constraint. Unstaged tables load empty.
 
@@ -77,6 +79,7 @@ def load_strictly(staged: Staged, warehouse: Warehouse) -> list[TableCheck]:
 
 
 @scratch_scope()
+@dense_scratch()
 def load_with_quarantine(staged: Staged, warehouse: Warehouse) -> list[TableLoad]:
     """Replace the warehouse with the valid staged rows, and keep the others in its quarantine."""
     spark = warehouse.spark
@@ -135,8 +138,9 @@ def self_heal(staged: Staged, warehouse: Warehouse) -> list[TableState]:
 def _parse(spark: SparkSession, staged: Staged) -> Tables:
     """Checks and load together read a table several times, so its CSV is parsed once beforehand."""
     note_missing(staged)
-    parsed = for_each(spark, staged, lambda name: materialize(staged[name]))
-    return quality.as_loaded(Tables.of(spark, parsed))
+    unparsed = [name for name in staged if not is_parquet_table(staged[name])]
+    parsed = for_each(spark, unparsed, lambda name: materialize(staged[name]))
+    return quality.as_loaded(Tables.of(spark, {**staged, **parsed}))
 
 
 def _sizes(tables: Tables) -> dict[str, int]:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from patentloom.functions.strings import is_filled
 from patentloom.model import STAGED_TABLES, Tables
 from patentloom.operators import merging, quality
-from patentloom.operators.relational.joins import with_keys
+from patentloom.operators.relational.joins import near_keys, with_keys
 from patentloom.operators.relational.sets import row_counts
 from patentloom.plans.clean import build_tables
 from patentloom.runtime.parallelism import for_each
-from patentloom.runtime.scratch import materialize, scratch_scope
+from patentloom.runtime.scratch import dense_scratch, materialize, scratch_scope
+from patentloom.runtime.sizes import with_known_size
 from patentloom.settings import ALL_REAL, Settings
 from patentloom.sources.feeds import FeedSource
 from patentloom.sources.patches import PatchedTables, Stored, Version
@@ -61,6 +62,7 @@ def replace_patent_classes(store: PatchedTables, release: DataFrame) -> Version:
     return store.write_changes({"patent_cpc": patch})
 
 
+@dense_scratch()
 def clean_release(spark: SparkSession, source: FeedSource, settings: Settings = ALL_REAL) -> Tables:
     """A release cleaned on its own, less the rows that a load would set aside."""
     cleaned = quality.as_loaded(Tables.of(spark, build_tables(spark, source, settings).tables))
@@ -72,6 +74,7 @@ def clean_release(spark: SparkSession, source: FeedSource, settings: Settings =
 
 
 @scratch_scope()
+@dense_scratch()
 def merge_release(warehouse: Warehouse, release: Tables) -> list[TableChange]:
     """Merge a :func:`clean_release` into all tables of a warehouse and its company-year counts.
 
@@ -85,7 +88,7 @@ def merge_release(warehouse: Warehouse, release: Tables) -> list[TableChange]:
     replaced = {
         "patent_inventor": delivered,
         "patent_company": delivered,
-        "patent_cpc": release.patent_cpc.select("patent_id").distinct(),
+        "patent_cpc": release.patent_cpc.select("patent_id"),
     }
 
     def patch_of(name: str) -> DataFrame:
@@ -93,14 +96,13 @@ def merge_release(warehouse: Warehouse, release: Tables) -> list[TableChange]:
             return merging.replace_groups(stored[name], release[name], replaced[name])
         if name != COMPANY_YEAR_COUNTS:
             return merging.upsert(stored[name], release[name], *STORED[name].key)
-        years = with_keys(stored.patents.select("patent_id", "year"), delivered)
+        years = with_known_size(with_keys(stored.patents.select("patent_id", "year"), delivered))
         redated = merging.upsert(years, release.patents.select(years.columns), "patent_id")
+        new_years = merging.patched(years, [with_known_size(redated)], ["patent_id"])
         return merging.adjust_counts(
             warehouse.company_year_counts(),
-            removed=merging.dated_holdings(years, with_keys(stored.patent_company, delivered)),
-            added=merging.dated_holdings(
-                merging.patched(years, [redated], ["patent_id"]), release.patent_company
-            ),
+            removed=merging.dated_holdings(years, near_keys(stored.patent_company, delivered)),
+            added=merging.dated_holdings(new_years, release.patent_company),
         )
 
     names = [*STAGED_TABLES, COMPANY_YEAR_COUNTS]

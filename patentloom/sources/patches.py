@@ -3,6 +3,7 @@
 A commit holds either whole tables or, under ``patches/``, the changes to some of them. A patch has
 the rows of each key that changed, with their ``action``. Readers lay the patches over the last
 whole version, and after some patches the tables are written whole again, so reads stay cheap.
+In a large table the replaced rows are looked up once, and every later scan skips them by position.
 """
 
 from __future__ import annotations
@@ -11,17 +12,25 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patentloom.model import empty_frame
-from patentloom.operators.merging import patched
+from patentloom.operators.merging import DELETED, patched
+from patentloom.operators.relational.joins import lookup
+from patentloom.operators.relational.sets import union_all
 from patentloom.runtime import files
 from patentloom.runtime.parallelism import for_each
+from patentloom.runtime.scratch import DENSE_CODEC, materialize_lasting
+from patentloom.runtime.sizes import is_small
 from patentloom.sources.commits import CommitLog
 
 MOST_PATCHES = 16
+# Replaced rows are marked in words of 64 rows each, of which up to this many are broadcast.
+MOST_BROADCAST_WORDS = 1 << 21
 
 _PATCHES = "patches"
+_WORD = ["_file", "_word"]
 
 
 class Stored(NamedTuple):
@@ -35,8 +44,14 @@ class Stored(NamedTuple):
 class Version:
     """The tables as of one commit. They stay readable, and consistent, during later commits."""
 
-    def __init__(self, log: CommitLog, tables: Mapping[str, Stored]) -> None:
+    def __init__(
+        self,
+        log: CommitLog,
+        tables: Mapping[str, Stored],
+        replaced: dict[tuple, DataFrame] | None = None,
+    ) -> None:
         self._spark, self._tables = log.spark, tables
+        self._replaced = {} if replaced is None else replaced
         self._whole: dict[str, str] = {}
         self.patches: list[dict[str, str]] = []
         for folder in reversed(log.folders().values()):
@@ -62,14 +77,30 @@ class Version:
         return self._patched(name, self.patches[:-1])
 
     def _patched(self, name: str, patches: list[dict[str, str]]) -> DataFrame:
-        schema, key, _ = self._tables[name]
+        schema, key, partition_by = self._tables[name]
         if name in self._whole:
             whole = self._spark.read.schema(schema).parquet(self._whole[name])
         else:
             whole = empty_frame(self._spark, schema)
         reader = self._spark.read.schema(f"{whole.schema.toDDL()}, action string")
-        changes = [reader.parquet(entries[name]) for entries in patches if name in entries]
-        return patched(whole, changes, key)
+        changes = {one[name]: reader.parquet(one[name]) for one in patches if name in one}
+        if all(map(is_small, [whole, *changes.values()])):
+            return patched(whole, list(changes.values()), key)
+        changes = {path: rows for path, rows in changes.items() if not rows.isEmpty()}
+        if not changes:
+            return whole
+
+        layers = [_placed(whole, 0, partition_by)] if name in self._whole else []
+        layers += [_placed(rows, at) for at, rows in enumerate(changes.values(), start=1)]
+        rows = union_all(layers).where(~F.col("action").eqNullSafe(DELETED))
+        if len(layers) > 1:
+            # Committed files never change, so what was found holds for every version with them.
+            paths = (self._whole.get(name), *changes)
+            if paths not in self._replaced:
+                self._replaced[paths] = _replaced_rows(layers, key)
+            marked = rows.join(self._replaced[paths], _WORD, "left")
+            rows = marked.where(F.coalesce("_bits", F.lit(0)).bitwiseAND(F.col("_bit")) == 0)
+        return rows.select(whole.columns)
 
     def _entries(self, folder: str) -> dict[str, str]:
         return {name: f"{folder}/{name}" for name in files.list_names(self._spark, folder)}
@@ -82,10 +113,11 @@ class PatchedTables:
         self.spark = spark
         self.log = CommitLog(spark, root)
         self._tables = tables
+        self._replaced: dict[tuple, DataFrame] = {}
 
     def current(self) -> Version:
         """The tables as they are now."""
-        return Version(self.log, self._tables)
+        return Version(self.log, self._tables, self._replaced)
 
     def write_whole(self, datasets: Mapping[str, DataFrame]) -> None:
         """Replace everything by these tables."""
@@ -93,7 +125,7 @@ class PatchedTables:
 
             def write(name: str) -> None:
                 writer = datasets[name].write.partitionBy(*self._tables[name].partition_by)
-                writer.parquet(f"{folder}/{name}")
+                writer.parquet(f"{folder}/{name}", compression=DENSE_CODEC)
 
             for_each(self.spark, datasets, write)
 
@@ -105,7 +137,27 @@ class PatchedTables:
         with self.log.commit() as folder:
 
             def write(name: str) -> None:
-                patches[name].write.parquet(f"{folder}/{_PATCHES}/{name}")
+                patches[name].write.parquet(f"{folder}/{_PATCHES}/{name}", compression=DENSE_CODEC)
 
             for_each(self.spark, patches, write)
         return self.current()
+
+
+def _placed(scan: DataFrame, layer: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``_layer``, and its position as one ``_bit`` of a word of a file."""
+    return scan.select(
+        "*",
+        F.lit(layer).alias("_layer"),
+        F.xxhash64(F.lit(layer), "_metadata.file_name", *partition_by).alias("_file"),
+        F.shiftright("_metadata.row_index", 6).alias("_word"),
+        F.expr("shiftleft(1L, int(_metadata.row_index % 64))").alias("_bit"),
+    )
+
+
+def _replaced_rows(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each word, the ``_bits`` of the rows whose key a later layer has."""
+    last = union_all(layers[1:]).groupBy(*key).agg(F.max("_layer").alias("_last"))
+    earlier = union_all(layers[:-1]).select(*key, "_layer", *_WORD, "_bit")
+    replaced = lookup(earlier, last, key).where(F.col("_layer") < F.col("_last"))
+    words = materialize_lasting(replaced.groupBy(_WORD).agg(F.bit_or("_bit").alias("_bits")))
+    return F.broadcast(words) if words.count() <= MOST_BROADCAST_WORDS else words

@@ -21,6 +21,7 @@ from patentloom.sources.datasets import DataFolder
 from patentloom.sources.patches import PatchedTables
 from patentloom.sources.warehouse import STORED, Warehouse
 from tests.support import frames, rows_of, tables_of
+from tests.test_plans import explained
 
 
 def stop_before_committing():
@@ -178,3 +179,30 @@ def test_a_backfill_resumes_after_an_unfinished_year(spark, awkward_dir, tmp_pat
     assert rows_of(broken.progress().select("year", "run_no")) == [(2021, 1), (2022, 2), (2023, 2)]
     for table in ("patents", "inventor_links", "company_links", "cpc_links"):
         assert rows_of(broken.read(table)) == rows_of(unbroken.read(table)) != []
+
+
+def test_large_patched_tables_are_read_without_a_shuffle(spark, as_if_large, tmp_path):
+    warehouse, years = Warehouse(spark, tmp_path), {str(n): 2020 + n % 2 for n in range(300)}
+
+    def patents(years):
+        rows = [(key, None, None, None, year) for key, year in years.items()]
+        return frames(spark, patents=rows)["patents"].coalesce(1)
+
+    warehouse.write_whole({"patents": patents(years)})
+    for release in ({"126": 2023, "299": 2023, "new": 2020}, {"126": 2024, "1": 2020}):
+        before, years = years, years | release
+        merged = releases.upsert_patents(warehouse, patents(release))
+    assert "hashpartitioning" not in explained(merged.read("patents"))
+    assert rows_of(merged.read("patents")) == rows_of(patents(years))
+    assert rows_of(merged.before_last_changes("patents")) == rows_of(patents(before))
+
+
+def test_large_and_small_groups_are_replaced_alike(spark, as_if_large, tmp_path):
+    old = [(str(n), "A", "A01") for n in range(200)] + [("big", "B", f"B{n}") for n in range(90)]
+    new = [old[0], ("1", "G", None), *old[201:], ("big", "G", "G06")]
+    store = PatchedTables(spark, tmp_path, STORED)
+    store.write_whole(frames(spark, patent_cpc=old))
+    merged = releases.replace_patent_classes(store, frames(spark, patent_cpc=new)["patent_cpc"])
+    assert rows_of(merged.read("patent_cpc")) == sorted(old[2:200] + new)
+    actions = merged.last_changes("patent_cpc").groupBy("action").count()
+    assert rows_of(actions) == [("deleted", 2), ("inserted", 2), ("kept", 89)]
