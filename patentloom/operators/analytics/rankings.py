@@ -33,10 +33,9 @@ def inventor_rank_by_country(tables: Tables, n: int | None = None) -> DataFrame:
     Ties share ``country_rank`` and ``country_dense_rank``. ``global_row`` numbers all ranked
     inventors by count descending, then country, then id.
     """
-    inventors = ranked_inventors(tables)
     if n is not None:
-        leaders = first_rows(inventors, ["country", F.desc("patent_count"), "inventor_id"], n)
-        return first_rows(_place_leaders(leaders, inventors), ["country", "global_row"], n)
+        return first_ranked(inventor_counts(tables), n)
+    inventors = ranked_inventors(tables)
     worldwide = [F.desc("patent_count"), "country", "inventor_id"]
     numbered = number_rows(inventors, worldwide, "global_row")
     tiers = with_known_size(_tiers(numbered))
@@ -44,6 +43,13 @@ def inventor_rank_by_country(tables: Tables, n: int | None = None) -> DataFrame:
     return lookup(numbered, tiers, _TIER, hot=largest).select(*_COLUMNS, "global_row")
 
 
+def first_ranked(counted: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` of :func:`inventor_rank_by_country`, from counts that are already at hand."""
+    inventors = counted.where(is_filled("country"))
+    leaders = first_rows(inventors, ["country", F.desc("patent_count"), "inventor_id"], n)
+    return first_rows(_place_leaders(leaders, inventors), ["country", "global_row"], n)
+
+
 def country_leaderboard(tables: Tables, country: str | None = None, n: int = 50) -> DataFrame:
     """The first ``n`` inventors of one country or of each, with their uncut ranks and numbers."""
     return country_leaders(inventor_counts(tables), country, n)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.relational.dedup import keep_first
 from patentloom.operators.relational.joins import without_keys
-from patentloom.runtime.scratch import scratch_scope
+from patentloom.runtime.scratch import DENSE_CODEC, dense_scratch, scratch_scope
 from patentloom.sources import unzip
 from patentloom.sources.archives import ARCHIVE_KEY, Unpacked, unpack_archives
 from patentloom.sources.commits import CommitLog
@@ -50,6 +50,7 @@ class LandingZone:
         self.log = CommitLog(spark, root)
 
     @scratch_scope()
+    @dense_scratch()
     def land(self, deliveries: DataFrame) -> bool:
         """Land the deliveries that the manifest does not list yet; say whether there were any.
 
@@ -69,7 +70,7 @@ class LandingZone:
         archives = _keyed(unpacked.archives).withColumn("commit", F.lit(number))
         problems = archives.where(F.col("reason").isNotNull()).select("key", "status", "reason")
         with self.log.commit(number) as folder:
-            records.write.parquet(f"{folder}/records", partitionBy="feed")
+            records.write.parquet(f"{folder}/records", partitionBy="feed", compression=DENSE_CODEC)
             written = self.spark.read.schema(records.schema).parquet(f"{folder}/records")
             versioned = archives.join(deliveries.select("key", "version"), "key")
             _manifest_of(versioned, written).write.parquet(f"{folder}/manifest")

@@ -14,6 +14,8 @@ from patentloom.operators.relational.ordering import in_one_partition, with_posi
 from patentloom.operators.relational.sets import union_all
 from patentloom.runtime import files
 from patentloom.runtime.parallelism import for_each
+from patentloom.runtime.scratch import dense_scratch, scratch_scope
+from patentloom.runtime.sizes import with_known_size
 from patentloom.sources.commits import CommitLog
 from patentloom.sources.csv_files import read_csv, write_csv
 
@@ -29,6 +31,11 @@ RESULTS = {
     "inventor_rank_by_country": lambda tables: rankings.inventor_rank_by_country(tables, n=50),
     "cpc_section_share": technology.cpc_section_share,
 }
+# The results that can share one count of each inventor's patents.
+_FROM_INVENTOR_COUNTS = {
+    "top_inventors": leaderboards.leading_inventors,
+    "inventor_rank_by_country": lambda counted: rankings.first_ranked(counted, n=50),
+}
 
 # The published name of each CSV report. Despite its name, ``country_trends`` is the yearly trend.
 REPORT_NAMES = {
@@ -67,12 +74,17 @@ CHARTS = {
 CHART_SCHEMA = "chart string, position int, label string, patent_count bigint, chart_total bigint"
 
 
+@scratch_scope()
+@dense_scratch()
 def compute_results(tables: Tables, names: Iterable[str] = tuple(RESULTS)) -> dict[str, DataFrame]:
     """Evaluate the named :data:`RESULTS` once, so that all outputs share one pass over the data."""
-    spark = tables.spark
+    spark, names, shared = tables.spark, list(names), {}
+    if set(_FROM_INVENTOR_COUNTS) <= set(names):
+        counted = with_known_size(leaderboards.inventor_counts(tables))
+        shared = {name: result(counted) for name, result in _FROM_INVENTOR_COUNTS.items()}
 
     def evaluate(name: str) -> DataFrame:
-        result = RESULTS[name](tables)
+        result = shared[name] if name in shared else RESULTS[name](tables)
         return spark.createDataFrame(result.toArrow(), result.schema)
 
     return for_each(spark, names, evaluate)
