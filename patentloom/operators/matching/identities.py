@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from patentloom.functions.strings import is_filled, null_as_empty, strip, title_case
 from patentloom.operators.cleaning import clean_locations, location_countries
 from patentloom.operators.graph.coinventors import TEAM_LIMIT
-from patentloom.operators.relational.components import (
-    connected_components,
-    star_edges,
-    with_group_size,
-)
+from patentloom.operators.relational.components import connected_components, star_edges
 from patentloom.operators.relational.dedup import keep_first
-from patentloom.operators.relational.joins import HotKeys, join_many_to_many, left_join_many, lookup
-from patentloom.runtime.scratch import materialize
+from patentloom.operators.relational.joins import (
+    HotKeys,
+    join_many_to_many,
+    left_join_many,
+    lookup,
+    lookup_few,
+    near_keys,
+)
+from patentloom.runtime.scratch import dense_scratch, materialize
 from patentloom.runtime.sizes import with_known_size
 
 
@@ -45,6 +48,7 @@ class Suspicion:
 DEFAULT_SUSPICION = Suspicion()
 
 
+@dense_scratch()
 def resolve_people(
     inventor_records: DataFrame,
     location_records: DataFrame,
@@ -68,11 +72,12 @@ def resolve_people(
     edges = star_edges(clues, "clue", "part")
     joined = materialize(connected_components(clues.select("part").distinct(), "part", edges))
     person_id = F.coalesce("component", "part").alias("person_id")
-    return lookup(named, joined, "part", "left").select(
+    return lookup_few(named, joined, "part", "left").select(
         "patent_id", "inventor_id", person_id, "name"
     )
 
 
+@dense_scratch()
 def identity_repairs(people: DataFrame) -> DataFrame:
     """From resolved mentions, one row per id and person, with the ``action`` that it calls for.
 
@@ -81,16 +86,19 @@ def identity_repairs(people: DataFrame) -> DataFrame:
     ``person_patents`` all of the person's, which is what a leaderboard should rank by.
     """
     people = materialize(people)
-    shares = people.groupBy("inventor_id", "person_id", "name").agg(F.count("*").alias("patents"))
-    per_id = people.groupBy("inventor_id").agg(
-        (F.min("person_id") != F.max("person_id")).alias("split")
+    shares = people.dropna(subset="inventor_id").groupBy("inventor_id", "person_id", "name")
+    shares = with_known_size(shares.agg(F.count("*").alias("patents")))
+    split_ids = with_known_size(
+        shares.groupBy("inventor_id")
+        .agg((F.min("person_id") != F.max("person_id")).alias("split"))
+        .where("split")
     )
     per_person = people.groupBy("person_id").agg(
         (F.min("inventor_id") != F.max("inventor_id")).alias("merged"),
         F.count_distinct("patent_id").alias("person_patents"),
     )
-    judged = lookup(shares, per_id, "inventor_id", hot=HotKeys(people, "inventor_id"))
-    judged = lookup(judged, per_person, "person_id", hot=HotKeys(people, "person_id"))
+    judged = lookup_few(shares, split_ids, "inventor_id", "left")
+    judged = lookup(judged, per_person, "person_id", hot=HotKeys(shares, "person_id"))
     repairs = F.concat_ws("_and_", *(F.when(F.col(name), name) for name in ("split", "merged")))
     return judged.select(
         "inventor_id",
@@ -118,18 +126,23 @@ def _mentions(inventor_records: DataFrame, location_records: DataFrame) -> DataF
     ).where(is_filled("patent_id") & F.col("inventor_id").isNotNull())
     countries = location_countries(clean_locations(location_records))
     located = lookup(records, countries, "location_id", "left")
-    return keep_first(located, ["patent_id", "inventor_id"], "row_no")
+    return keep_first(located, ["patent_id", "inventor_id"], "row_no").drop("row_no")
 
 
 def _with_full_names(mentions: DataFrame, busy: HotKeys) -> DataFrame:
     """Add ``name``. Initials and missing parts that fit the id's usual name are read as it."""
     is_full = (F.length("first") > 1) & is_filled("last")
     preference = F.struct(is_full, "count", F.length(F.concat("first", "last")), "first", "last")
-    usual = (
+    usual = with_known_size(
         mentions.groupBy("inventor_id", "first", "last")
         .count()
         .groupBy("inventor_id")
-        .agg(F.max_by(F.struct("first", "last"), preference).alias("usual"))
+        .agg(F.max(preference).alias("best"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+        .select("inventor_id", F.struct("best.first", "best.last").alias("usual"))
+    )
+    with_usual = lookup_few(mentions, usual, "inventor_id", "left", busy).withColumn(
+        "usual", F.coalesce("usual", F.struct("first", "last"))
     )
 
     def fits(part: str) -> Column:
@@ -140,11 +153,15 @@ def _with_full_names(mentions: DataFrame, busy: HotKeys) -> DataFrame:
     spelling = F.when(is_usual, F.col("usual")).otherwise(F.struct("first", "last"))
     name = F.trim(F.concat_ws(" ", spelling["first"], spelling["last"]))
     spelled = dict(name=name, usual=is_usual, first=spelling["first"], last=spelling["last"])
-    return lookup(mentions, usual, "inventor_id", hot=busy).withColumns(spelled).drop("country")
+    return with_usual.withColumns(spelled).drop("country")
 
 
 def _suspect_ids(mentions: DataFrame, suspicion: Suspicion) -> DataFrame:
-    places = mentions.dropna(subset="country").groupBy("inventor_id", "country", "location_id")
+    located = mentions.dropna(subset="country")
+    seen_in = located.groupBy("inventor_id").agg(F.collect_set("country").alias("countries"))
+    travelled = seen_in.where(F.size("countries") >= suspicion.countries).select("inventor_id")
+    located = near_keys(located, with_known_size(travelled))
+    places = located.groupBy("inventor_id", "country", "location_id")
     is_scattered = (F.count_distinct("country") >= suspicion.countries) & (
         F.max("count") < suspicion.home_share * F.sum("count")
     )
@@ -155,34 +172,26 @@ def _with_parts(named: DataFrame, suspects: DataFrame, busy: HotKeys) -> DataFra
     """Add ``part``, which is the same for the mentions that are surely one person."""
     qualifier = F.when(F.col("suspect"), F.col("patent_id")).when(~F.col("usual"), F.col("name"))
     return (
-        lookup(named, with_known_size(suspects), "inventor_id", "left", busy)
+        lookup_few(named, with_known_size(suspects), "inventor_id", "left", busy)
         .withColumn("part", F.concat_ws("#", "inventor_id", qualifier))
         .drop("usual")
     )
 
 
 def _clues(named: DataFrame, owner_records: DataFrame, team_limit: int) -> DataFrame:
-    """``clue, part, first, is_direct`` for the parts that share their surname and initial."""
-    named = named.withColumn("block", F.concat_ws(" ", F.left("first", F.lit(1)), "last"))
-    shared_blocks = (
-        named.where(is_filled("name"))
-        .groupBy("block")
-        .agg((F.min("part") != F.max("part")).alias("shared"))
-        .where("shared")
-    )
-    doubtful = lookup(named, shared_blocks, "block", "left_semi")
+    """``clue, part, first, is_direct`` for the parts that share surname, initial and owner."""
+    block = F.concat_ws(" ", F.left("first", F.lit(1)), "last").alias("block")
+    blocked = named.where(is_filled("name"))
+    blocked = blocked.select("patent_id", "part", "first", "location_id", block)
     owners = owner_records.select(strip("patent_id").alias("patent_id"), "company_id").dropna()
-    large_teams = HotKeys(named, "patent_id")
-    owned = materialize(
-        left_join_many(
-            doubtful, owners.distinct(), "patent_id", large_teams, HotKeys(owners, "patent_id")
-        )
-    )
+    large_teams, many_owners = HotKeys(named, "patent_id"), HotKeys(owners, "patent_id")
+    owned = left_join_many(blocked, owners.distinct(), "patent_id", large_teams, many_owners)
+    owned = materialize(_with_namesakes(materialize(owned)))
 
     places = owned.dropna(subset=["company_id", "location_id"]).withColumns(
         {"sign": F.concat(F.lit("at "), "location_id"), "is_direct": F.lit(True)}
     )
-    signs = materialize(_team_signs(named, team_limit))
+    signs = materialize(near_keys(_team_signs(named, team_limit), owned.select("patent_id")))
     colleagues = join_many_to_many(
         owned, signs, "patent_id", HotKeys(owned, "patent_id"), HotKeys(signs, "patent_id")
     ).where(~F.col("sole_witness").eqNullSafe(F.col("part")))
@@ -191,6 +200,14 @@ def _clues(named: DataFrame, owner_records: DataFrame, team_limit: int) -> DataF
     return found.select(clue.alias("clue"), "part", "first", "is_direct").distinct()
 
 
+def _with_namesakes(owned: DataFrame) -> DataFrame:
+    """Leave out mentions whose part is alone in its block and firm, as they can share no clue."""
+    placed = owned.withColumn("circle", F.xxhash64("block", null_as_empty("company_id")))
+    circles = placed.groupBy("circle").agg((F.min("part") != F.max("part")).alias("shared"))
+    shared = with_known_size(circles.where("shared").select("circle"))
+    return lookup_few(placed, shared, "circle", "left_semi").drop("circle")
+
+
 def _team_signs(named: DataFrame, team_limit: int) -> DataFrame:
     """For each patent, the signs that it shares with the others of its trusted inventors.
 
@@ -199,11 +216,14 @@ def _team_signs(named: DataFrame, team_limit: int) -> DataFrame:
     to the person who is its ``sole_witness``.
     """
     trusted = named.where(F.col("suspect").isNull()).select("patent_id", "part")
-    sized = with_group_size(trusted, "patent_id", "size")
-    members = sized.where(F.col("size") <= team_limit).select(
+    sizes = trusted.groupBy("patent_id").count()
+    large = with_known_size(sizes.where(F.col("count") > team_limit).select("patent_id"))
+    members = lookup_few(trusted, large, "patent_id", "left_anti").select(
         "patent_id", F.concat(F.lit("with "), "part"), F.lit(True), "part"
     )
-    in_large = sized.where(F.col("size") > team_limit).select("part", "patent_id")
+    in_large = lookup_few(trusted, large, "patent_id", "left_semi").select("part", "patent_id")
+    in_large = with_known_size(in_large)
+    trusted = near_keys(trusted, in_large.select("part"))
     busy = HotKeys(trusted, "part")
     overlaps = (
         join_many_to_many(trusted, in_large.toDF("part", "large"), "part", busy, busy)
@@ -216,7 +236,7 @@ def _team_signs(named: DataFrame, team_limit: int) -> DataFrame:
 def _by_first_name(clues: DataFrame) -> DataFrame:
     """``clue, part`` for the clues that join parts, now told apart by first name."""
     full_name = F.when(F.length("first") > 1, F.col("first"))
-    groups = (
+    groups = with_known_size(
         clues.groupBy("clue")
         .agg(
             F.min(full_name).alias("lowest"),
@@ -225,7 +245,7 @@ def _by_first_name(clues: DataFrame) -> DataFrame:
         )
         .where("joins")
     )
-    shared = materialize(lookup(clues, groups, "clue"))
+    shared = materialize(lookup_few(clues, groups, "clue"))
     only_name = F.when(F.min("lowest") == F.max("highest"), F.min("lowest")).alias("only_name")
     initials = shared.where(full_name.isNull()).groupBy("part").agg(only_name)
     clue = F.struct("clue", F.coalesce("only_name", "first").alias("first")).alias("clue")

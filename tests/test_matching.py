@@ -169,3 +169,17 @@ def test_repair_accounts_for_every_mention(result_of, folder):
         ((busiest, _),) = before.most_common(1)
         assert all("split" in row.action for row in repairs if row.inventor_id == busiest)
         assert sum(row.action == "kept" for row in repairs) > 0.98 * len(before)
+
+
+def test_namesakes_in_different_firms_leave_no_clues_to_compare(spark, monkeypatch):
+    compared, compare = [], identities._by_first_name
+
+    def recording(clues):
+        compared.extend(row.part for row in clues.collect())
+        return compare(clues)
+
+    monkeypatch.setattr(identities, "_by_first_name", recording)
+    patents = [([f"C{max(n, 1)}"], [(f"I{n}", "Ada", "Vey", "L0")]) for n in range(30)]
+    people = resolved(spark, patents).where("inventor_id != person_id")
+    assert rows_of(people.select("inventor_id", "person_id")) == [("I1", "I0")]
+    assert set(compared) == {"I0", "I1"}
