@@ -149,3 +149,19 @@ def test_texts_of_common_words_are_not_compared_in_all_pairs(spark, monkeypatch)
     found = {(int(one), int(other)) for one, other, _ in similar_patents(model).collect()}
     assert sum((one, one + 500) in found for one in range(1, 501)) >= 0.95 * 500
     assert sum(cells) < 0.05 * math.comb(10_000, 2)
+
+
+def test_vectors_travel_once_and_only_to_a_possible_match(spark, monkeypatch):
+    rng, words = random.Random(8), [f"word{number}" for number in range(300)]
+    texts = [rng.sample(words, 20) for _ in range(200)]
+    texts += [text[1:] for text in texts[:10]]
+    model = Tfidf(corpus_of(spark, [" ".join(text) for text in texts]), ALL_TERMS)
+    sent, score = [], similarity._FamilySearch._score
+
+    def counting(search, rows, *sides):
+        sent.append(rows.agg(F.sum(F.size(F.concat(*sides)))).first()[0] or 0)
+        return score(search, rows, *sides)
+
+    monkeypatch.setattr(similarity._FamilySearch, "_score", counting)
+    assert similar_patents(model).count() == 20
+    assert sum(sent) == 20
