@@ -16,6 +16,7 @@ from patentloom.queries.leaders import top_inventors
 from patentloom.runtime import scratch
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, run_everywhere, tables_of
+from tests.test_plans import explained
 
 
 @pytest.fixture(scope="module")
@@ -188,3 +189,18 @@ def test_overlapping_crowds_stay_exact_and_store_no_pairs(spark, monkeypatch):
         expected += [(one, n, x, -shared, len(joint)) for n, (shared, x) in enumerate(joint[:3], 1)]
     assert_same_rows(graph_of_teams(spark, teams).top_collaborators().collect(), expected)
     assert max(stored_rows) <= sum(map(len, teams))
+
+
+@pytest.mark.parametrize("hubs", [0, 1])
+def test_a_sweep_regroups_only_the_offers_to_hubs(spark, as_if_large, hubs):
+    teams = [range(first, first + 3) for first in range(0, 300, 3)]
+    graph = graph_of_teams(spark, teams + [(-1, team[0]) for team in teams] * hubs)
+    degrees = dict(graph.degrees().collect())
+    rows = [(one, degree, one // 3) for one, degree in degrees.items()]
+    labels = frame(spark, "inventor_id long, neighbours long, label long", rows)
+    moved = communities._moved(labels, graph, sum(degrees.values()), seed=1, sweep=0)
+    shuffles = [line for line in explained(moved).splitlines() if "hashpartitioning" in line]
+    assert sum("label#" in line or "community#" in line for line in shuffles) == 2 * hubs
+    found = rows_of(moved.select(labels.columns))
+    assert found[hubs:] == sorted(rows)[hubs:]
+    assert [row[:2] for row in found] == sorted(degrees.items())
