@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.arithmetic import comparable
 from patentloom.model import empty_frame
+from patentloom.operators.learning.lda import topic_mixtures
 from patentloom.operators.relational.dedup import top_per_group
 from patentloom.operators.text.corpus import with_terms
 from patentloom.runtime.parallelism import in_fixed_order
@@ -20,8 +19,6 @@ from patentloom.settings import DEFAULT_SEED
 # would weigh on small topics, so a small vocabulary gets fewer.
 MOST_FEATURES = 1 << 16
 FEATURES_PER_TERM = 8
-# With next to no decay, each pass replaces the model, as in batch variational Bayes.
-_DECAY = 1e-6
 
 _SCHEMA = "topic int, terms array<string>, year int, documents bigint, share double"
 
@@ -36,9 +33,9 @@ def patent_topics(
 ) -> DataFrame:
     """One row per topic and year, from latent Dirichlet allocation.
 
-    Every pass learns from all terms of all documents. ``terms`` are those most typical of the
-    topic. ``share`` is its mean part of the year's ``documents`` that have any term, so a year's
-    shares sum to 1.
+    Every pass draws from all documents, with replacement, and learns from all their terms.
+    ``terms`` are those most typical of the topic. ``share`` is its mean part of the year's
+    ``documents`` that have any term, so a year's shares sum to 1.
     """
     tokenised = materialize(with_terms(corpus).select("patent_id", "year", "terms"))
     usable = tokenised.where(F.size("terms") > 0)
@@ -49,16 +46,7 @@ def patent_topics(
     features = min(most_features, FEATURES_PER_TERM * vocabulary_size)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features)
     documents = hashing.transform(in_fixed_order(usable, "patent_id", size))
-    model = LDA(
-        k=topics,
-        maxIter=passes,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningDecay=_DECAY,
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    parts = vector_to_array(F.col("topicDistribution")).alias("parts")
-    mixtures = materialize(model.transform(documents).select("year", "terms", parts))
+    mixtures = topic_mixtures(documents, ["year", "terms"], topics, passes, seed)
 
     return (
         mixtures.where(F.col("year").isNotNull())
